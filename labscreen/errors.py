@@ -9,5 +9,9 @@ class RejectedCellError(ValueError):
     """A strict load met a cell that cannot be read."""
 
 
+class RefusedWorkbookError(ValueError):
+    """A strict load met a workbook that it cannot take whole."""
+
+
 class ConcurrentWriteError(RuntimeError):
     """Another writer published the same table or export at the same moment."""

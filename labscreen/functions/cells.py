@@ -1,8 +1,9 @@
 """Reading sheet cells, which arrive as text.
 
 The ``try_`` functions give null for a cell they cannot read, and their strict twins fail the job.
-Every cast stands behind a pattern: Spark's own casts accept more (``1.5d``), and what they do
-with bad text depends on the session's ANSI setting.
+Every cast stands behind a guard: Spark's own casts accept more (``1.5d``, ``0x1p3``), and what they
+do with bad text depends on the session's ANSI setting. Ordinary cells pass a few byte comparisons;
+only the unusual ones pay for a regular expression.
 """
 
 from collections.abc import Sequence
@@ -19,18 +20,20 @@ _DIGITS = r"(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
 _NUMERAL = rf"\A\s*+[+-]?+{_DIGITS}\s*+\z"
 _NUMERAL_OR_INFINITY = rf"\A\s*+[+-]?+(?:{_DIGITS}|(?i:inf|infinity))\s*+\z"
 _NAN = r"\A\s*+[+-]?+(?i:nan)\s*+\z"
-_PLAIN_CODE = r"\A[0-9]{1,18}+\z"
 _DIGIT_AFTER_19_NINES = r"(?<=9{19}|[9.]{20})[0-9]"
 
+# A double tells apart all decimal numbers of up to this many digits.
+_DOUBLE_DIGITS = 15
+
 
 def is_token(cell: Column, tokens: Sequence[str]) -> Column:
     """Whether the whole cell equals one of the tokens; false, not null, for a null cell."""
     return F.coalesce(cell.isin(list(tokens)), F.lit(False))
 
 
-def mask_tokens(cell: Column, tokens: Sequence[str]) -> Column:
-    """The cell, or null where it is one of the tokens."""
-    return F.when(~cell.isin(list(tokens)), cell)
+def mask_tokens(cell: Column, tokens: Sequence[str], read_as: Column | None = None) -> Column:
+    """The cell, or what it is ``read_as``, with null where the cell is one of the tokens."""
+    return F.when(~cell.isin(list(tokens)), cell if read_as is None else read_as)
 
 
 def qualitative_flag(
@@ -39,9 +42,8 @@ def qualitative_flag(
     positive: Sequence[str] = POSITIVE_WORDS,
 ) -> Column:
     """'N' for a word that means negative, 'Y' for one that means positive, otherwise null."""
-    return F.when(cell.isin(list(negative)), NEGATIVE_FLAG).when(
-        cell.isin(list(positive)), POSITIVE_FLAG
-    )
+    is_negative, is_positive = cell.isin(list(negative)), cell.isin(list(positive))
+    return F.when(is_negative, NEGATIVE_FLAG).when(is_positive, POSITIVE_FLAG)
 
 
 def is_numeral(cell: Column) -> Column:
@@ -51,22 +53,18 @@ def is_numeral(cell: Column) -> Column:
 
 def try_measurement(cell: Column) -> Column:
     """The nearest double to a numeral, 'inf', 'infinity' or 'nan'; null for any other text."""
-    return F.when(cell.rlike(_NUMERAL_OR_INFINITY), cell.cast("double")).when(
-        cell.rlike(_NAN), float("nan")
+    # Decimal commas are kept from the cast only because a failing cast is slow, and they are common.
+    return (
+        F.when(_between_digits(cell, without="xX,"), cell.try_cast("double"))
+        .when(cell.rlike(_NUMERAL_OR_INFINITY), cell.try_cast("double"))
+        .when(cell.rlike(_NAN), float("nan"))
     )
 
 
 def try_patient_code(cell: Column) -> Column:
-    """A numeral truncated toward zero, exactly; null if it is none or does not fit 64 bits.
-
-    Codes may exceed 2^53, so they go through a decimal and not a double. The decimal rounds at
-    its 19th fractional digit, which can reach the integer part only across 19 nines. A digit
-    behind 19 nines is never part of a 64-bit integer, so it is zeroed and nothing can carry.
-    """
-    magnitude = F.abs(cell.cast("double"))
-    exact = F.regexp_replace(cell, _DIGIT_AFTER_19_NINES, "0").try_cast("decimal(38,19)")
-    truncated = F.when(magnitude < 1, 0).when(magnitude < 1e19, exact.try_cast("long"))
-    return F.when(cell.rlike(_PLAIN_CODE), cell.cast("long")).when(is_numeral(cell), truncated)
+    """A numeral truncated toward zero, exactly; null if it is none or does not fit 64 bits."""
+    is_integer = _between_digits(cell, without=".eE")
+    return F.when(is_integer, cell.try_cast("long")).when(is_numeral(cell), _truncated(cell))
 
 
 def to_measurement(cell: Column) -> Column:
@@ -80,5 +78,29 @@ def to_patient_code(cell: Column) -> Column:
     return F.coalesce(try_patient_code(cell), _failure("Not a patient code", cell))
 
 
+def _between_digits(cell: Column, without: str) -> Column:
+    """Whether the cell starts and ends with a digit and holds none of the given characters."""
+    starts_with_digit = (cell >= "0") & (cell < ":")
+    plain = starts_with_digit & F.lit("0123456789").contains(F.substring(cell, -1, 1))
+    for character in without:
+        plain &= ~cell.contains(character)
+    return plain
+
+
+def _truncated(numeral: Column) -> Column:
+    """The integer part of a numeral, or null if it does not fit 64 bits.
+
+    Codes may exceed 2^53, so long numerals go through a decimal and not a double. The decimal
+    rounds at its 19th fractional digit, which can reach the integer part only across 19 nines. A
+    digit behind 19 nines is never part of a 64-bit integer, so it is zeroed and nothing can carry.
+    """
+    number = numeral.try_cast("double")
+    is_short = F.length(numeral) <= _DOUBLE_DIGITS
+    exact_below = F.when(is_short, 10.0**_DOUBLE_DIGITS).otherwise(1.0)
+    decimal = F.regexp_replace(numeral, _DIGIT_AFTER_19_NINES, "0").try_cast("decimal(38,19)")
+    by_double = F.when(F.abs(number) < exact_below, number.try_cast("long"))
+    return by_double.when(F.abs(number) < 1e19, decimal.try_cast("long"))
+
+
 def _failure(problem: str, cell: Column) -> Column:
     return F.raise_error(F.format_string(f"{problem}: '%s'", cell))

@@ -1,74 +1,63 @@
 """A staging table that takes the laboratories' corrections."""
 
+import math
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labscreen import schemas
 from labscreen.operators import corrections as rules
 from labscreen.operators.cleaning import check_results
-from labscreen.operators.columns import add_null_column, no_rows
 from labscreen.sources.tables import ParquetTable
-from labscreen.sources.versions import Versions
 from labscreen.vocabulary import USUAL_SPELLING, Spelling
 
+MAX_BLOCKS = 4096
+
 
 class CorrectableTable:
     """Staged rows, stored in blocks of consecutive ``row_id`` values.
 
     A merge rewrites only the blocks that it corrects. Corrections follow their results closely, so
-    those are few. Block numbers wrap around at ``max_blocks``, which bounds the number of folders
-    whatever the ids are. Both sizes are fixed by the first load.
+    those are few. Each row remembers the correction that made it, and a withdrawn row stays as a
+    hidden marker, so that a late older message cannot undo a newer one.
 
-    Beside the rows lies the winning correction of each, withdrawals too, so that a late older
-    message cannot undo a newer one. Invalid corrections go to ``quarantine``.
+    Invalid corrections go to the table ``quarantine``.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        ids_per_block: int = 1 << 20,
-        max_blocks: int = 1024,
-        spelling: Spelling = USUAL_SPELLING,
-    ):
-        self._spark = spark
+    def __init__(self, spark: SparkSession, path: str, spelling: Spelling = USUAL_SPELLING):
         self._spelling = spelling
-        self._layout = Versions(spark, path)
-        self._first_layout = {"ids_per_block": ids_per_block, "max_blocks": max_blocks}
-        self._rows = ParquetTable(spark, f"{path}/rows", schemas.STAGED_CORRECTED)
-        self._winners = ParquetTable(spark, f"{path}/winners", schemas.WINNING_CORRECTIONS)
+        self.versions = ParquetTable(spark, f"{path}/rows", schemas.RESULT_VERSIONS)
         self.quarantine = ParquetTable(spark, f"{path}/invalid", schemas.INVALID_CORRECTIONS)
 
     def read(self) -> DataFrame:
         """The rows as corrected so far, each with its winning ``correction_id`` or null."""
-        return self._rows.read()
+        return rules.standing_results(self.versions.read())
 
-    def start_from(self, staged: DataFrame) -> None:
-        """Replace all rows with uncorrected ones, and forget earlier corrections."""
-        rows = add_null_column(staged, "correction_id", "long")
-        self._rows.rewrite(self._rows.parts(), rows, self._block())
-        if self._winners.parts():
-            self._winners.replace(no_rows(self._spark, schemas.WINNING_CORRECTIONS))
+    def start_from(self, staged: DataFrame, min_block_rows: int = 100_000) -> None:
+        """Replace all rows with uncorrected ones, and lay the blocks over their range of ids."""
+        lowest, highest, size = staged.agg(F.min("row_id"), F.max("row_id"), F.count("*")).first()
+        n_blocks = min(math.ceil(size / min_block_rows), MAX_BLOCKS)
+        layout = {"lowest": lowest, "highest": highest, "n_blocks": n_blocks}
+        self._store(self.versions.parts(), rules.uncorrected(staged), layout)
 
     def merge(self, corrections: DataFrame) -> None:
-        """Update, insert and delete rows. Merging the same corrections again changes nothing.
-
-        The rows change all at once and last. If a merge fails, repeat it.
-        """
-        checked, block = check_results(corrections, self._spelling), self._block()
+        """Update, insert and delete rows, all at once. Merging the same again changes nothing."""
+        checked = check_results(corrections, self._spelling)
         invalid = rules.invalid_corrections(checked)
         self.quarantine.append(invalid.join(self.quarantine.read(), "correction_id", "anti"))
 
-        touched = {name for (name,) in corrections.select(block).distinct().collect()}
-        contenders = rules.valid_corrections(checked).unionByName(self._winners.read(touched))
-        self._winners.rewrite(touched, rules.winning_corrections(contenders), block)
-        merged = rules.apply_corrections(self._rows.read(touched), self._winners.read(touched))
-        self._rows.rewrite(touched, merged, block)
-
-    def _block(self) -> Column:
-        layout = self._layout.current()
-        if not layout:
-            layout = self._first_layout
-            self._layout.publish(layout, after={})
-        number = F.call_function("div", F.col("row_id"), F.lit(layout["ids_per_block"]))
-        return F.pmod(number, F.lit(layout["max_blocks"])).cast("string")
+        layout = self.versions.properties()
+        touched = {name for (name,) in corrections.select(_block(layout)).distinct().collect()}
+        valid = rules.valid_corrections(checked)
+        self._store(touched, rules.apply_corrections(self.versions.read(touched), valid), layout)
+
+    def _store(self, blocks: Collection[str], rows: DataFrame, layout: dict) -> None:
+        gathered = rows.withColumn("block", _block(layout)).hint("rebalance", "block")
+        self.versions.rewrite(blocks, gathered, F.col("block"), properties=layout)
+
+
+def _block(layout: dict) -> Column:
+    """The name of a row's block. Ids outside the layout's range share a block at either end."""
+    lowest, highest, n_blocks = (F.lit(layout.get(key)) for key in ("lowest", "highest", "n_blocks"))
+    return F.zeroifnull(F.width_bucket("row_id", lowest, highest, n_blocks)).cast("string")

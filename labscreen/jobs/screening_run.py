@@ -5,12 +5,12 @@ from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from labscreen.jobs.publishing import export_report, persist_decoded
+from labscreen.jobs.rules import Rules
 from labscreen.jobs.staging import stage_results, stage_workbooks
-from labscreen.operators.screening import MIN_ABNORMAL
+from labscreen.sources.scratch import scratch_scope
 from labscreen.sources.tables import LoadResult, Table
 from labscreen.sources.versions import Versions
-from labscreen.vocabulary import RESULT_SHEET, USUAL_SPELLING, Spelling
+from labscreen.vocabulary import REPORT_SHEET, RESULT_SHEET, USUAL_SPELLING, Spelling
 
 
 @dataclass(frozen=True)
@@ -18,13 +18,14 @@ class RunSummary:
     """What a finished run wrote."""
 
     staged: LoadResult
-    report_rows: int
     decoded: LoadResult
+    report_folder: str
+    report_rows: int
 
 
 @dataclass(frozen=True)
 class ScreeningRun:
-    """The lookups and outputs of the job. Any kind of ``Table`` will do, database tables too.
+    """The logic and outputs of the job. Any kind of ``Table`` will do, database tables too.
 
     The phases run in order and each publishes its output whole, so none reads half of another's.
     An error ends the run before later phases write.
@@ -33,21 +34,26 @@ class ScreeningRun:
     with the same folder, a stopped run goes on with its first unfinished phase.
     """
 
-    catalog: DataFrame
-    patients: DataFrame
+    spark: SparkSession
+    rules: Rules
     staging: Table
     decoded: Table
     report_path: str
-    min_abnormal: int = MIN_ABNORMAL
-    distinct_tests: bool = False
+    report_sheet: str = REPORT_SHEET
     spelling: Spelling = USUAL_SPELLING
     journal_path: str | None = None
 
-    def from_workbooks(self, folder: str, refusals: Table, sheet: str = RESULT_SHEET) -> RunSummary:
-        """Run on the xlsx files under a folder, listing the refused ones in ``refusals``."""
-        spark = self.catalog.sparkSession
+    def from_workbooks(
+        self, path: str, refusals: Table, sheet: str = RESULT_SHEET, strict: bool = False
+    ) -> RunSummary:
+        """Run on one xlsx file or all under a folder, listing the refused ones in ``refusals``.
+
+        A ``strict`` run ends with an error, and changes nothing else, if any is refused.
+        """
         return self._run(
-            lambda: stage_workbooks(spark, folder, self.staging, refusals, sheet, self.spelling)
+            lambda: stage_workbooks(
+                self.spark, path, self.staging, refusals, sheet, self.spelling, strict
+            )
         )
 
     def from_rows(self, raw: DataFrame, quarantine: Table) -> RunSummary:
@@ -55,39 +61,26 @@ class ScreeningRun:
         return self._run(lambda: stage_results(raw, self.staging, quarantine, self.spelling))
 
     def _run(self, stage: Callable[[], LoadResult]) -> RunSummary:
-        journal = _Journal(self.catalog.sparkSession, self.journal_path)
-        staged = journal.once("stage", lambda: asdict(stage()))
-        report_rows = journal.once("report", self._report)
-        decoded = journal.once("persist", lambda: asdict(self._persist()))
-        return RunSummary(LoadResult(**staged), report_rows, LoadResult(**decoded))
-
-    def _report(self) -> int:
-        return export_report(
-            self.staging.read(),
-            self.catalog,
-            self.patients,
-            self.report_path,
-            self.min_abnormal,
-            self.distinct_tests,
-        ).count()
-
-    def _persist(self) -> LoadResult:
-        return persist_decoded(self.staging.read(), self.catalog, self.decoded)
-
-
-class _Journal:
-    """The outcomes of a run's finished phases. Without a path it remembers nothing."""
-
-    def __init__(self, spark: SparkSession, path: str | None):
-        self._versions = Versions(spark, path) if path else None
-
-    def once(self, phase: str, run: Callable[[], dict | int]) -> dict | int:
-        """The noted outcome of a phase, which is run first if there is none."""
-        if self._versions is None:
-            return run()
-        finished = self._versions.current()
-        if phase in finished:
-            return finished[phase]
-        outcome = run()
-        self._versions.publish({**finished, phase: outcome}, after=finished)
+        staged = self._once("stage", lambda: asdict(stage()))
+        report = self._once("report", self._report)
+        decoded = self._once("persist", self._persist)
+        return RunSummary(LoadResult(**staged), LoadResult(**decoded), **report)
+
+    def _report(self) -> dict:
+        export = self.rules.export_report(self.staging, self.report_path, self.report_sheet)
+        return {"report_folder": export.folder, "report_rows": export.n_rows}
+
+    def _persist(self) -> dict:
+        return asdict(self.rules.refresh_decoded(self.staging, self.decoded))
+
+    def _once(self, name: str, phase: Callable[[], dict]) -> dict:
+        """The outcome of a phase: as the journal has it, or else from running and noting it."""
+        journal = Versions(self.spark, self.journal_path) if self.journal_path else None
+        finished = journal.current() if journal else {}
+        if name in finished:
+            return finished[name]
+        with scratch_scope():
+            outcome = phase()
+        if journal:
+            journal.publish({**finished, name: outcome}, after=finished)
         return outcome

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labscreen.errors import RejectedCellError
+from labscreen.errors import RefusedWorkbookError, RejectedCellError
 from labscreen.operators import cleaning
 from labscreen.operators.skew import lookup_join
 from labscreen.operators.workbooks import loadable_rows, refused_workbooks
@@ -45,19 +45,24 @@ def check_workbooks(workbooks: DataFrame, sheet: str, spelling: Spelling) -> Dat
 
 def stage_workbooks(
     spark: SparkSession,
-    folder: str,
+    path: str,
     staging: Table,
     refusals: Table,
     sheet: str = RESULT_SHEET,
     spelling: Spelling = USUAL_SPELLING,
+    strict: bool = False,
 ) -> LoadResult:
-    """Replace the staging table with the rows of the sound xlsx files under a folder.
+    """Replace the staging table with the rows of one xlsx file, or of all under a folder.
 
     A file that cannot be read or has one unreadable cell is refused whole, and listed with the
-    reason in ``refusals``. Every cell is checked before the staging table is touched.
+    reason in ``refusals``. Every cell is checked before the staging table is touched. A ``strict``
+    load does not go on without a refused file, but raises ``RefusedWorkbookError``.
     """
-    checked = check_workbooks(workbook_files(spark, folder), sheet, spelling)
-    refusals.replace(refused_workbooks(checked))
+    checked = check_workbooks(workbook_files(spark, path), sheet, spelling)
+    n_refused = refusals.replace(refused_workbooks(checked)).inserted
+    if strict and n_refused:
+        source_file, detail = refusals.read().select("source_file", "detail").first()
+        raise RefusedWorkbookError(f"{n_refused} refused, such as {source_file}: {detail}")
     return staging.replace(loadable_rows(checked, refusals.read()))
 
 

@@ -7,7 +7,7 @@ earlier results of the test and of its panel, and how often retests of that test
 from datetime import timedelta
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,15 +34,9 @@ def predict_abnormal_retests(decoded: DataFrame, train_before: str) -> DataFrame
         .groupBy("an_code")
         .agg(n_rows("test_results"), F.count_if("is_abnormal").alias("test_abnormal"))
     )
-    examples = join_test_catalog(retests, rates, "left").withColumns(
-        {"features": _features(), "label": F.col("is_abnormal").cast("double")}
-    )
-    scored, risk = examples.where(~for_training), F.lit(0.5)
-    if n_tests:
-        learner = LogisticRegression(maxIter=30, regParam=1e-3, tol=1e-4)
-        scored = learner.fit(examples.where(for_training)).transform(scored)
-        risk = vector_to_array("probability")[1]
-    return scored.select(
+    examples = join_test_catalog(retests, rates, "left")
+    risk = _learn_risk(examples.where(for_training)) if n_tests else F.lit(0.5)
+    return examples.where(~for_training).select(
         "row_id",
         "pat_code",
         "an_code",
@@ -52,6 +46,18 @@ def predict_abnormal_retests(decoded: DataFrame, train_before: str) -> DataFrame
     )
 
 
+def _learn_risk(training: DataFrame) -> Column:
+    """The fitted model as an expression, so that scoring is part of the generated code."""
+    features = _features()
+    labelled = training.select(
+        array_to_vector(F.array(*features)).alias("features"),
+        F.col("is_abnormal").cast("double").alias("label"),
+    )
+    model = LogisticRegression(family="binomial", maxIter=30, regParam=1e-3, tol=1e-4).fit(labelled)
+    terms = (float(weight) * x for weight, x in zip(model.coefficients, features, strict=True))
+    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+
+
 def _retests(decoded: DataFrame) -> DataFrame:
     """Each retest with totals of the patient's strictly earlier results."""
     results = dated_results(decoded).select(
@@ -87,13 +93,13 @@ def _margin() -> Column:
     return clamp(F.zeroifnull(without_nan(F.try_divide(beyond, width))), -1.0, 1.0)
 
 
-def _features() -> Column:
+def _features() -> list[Column]:
     test_rate = (F.zeroifnull("test_abnormal") + 0.5) / (F.zeroifnull("test_results") + 5)
     was_abnormal = F.col("previous.is_abnormal").cast("double")
     qualitative = F.col("is_qualitative").cast("double")
     margin = F.col("previous.margin")
     pause = F.log1p((F.col("instant") - F.col("previous.instant")) / micros(timedelta(days=1)))
-    features = [
+    return [
         _log_odds(test_rate),
         # A short history says little, so its share is drawn toward the test's.
         _log_odds((F.col("own_abnormal") + test_rate) / (F.col("own_results") + 1)),
@@ -107,7 +113,6 @@ def _features() -> Column:
         qualitative,
         qualitative * was_abnormal,
     ]
-    return array_to_vector(F.array(*features))
 
 
 def _log_odds(share: Column) -> Column:

@@ -5,12 +5,14 @@ a qualitative outcome (``simpl``, 'Y' or 'N'). Both are null for a blank cell. C
 shuffle and no Python, and works on streams too. Further input columns are passed through.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labscreen.functions import cells
 from labscreen.functions.numbers import without_nan
-from labscreen.operators.columns import nan_to_null, rename_columns
+from labscreen.operators.columns import named, nan_to_null, rename_columns
 from labscreen.vocabulary import RESULT_HEADERS, USUAL_SPELLING, Spelling
 
 MISSING = "missing"
@@ -28,31 +30,14 @@ def check_results(raw: DataFrame, spelling: Spelling = USUAL_SPELLING) -> DataFr
     The cells as written move to ``pat_code_cell``, ``an_code_cell`` and ``val_cell``.
     ``pat_code_fault`` and ``val_fault`` say why a cell cannot be read, or are null.
     """
-    written = rename_columns(raw, RESULT_HEADERS).withColumnsRenamed(_AS_WRITTEN)
-    code, test, value = (_text(name, spelling) for name in _AS_WRITTEN.values())
-    typed = F.struct(
-        cells.try_patient_code(code),
-        test,
-        cells.try_measurement(cells.mask_tokens(value, spelling.negative + spelling.positive)),
-        cells.qualitative_flag(value, spelling.negative, spelling.positive),
-    )
+    written = rename_columns(raw, RESULT_HEADERS)
+    as_text = {kept: F.col(name).cast("string") for name, kept in _AS_WRITTEN.items()}
+    parsed = written.withColumns(as_text).withColumns(_typed_values(spelling))
     # From a plain projection the optimizer would copy the parsing into every later filter and
     # join condition. Behind a one-row generator each cell is parsed once.
-    parsed = written.select("*", F.inline(F.array(typed)).alias(*_TYPED))
-
-    code_fault = (
-        F.when(F.isnull(code), MISSING)
-        .when(cells.is_numeral(F.col("pat_code_cell")), OUT_OF_RANGE)
-        .otherwise(NOT_A_NUMBER)
-    )
-    unread = F.isnull("val") & F.isnull("simpl") & F.isnotnull(value)
-    return parsed.withColumns(
-        {
-            "pat_code_fault": F.when(F.isnull("pat_code"), code_fault),
-            "val_fault": F.when(unread, NOT_A_NUMBER),
-            "val": without_nan("val"),
-        }
-    )
+    others = [named(name) for name in parsed.columns if name not in _TYPED]
+    once = parsed.select(*others, F.inline(F.array(F.struct(*_TYPED))))
+    return once.withColumns({**_faults(spelling), "val": without_nan("val")})
 
 
 def is_rejected() -> Column:
@@ -80,7 +65,7 @@ def rejected_cells(checked: DataFrame) -> DataFrame:
     per_column = [
         F.struct(
             F.lit(name).alias("column_name"),
-            F.col(_AS_WRITTEN[name]).cast("string").alias("cell"),
+            F.col(_AS_WRITTEN[name]).alias("cell"),
             F.col(fault).alias("reason"),
         )
         for name, fault in _FAULTS.items()
@@ -97,16 +82,43 @@ def clean_results(raw: DataFrame, spelling: Spelling = USUAL_SPELLING) -> DataFr
 
 def clean_strictly(raw: DataFrame, spelling: Spelling = USUAL_SPELLING) -> DataFrame:
     """The typed results of all raw rows. Writing them fails if a cell cannot be read."""
-    code, test, value = (_text(name, spelling) for name in _AS_WRITTEN)
-    words = spelling.negative + spelling.positive
+    code, test, value = (
+        cells.mask_tokens(F.col(name).cast("string"), spelling.missing) for name in _AS_WRITTEN
+    )
     typed = {
         "pat_code": cells.to_patient_code(code),
         "an_code": test,
-        "val": cells.to_measurement(cells.mask_tokens(value, words)),
+        "val": cells.to_measurement(cells.mask_tokens(value, spelling.words)),
         "simpl": cells.qualitative_flag(value, spelling.negative, spelling.positive),
     }
     return nan_to_null(rename_columns(raw, RESULT_HEADERS).withColumns(typed))
 
 
-def _text(column: str, spelling: Spelling) -> Column:
-    return cells.mask_tokens(F.col(column).cast("string"), spelling.missing)
+# These expressions take longer to build than a small micro-batch takes to run, so they are kept.
+@cache
+def _typed_values(spelling: Spelling) -> dict[str, Column]:
+    code, test, value = map(F.col, _AS_WRITTEN.values())
+    no_numbers = spelling.missing + spelling.words
+    return {
+        "pat_code": cells.mask_tokens(code, spelling.missing, cells.try_patient_code(code)),
+        "an_code": cells.mask_tokens(test, spelling.missing),
+        "val": cells.mask_tokens(value, no_numbers, cells.try_measurement(value)),
+        "simpl": cells.qualitative_flag(value, spelling.negative, spelling.positive),
+    }
+
+
+@cache
+def _faults(spelling: Spelling) -> dict[str, Column]:
+    code, _, value = (
+        cells.mask_tokens(F.col(name), spelling.missing) for name in _AS_WRITTEN.values()
+    )
+    code_fault = (
+        F.when(F.isnull(code), MISSING)
+        .when(cells.is_numeral(code), OUT_OF_RANGE)
+        .otherwise(NOT_A_NUMBER)
+    )
+    unread = F.isnull("val") & F.isnull("simpl") & F.isnotnull(value)
+    return {
+        "pat_code_fault": F.when(F.isnull("pat_code"), code_fault),
+        "val_fault": F.when(unread, NOT_A_NUMBER),
+    }

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, DoubleType, FloatType, StructType
@@ -11,6 +11,12 @@ from pyspark.sql.types import DataType, DoubleType, FloatType, StructType
 from labscreen.errors import MissingColumnError
 
 
+def named(name: str) -> Column:
+    """The column of exactly this name, which may hold points and spaces as sheet headers do."""
+    escaped = name.replace("`", "``")
+    return F.col(f"`{escaped}`")
+
+
 def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
     """Fail, naming them, if any of the columns are absent. Case is ignored, as Spark does."""
     present = {column.lower() for column in rows.columns}
@@ -49,7 +55,7 @@ def nan_to_null(rows: DataFrame) -> DataFrame:
     """The rows with null for NaN in every floating-point column."""
     floating = [f for f in rows.schema if isinstance(f.dataType, (DoubleType, FloatType))]
     return rows.withColumns(
-        {f.name: F.nanvl(f"`{f.name}`", F.lit(None).cast(f.dataType)) for f in floating}
+        {f.name: F.nanvl(named(f.name), F.lit(None).cast(f.dataType)) for f in floating}
     )
 
 

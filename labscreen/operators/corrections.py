@@ -2,6 +2,9 @@
 
 Per ``row_id`` the valid correction issued last wins, and of those issued together the one with the
 greatest ``correction_id``. So the order and repetition of messages do not matter.
+
+A *version* of a result is its typed values with the correction that gave them, if any, and whether
+that correction has ``withdrawn`` it.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -9,20 +12,25 @@ from pyspark.sql import functions as F
 
 from labscreen import schemas
 from labscreen.operators.cleaning import as_written, check_results
-from labscreen.operators.columns import add_null_column, conform
+from labscreen.operators.columns import conform
 from labscreen.operators.groups import last_per_group
 from labscreen.operators.screening import decode_results, findings, report_lines
-from labscreen.sources.scratch import materialize
 
 SET = "set"
 WITHDRAW = "withdraw"
 
 
+def uncorrected(staged: DataFrame) -> DataFrame:
+    """Staged rows as their first versions, which any correction beats."""
+    origin = {"issued_at": F.lit(None), "correction_id": F.lit(None), "withdrawn": F.lit(False)}
+    return conform(staged.withColumns(origin), schemas.RESULT_VERSIONS)
+
+
 def valid_corrections(checked: DataFrame) -> DataFrame:
-    """Of checked corrections, the withdrawals and the settings whose cells can be read."""
+    """As versions, the withdrawals and the settings whose cells can be read."""
     valid = checked.where(F.isnull(_objection()))
     flagged = valid.withColumn("withdrawn", F.col("change_kind") == WITHDRAW)
-    return conform(flagged, schemas.WINNING_CORRECTIONS)
+    return conform(flagged, schemas.RESULT_VERSIONS)
 
 
 def invalid_corrections(checked: DataFrame) -> DataFrame:
@@ -31,19 +39,22 @@ def invalid_corrections(checked: DataFrame) -> DataFrame:
     return conform(as_written(invalid), schemas.INVALID_CORRECTIONS).distinct()
 
 
-def winning_corrections(valid: DataFrame) -> DataFrame:
-    """The one valid correction that counts for each ``row_id``."""
-    return last_per_group(valid, ["row_id"], ["issued_at", "correction_id"])
+def apply_corrections(versions: DataFrame, valid: DataFrame) -> DataFrame:
+    """The winning version of each ``row_id``, from the present versions and valid corrections.
+
+    Only corrected rows compete. The rest, which are most, need not even be shuffled when the
+    corrections are few.
+    """
+    corrected = F.isnotnull("correction_id")
+    contenders = versions.where(corrected).unionByName(valid)
+    winners = last_per_group(contenders, ["row_id"], ["issued_at", "correction_id"])
+    untouched = versions.where(~corrected).join(valid.select("row_id").distinct(), "row_id", "anti")
+    return untouched.unionByName(winners)
 
 
-def apply_corrections(staged: DataFrame, winners: DataFrame) -> DataFrame:
-    """The staged rows with the winners updated, inserted or deleted, and their correction_id."""
-    if "correction_id" not in staged.columns:
-        staged = add_null_column(staged, "correction_id", "long")
-    untouched = staged.join(winners.select("row_id"), "row_id", "anti")
-    corrected = winners.where(~F.col("withdrawn"))
-    columns = schemas.STAGED_CORRECTED.names
-    return untouched.select(*columns).unionByName(corrected.select(*columns))
+def standing_results(versions: DataFrame) -> DataFrame:
+    """The results that are not withdrawn, each with its ``correction_id`` or null."""
+    return versions.where(~F.col("withdrawn")).select(*schemas.STAGED_CORRECTED.names)
 
 
 def report_changes(
@@ -54,9 +65,9 @@ def report_changes(
     An uncorrected result comes or goes too when its patient crosses the threshold. The staged rows
     are read once: the new abnormal rows follow from the old ones and the corrections alone.
     """
-    winners = materialize(winning_corrections(valid_corrections(check_results(corrections))))
     old = findings(decode_results(staged, catalog), "row_id", "val", "simpl")
-    new = findings(decode_results(apply_corrections(old, winners), catalog), "row_id")
+    versions = apply_corrections(uncorrected(old), valid_corrections(check_results(corrections)))
+    new = findings(decode_results(standing_results(versions), catalog), "row_id")
     line = F.struct("pat_code", "an_code", "verdict")
     before = report_lines(old, patients).select("row_id", line.alias("old"))
     after = report_lines(new, patients).select("row_id", line.alias("new"))

@@ -1,7 +1,7 @@
 """Exact statistics of each numeric test's measurements, without gathering a test in one task."""
 
 import math
-from functools import partial, reduce
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -77,8 +77,12 @@ def trimmed_reference_intervals(
     every cut falls between two bins. With values of up to four digits it always does, and one scan
     is enough. A test whose cut falls inside a bin is binned again from the values that remain.
     """
+
+    def trim(bins: pa.Table) -> pa.Table:
+        return _trim_bins(bins, max_deviations)
+
     values = remaining = measurements_only(decoded).select("an_code", "val")
-    trim, passes = partial(_trim_bins, max_deviations), []
+    passes = []
     while True:
         bins = value_bins(remaining, relative_width=1e-4)
         passes.append(materialize(bins.groupBy("an_code").applyInArrow(trim, _TRIM_PROGRESS)))
@@ -114,7 +118,7 @@ def _quantile(level: float) -> Column:
     return below + (position - F.floor(position)) * (above - below)
 
 
-def _trim_bins(max_deviations: float, bins: pa.Table) -> pa.Table:
+def _trim_bins(bins: pa.Table, max_deviations: float) -> pa.Table:
     """Remove one test's outlying bins until none is left, or until a cut would split a bin."""
     bins = bins.sort_by("lowest")
     n, lowest, highest, means, squares = (

@@ -1,7 +1,8 @@
 """Running aggregates over a series, such as one patient's results of one test.
 
-A plain window sorts a whole series in one task. Here a hot series is cut into consecutive pieces.
-Each piece gets its own window, and what came before it is carried in from per-piece totals.
+A plain window sorts a whole series in one task, and the series of a pooled card can hold a good
+part of all rows. Here a hot series is cut into consecutive pieces. Each piece gets its own window,
+and what came before it is carried in from per-piece totals. Other series keep the plain window.
 """
 
 from collections import defaultdict
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from labscreen.operators.columns import constant_rows
-from labscreen.operators.skew import HITS_PER_SLICE, probe
+from labscreen.operators.skew import HITS_PER_SLICE, draw
 
 
 @dataclass(frozen=True)
@@ -53,7 +54,8 @@ def with_history(
     The ``order`` columns are never null and tell the rows of a series apart. With ``ties`` they
     need not: ``order`` is then one integer column, and rows equal in it do not see each other.
 
-    The rows are read twice, or three times if a series is hot.
+    The rows are shuffled once. A large input is read once more to look for hot series, and once
+    more again for their totals if there are any.
     """
     cuts = _choose_cuts(rows, series, order)
     if not cuts:
@@ -65,16 +67,23 @@ def with_history(
             }
         )
 
-    piece = [*series, "_piece"]
-    pieces = _number_pieces(rows, series, order, cuts)
+    # The size of the draw bounds the number of cuts, and with it both broadcasts.
+    schema = StructType([rows.schema[name] for name in series])
+    schema.add("_cuts", ArrayType(StructType([rows.schema[name] for name in order])))
+    table = constant_rows(rows.sparkSession, [(*key, at) for key, at in cuts.items()], schema)
+    most_cuts = max(map(len, cuts.values()))
+    all_rows, hot_rows = (
+        _number_pieces(rows.join(F.broadcast(table), list(series), how), order, most_cuts)
+        for how in ("left", "inner")
+    )
+
     # The rows on a cut may be any number of ties. None precedes another, so they can be scattered.
-    scatter = F.when(F.col("_piece") % 2 == 1, F.spark_partition_id())
+    piece, scatter = [*series, "_piece"], F.when(F.col("_piece") % 2 == 1, F.spark_partition_id())
     earlier = _earlier([*piece, "_scatter"], order, ties)
-    within = pieces.withColumn("_scatter", scatter).withColumns(
+    within = all_rows.withColumn("_scatter", scatter).withColumns(
         {name: run.fold(run.value).over(earlier) for name, run in running.items()}
     )
-    # There are two pieces per cut, and the size of the probe bounds the number of cuts.
-    joined = within.join(F.broadcast(_carried(pieces, series, running)), piece, "left")
+    joined = within.join(F.broadcast(_carried(hot_rows, series, running)), piece, "left")
     combined = {
         name: run.combine(F.col(f"_carried.{name}"), F.col(name)) for name, run in running.items()
     }
@@ -92,7 +101,7 @@ def _choose_cuts(
 ) -> dict[tuple, list[tuple]]:
     """For each hot series, ascending positions that divide it into pieces of similar size."""
     hits = defaultdict(list)
-    for row in probe(rows, [*series, *order]):
+    for row in draw(rows, [*series, *order]):
         hits[row[: len(series)]].append(row[len(series) :])
     return {
         key: sorted(set(sorted(positions)[HITS_PER_SLICE::HITS_PER_SLICE]))
@@ -101,33 +110,25 @@ def _choose_cuts(
     }
 
 
-def _number_pieces(
-    rows: DataFrame, series: Sequence[str], order: Sequence[str], cuts: dict[tuple, list[tuple]]
-) -> DataFrame:
-    """Add ``_piece``: 2k after k cuts, 2k + 1 exactly on the next, null in an uncut series."""
-    schema = StructType([rows.schema[name] for name in series])
-    schema.add("_cuts", ArrayType(StructType([rows.schema[name] for name in order])))
-    table = constant_rows(rows.sparkSession, [(*key, at) for key, at in cuts.items()], schema)
-    found = rows.join(F.broadcast(table), list(series), "left").withColumn("_passed", F.lit(0))
-
-    # A binary search, one projection per step.
+def _number_pieces(rows: DataFrame, order: Sequence[str], most_cuts: int) -> DataFrame:
+    """Turn ``_cuts`` into ``_piece``: 2k after k cuts, 2k + 1 exactly on the next, else null."""
     position, passed = F.struct(*order), F.col("_passed")
-    for bit in reversed(range(max(map(len, cuts.values())).bit_length())):
+    rows = rows.withColumn("_passed", F.lit(0))
+    # A binary search, one projection per step.
+    for bit in reversed(range(most_cuts.bit_length())):
         further = passed + (1 << bit)
         reached = F.when(F.try_element_at("_cuts", further) < position, further)
-        found = found.withColumn("_passed", F.coalesce(reached, passed))
+        rows = rows.withColumn("_passed", F.coalesce(reached, passed))
 
     on_cut = F.equal_null(F.get("_cuts", passed), position).cast("int")
     piece = F.when(F.isnotnull("_cuts"), 2 * passed + on_cut)
-    return found.withColumn("_piece", piece).drop("_cuts", "_passed")
+    return rows.withColumn("_piece", piece).drop("_cuts", "_passed")
 
 
 def _carried(pieces: DataFrame, series: Sequence[str], running: Mapping[str, Running]) -> DataFrame:
     """For each piece of a hot series, the aggregates of all pieces before it."""
-    totals = (
-        pieces.where(F.isnotnull("_piece"))
-        .groupBy(*series, "_piece")
-        .agg(*(run.fold(run.value).alias(name) for name, run in running.items()))
+    totals = pieces.groupBy(*series, "_piece").agg(
+        *(run.fold(run.value).alias(name) for name, run in running.items())
     )
     before = _earlier(series, ["_piece"], ties=False)
     carried = [run.fold(name).over(before).alias(name) for name, run in running.items()]

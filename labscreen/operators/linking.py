@@ -27,8 +27,10 @@ def person_codes(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> Data
     edges = edges.repartition("card", "other")
     levels = []
     while True:
+        # Sorted, a task that is run again meets its links in the same order and merges them alike.
+        in_order = edges.sortWithinPartitions("card", "other")
         # A card has one row per task that saw it, however many links it has.
-        merged = edges.mapInArrow(_merge_in_task, "card long, local long")
+        merged = in_order.mapInArrow(_merge_in_task, "card long, local long")
         sightings = materialize(
             merged.withColumn("root", F.min("local").over(Window.partitionBy("card"))).distinct()
         )

@@ -1,56 +1,54 @@
 """Norms that change over time. A revision replaces both bounds, so its null bound is open."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from labscreen.functions.verdicts import or_none, verdict
 from labscreen.operators.groups import last_per_group, n_rows
-from labscreen.operators.screening import CATALOG_BROADCAST_BYTES, classify_results
-from labscreen.operators.skew import lookup_join
+from labscreen.operators.screening import classify_results, join_test_catalog
 
 _PRECEDENCE = ("valid_from", "revision_id")
+_REVISED_BOUNDS = {"min_value": "revised_min", "max_value": "revised_max"}
 
 
 def decode_as_of(decoded: DataFrame, revisions: DataFrame) -> DataFrame:
     """Judge decoded rows again, by the norm in force when the sample was taken.
 
     An undated row goes by its arrival. ``revision_id`` is null where the catalog's norm still held.
-    Each row searches its own test's short list of revisions, so the results are not shuffled.
+    Each row looks up its test's few periods, so the results are not shuffled.
     """
-    norm = F.struct(*_PRECEDENCE, "min_value", "max_value")
-    newest_first = F.sort_array(F.collect_list(norm), asc=False).alias("_norms")
-    per_test = _dated(revisions).groupBy("an_code").agg(newest_first)
     time = F.coalesce("taken_at", "received_at")
-    in_force = F.get(F.filter("_norms", lambda norm: norm["valid_from"] <= time), 0)
-    found = _join(decoded, per_test, revisions, "left").withColumn("_norm", in_force)
+    has_begun = F.isnull("valid_from") | (F.col("valid_from") <= time)
+    lasts = F.isnull("valid_until") | (time < F.col("valid_until"))
+    joined = join_test_catalog(decoded, _periods(revisions), "left", bounded_by=revisions)
     bounds = {
-        name: F.when(F.isnull("_norm"), F.col(name)).otherwise(F.col(f"_norm.{name}"))
-        for name in ("min_value", "max_value")
+        name: F.when(F.isnull("revision_id"), F.col(name)).otherwise(F.col(revised))
+        for name, revised in _REVISED_BOUNDS.items()
     }
-    revised = found.withColumns({"revision_id": F.col("_norm.revision_id"), **bounds})
-    return classify_results(revised.drop("_norms", "_norm"))
+    revised = joined.where(has_begun & lasts).withColumns(bounds)
+    return classify_results(revised.select(*decoded.columns, "revision_id"))
 
 
 def norm_change_impact(decoded: DataFrame, revisions: DataFrame) -> DataFrame:
     """Per test and change of verdict, the results and patients that the newest norm would move."""
-    newest = last_per_group(_dated(revisions), ["an_code"], _PRECEDENCE).selectExpr(
-        "an_code", "min_value AS new_min", "max_value AS new_max"
-    )
-    compared = _join(decoded, newest, revisions, "inner").withColumns(
-        {"old_verdict": or_none("verdict"), "new_verdict": or_none(verdict("new_min", "new_max"))}
-    )
+    newest = last_per_group(_dated(revisions), ["an_code"], _PRECEDENCE)
+    new_verdict = verdict(*_REVISED_BOUNDS.values())
     return (
-        compared.where(F.col("old_verdict") != F.col("new_verdict"))
+        join_test_catalog(decoded, newest, bounded_by=revisions)
+        .withColumns({"old_verdict": or_none("verdict"), "new_verdict": or_none(new_verdict)})
+        .where(F.col("old_verdict") != F.col("new_verdict"))
         .groupBy("an_code", "old_verdict", "new_verdict")
         .agg(n_rows(), F.count_distinct("pat_code").alias("n_patients"))
     )
 
 
 def _dated(revisions: DataFrame) -> DataFrame:
-    return revisions.where(F.isnotnull("valid_from"))
+    return revisions.where(F.isnotnull("valid_from")).withColumnsRenamed(_REVISED_BOUNDS)
 
 
-def _join(decoded: DataFrame, per_test: DataFrame, revisions: DataFrame, how: str) -> DataFrame:
-    return lookup_join(
-        decoded, per_test, "an_code", how, bounded_by=revisions, max_bytes=CATALOG_BROADCAST_BYTES
-    )
+def _periods(revisions: DataFrame) -> DataFrame:
+    """For each revised test, periods that cover all time. The first has no revision."""
+    dated = _dated(revisions)
+    periods = dated.unionByName(dated.select("an_code").distinct(), allowMissingColumns=True)
+    in_order = Window.partitionBy("an_code").orderBy(*_PRECEDENCE)
+    return periods.withColumn("valid_until", F.lead("valid_from").over(in_order))

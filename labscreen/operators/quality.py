@@ -11,7 +11,8 @@ from labscreen.functions.verdicts import has_result, is_abnormal, lacks_norm, ve
 from labscreen.operators.cleaning import is_rejected
 from labscreen.operators.columns import constant_rows
 from labscreen.operators.groups import n_rows
-from labscreen.operators.screening import MIN_ABNORMAL, join_patients, join_test_catalog
+from labscreen.operators.screening import MIN_ABNORMAL, join_test_catalog
+from labscreen.operators.skew import lookup_join
 from labscreen.vocabulary import MISSING_MARKERS
 
 LATE_AFTER = timedelta(days=7)
@@ -33,21 +34,32 @@ def unrecognised_values(checked: DataFrame) -> DataFrame:
 def file_quality(
     checked: DataFrame, catalog: DataFrame, patients: DataFrame, late_after: timedelta = LATE_AFTER
 ) -> DataFrame:
-    """Per ``source_file``: its rows, the rejected ones, and the flaws of the accepted ones."""
-    with_test = join_test_catalog(checked, _known(catalog, "an_code", "known_test"), "left")
-    rows = join_patients(with_test, _known(patients, "pat_code", "known_patient"), "left")
-    flaws = {
-        "n_blank": ~has_result(),
-        "n_unknown_test": F.isnull("known_test"),
-        "n_unknown_patient": F.isnull("known_patient"),
-        "n_undated": F.isnull("taken_at"),
-        "n_late": F.col("received_at") > F.col("taken_at") + late_after,
-    }
+    """Per ``source_file``: its rows, the rejected ones, and the flaws of the accepted ones.
+
+    A file has several rows of each patient, so the directory is joined after summing those up.
+    """
     accepted = ~is_rejected()
-    return rows.groupBy("source_file").agg(
-        n_rows(),
-        F.count_if(is_rejected()).alias("n_rejected"),
-        *(F.count_if(accepted & flaw).alias(name) for name, flaw in flaws.items()),
+    counted = {
+        "n_rows": F.lit(True),
+        "n_rejected": is_rejected(),
+        "n_blank": accepted & ~has_result(),
+        "n_unknown_test": accepted & F.isnull("known_test"),
+        "n_unknown_patient": accepted,
+        "n_undated": accepted & F.isnull("taken_at"),
+        "n_late": accepted & (F.col("received_at") > F.col("taken_at") + late_after),
+    }
+    per_card = (
+        join_test_catalog(checked, _known(catalog, "an_code", "known_test"), "left")
+        .groupBy("source_file", "pat_code")
+        .agg(*(F.count_if(holds).alias(name) for name, holds in counted.items()))
+    )
+    cards = _known(patients, "pat_code", "known_patient")
+    if_unknown = F.when(F.isnull("known_patient"), F.col("n_unknown_patient")).otherwise(0)
+    return (
+        lookup_join(per_card, cards, "pat_code", "left", costly_rows=True)
+        .withColumn("n_unknown_patient", if_unknown)
+        .groupBy("source_file")
+        .agg(*(F.sum(name).alias(name) for name in counted))
     )
 
 

@@ -17,22 +17,38 @@ _FILE_CONTENT = ("pat_code", "an_code", "val", "taken_at")
 
 def drop_repeats(rows: DataFrame, first_by: Sequence[str] = ("row_id",)) -> DataFrame:
     """Of the typed rows that are equal in ``SAME_RESULT``, the first. Undated rows all stay."""
-    undated = F.when(F.isnull("taken_at"), F.col("row_id"))
     others = F.struct(*(name for name in rows.columns if name not in SAME_RESULT))
     first = F.min_by(others, F.struct(*first_by)).alias("_first")
-    return rows.groupBy(*SAME_RESULT, undated).agg(first).select(*SAME_RESULT, "_first.*")
+    groups = rows.groupBy(*SAME_RESULT, _id_if_undated(rows))
+    return groups.agg(first).select(*SAME_RESULT, "_first.*")
+
+
+def unseen_results(rows: DataFrame, seen: DataFrame) -> DataFrame:
+    """The typed rows that repeat none of the ``seen`` ones. Undated rows all stay."""
+    dated = seen.where(F.isnotnull("taken_at")).select(*SAME_RESULT, "row_id")
+    same = [rows[name].eqNullSafe(dated[name]) for name in SAME_RESULT]
+    return rows.join(dated, [*same, _id_if_undated(rows) == _id_if_undated(dated)], "anti")
 
 
 def repeated_results(staged: DataFrame) -> DataFrame:
-    """The samples reported more than once. More than one of ``n_values`` is a conflict."""
+    """The samples reported more than once. More than one of ``n_values`` is a conflict.
+
+    Counting different files and values shuffles each row three times. So a plain count first finds
+    the few repeated samples, and only their rows are looked at closely.
+    """
     dated = staged.where(F.isnotnull("an_code") & F.isnotnull("taken_at"))
-    samples = dated.groupBy(*SAMPLE).agg(
-        n_rows(),
-        F.count_distinct("source_file").alias("n_files"),
-        F.count_distinct(F.struct("val", "simpl")).alias("n_values"),
-        F.min("row_id").alias("first_row_id"),
+    counts = dated.groupBy(*SAMPLE).agg(n_rows())
+    repeated = materialize(counts.where(F.col("n_rows") > 1).select(*SAMPLE))
+    return (
+        lookup_join(dated, repeated, SAMPLE, "semi")
+        .groupBy(*SAMPLE)
+        .agg(
+            n_rows(),
+            F.count_distinct("source_file").alias("n_files"),
+            F.count_distinct(F.struct("val", "simpl")).alias("n_values"),
+            F.min("row_id").alias("first_row_id"),
+        )
     )
-    return samples.where(F.col("n_rows") > 1)
 
 
 def resent_files(raw: DataFrame) -> DataFrame:
@@ -56,6 +72,11 @@ def resent_files(raw: DataFrame) -> DataFrame:
     return resent.select("source_file", "original_file", "n_rows")
 
 
+def _id_if_undated(rows: DataFrame) -> Column:
+    """A key that keeps undated rows apart, so that any number of equal ones is no hot group."""
+    return F.when(rows["taken_at"].isNull(), rows["row_id"]).otherwise(0)
+
+
 def _hash_sum(columns: Sequence[str]) -> Column:
     # Spark's hashes skip nulls, so which cells are null is hashed as well.
     row_hash = F.xxhash64(*(F.isnull(name) for name in columns), *columns)

@@ -20,14 +20,18 @@ MIN_ABNORMAL = 2
 CATALOG_BROADCAST_BYTES = 32 << 20
 
 
-def join_test_catalog(staged: DataFrame, catalog: DataFrame, how: str = "inner") -> DataFrame:
-    """Add each test's columns from a table with one row per test. Codes must match exactly."""
-    return lookup_join(staged, catalog, "an_code", how, max_bytes=CATALOG_BROADCAST_BYTES)
+def join_test_catalog(
+    staged: DataFrame, catalog: DataFrame, how: str = "inner", bounded_by: DataFrame | None = None
+) -> DataFrame:
+    """Add each test's columns from a table about tests. Codes must match exactly."""
+    return lookup_join(
+        staged, catalog, "an_code", how, bounded_by=bounded_by, max_bytes=CATALOG_BROADCAST_BYTES
+    )
 
 
-def join_patients(rows: DataFrame, patients: DataFrame, how: str = "inner") -> DataFrame:
-    """Add each patient's columns from the directory."""
-    return lookup_join(rows, patients, "pat_code", how)
+def join_patients(rows: DataFrame, patients: DataFrame) -> DataFrame:
+    """Add each patient's columns from the directory. Rows of unknown patients drop out."""
+    return lookup_join(rows, patients, "pat_code")
 
 
 def classify_results(joined: DataFrame) -> DataFrame:

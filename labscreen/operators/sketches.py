@@ -1,5 +1,7 @@
 """Estimates from summaries of fixed size, which need no shuffle of patients or values."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +10,8 @@ from labscreen.functions.verdicts import is_abnormal
 from labscreen.operators.groups import n_rows
 from labscreen.operators.screening import measurements_only
 
+_MERGE_GROUPS = 256
+
 
 def patient_sketches(decoded: DataFrame, precision: int = 14) -> DataFrame:
     """Per test and month, HyperLogLog sketches of the patients tested and found abnormal.
@@ -51,18 +55,20 @@ def approx_reference_intervals(decoded: DataFrame, accuracy: int = 4000) -> Data
 
 
 def heavy_patient_codes(staged: DataFrame, min_share: float = 0.0015) -> DataFrame:
-    """The patient codes that hold at least ``min_share`` of the rows, such as pooled cards.
+    """The patient codes that hold about ``min_share`` of the rows or more, such as pooled cards.
 
-    A frequent-items sketch names a bounded number of suspects, among them every heavy code. A
-    second pass counts just those, and all other codes as one.
+    One pass fills a frequent-items sketch, whose estimates are off by at most a quarter of that
+    share. The tasks' sketches are merged in two steps, so that no task has to take them all.
     """
-    sketch = staged.stat.freqItems(["pat_code"], support=min_share / 2)
-    code = F.col("pat_code")
-    suspect = F.when(code.isin(sketch.first()[0]), code).alias("pat_code")
-    counts = staged.groupBy(suspect).agg(n_rows("est_rows"))
-    totalled = counts.agg(
-        F.collect_list(F.struct("pat_code", "est_rows")).alias("counts"),
-        F.sum("est_rows").alias("total_rows"),
+    # Such a sketch errs by less than 4 / size of the rows.
+    size, most_heavy = math.ceil(16 / min_share), math.ceil(2 / min_share)
+    partial = staged.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(
+        F.expr(f"approx_top_k_accumulate(pat_code, {size}) AS sketch"), n_rows()
+    )
+    merged = partial.agg(
+        F.expr(f"approx_top_k_combine(sketch, {size}) AS sketch"),
+        F.sum("n_rows").alias("total_rows"),
     )
-    heavy = F.isnotnull(code) & (F.col("est_rows") >= min_share * F.col("total_rows"))
-    return totalled.select(F.inline("counts"), "total_rows").where(heavy)
+    leaders = F.inline(F.expr(f"approx_top_k_estimate(sketch, {most_heavy})"))
+    estimates = merged.select(leaders.alias("pat_code", "est_rows"), "total_rows")
+    return estimates.where(F.col("est_rows") >= min_share * F.col("total_rows"))

@@ -1,50 +1,31 @@
-"""Joins that hold up when one key, such as the card for anonymous customers, has most rows."""
+"""Joins that hold up when one key, such as the card for anonymous customers, has most rows.
+
+Hot keys are found in a small random draw of the rows. Like the draw behind Spark's range
+partitioning it only decides how the work is divided: every row is processed, and no result depends
+on which were drawn.
+"""
 
-import math
 from collections import Counter
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from labscreen.operators.columns import constant_rows
+from labscreen.operators.sizes import fits_broadcast, reads_little
+from labscreen.sources.scratch import cached, materialize
 
-# Session setting: the share of rows that is looked at to find hot keys.
-PROBE_RATE_SETTING = "labscreen.skew.probeRate"
-_PROBE_RATE = 0.005
-
-# A hot key is cut into slices of about a quarter of an average shuffle partition. The probe is
-# just large enough to hit each such slice this many times.
-HITS_PER_SLICE = 8
+# A hot key is cut into slices of about a quarter of an average shuffle partition, but of no fewer
+# rows than this session setting says.
+MIN_SLICE_ROWS_SETTING = "spark.labscreen.minSliceRows"
+_MIN_SLICE_ROWS = 50_000
 _SLICES_PER_PARTITION = 4
 
-
-def fits_broadcast(table: DataFrame, max_bytes: int | None = None) -> bool:
-    """Whether the planner's size estimate is within a limit.
-
-    The default limit is the session's ``spark.sql.autoBroadcastJoinThreshold``. A table of unknown
-    size counts as huge.
-    """
-    if max_bytes is None:
-        settings = table.sparkSession._jsparkSession.sessionState().conf()
-        max_bytes = settings.autoBroadcastJoinThreshold()
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= max_bytes
-
-
-def probe(rows: DataFrame, columns: Sequence[str]) -> list[tuple]:
-    """A uniform draw of a few rows per shuffle partition, however many rows there are.
-
-    Like the draw behind Spark's range partitioning it only decides how work is divided. No result
-    depends on it.
-    """
-    settings = rows.sparkSession.conf
-    partitions = int(settings.get("spark.sql.shuffle.partitions"))
-    rate = float(settings.get(PROBE_RATE_SETTING, str(_PROBE_RATE)))
-    pool = rows.select(*columns).sample(rate, seed=1).repartition(math.isqrt(partitions))
-    draw = pool.orderBy(F.rand(seed=2)).limit(partitions * _SLICES_PER_PARTITION * HITS_PER_SLICE)
-    return list(zip(*(column.to_pylist() for column in draw.toArrow().columns), strict=True))
+# The draw is just large enough to hit each slice this many times.
+HITS_PER_SLICE = 8
 
 
 def lookup_join(
@@ -55,19 +36,25 @@ def lookup_join(
     *,
     bounded_by: DataFrame | None = None,
     max_bytes: int | None = None,
+    costly_rows: bool = False,
 ) -> DataFrame:
-    """Join many rows to a lookup with unique keys: 'inner', 'left', 'semi' or 'anti'.
+    """Join many rows to a lookup that has few rows per key: 'inner', 'left', 'semi' or 'anti'.
 
     A lookup that passes the size check is broadcast, and the rows do not move. For a computed
     lookup, whose size the planner cannot know, ``bounded_by`` names a table that it cannot outgrow.
 
     Any other lookup is joined by shuffle. The rows of each hot key are then spread over several
-    tasks, and only the lookup rows of those keys are repeated.
+    tasks, and only the lookup rows of those keys are repeated. Finding the hot keys takes a pass
+    over the rows, so ``costly_rows`` are materialized first.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(lookup if bounded_by is None else bounded_by, max_bytes):
         return rows.join(F.broadcast(lookup), keys, how)
-    hot = None if rows.isStreaming else _hot_keys(rows, keys)
+    if rows.isStreaming or reads_little(rows):
+        return rows.join(lookup, keys, how)
+    if costly_rows:
+        rows = materialize(rows)
+    hot = _hot_keys(rows, keys)
     if hot is None:
         return rows.join(lookup, keys, how)
     salts = F.explode(F.sequence(F.lit(0), _n_slices() - 1))
@@ -81,21 +68,44 @@ def with_salt(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.withColumn("_salt", F.lit(0)) if hot is None else _salted(rows, hot, list(keys))
 
 
-def _salted(rows: DataFrame, hot: DataFrame, keys: list[str]) -> DataFrame:
-    # Unlike a random salt, the partition number is the same when a lost task is run again.
-    salt = F.spark_partition_id() % _n_slices()
-    return rows.join(hot, keys, "left").withColumn("_salt", salt).drop("_slices")
+def draw(rows: DataFrame, columns: Sequence[str]) -> list[tuple]:
+    """A few random rows per shuffle partition, however many rows there are.
 
+    A small input has no group worth splitting, so it is not even read.
+    """
+    if reads_little(rows):
+        return []
+    settings = rows.sparkSession.conf
+    n_slices = int(settings.get("spark.sql.shuffle.partitions")) * _SLICES_PER_PARTITION
+    min_slice_rows = int(settings.get(MIN_SLICE_ROWS_SETTING, str(_MIN_SLICE_ROWS)))
+    wanted, highest_rate = n_slices * HITS_PER_SLICE, min(1.0, HITS_PER_SLICE / min_slice_rows)
+    with cached(rows.select(*columns).sample(highest_rate, seed=1)) as pool:
+        thinned = pool.sample(wanted / max(pool.count(), wanted), seed=2)
+        drawn = thinned.limit(2 * wanted).toArrow()
+    return [tuple(map(_hashable, row.values())) for row in drawn.to_pylist()]
 
-def _n_slices() -> Column:
-    return F.coalesce("_slices", F.lit(1))
+
+def _hashable(value: object) -> object:
+    return tuple(value) if isinstance(value, list) else value
 
 
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
-    """The keys that need several slices, for broadcast: at most two per shuffle partition."""
-    hits = Counter(probe(rows, keys))
+    """The keys that need several slices, for broadcast: at most four per shuffle partition."""
+    hits = Counter(draw(rows, keys))
     hot = [(*key, n // HITS_PER_SLICE) for key, n in hits.items() if n >= 2 * HITS_PER_SLICE]
     if not hot:
         return None
     schema = StructType([rows.schema[key] for key in keys]).add("_slices", "integer")
     return F.broadcast(constant_rows(rows.sparkSession, hot, schema))
+
+
+def _salted(rows: DataFrame, hot: DataFrame, keys: list[str]) -> DataFrame:
+    # Unlike a random salt, the partition number is the same when a lost task is run again.
+    # A null key matches nothing, so its rows may go anywhere.
+    task, has_null = F.spark_partition_id(), reduce(or_, map(F.isnull, keys))
+    salt = F.when(has_null, task).otherwise(task % _n_slices())
+    return rows.join(hot, keys, "left").withColumn("_salt", salt).drop("_slices")
+
+
+def _n_slices() -> Column:
+    return F.coalesce("_slices", F.lit(1))

@@ -64,27 +64,25 @@ def abnormal_episodes(decoded: DataFrame) -> DataFrame:
         role = F.struct(F.lit(label), F.col("n_before") - F.col(alike), member)
         roles.append(F.when(member | (F.col(alike) > 0), role))
     placed = with_history(results, SERIES, _SAMPLE_ORDER, running).select(
-        *SERIES, *_SAMPLE_ORDER, F.inline(F.array(*roles)).alias("verdict", "run_no", "member")
+        *SERIES,
+        *_SAMPLE_ORDER,
+        "n_before",
+        F.inline(F.array(*roles)).alias("verdict", "run_no", "member"),
     )
     member, time = F.col("member"), F.col("taken_at")
     runs = (
         placed.where(is_abnormal())
         .groupBy(*SERIES, "verdict", "run_no")
         .agg(
-            F.min(F.when(member, F.struct(*_SAMPLE_ORDER))).alias("first"),
+            F.min_by("row_id", F.when(member, F.col("n_before"))).alias("first_row_id"),
+            F.min(F.when(member, time)).alias("started_at"),
             F.max(F.when(member, time)).alias("last_seen_at"),
             F.min(F.when(~member, time)).alias("ended_at"),
             F.count_if(member).alias("n_results"),
         )
     )
-    return runs.where(F.isnotnull("first")).select(
-        F.col("first.row_id").alias("first_row_id"),
-        *SERIES,
-        "verdict",
-        F.col("first.taken_at").alias("started_at"),
-        "last_seen_at",
-        "ended_at",
-        "n_results",
+    return runs.where(F.col("n_results") > 0).select(
+        "first_row_id", *SERIES, "verdict", "started_at", "last_seen_at", "ended_at", "n_results"
     )
 
 

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from labscreen import schemas
+from labscreen.jobs.rules import Rules
+from labscreen.jobs.screening_run import ScreeningRun
 from labscreen.operators.cleaning import accepted_rows, check_results
 from labscreen.operators.columns import conform
 from labscreen.operators.screening import abnormal_only, decode_results
@@ -92,11 +94,11 @@ class Inputs:
 
 
 class Workspace:
-    """A new scratch folder for the tables and exports of one query."""
+    """A folder for the tables and exports of one job; by default, a new one in scratch."""
 
-    def __init__(self, spark: SparkSession):
+    def __init__(self, spark: SparkSession, root: str | None = None):
         self._spark = spark
-        self._root = scratch_folder(spark, "workspace")
+        self._root = root or scratch_folder(spark, "workspace")
 
     def path(self, name: str) -> str:
         """A path inside the folder."""
@@ -113,3 +115,8 @@ class Workspace:
     def refusals(self) -> ParquetTable:
         """The table for workbooks that are not loaded."""
         return self.table("refused_workbooks", schemas.REFUSED_WORKBOOKS)
+
+    def screening_run(self, rules: Rules) -> ScreeningRun:
+        """The whole job, with both its tables and its report inside the folder."""
+        staging, decoded = self.table("staged", schemas.STAGED), self.table("decoded", schemas.DECODED)
+        return ScreeningRun(self._spark, rules, staging, decoded, self.path("report"))

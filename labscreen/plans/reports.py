@@ -7,20 +7,19 @@ from labscreen.jobs.publishing import export_report
 from labscreen.operators import corrections, follow_up, linking, matrix, screening
 from labscreen.operators.repeats import SAME_RESULT, drop_repeats
 from labscreen.plans.context import Inputs, Workspace
-from labscreen.sources.scratch import materialize
 from labscreen.sources.xlsx_writer import read_export, write_xlsx
 
 
 def abnormal_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export phone, name, test and verdict for each abnormal result of patients with several."""
-    data = Inputs(spark, data_dir)
-    return export_report(data.staged, data.catalog, data.patients, Workspace(spark).path("report"))
+    data, path = Inputs(spark, data_dir), Workspace(spark).path("report")
+    return export_report(data.staged, data.catalog, data.patients, path).rows
 
 
 def abnormal_report_distinct_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the report for patients with two or more different abnormal tests."""
     data, path = Inputs(spark, data_dir), Workspace(spark).path("report")
-    return export_report(data.staged, data.catalog, data.patients, path, distinct_tests=True)
+    return export_report(data.staged, data.catalog, data.patients, path, distinct_tests=True).rows
 
 
 def abnormal_report_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from labscreen import schemas
 from labscreen.jobs.publishing import persist_decoded
+from labscreen.jobs.rules import SparkSqlRules
 from labscreen.plans.context import Inputs, Workspace
 from labscreen.sources import sql_files
+from labscreen.sources.xlsx_writer import read_export
 
 _STATEMENTS = f"file:{Path(__file__).resolve().parent.as_posix()}/statements"
 REPORT_FILE = f"{_STATEMENTS}/abnormal_report.sql"
@@ -29,5 +31,14 @@ def insert_from_query(spark: SparkSession, data_dir: str, path: str = DECODE_FIL
     return table.read()
 
 
+def screening_run_sql_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole job with the logic of both outputs in SQL files. Gives the report as read back."""
+    data, out = Inputs(spark, data_dir), Workspace(spark)
+    queries = (sql_files.read_statement(spark, path) for path in (REPORT_FILE, DECODE_FILE))
+    run = out.screening_run(SparkSqlRules(data.catalog, data.patients, *queries))
+    run.from_rows(data.raw, out.quarantine())
+    return read_export(spark, run.report_path).select(*schemas.REPORT.names)
+
+
 def _views(data: Inputs) -> dict[str, DataFrame]:
     return {"staged_results": data.prior_staged, "test_catalog": data.catalog}

@@ -4,6 +4,7 @@ Each job is stopped after every delivery and started again from its checkpoint f
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from labscreen import schemas
 from labscreen.jobs.corrections import CorrectableTable
@@ -29,7 +30,7 @@ def stream_stage_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_decode_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean and judge results as they arrive, appending them to the decoded table."""
     data, out, replay, settings = _prepare(spark, data_dir)
-    raw, catalog = replay.of_rows(data.raw, "received_at"), data.catalog
+    raw, catalog = replay.of_rows(data.raw), data.catalog
     table, quarantine = out.table("decoded", schemas.DECODED_BY_ID), out.quarantine()
     replay.run(lambda: loading.decode_arriving_results(raw, catalog, table, quarantine, settings))
     return table.read()
@@ -38,9 +39,9 @@ def stream_decode_results(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_drop_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep doubled lines and resent files out of the staging table as results arrive."""
     data, out, replay, settings = _prepare(spark, data_dir)
-    raw, table = replay.of_rows(data.raw, "received_at"), out.table("staged", schemas.STAGED_DATED)
+    raw, table = replay.of_rows(data.raw), out.table("staged", schemas.STAGED_DATED)
     replay.run(lambda: loading.stage_without_repeats(raw, table, settings))
-    return table.read()
+    return table.read().drop("sample_month")
 
 
 def stream_merge_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +49,7 @@ def stream_merge_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     data, out, replay, settings = _prepare(spark, data_dir)
     table = CorrectableTable(spark, out.path("staged"))
     table.start_from(data.staged)
-    corrections = replay.of_rows(data.corrections, "issued_at")
+    corrections = replay.of_rows(data.corrections, arrival=F.col("correction_id"))
     replay.run(lambda: loading.merge_arriving_corrections(corrections, table, settings))
     return table.read()
 
@@ -87,4 +88,4 @@ def _prepare(
 
 
 def _decoded_stream(data: Inputs, replay: Replay) -> DataFrame:
-    return decode_results(clean_results(replay.of_rows(data.raw, "received_at")), data.catalog)
+    return decode_results(clean_results(replay.of_rows(data.raw)), data.catalog)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from labscreen import schemas
 from labscreen.jobs import staging
-from labscreen.jobs.screening_run import ScreeningRun
+from labscreen.jobs.rules import StandardRules
 from labscreen.operators.cleaning import check_results
 from labscreen.operators.skew import lookup_join
 from labscreen.operators.workbooks import audit_workbooks
@@ -56,13 +56,7 @@ def stage_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 def screening_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole job, from xlsx files to both tables and the exported report, which is read back."""
     data, out = Inputs(spark, data_dir), Workspace(spark)
-    run = ScreeningRun(
-        data.catalog,
-        data.patients,
-        staging=out.table("staged", schemas.STAGED_BY_PLACE),
-        decoded=out.table("decoded", schemas.DECODED),
-        report_path=out.path("report"),
-    )
+    run = out.screening_run(StandardRules(data.catalog, data.patients))
     run.from_workbooks(data.unpacked_workbooks(), out.refusals())
     return read_export(spark, run.report_path).select(*schemas.REPORT.names)
 

@@ -43,7 +43,7 @@ STAGED = _columns(**_RESULT)
 STAGED_BY_ID = _columns(row_id=_LONG, **_RESULT)
 STAGED_BY_PLACE = _columns(**_PLACE, **_RESULT)
 STAGED_BY_LOAD = _columns(row_id=_LONG, **_RESULT, source_file=_TEXT, load_no=_INT)
-STAGED_DATED = _columns(row_id=_LONG, **_RESULT, taken_at=_TIME)
+STAGED_DATED = _columns(row_id=_LONG, **_RESULT, taken_at=_TIME, sample_month=_DATE)
 STAGED_CORRECTED = _columns(row_id=_LONG, **_RESULT, correction_id=_LONG)
 
 # Outputs.
@@ -67,10 +67,9 @@ INVALID_CORRECTIONS = _columns(**_CORRECTION, reason=_TEXT)
 
 # What incremental jobs remember between runs.
 LOADED_FILES = _columns(source_file=_TEXT, load_no=_INT)
-WINNING_CORRECTIONS = _columns(
+RESULT_VERSIONS = _columns(
     row_id=_LONG, issued_at=_TIME, correction_id=_LONG, withdrawn=_BOOLEAN, **_RESULT
 )
-HELD_FINDINGS = _columns(pat_code=_LONG, row_id=_LONG, test_name=_TEXT, verdict=_TEXT)
 VISITS = _columns(
     pat_code=_LONG,
     started_at=_TIME,

@@ -3,13 +3,16 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from labscreen.sources import files
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 class OwnFolder:
     """A new folder with a name nobody else has. It is the only thing this library removes."""
@@ -25,20 +28,36 @@ class OwnFolder:
         system.delete(location, True)
 
 
-_scratch_folders: list[OwnFolder] = []
+class RowCounter:
+    """Counts the rows of one write while it runs, which saves a second pass."""
+
+    def __init__(self):
+        self._observation = Observation()
+
+    def watch(self, rows: DataFrame) -> DataFrame:
+        """The same rows, to be written next."""
+        return rows.observe(self._observation, F.expr("count(1) AS n_rows"))
+
+    @property
+    def value(self) -> int:
+        """The count, once the write has finished."""
+        return self._observation.get["n_rows"]
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new path under ``spark.checkpoint.dir``, which lasts until ``release_scratch``."""
+    """A new path under ``spark.checkpoint.dir``. It stays unless made in a ``scratch_scope``."""
     folder = OwnFolder(spark, _shared_root(spark), label)
-    _scratch_folders.append(folder)
+    if (scope := _scope.get()) is not None:
+        scope.callback(folder.discard)
     return folder.path
 
 
-def release_scratch() -> None:
-    """Remove the scratch folders of this process. DataFrames that read them stop working."""
-    while _scratch_folders:
-        _scratch_folders.pop().discard()
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """On leaving, remove the scratch folders made inside. DataFrames that read them stop working."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -69,22 +88,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-class RowCounter:
-    """Counts the rows of one write while it runs, which saves a second pass."""
-
-    def __init__(self):
-        self._observation = Observation()
-
-    def watch(self, rows: DataFrame) -> DataFrame:
-        """The same rows, to be written next."""
-        return rows.observe(self._observation, F.expr("count(1) AS n_rows"))
-
-    @property
-    def value(self) -> int:
-        """The count, once the write has finished."""
-        return self._observation.get["n_rows"]
-
-
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

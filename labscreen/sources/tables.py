@@ -76,6 +76,10 @@ class ParquetTable:
         """The rows as they are now, of all parts or only of the named ones."""
         return self._read(self._versions.current(), parts)
 
+    def properties(self) -> dict:
+        """What the last ``rewrite`` noted about the table, such as how it chose the parts."""
+        return self._versions.current().get("properties", {})
+
     def replace(self, rows: DataFrame) -> LoadResult:
         """Put the given rows in place of all present ones."""
         note = self._versions.current()
@@ -91,7 +95,9 @@ class ParquetTable:
         note, part = self._versions.current(), part or uuid.uuid4().hex
         return self._load(note, self._schema(note), rows, part, [part])
 
-    def rewrite(self, stale: Collection[str], rows: DataFrame, part: Column) -> None:
+    def rewrite(
+        self, stale: Collection[str], rows: DataFrame, part: Column, properties: dict | None = None
+    ) -> None:
         """Swap the stale parts for the rows, each stored in the part that ``part`` names."""
         note = self._versions.current()
         schema = self._schema(note)
@@ -104,7 +110,7 @@ class ParquetTable:
             for name in files.list_names(self._spark, folder.path)
             if name.startswith(f"{_PART}=")
         }
-        self._publish(note, schema, written, stale)
+        self._publish(note | {"properties": properties or {}}, schema, written, stale)
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or stopped loads, which the table no longer reads."""
@@ -143,7 +149,8 @@ class ParquetTable:
         self, note: dict, schema: StructType, written: dict[str, str], stale: Collection[str]
     ) -> None:
         kept = {name: path for name, path in note.get("parts", {}).items() if name not in stale}
-        self._versions.publish({"schema": schema.jsonValue(), "parts": kept | written}, after=note)
+        changes = {"schema": schema.jsonValue(), "parts": kept | written}
+        self._versions.publish(note | changes, after=note)
 
 
 class CatalogTable:

@@ -9,7 +9,7 @@ import math
 import re
 import uuid
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
@@ -21,39 +21,53 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from labscreen.operators.columns import constant_rows
+from labscreen.operators.columns import constant_rows, named
 from labscreen.operators.skew import lookup_join
 from labscreen.sources import files
 from labscreen.sources.files import arrow_location
-from labscreen.sources.scratch import OwnFolder
+from labscreen.sources.scratch import OwnFolder, materialize_counted
 from labscreen.sources.versions import Versions
 from labscreen.sources.xlsx_format import SheetWriter
 from labscreen.sources.xlsx_reader import read_xlsx
+from labscreen.vocabulary import REPORT_SHEET
 
 # The rows of a sheet, less the header.
 MAX_SHEET_ROWS = 1_048_575
 
 _SHEET_NAME = re.compile(r"[^\\/?*:\[\]]{1,31}")
 _CELL_TYPES = (T.StringType, T.IntegralType, T.DoubleType, T.BooleanType)
+_POSITION = "_position"
+# Spark's ranges are only roughly equal. Aiming below the limit spares most a second workbook.
+_FILL = 0.8
+
+
+@dataclass(frozen=True)
+class Export:
+    """The folder of a finished export, and the rows that were written into it."""
+
+    folder: str
+    rows: DataFrame
+    n_rows: int
 
 
 def write_xlsx(
     rows: DataFrame,
     path: str,
-    sheet: str = "report",
+    sheet: str = REPORT_SHEET,
     max_rows: int = MAX_SHEET_ROWS,
+    order_by: Sequence[str] = (),
     folder_by: str | None = None,
-) -> str:
-    """Export the rows in place of the previous export at ``path``; returns the new folder.
+) -> Export:
+    """Export the rows in place of the previous export at ``path``.
 
     Each workbook has one sheet with a header row, no index column and at most ``max_rows`` rows
     under it. Rows that fit one sheet give one workbook, and no rows give one with only the header.
-    The rows are counted before they are written, so materialize them if they are costly.
+    The rows follow ``order_by`` and otherwise keep their order, from one workbook to the next too.
 
-    With ``folder_by``, each value of that column gets a folder of its own workbooks instead.
+    With ``folder_by``, each value of that column gets a folder of its own workbooks.
 
-    An export lies in ``path/export-<number>-...``. Earlier ones stay beside it, but only the newest
-    is read. A failed export leaves nothing behind, and the previous one stays current.
+    An export lies in ``path/export-<number>-...``, and the highest number is the current one. A
+    failed export leaves nothing behind, so the previous one stays current.
     """
     if not 0 < max_rows <= MAX_SHEET_ROWS:
         raise ValueError(f"max_rows must be between 1 and {MAX_SHEET_ROWS}")
@@ -62,12 +76,16 @@ def write_xlsx(
     spark = rows.sparkSession
     versions = Versions(spark, path)
     previous = versions.current()
+    stored, n_rows = materialize_counted(rows.withColumn(_POSITION, F.monotonically_increasing_id()))
+    n_tasks = 1 if n_rows <= max_rows else math.ceil(n_rows / (_FILL * max_rows))
+    arranged = _arrange(stored, n_tasks, order_by, folder_by)
+
     drafts = OwnFolder(spark, versions.root, "_drafts")
     header = tuple(name for name in rows.columns if name != folder_by)
     drafter = _Drafter(drafts.path, sheet, header, max_rows, folder_by)
     try:
         files.make_folder(spark, drafts.path)
-        arranged = _arrange(_as_cells(rows, folder_by), max_rows, folder_by)
+        # As with Spark's own writers, the tasks report back one message per file, and no rows.
         written = arranged.mapInArrow(drafter.draft_all, "draft string, value string").collect()
         with versions.new_folder(f"export-{previous.get('version', 0) + 1:06d}") as export:
             folders = _gather(spark, drafter, written, export.path)
@@ -75,26 +93,42 @@ def write_xlsx(
         drafts.discard()
     note = {"folder": export.name, "sheet": sheet, "schema": rows.schema.jsonValue()}
     versions.publish({**note, "folder_by": folder_by, "values": folders}, after=previous)
-    return export.path
+    return Export(export.path, stored.drop(_POSITION), n_rows)
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
-    """The current export with its columns' own types, plus ``workbook`` and ``sheet_row``."""
+    """The current export with its columns' own types, plus ``workbook`` and ``sheet_row``.
+
+    Arrays, maps and structs come back as the text that they were written as.
+    """
     versions = Versions(spark, path)
     note = versions.current()
     if not note:
         raise FileNotFoundError(f"There is no export at {path}")
     schema, folder_by = T.StructType.fromJson(note["schema"]), note["folder_by"]
     headers = {name: [name] for name in schema.names if name != folder_by}
-    folder = f"{versions.root}/{note['folder']}"
-    cells = read_xlsx(spark, folder, note["sheet"], headers, missing=(), keep_blank_rows=True)
-    cells = cells.withColumn("workbook", F.substring_index("source_file", f"{note['folder']}/", -1))
+    # Numbered columns cannot clash with the ones that the reader adds.
+    numbered = {name: f"_{place}" for place, name in enumerate(schema.names)}
+    cells = read_xlsx(
+        spark,
+        f"{versions.root}/{note['folder']}",
+        note["sheet"],
+        {numbered[name]: titles for name, titles in headers.items()},
+        missing=(),
+        keep_blank_rows=True,
+    ).withColumn("workbook", F.substring_index("source_file", f"{note['folder']}/", -1))
     if folder_by:
-        values = constant_rows(spark, note["values"].items(), f"_dir string, `{folder_by}` string")
-        in_folder = cells.withColumn("_dir", F.substring_index("workbook", "/", 1))
-        cells = lookup_join(in_folder, values, "_dir", "left")
-    typed = [F.col(f"`{field.name}`").cast(field.dataType) for field in schema]
-    return cells.select(*typed, "workbook", "sheet_row")
+        columns = f"folder string, {numbered[folder_by]} string"
+        in_folder = cells.withColumn("folder", F.substring_index("workbook", "/", 1))
+        values = constant_rows(spark, note["values"].items(), columns)
+        cells = lookup_join(in_folder, values, "folder", "left")
+    typed = [
+        F.col(numbered[field.name])
+        .cast(field.dataType if isinstance(field.dataType, T.AtomicType) else "string")
+        .alias(field.name)
+        for field in schema
+    ]
+    return cells.select(*typed, *(c for c in ("workbook", "sheet_row") if c not in schema.names))
 
 
 @dataclass(frozen=True)
@@ -146,22 +180,21 @@ class _Drafter:
             start = end
 
 
-def _as_cells(rows: DataFrame, folder_by: str | None) -> DataFrame:
-    """Turn into text whatever a cell has no type for, such as dates, decimals and arrays."""
-    as_text = [
-        field.name
+def _arrange(
+    rows: DataFrame, n_tasks: int, order_by: Sequence[str], folder_by: str | None
+) -> DataFrame:
+    """Give each task a sorted range of the rows, with what a cell has no type for as text.
+
+    The position is part of the range key, so a large folder or a run of equal rows is split too.
+    """
+    order = [named(name) for name in (folder_by, *order_by, _POSITION) if name]
+    ranges = rows.coalesce(1) if n_tasks == 1 else rows.repartitionByRange(n_tasks, *order)
+    as_text = {
+        field.name: named(field.name).cast("string")
         for field in rows.schema
         if field.name == folder_by or not isinstance(field.dataType, _CELL_TYPES)
-    ]
-    return rows.withColumns({name: F.col(f"`{name}`").cast("string") for name in as_text})
-
-
-def _arrange(rows: DataFrame, max_rows: int, folder_by: str | None) -> DataFrame:
-    """One task per full sheet; or per folder, with the large folders split by Spark."""
-    if folder_by:
-        value = F.col(f"`{folder_by}`")
-        return rows.hint("rebalance", value).sortWithinPartitions(value)
-    return rows.repartition(max(1, math.ceil(rows.count() / max_rows)))
+    }
+    return ranges.sortWithinPartitions(*order).drop(_POSITION).withColumns(as_text)
 
 
 def _gather(spark: SparkSession, drafter: _Drafter, written: list, export: str) -> dict:
@@ -172,7 +205,7 @@ def _gather(spark: SparkSession, drafter: _Drafter, written: list, export: str)
         if drafter.folder_by and written:
             name = _folder_name(drafter.folder_by, value)
             values[name], folder = value, f"{export}/{name}"
-        files.move(spark, draft, f"{folder}/part-{number:05d}.xlsx")
+        files.move(spark, draft, f"{folder}/part-{number:06d}.xlsx")
     return values
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from labscreen.sources import files
+from labscreen.sources.scratch import scratch_scope
 from labscreen.sources.tables import ParquetTable
 
 
@@ -55,7 +56,8 @@ def for_each_batch(
     name = uuid.uuid5(uuid.NAMESPACE_URL, progress).hex[:16]
 
     def run(rows: DataFrame, number: int) -> None:
-        handle(Batch(rows, f"{name}-{number}", f"{name}-{number - 1}"))
+        with scratch_scope():
+            handle(Batch(rows, f"{name}-{number}", f"{name}-{number - 1}"))
 
     trigger = {"processingTime": settings.interval} if settings.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", progress)

@@ -17,7 +17,7 @@ from labscreen.functions.verdicts import is_abnormal, verdict_counts
 from labscreen.operators.groups import n_rows
 from labscreen.operators.quality import LATE_AFTER
 from labscreen.operators.screening import MIN_ABNORMAL
-from labscreen.sources.scratch import cached
+from labscreen.sources.scratch import cached, materialize_counted
 from labscreen.sources.tables import ParquetTable
 from labscreen.streaming.batches import Batch, StreamSettings, for_each_batch
 
@@ -50,7 +50,8 @@ def count_daily_verdicts(
     )
 
     def store_totals(batch: Batch) -> None:
-        with cached(batch.rows) as changed:
+        changed, n_changed = materialize_counted(batch.rows)
+        if n_changed:
             unchanged = counts.read().join(changed, ["sample_date", "an_code"], "anti")
             counts.replace(unchanged.unionByName(changed).hint("rebalance"))
 

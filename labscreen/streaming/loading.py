@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from labscreen.functions.times import moment
+from labscreen.functions.times import period_start
 from labscreen.jobs.corrections import CorrectableTable
 from labscreen.jobs.staging import check_workbooks
 from labscreen.operators.cleaning import accepted_rows, check_results, clean_results, rejected_rows
-from labscreen.operators.repeats import SAME_RESULT, drop_repeats
+from labscreen.operators.repeats import SAME_RESULT, drop_repeats, unseen_results
 from labscreen.operators.screening import decode_results
 from labscreen.operators.workbooks import loadable_rows, refused_workbooks
 from labscreen.sources.tables import ParquetTable
@@ -67,20 +67,18 @@ def stage_without_repeats(
     """Add a stream of sheet rows to the staging table, each dated result only as it first arrives.
 
     A file may be resent at any time, so no watermark could ever let go of a result, and a state
-    store would grow into a second copy of the table. The table itself is the memory instead: a
-    batch is held against the stored rows from its own span of sample times.
+    store would grow into a second copy of the table. The table itself is the memory instead. A
+    batch is held against the stored rows of its own sample months only, and Parquet's statistics
+    on ``sample_month`` let Spark skip the files of all others.
     """
+    month = period_start("taken_at", "month")
 
     def load(batch: Batch) -> None:
         staged = clean_results(batch.rows, spelling).select("row_id", *SAME_RESULT, "received_at")
-        fresh = drop_repeats(staged, first_by=("received_at", "row_id"))
-        first, last = batch.rows.agg(F.min("taken_at"), F.max("taken_at")).first()
-        if first is not None:
-            span = F.col("taken_at").between(moment(first.isoformat()), moment(last.isoformat()))
-            stored = batch.earlier_rows(staging).where(span)
-            same = [fresh[name].eqNullSafe(stored[name]) for name in SAME_RESULT]
-            fresh = fresh.join(stored, same, "anti")
-        staging.append(fresh, batch.part)
+        firsts = drop_repeats(staged, first_by=("received_at", "row_id"))
+        months = [start for (start,) in batch.rows.select(month).distinct().dropna().collect()]
+        stored = batch.earlier_rows(staging).where(F.col("sample_month").isin(months))
+        staging.append(unseen_results(firsts, stored).withColumn("sample_month", month), batch.part)
 
     return for_each_batch(raw, settings, load)
 

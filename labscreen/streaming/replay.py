@@ -23,8 +23,11 @@ class Replay:
         self.inbox = f"{folder}/inbox"
         files.make_folder(spark, self.inbox)
 
-    def of_rows(self, rows: DataFrame, arrival: str) -> DataFrame:
-        """Prepare deliveries of Parquet files, and return the stream that will read them."""
+    def of_rows(self, rows: DataFrame, arrival: Column | None = None) -> DataFrame:
+        """Prepare deliveries of Parquet files, and return the stream that will read them.
+
+        ``arrival`` is a number that rises as rows arrive. By default it is their ``received_at``.
+        """
         labelled = rows.withColumn("delivery", self._delivery(rows, arrival))
         labelled.write.partitionBy("delivery").parquet(self._pending)
         reader = self._spark.readStream.schema(rows.schema).option("recursiveFileLookup", "true")
@@ -32,7 +35,7 @@ class Replay:
 
     def of_workbooks(self, workbooks: DataFrame) -> str:
         """Prepare deliveries of xlsx files, and return the folder that they will arrive in."""
-        unpack_workbooks(workbooks, self._pending, self._delivery(workbooks, "received_at"))
+        unpack_workbooks(workbooks, self._pending, self._delivery(workbooks))
         return self.inbox
 
     def run(self, start: Callable[[], StreamingQuery | Sequence[StreamingQuery]]) -> None:
@@ -41,18 +44,22 @@ class Replay:
             if name.startswith(("_", ".")):
                 continue
             files.move(self._spark, f"{self._pending}/{name}", f"{self.inbox}/{name}")
-            started = start()
-            queries = started if isinstance(started, Sequence) else [started]
-            try:
-                for query in queries:
-                    query.awaitTermination()
-            finally:
-                for query in queries:
-                    query.stop()
-
-    def _delivery(self, rows: DataFrame, arrival: str) -> Column:
-        instant = epoch_micros(arrival)
+            await_all(start())
+
+    def _delivery(self, rows: DataFrame, arrival: Column | None = None) -> Column:
+        arrival = epoch_micros("received_at") if arrival is None else arrival
         levels = [number / self._n_deliveries for number in range(1, self._n_deliveries)]
-        ends = rows.select(instant.alias("instant")).approxQuantile("instant", levels, 0.01)
-        number = sum(((instant > int(end)).cast("int") for end in ends), F.lit(1))
+        ends = rows.select(arrival.alias("arrival")).approxQuantile("arrival", levels, 0.01)
+        number = sum(((arrival > end).cast("int") for end in ends), F.lit(1))
         return F.lpad(number.cast("string"), len(str(self._n_deliveries)), "0")
+
+
+def await_all(started: StreamingQuery | Sequence[StreamingQuery]) -> None:
+    """Wait for the queries of one job to end. If one fails, the others are stopped."""
+    queries = started if isinstance(started, Sequence) else [started]
+    try:
+        for query in queries:
+            query.awaitTermination()
+    finally:
+        for query in queries:
+            query.stop()

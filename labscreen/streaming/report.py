@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from labscreen import schemas
-from labscreen.operators.screening import MIN_ABNORMAL, abnormal_only
+from labscreen.operators.groups import n_rows
+from labscreen.operators.screening import abnormal_only
 from labscreen.operators.skew import lookup_join
 from labscreen.sources.scratch import materialize
 from labscreen.sources.tables import ParquetTable
@@ -13,41 +13,37 @@ from labscreen.streaming.batches import Batch, StreamSettings, for_each_batch
 
 
 def report_arriving_results(
-    decoded: DataFrame,
-    patients: DataFrame,
-    report: ParquetTable,
-    settings: StreamSettings,
-    min_abnormal: int = MIN_ABNORMAL,
+    decoded: DataFrame, patients: DataFrame, report: ParquetTable, settings: StreamSettings
 ) -> StreamingQuery:
     """Append each line of the report once, in the batch in which it first qualifies.
 
-    A patient's first abnormal results are held back, however long, until there are enough. They
-    are held in a table beside the checkpoint, where a row without a result marks a patient as
-    released. Unlike per-key state, that lets the rows of a pooled card stay spread over all tasks.
+    A patient's first abnormal result is held back, however long, until a second arrives. The state
+    is an aggregate of one row per patient: their count, and their earliest finding. Unlike a
+    stateful function per key it is summed up within each task first, and the findings themselves
+    pass it by, so the rows of a pooled card stay spread over all tasks.
     """
-    held = ParquetTable(decoded.sparkSession, f"{settings.checkpoint}/held", schemas.HELD_FINDINGS)
-    is_new, released, qualifies = F.col("is_new"), F.col("released"), F.col("qualifies")
+    # In a stream this is the time of the batch, and a replayed batch gets the same one.
+    batch_time = F.current_timestamp().alias("batch_time")
+    arriving = abnormal_only(decoded).select(
+        "pat_code", F.struct(batch_time, "row_id", "test_name", "verdict").alias("finding")
+    )
+    standings = arriving.groupBy("pat_code").agg(
+        F.min("finding").alias("finding"), n_rows("n_so_far")
+    )
 
     def emit(batch: Batch) -> None:
-        new = materialize(batch.rows).withColumn("is_new", F.lit(True))
-        known = new.unionByName(batch.earlier_rows(held).withColumn("is_new", F.lit(False)))
-        standing = materialize(
-            known.groupBy("pat_code")
-            .agg(
-                F.bool_or(is_new).alias("has_news"),
-                F.bool_or(F.isnull("verdict")).alias("released"),
-                (F.count("verdict") >= min_abnormal).alias("enough"),
-            )
-            .where("has_news")
-            .select("pat_code", released, (released | F.col("enough")).alias("qualifies"))
-        )
-        contacts = standing.where(qualifies).join(patients, "pat_code")
-        lines = lookup_join(known, contacts, "pat_code", bounded_by=patients)
-        report.append(lines.where(is_new | ~released), batch.part)
-
-        waiting = lookup_join(new, standing.where(~qualifies), "pat_code", "semi")
-        marks = standing.where(qualifies & ~released).select("pat_code")
-        held.append(waiting.unionByName(marks, allowMissingColumns=True), batch.part)
-
-    abnormal = abnormal_only(decoded).select(*schemas.HELD_FINDINGS.names)
-    return for_each_batch(abnormal, settings, emit)
+        report.append(_due_lines(materialize(batch.rows), patients), batch.part)
+
+    news = arriving.unionByName(standings, allowMissingColumns=True)
+    return for_each_batch(news, settings, emit, output_mode="update")
+
+
+def _due_lines(news: DataFrame, patients: DataFrame) -> DataFrame:
+    """From a batch's findings and the standings of their patients, the lines to emit now."""
+    is_new, n_so_far = F.isnull("n_so_far"), F.max("n_so_far")
+    counted = news.groupBy("pat_code").agg(
+        (n_so_far > 1).alias("qualifies"), (n_so_far - F.count_if(is_new) == 1).alias("was_held")
+    )
+    contacts = counted.where("qualifies").join(patients, "pat_code")
+    lines = lookup_join(news, contacts, "pat_code", bounded_by=patients)
+    return lines.where(is_new | F.col("was_held")).select("*", "finding.*")

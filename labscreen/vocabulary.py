@@ -10,6 +10,9 @@ RESULT_HEADERS = {
     "val": ("Значение", "VAL"),
 }
 
+# The sheet of an exported workbook.
+REPORT_SHEET = "report"
+
 # How laboratories spell the outcome of a qualitative test, and the flags it is stored as.
 NEGATIVE_WORDS = ("Отриц.", "Отр", "-")
 POSITIVE_WORDS = ("Положительно", "Положит.", "+")
@@ -55,5 +58,14 @@ class Spelling:
     positive: tuple[str, ...] = POSITIVE_WORDS
     missing: tuple[str, ...] = MISSING_MARKERS
 
+    def __post_init__(self):
+        if ambiguous := set(self.words) & set(self.missing):
+            raise ValueError(f"{sorted(ambiguous)} cannot mean both an outcome and a missing value")
+
+    @property
+    def words(self) -> tuple[str, ...]:
+        """All spellings of a qualitative outcome."""
+        return self.negative + self.positive
+
 
 USUAL_SPELLING = Spelling()

@@ -1,6 +1,7 @@
 """Comparing results in any row order, with a tolerance for the order of floating-point sums."""
 
 import math
+from collections import Counter
 from collections.abc import Iterable
 from pathlib import Path
 
@@ -35,11 +36,21 @@ def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str) -> None
 
 def assert_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tuple]) -> None:
     """Both hold the same rows, equally often."""
-    rows = actual.collect() if isinstance(actual, DataFrame) else actual
-    found, wanted = (sorted(map(tuple, side), key=_order) for side in (rows, expected))
-    for got, want in zip(found, wanted, strict=False):
+    found = Counter(map(_hashable, rows_of(actual) if isinstance(actual, DataFrame) else actual))
+    wanted = Counter(map(_hashable, expected))
+    extra, absent = (sorted(side.elements(), key=_order) for side in (found - wanted, wanted - found))
+    assert len(extra) == len(absent), f"Not expected: {extra[:3]}. Not found: {absent[:3]}"
+    for got, want in zip(extra, absent, strict=True):
         assert len(got) == len(want) and all(map(_same, got, want)), f"{got} is not {want}"
-    assert len(found) == len(wanted), f"{len(found)} rows are not {len(wanted)}"
+
+
+def rows_of(rows: DataFrame) -> list[tuple]:
+    """The rows as tuples. Times pass through Arrow, which leaves them free of any zone."""
+    return list(zip(*(column.to_pylist() for column in rows.toArrow().columns), strict=True))
+
+
+def _hashable(row: Iterable) -> tuple:
+    return tuple(tuple(value) if isinstance(value, list) else value for value in row)
 
 
 def _order(row: tuple) -> tuple:
