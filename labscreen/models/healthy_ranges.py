@@ -19,6 +19,8 @@ from labscreen.operators.screening import join_test_catalog, measurements_only
 
 # Values nearer than this to the healthy mean, in standard deviations, cannot be told from health.
 _ILLNESS_GAP = 2.5
+# Without a least share the fit would split a skewed healthy bulk and call one half of it ill.
+_MIN_HEALTHY_SHARE = 2 / 3
 _MAX_STEPS = 500
 _FIT = (
     "an_code string, n_values long, scale string, healthy_share double, "
@@ -40,17 +42,19 @@ def learn_healthy_ranges(
 
     ``scale`` says whether they are normal on the 'linear' or the 'log' scale. ``norm_status`` is
     'missing', 'inverted', 'doubtful' if a catalog bound is off by more than ``tolerance`` of the
-    range's width, or else 'confirmed'. Tests with fewer than ``min_values`` values are left out.
+    range's width beyond what chance allows, or else 'confirmed'. Tests with fewer than
+    ``min_values`` values are left out.
     """
     bins = value_bins(measurements_only(decoded), relative_width=1e-3)
     fits = bins.groupBy("an_code").applyInArrow(_fit_test, _FIT)
     lower, upper = F.col("lower_bound"), F.col("upper_bound")
     lowest, highest = without_nan("min_value"), without_nan("max_value")
     error = F.greatest(F.abs(lowest - lower), F.abs(highest - upper))
+    leeway = (tolerance + 2 / F.sqrt("n_values")) * (upper - lower)
     status = (
         F.when(lacks_norm(), "missing")
         .when(lowest > highest, "inverted")
-        .when(error > tolerance * (upper - lower), "doubtful")
+        .when(error > leeway, "doubtful")
         .otherwise("confirmed")
     )
     compared = join_test_catalog(fits.where(F.col("n_values") >= min_values), catalog)
@@ -96,11 +100,14 @@ def _fit_mixture(values: np.ndarray, counts: np.ndarray) -> _Mixture:
         sizes = weights.sum(axis=1) + 1e-9
         before = means[1], spreads[1]
         shares, means = sizes / counts.sum(), weights @ points / sizes
+        if shares[1] < _MIN_HEALTHY_SHARE:
+            shares *= (1 - _MIN_HEALTHY_SHARE) / (1 - shares[1])
+            shares[1] = _MIN_HEALTHY_SHARE
         means[0] = min(means[0], means[1] - _ILLNESS_GAP * spreads[1])
         means[2] = max(means[2], means[1] + _ILLNESS_GAP * spreads[1])
         spreads = np.sqrt((weights * (points - means[:, None]) ** 2).sum(axis=1) / sizes)
         # The ill vary at least as much as the healthy, and nothing may collapse onto one value.
         spreads = np.maximum(spreads, max(spreads[1], 0.1))
-        if np.allclose(before, (means[1], spreads[1]), rtol=0, atol=1e-5):
+        if np.allclose(before, (means[1], spreads[1]), rtol=0, atol=5e-4):
             break
     return _Mixture(shares[1], centre + unit * means[1], unit * spreads[1], density / unit)

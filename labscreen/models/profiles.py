@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from labscreen.operators.groups import n_rows
 from labscreen.operators.screening import MIN_ABNORMAL
-from labscreen.sources.scratch import materialize_counted
+from labscreen.sources.scratch import materialize, materialize_counted
 
 MAX_PANELS = 1000
 
@@ -35,11 +35,13 @@ def cluster_profiles(
         .agg(n_rows("n_abnormal"), F.array(*shares).cast("array<double>").alias("profile"))
         .where(F.col("n_abnormal") >= min_abnormal)
     )
-    cluster = _by_main_panel(profiles, n_clusters)
-    means, _ = _means(profiles, len(panels), cluster, cluster)
+    # Most patients have few abnormal rows, so there are far fewer different profiles to iterate on.
+    kinds = materialize(profiles.groupBy("profile").agg(n_rows("weight")))
+    cluster = _by_main_panel(kinds, n_clusters)
+    means, _ = _means(kinds, len(panels), cluster, cluster)
     for _ in range(_MAX_PASSES):
         nearest = _nearest(means)
-        next_means, n_moved = _means(profiles, len(panels), nearest, cluster)
+        next_means, n_moved = _means(kinds, len(panels), nearest, cluster)
         if n_moved <= tolerance * n_patients:
             break
         cluster, means = nearest, next_means
@@ -58,21 +60,22 @@ def _panels(catalog: DataFrame) -> list[str | None]:
     return panels
 
 
-def _by_main_panel(profiles: DataFrame, n_clusters: int) -> Column:
+def _by_main_panel(kinds: DataFrame, n_clusters: int) -> Column:
     main = F.array_position("profile", F.array_max("profile"))
-    sizes = profiles.groupBy(main.alias("main")).agg(n_rows())
-    largest = [row.main for row in sizes.orderBy(F.desc("n_rows"), "main").head(n_clusters - 1)]
+    sizes = kinds.groupBy(main.alias("main")).agg(F.sum("weight").alias("size"))
+    largest = [row.main for row in sizes.orderBy(F.desc("size"), "main").head(n_clusters - 1)]
     place = F.array_position(F.lit(largest).cast("array<long>"), main)
     return F.when(place > 0, place - 1).otherwise(len(largest)).cast("int")
 
 
-def _means(profiles: DataFrame, size: int, cluster: Column, former: Column) -> tuple[Column, int]:
+def _means(kinds: DataFrame, size: int, cluster: Column, former: Column) -> tuple[Column, int]:
     """The clusters' mean profiles as a constant, and how many patients left their former one."""
-    centre = F.expr(f"array({', '.join(f'avg(profile[{place}])' for place in range(size))})")
+    shares = (f"sum(weight * profile[{place}]) / sum(weight)" for place in range(size))
+    moved = F.when(F.col("cluster_no") != former, F.col("weight")).otherwise(0)
     clusters = (
-        profiles.withColumn("cluster_no", cluster)
+        kinds.withColumn("cluster_no", cluster)
         .groupBy("cluster_no")
-        .agg(centre.alias("centre"), F.count_if(F.col("cluster_no") != former).alias("n_moved"))
+        .agg(F.expr(f"array({', '.join(shares)}) AS centre"), F.sum(moved).alias("n_moved"))
         .collect()
     )
     text = F.lit(json.dumps([row.asDict() for row in clusters]))

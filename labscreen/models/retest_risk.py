@@ -1,7 +1,7 @@
 """How likely a patient's retest is to be abnormal, to decide whom to recall first.
 
 The model is a logistic regression on what was known before the sample was taken: the patient's
-earlier results of the test and of its panel, and how often retests of that test are abnormal.
+earlier results of the test, and how often retests of that test are abnormal.
 """
 
 from datetime import timedelta
@@ -17,7 +17,7 @@ from labscreen.functions.verdicts import is_abnormal
 from labscreen.operators.groups import n_rows
 from labscreen.operators.history import greatest, total, with_history
 from labscreen.operators.screening import join_test_catalog
-from labscreen.operators.timelines import dated_results
+from labscreen.operators.timelines import SERIES, dated_results
 from labscreen.sources.scratch import materialize, materialize_counted
 
 
@@ -38,8 +38,7 @@ def predict_abnormal_retests(decoded: DataFrame, train_before: str) -> DataFrame
     risk = _learn_risk(examples.where(for_training)) if n_tests else F.lit(0.5)
     return examples.where(~for_training).select(
         "row_id",
-        "pat_code",
-        "an_code",
+        *SERIES,
         F.col("previous.is_abnormal").alias("previous_abnormal"),
         "is_abnormal",
         risk.alias("risk"),
@@ -62,26 +61,20 @@ def _retests(decoded: DataFrame) -> DataFrame:
     """Each retest with totals of the patient's strictly earlier results."""
     results = dated_results(decoded).select(
         "row_id",
-        "pat_code",
-        F.coalesce("panel", F.lit("")).alias("panel"),
-        "an_code",
+        *SERIES,
         "taken_at",
         epoch_micros("taken_at").alias("instant"),
         F.coalesce("is_qualitative", F.lit(False)).alias("is_qualitative"),
         is_abnormal().alias("is_abnormal"),
         _margin().alias("margin"),
     )
-    one, abnormal = F.lit(1), F.col("is_abnormal").cast("int")
-    of_panel = {"panel_results": total(one), "panel_abnormal": total(abnormal)}
-    of_test = {
-        "own_results": total(one),
-        "own_abnormal": total(abnormal),
+    earlier = {
+        "own_results": total(F.lit(1)),
+        "own_abnormal": total(F.col("is_abnormal").cast("int")),
         "own_margins": total(F.col("margin")),
         "previous": greatest(F.struct("instant", "row_id", "is_abnormal", "margin")),
     }
-    panel = ["pat_code", "panel"]
-    rows = with_history(materialize(results), panel, ["instant"], of_panel, ties=True)
-    rows = with_history(rows, [*panel, "an_code"], ["instant"], of_test, ties=True)
+    rows = with_history(results, SERIES, ["instant"], earlier, ties=True)
     return rows.where(F.isnotnull("previous"))
 
 
@@ -103,7 +96,6 @@ def _features() -> list[Column]:
         _log_odds(test_rate),
         # A short history says little, so its share is drawn toward the test's.
         _log_odds((F.col("own_abnormal") + test_rate) / (F.col("own_results") + 1)),
-        _log_odds((F.col("panel_abnormal") + 3 * test_rate) / (F.col("panel_results") + 3)),
         was_abnormal,
         margin,
         F.abs(margin),

@@ -58,11 +58,14 @@ def unreachable_patients(
     )
 
 
-def latest_results(decoded: DataFrame) -> DataFrame:
-    """Each patient's latest result of each test. Blanks do not count; undated rows are oldest."""
-    results = decoded.where(has_result())
-    columns = results.select("pat_code", "an_code", "taken_at", "row_id", "test_name", "verdict")
-    return last_per_group(columns, ["pat_code", "an_code"], ["taken_at", "row_id"])
+def latest_results(decoded: DataFrame, *columns: str) -> DataFrame:
+    """The verdict and named columns of each patient's latest result of each test.
+
+    Blank results do not count, and undated ones are the oldest.
+    """
+    series, order = ["pat_code", "an_code"], ["taken_at", "row_id"]
+    results = decoded.where(has_result()).select(*series, *order, "verdict", *columns)
+    return last_per_group(results, series, order)
 
 
 def latest_results_report(
@@ -71,7 +74,7 @@ def latest_results_report(
     """The report on the present: only tests whose latest result is abnormal count."""
     # A patient has one row per test by now, so the catalog bounds this window.
     n_tests = F.count("*").over(Window.partitionBy("pat_code"))
-    current = abnormal_only(latest_results(decoded)).withColumn("n_tests", n_tests)
+    current = abnormal_only(latest_results(decoded, "test_name")).withColumn("n_tests", n_tests)
     return (
         current.where(F.col("n_tests") >= min_abnormal)
         .join(patients, "pat_code")

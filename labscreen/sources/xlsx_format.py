@@ -4,6 +4,7 @@ Styles are ignored, so a date is read as the number that the file stores.
 """
 
 import io
+import lzma
 import posixpath
 import re
 import zipfile
@@ -26,10 +27,12 @@ MISSING_HEADER = "missing_header"
 _DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
+    lzma.LZMAError,
     ElementTree.ParseError,
     EOFError,
     LookupError,
     OSError,
+    OverflowError,
     RuntimeError,
     ValueError,
 )
@@ -119,6 +122,8 @@ def _sheet_rows(archive: zipfile.ZipFile, sheet: str) -> Iterator[tuple[int, dic
         namespace = row.tag.removesuffix("row")
         value_tag, inline_tag = f"{namespace}v", f"{namespace}is"
         number, column, texts = int(row.get("r", number + 1)), 0, {}
+        if not 0 < number < 2**31:
+            raise ValueError(f"There can be no row {number}")
         for cell in row:
             if letters := cell.get("r", "").rstrip("0123456789"):
                 if letters not in column_numbers:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from labscreen.functions.cells import mask_tokens
-from labscreen.operators.columns import constant_rows
+from labscreen.operators.columns import constant_rows, named
 from labscreen.sources import files
 from labscreen.sources.xlsx_format import WorkbookFault, read_sheet
 from labscreen.vocabulary import MISSING_MARKERS, RESULT_HEADERS, RESULT_SHEET
@@ -30,7 +30,7 @@ _BATCH_ROWS = 10_000
 def workbook_files(spark: SparkSession, path: str) -> DataFrame:
     """``source_file`` and ``content`` of one xlsx file, or of all under a folder."""
     found = spark.read.format("binaryFile").options(**_LISTING).load(path)
-    return _named(found).unionByName(empty_workbook_files(spark, path))
+    return _with_source_file(found).unionByName(empty_workbook_files(spark, path))
 
 
 def arriving_workbook_files(
@@ -41,7 +41,7 @@ def arriving_workbook_files(
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     # A moved file keeps its modification time, and by default one older than a week is skipped.
-    return _named(reader.option("maxFileAge", "36500d").load(folder))
+    return _with_source_file(reader.option("maxFileAge", "36500d").load(folder))
 
 
 def empty_workbook_files(spark: SparkSession, path: str) -> DataFrame:
@@ -77,7 +77,7 @@ def scan_workbooks(
         schema.add(name, "string")
     scan = workbooks.mapInArrow(partial(_parse, sheet=sheet, columns=dict(columns)), schema)
 
-    quoted = {name: F.col(f"`{name}`") for name in columns}
+    quoted = {name: named(name) for name in columns}
     if missing:
         scan = scan.withColumns({name: mask_tokens(cell, missing) for name, cell in quoted.items()})
     if keep_blank_rows:
@@ -115,7 +115,7 @@ def read_xlsx(
     return sheet_rows(scan.withColumn("sheet_row", checked))
 
 
-def _named(binary_files: DataFrame) -> DataFrame:
+def _with_source_file(binary_files: DataFrame) -> DataFrame:
     return binary_files.selectExpr("path AS source_file", "content")
 
 

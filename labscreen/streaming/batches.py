@@ -1,7 +1,7 @@
 """Running a function on each micro-batch so that a replayed batch does no harm."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -62,3 +62,15 @@ def for_each_batch(
     trigger = {"processingTime": settings.interval} if settings.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", progress)
     return writer.trigger(**trigger).foreachBatch(run).start()
+
+
+def await_all(started: StreamingQuery | Sequence[StreamingQuery]) -> None:
+    """Wait for the queries of one job to end. If one fails, the others are stopped."""
+    queries = started if isinstance(started, Sequence) else [started]
+    running = list(queries)
+    try:
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
+    finally:
+        for query in queries:
+            query.stop()

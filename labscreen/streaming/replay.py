@@ -10,6 +10,7 @@ from labscreen.functions.times import epoch_micros
 from labscreen.sources import files
 from labscreen.sources.archive import unpack_workbooks
 from labscreen.sources.scratch import scratch_folder
+from labscreen.streaming.batches import await_all
 
 
 class Replay:
@@ -52,14 +53,3 @@ class Replay:
         ends = rows.select(arrival.alias("arrival")).approxQuantile("arrival", levels, 0.01)
         number = sum(((arrival > end).cast("int") for end in ends), F.lit(1))
         return F.lpad(number.cast("string"), len(str(self._n_deliveries)), "0")
-
-
-def await_all(started: StreamingQuery | Sequence[StreamingQuery]) -> None:
-    """Wait for the queries of one job to end. If one fails, the others are stopped."""
-    queries = started if isinstance(started, Sequence) else [started]
-    try:
-        for query in queries:
-            query.awaitTermination()
-    finally:
-        for query in queries:
-            query.stop()

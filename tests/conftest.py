@@ -4,10 +4,9 @@ import os
 
 import pytest
 
-from labscreen.operators.skew import MIN_SLICE_ROWS_SETTING
 from labscreen.sources.scratch import scratch_scope
 from tests.support.odd_tables import odd_tables, write_tables
-from tests.support.sessions import session_settings, start_session
+from tests.support.sessions import AS_ON_A_CLUSTER, DataFolder, start_session, variant
 
 
 @pytest.fixture(scope="session")
@@ -22,11 +21,9 @@ def tidy_scratch():
 
 
 @pytest.fixture
-def as_on_a_cluster(spark):
-    """Has small tables treated as large ones: joins shuffle, and a few dozen rows are a hot key."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", MIN_SLICE_ROWS_SETTING: "8"}
-    with session_settings(spark, settings):
-        yield
+def cluster(spark):
+    """A session that treats small tables as a cluster treats large ones."""
+    return variant(spark, AS_ON_A_CLUSTER)
 
 
 @pytest.fixture(scope="session")
@@ -44,9 +41,8 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
-@pytest.fixture(params=["sample", "odd", "empty"])
-def data_dir(request):
+@pytest.fixture(scope="module", params=["sample", "odd", "empty"])
+def data(request, spark):
     """Each data folder in turn. The odd one also takes the paths meant for large, skewed tables."""
-    if request.param == "odd":
-        request.getfixturevalue("as_on_a_cluster")
-    return request.getfixturevalue(f"{request.param}_dir")
+    settings = AS_ON_A_CLUSTER if request.param == "odd" else {}
+    return DataFolder(request.param, request.getfixturevalue(f"{request.param}_dir"), spark, settings)

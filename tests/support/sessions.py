@@ -2,44 +2,58 @@
 
 import contextlib
 import io
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from labscreen.operators.skew import MIN_SLICE_ROWS_SETTING
 from labscreen.session import build_session
 
+# Joins shuffle, and a few dozen rows are enough for a hot key.
+AS_ON_A_CLUSTER = {"spark.sql.autoBroadcastJoinThreshold": "-1", MIN_SLICE_ROWS_SETTING: "8"}
+
+_JVM_FOR_SHORT_JOBS = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
+
+@dataclass(frozen=True)
+class DataFolder:
+    """A folder of input tables, and the settings to run queries on it with."""
+
+    name: str
+    folder: str
+    spark: SparkSession
+    settings: Mapping[str, str]
+
+    def run(self, query: Callable[[SparkSession, str], DataFrame]) -> DataFrame:
+        """The result of a ready-made query."""
+        return query(variant(self.spark, self.settings), self.folder)
+
 
 def start_session(folder: Path) -> SparkSession:
     """A local session that keeps all its files in the folder."""
     settings = {
         "spark.checkpoint.dir": str(folder / "scratch"),
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
+        "spark.default.parallelism": "4",
         "spark.sql.shuffle.partitions": "4",
         # A zone with summer time shows up any arithmetic that depends on the session's clock.
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": _JVM_FOR_SHORT_JOBS,
     }
-    spark = build_session("local[4]", settings)
+    spark = build_session("local[*]", settings)
     spark.sparkContext.setLogLevel("FATAL")
     return spark
 
 
-@contextlib.contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings for a while."""
-    before = {name: spark.conf.get(name, None) for name in settings}
+def variant(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session with its own settings and views."""
+    session = spark.newSession()
     for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        session.conf.set(name, value)
+    return session
 
 
 def physical_plan(rows: DataFrame) -> str:
