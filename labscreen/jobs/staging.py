@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from labscreen.errors import RefusedWorkbookError, RejectedCellError
 from labscreen.operators import cleaning
+from labscreen.operators.sizes import fits_broadcast
 from labscreen.operators.skew import lookup_join
 from labscreen.operators.workbooks import loadable_rows, refused_workbooks
 from labscreen.sources.scratch import materialize, materialize_counted
@@ -79,14 +80,22 @@ def stage_new_files(
     started again, and so replaces whatever it had already added.
     """
     load_no = len(ledger.parts()) + 1
-    part = f"load-{load_no}"
-    unseen = raw.select("source_file").distinct().join(ledger.read(), "source_file", "anti")
-    new_files, n_files = materialize_counted(unseen.withColumn("load_no", F.lit(load_no)))
-    if n_files or part in staging.parts() | quarantine.parts():
-        checked = cleaning.check_results(lookup_join(raw, new_files, "source_file"), spelling)
+    part, loaded = f"load-{load_no}", ledger.read().select("source_file")
+    unseen = raw.select("source_file").distinct().join(loaded, "source_file", "anti")
+    new, n_new = materialize_counted(unseen)
+    if n_new or part in staging.parts() | quarantine.parts():
+        arriving = _rows_of_new_files(raw, new, loaded).withColumn("load_no", F.lit(load_no))
+        checked = cleaning.check_results(arriving, spelling)
         quarantine.append(cleaning.rejected_rows(checked), part)
         result = staging.append(cleaning.accepted_rows(checked), part)
     else:
         result = report_load(staging.path, 0, 0)
-    ledger.append(new_files, part)
+    ledger.append(new.withColumn("load_no", F.lit(load_no)), part)
     return result
+
+
+def _rows_of_new_files(raw: DataFrame, new: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Filter by whichever list is short: the ledger in a first load, the new files in later ones."""
+    names, how = (loaded, "anti") if fits_broadcast(loaded) else (new, "semi")
+    rows = lookup_join(raw, names, "source_file", how)
+    return rows if fits_broadcast(names) else materialize(rows)

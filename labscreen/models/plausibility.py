@@ -55,7 +55,7 @@ def score_plausibility(decoded: DataFrame, threshold: float = 5.0) -> DataFrame:
         .groupBy(*_SAMPLE, "an_code")
         .agg(F.avg(F.when(credible, F.col("z"))).alias("z"))
     )
-    by_history = _expect_from_history(materialize(cells))
+    by_history = _expect_from_history(cells)
     expectations = _expect_from_panel(by_history, materialize(_loadings(by_history, tests)))
     judged = lookup_join(rows, expectations, _CELL, "left", bounded_by=measured)
 

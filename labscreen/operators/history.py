@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from labscreen.operators.columns import constant_rows
+from labscreen.operators.sizes import materialize_if_large
 from labscreen.operators.skew import HITS_PER_SLICE, draw
 
 
@@ -54,9 +55,9 @@ def with_history(
     The ``order`` columns are never null and tell the rows of a series apart. With ``ties`` they
     need not: ``order`` is then one integer column, and rows equal in it do not see each other.
 
-    The rows are shuffled once. A large input is read once more to look for hot series, and once
-    more again for their totals if there are any.
+    The rows are computed once and shuffled once.
     """
+    rows = materialize_if_large(rows)
     cuts = _choose_cuts(rows, series, order)
     if not cuts:
         earlier = _earlier(series, order, ties)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labscreen.operators.groups import n_rows
+from labscreen.operators.sizes import materialize_if_large
 from labscreen.operators.skew import lookup_join
 from labscreen.sources.scratch import materialize
 
@@ -37,6 +38,7 @@ def repeated_results(staged: DataFrame) -> DataFrame:
     the few repeated samples, and only their rows are looked at closely.
     """
     dated = staged.where(F.isnotnull("an_code") & F.isnotnull("taken_at"))
+    dated = materialize_if_large(dated.select(*SAME_RESULT, "source_file", "row_id"))
     counts = dated.groupBy(*SAMPLE).agg(n_rows())
     repeated = materialize(counts.where(F.col("n_rows") > 1).select(*SAMPLE))
     return (

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+from labscreen.sources.scratch import materialize
+
 
 def fits_broadcast(table: DataFrame, max_bytes: int | None = None) -> bool:
     """Whether a table is within a limit, by default ``spark.sql.autoBroadcastJoinThreshold``."""
@@ -14,6 +16,11 @@ def reads_little(rows: DataFrame) -> bool:
     return sum(_bytes(sources.apply(place)) for place in range(sources.size())) <= _threshold(rows)
 
 
+def materialize_if_large(rows: DataFrame) -> DataFrame:
+    """Rows to be read several times: materialized, unless computing them again costs little."""
+    return rows if reads_little(rows) else materialize(rows)
+
+
 def _plan(rows: DataFrame):
     return rows._jdf.queryExecution().optimizedPlan()
 

@@ -65,7 +65,8 @@ def heavy_patient_codes(staged: DataFrame, min_share: float = 0.0015) -> DataFra
     partial = staged.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(
         F.expr(f"approx_top_k_accumulate(pat_code, {size}) AS sketch"), n_rows()
     )
-    merged = partial.agg(
+    # An aggregate without a key would also run on empty partitions, where merging sketches fails.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {size}) AS sketch"),
         F.sum("n_rows").alias("total_rows"),
     )

@@ -98,11 +98,11 @@ class Workspace:
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self._spark = spark
-        self._root = root or scratch_folder(spark, "workspace")
+        self.root = root or scratch_folder(spark, "workspace")
 
     def path(self, name: str) -> str:
         """A path inside the folder."""
-        return f"{self._root}/{name}"
+        return f"{self.root}/{name}"
 
     def table(self, name: str, schema: StructType | None = None) -> ParquetTable:
         """A table inside the folder."""
@@ -116,6 +116,10 @@ class Workspace:
         """The table for workbooks that are not loaded."""
         return self.table("refused_workbooks", schemas.REFUSED_WORKBOOKS)
 
+    def untimely(self) -> ParquetTable:
+        """The table for rows that reach a stream too late, undated or dated in the future."""
+        return self.table("untimely", schemas.DECODED_DATED)
+
     def screening_run(self, rules: Rules) -> ScreeningRun:
         """The whole job, with both its tables and its report inside the folder."""
         staging, decoded = self.table("staged", schemas.STAGED), self.table("decoded", schemas.DECODED)

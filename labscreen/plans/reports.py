@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from labscreen import schemas
-from labscreen.jobs.publishing import export_report
+from labscreen.jobs.publishing import REPORT_ORDER, export_report
 from labscreen.operators import corrections, follow_up, linking, matrix, screening
 from labscreen.operators.repeats import SAME_RESULT, drop_repeats
 from labscreen.plans.context import Inputs, Workspace
-from labscreen.sources.xlsx_writer import read_export, write_xlsx
+from labscreen.sources.xlsx_writer import HANDY_ROWS, read_export, write_xlsx
 
 
 def abnormal_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +34,8 @@ def report_by_lab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the report as a folder of workbooks for each sending laboratory, and read it back."""
     data, path = Inputs(spark, data_dir), Workspace(spark).path("report")
     lines = screening.report_lines(screening.findings(data.decoded, "lab_code"), data.patients)
-    write_xlsx(lines.select("lab_code", *schemas.REPORT.names), path, folder_by="lab_code")
+    report = lines.select("lab_code", *schemas.REPORT.names)
+    write_xlsx(report, path, max_rows=HANDY_ROWS, order_by=REPORT_ORDER, folder_by="lab_code")
     return read_export(spark, path).drop("workbook", "sheet_row")
 
 

@@ -66,8 +66,7 @@ def stream_daily_verdict_counts(spark: SparkSession, data_dir: str) -> DataFrame
     """Keep daily verdict counts per test, setting aside rows that are more than a week late."""
     data, out, replay, settings = _prepare(spark, data_dir)
     decoded, counts = _decoded_stream(data, replay), out.table("counts", schemas.DAILY_COUNTS)
-    untimely = out.table("untimely", schemas.DECODED_DATED)
-    replay.run(lambda: event_time.count_daily_verdicts(decoded, counts, untimely, settings))
+    replay.run(lambda: event_time.count_daily_verdicts(decoded, counts, out.untimely(), settings))
     return counts.read()
 
 
@@ -75,8 +74,7 @@ def stream_visit_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group arriving results into visits, with an alert for each that has two abnormal tests."""
     data, out, replay, settings = _prepare(spark, data_dir)
     decoded, alerts = _decoded_stream(data, replay), out.table("alerts", schemas.VISIT_ALERTS)
-    untimely = out.table("untimely", schemas.DECODED_DATED)
-    replay.run(lambda: event_time.alert_on_visits(decoded, alerts, untimely, settings))
+    replay.run(lambda: event_time.alert_on_visits(decoded, alerts, out.untimely(), settings))
     return alerts.read()
 
 

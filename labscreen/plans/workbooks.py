@@ -15,7 +15,7 @@ from labscreen.plans.context import Inputs, Workspace
 from labscreen.sources import xlsx_reader
 from labscreen.sources.archive import with_workbook_id
 from labscreen.sources.scratch import materialize
-from labscreen.sources.xlsx_writer import read_export, write_xlsx
+from labscreen.sources.xlsx_writer import HANDY_ROWS, read_export, write_xlsx
 from labscreen.vocabulary import MISSING_MARKERS, RESULT_HEADERS
 
 
@@ -61,7 +61,7 @@ def screening_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_export(spark, run.report_path).select(*schemas.REPORT.names)
 
 
-def xlsx_export_split(spark: SparkSession, data_dir: str, max_rows: int = 50_000) -> DataFrame:
+def xlsx_export_split(spark: SparkSession, data_dir: str, max_rows: int = HANDY_ROWS) -> DataFrame:
     """Export all decoded results as workbooks of a handy size, and read them back."""
     decoded, path = Inputs(spark, data_dir).decoded, Workspace(spark).path("decoded")
     write_xlsx(decoded.select(*schemas.DECODED_BY_ID.names), path, max_rows=max_rows)

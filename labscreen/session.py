@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 _SETTINGS = {
     # Workbooks are a few kilobytes each; at the default cost per file a task would get only 32.
     "spark.sql.files.openCostInBytes": "512k",
+    # A stream looks up the files of a batch with one task per file, up to this many tasks.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # Recording the Python call site of every column expression takes longer than small jobs do.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The web page would show plans, and with them patient codes, to anyone who can reach it.

@@ -13,7 +13,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from typing import BinaryIO
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
-from xml.sax.saxutils import quoteattr
+from xml.sax.saxutils import escape, quoteattr
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +40,6 @@ _DAMAGE = (
 # Characters that XML cannot carry are stored as _xHHHH_, and so is the start of a look-alike.
 _ESCAPED = re.compile(r"_x([0-9A-Fa-f]{4})_")
 _TO_ESCAPE = re.compile(r"[\x00-\x08\x0b-\x1f\ufffe\uffff]|_(?=x[0-9A-Fa-f]{4})")
-_MAY_NEED_ESCAPE = r"[\x00-\x08\x0b-\x1f\x{fffe}\x{ffff}]|_x"
 
 # Spreadsheet programs keep 15 digits of a number, so longer integers are written as text.
 _LONGEST_NUMBER = 10**15 - 1
@@ -52,12 +51,14 @@ _PACKAGE = "http://schemas.openxmlformats.org/package/2006"
 _MEDIA = "application/vnd.openxmlformats-officedocument.spreadsheetml"
 _PROLOG = '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
 _SHEET_PART = "xl/worksheets/sheet1.xml"
+_STRINGS_PART = "xl/sharedStrings.xml"
 _FIXED_PARTS = {
     "[Content_Types].xml": (
         f'<Types xmlns="{_PACKAGE}/content-types"><Default Extension="rels" '
         'ContentType="application/vnd.openxmlformats-package.relationships+xml"/>'
         '<Default Extension="xml" ContentType="application/xml"/>'
         f'<Override PartName="/xl/workbook.xml" ContentType="{_MEDIA}.sheet.main+xml"/>'
+        f'<Override PartName="/{_STRINGS_PART}" ContentType="{_MEDIA}.sharedStrings+xml"/>'
         f'<Override PartName="/{_SHEET_PART}" ContentType="{_MEDIA}.worksheet+xml"/></Types>'
     ),
     "_rels/.rels": (
@@ -66,7 +67,8 @@ _FIXED_PARTS = {
     ),
     "xl/_rels/workbook.xml.rels": (
         f'<Relationships xmlns="{_PACKAGE}/relationships"><Relationship Id="rId1" '
-        f'Type="{_OFFICE}/worksheet" Target="worksheets/sheet1.xml"/></Relationships>'
+        f'Type="{_OFFICE}/worksheet" Target="worksheets/sheet1.xml"/><Relationship Id="rId2" '
+        f'Type="{_OFFICE}/sharedStrings" Target="sharedStrings.xml"/></Relationships>'
     ),
 }
 
@@ -233,55 +235,53 @@ class SheetWriter:
         self._sheet = self._archive.open(_SHEET_PART, "w")
         self._sheet.write(f'{_PROLOG}<worksheet xmlns="{_MAIN}"><sheetData>'.encode())
         self._next_row = 1
+        self._strings: dict[str, int] = {}
         self.append([pa.array([title]) for title in header])
 
     def __enter__(self) -> "SheetWriter":
         return self
 
     def __exit__(self, *failure) -> None:
-        with self._archive, self._sheet:
-            self._sheet.write(b"</sheetData></worksheet>")
+        with self._archive:
+            with self._sheet:
+                self._sheet.write(b"</sheetData></worksheet>")
+            items = "".join(map(_string_item, self._strings))
+            self._archive.writestr(_STRINGS_PART, f'{_PROLOG}<sst xmlns="{_MAIN}">{items}</sst>')
 
     def append(self, columns: Sequence[pa.Array]) -> None:
         """Add rows, given as columns of equal length."""
         first, self._next_row = self._next_row, self._next_row + len(columns[0])
         numbers = pa.array(np.arange(first, self._next_row)).cast(pa.string())
         cells = [
-            _concat(f'<c r="{_column_letters(place)}', numbers, _cell_body(values)).fill_null("")
+            _concat(f'<c r="{_column_letters(place)}', numbers, self._content(values), "</v></c>")
             for place, values in enumerate(columns, start=1)
         ]
-        rows = _concat('<row r="', numbers, '">', *cells, "</row>")
-        self._sheet.write(b"".join(rows.cast(pa.binary()).to_pylist()))
-
-
-def _cell_body(values: pa.Array) -> pa.Array:
-    """Each cell's XML from the end of its address on."""
-    if pa.types.is_boolean(values.type):
-        return pc.if_else(values, '" t="b"><v>1</v></c>', '" t="b"><v>0</v></c>')
-    text = values.cast(pa.string())
-    if pa.types.is_floating(values.type):
-        numeric = pc.is_finite(values)
-    elif pa.types.is_integer(values.type):
-        numeric = pc.less_equal(pc.abs(values.cast(pa.float64(), safe=False)), _LONGEST_NUMBER)
-    else:
-        return _text_body(_escape(text))
-    return pc.if_else(numeric, _concat('"><v>', text, "</v></c>"), _text_body(text))
-
-
-def _text_body(text: pa.Array) -> pa.Array:
-    return _concat('" t="inlineStr"><is><t xml:space="preserve">', text, "</t></is></c>")
-
-
-def _escape(text: pa.Array) -> pa.Array:
-    if pc.any(pc.match_substring_regex(text, _MAY_NEED_ESCAPE)).as_py():
-        coded = [
-            value and _TO_ESCAPE.sub(lambda match: f"_x{ord(match[0]):04X}_", value)
-            for value in text.to_pylist()
-        ]
-        text = pa.array(coded, pa.string())
-    for character, entity in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;")):
-        text = pc.replace_substring(text, character, entity)
-    return text
+        rows = _concat('<row r="', numbers, '">', *(xml.fill_null("") for xml in cells), "</row>")
+        self._sheet.write(b"".join(rows.cast(pa.binary()).to_numpy(zero_copy_only=False)))
+
+    def _content(self, values: pa.Array) -> pa.Array:
+        """Each cell's XML from the end of its address to the end of its value."""
+        if pa.types.is_boolean(values.type):
+            return pc.if_else(values, '" t="b"><v>1', '" t="b"><v>0')
+        text = values.cast(pa.string())
+        if pa.types.is_floating(values.type):
+            numeric = pc.is_finite(values)
+        elif pa.types.is_integer(values.type):
+            numeric = pc.less_equal(pc.abs(values.cast(pa.float64(), safe=False)), _LONGEST_NUMBER)
+        else:
+            return self._as_strings(text)
+        others = self._as_strings(pc.if_else(numeric, None, text))
+        return pc.if_else(numeric, _concat('"><v>', text), others)
+
+    def _as_strings(self, text: pa.Array) -> pa.Array:
+        coded, known = text.dictionary_encode(), self._strings
+        places = [str(known.setdefault(word, len(known))) for word in coded.dictionary.to_pylist()]
+        return _concat('" t="s"><v>', pa.array(places, pa.string())).take(coded.indices)
+
+
+def _string_item(text: str) -> str:
+    coded = _TO_ESCAPE.sub(lambda match: f"_x{ord(match[0]):04X}_", text)
+    return f'<si><t xml:space="preserve">{escape(coded)}</t></si>'
 
 
 def _concat(*pieces: pa.Array | str) -> pa.Array:

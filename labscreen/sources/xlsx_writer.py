@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from labscreen.operators.columns import constant_rows, named
+from labscreen.operators.columns import constant_rows
 from labscreen.operators.skew import lookup_join
 from labscreen.sources import files
 from labscreen.sources.files import arrow_location
@@ -33,6 +33,8 @@ from labscreen.vocabulary import REPORT_SHEET
 
 # The rows of a sheet, less the header.
 MAX_SHEET_ROWS = 1_048_575
+# A workbook of this many rows still opens quickly and can be sent by mail.
+HANDY_ROWS = 50_000
 
 _SHEET_NAME = re.compile(r"[^\\/?*:\[\]]{1,31}")
 _CELL_TYPES = (T.StringType, T.IntegralType, T.DoubleType, T.BooleanType)
@@ -73,27 +75,34 @@ def write_xlsx(
         raise ValueError(f"max_rows must be between 1 and {MAX_SHEET_ROWS}")
     if not _SHEET_NAME.fullmatch(sheet):
         raise ValueError(f"'{sheet}' cannot be the name of a sheet")
-    spark = rows.sparkSession
+    spark, names = rows.sparkSession, rows.columns
     versions = Versions(spark, path)
     previous = versions.current()
-    stored, n_rows = materialize_counted(rows.withColumn(_POSITION, F.monotonically_increasing_id()))
+
+    # Headers may be any text and may repeat, so from here on the columns go by their places.
+    numbered = rows.toDF(*map(_column_at, range(len(names))))
+    stored, n_rows = materialize_counted(numbered.withColumn(_POSITION, F.monotonically_increasing_id()))
+    folder_column = _column_at(names.index(folder_by)) if folder_by else None
+    order = [_column_at(names.index(name)) for name in (folder_by, *order_by) if name]
     n_tasks = 1 if n_rows <= max_rows else math.ceil(n_rows / (_FILL * max_rows))
-    arranged = _arrange(stored, n_tasks, order_by, folder_by)
+    arranged = _as_cells(_in_ranges(stored, n_tasks, order), folder_column)
 
     drafts = OwnFolder(spark, versions.root, "_drafts")
-    header = tuple(name for name in rows.columns if name != folder_by)
-    drafter = _Drafter(drafts.path, sheet, header, max_rows, folder_by)
+    drafter = _Drafter(drafts.path, sheet, _headers(names, folder_by), max_rows, folder_column)
     try:
         files.make_folder(spark, drafts.path)
         # As with Spark's own writers, the tasks report back one message per file, and no rows.
         written = arranged.mapInArrow(drafter.draft_all, "draft string, value string").collect()
         with versions.new_folder(f"export-{previous.get('version', 0) + 1:06d}") as export:
-            folders = _gather(spark, drafter, written, export.path)
+            if written:
+                values = _gather(spark, written, export.path, folder_by)
+            else:
+                values = _gather(spark, [(drafter.draft([]), None)], export.path, None)
     finally:
         drafts.discard()
     note = {"folder": export.name, "sheet": sheet, "schema": rows.schema.jsonValue()}
-    versions.publish({**note, "folder_by": folder_by, "values": folders}, after=previous)
-    return Export(export.path, stored.drop(_POSITION), n_rows)
+    versions.publish({**note, "folder_by": folder_by, "values": values}, after=previous)
+    return Export(export.path, stored.drop(_POSITION).toDF(*names), n_rows)
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
@@ -106,27 +115,22 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
     if not note:
         raise FileNotFoundError(f"There is no export at {path}")
     schema, folder_by = T.StructType.fromJson(note["schema"]), note["folder_by"]
-    headers = {name: [name] for name in schema.names if name != folder_by}
-    # Numbered columns cannot clash with the ones that the reader adds.
-    numbered = {name: f"_{place}" for place, name in enumerate(schema.names)}
-    cells = read_xlsx(
-        spark,
-        f"{versions.root}/{note['folder']}",
-        note["sheet"],
-        {numbered[name]: titles for name, titles in headers.items()},
-        missing=(),
-        keep_blank_rows=True,
-    ).withColumn("workbook", F.substring_index("source_file", f"{note['folder']}/", -1))
+    if len(set(schema.names)) < len(schema):
+        raise ValueError(f"The columns of the export at {path} cannot be told apart by header")
+    columns = {column: [title] for column, title in _headers(schema.names, folder_by).items()}
+    folder = f"{versions.root}/{note['folder']}"
+    cells = read_xlsx(spark, folder, note["sheet"], columns, missing=(), keep_blank_rows=True)
+    cells = cells.withColumn("workbook", F.substring_index("source_file", f"{note['folder']}/", -1))
     if folder_by:
-        columns = f"folder string, {numbered[folder_by]} string"
-        in_folder = cells.withColumn("folder", F.substring_index("workbook", "/", 1))
-        values = constant_rows(spark, note["values"].items(), columns)
-        cells = lookup_join(in_folder, values, "folder", "left")
+        layout = f"subfolder string, {_column_at(schema.names.index(folder_by))} string"
+        values = constant_rows(spark, note["values"].items(), layout)
+        placed = cells.withColumn("subfolder", F.substring_index("workbook", "/", 1))
+        cells = lookup_join(placed, values, "subfolder", "left")
     typed = [
-        F.col(numbered[field.name])
+        F.col(_column_at(place))
         .cast(field.dataType if isinstance(field.dataType, T.AtomicType) else "string")
         .alias(field.name)
-        for field in schema
+        for place, field in enumerate(schema)
     ]
     return cells.select(*typed, *(c for c in ("workbook", "sheet_row") if c not in schema.names))
 
@@ -137,12 +141,12 @@ class _Drafter:
 
     folder: str
     sheet: str
-    header: tuple[str, ...]
+    headers: dict[str, str]
     max_rows: int
-    folder_by: str | None
+    folder_column: str | None
 
     def draft_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One output row per workbook written: its path and its value of ``folder_by``."""
+        """One output row per workbook written: its path, and the value of its folder."""
         for (value, _), pieces in groupby(self._by_workbook(batches), key=itemgetter(0)):
             draft = self.draft(piece for _, piece in pieces)
             yield pa.record_batch({"draft": [draft], "value": pa.array([value], pa.string())})
@@ -153,10 +157,10 @@ class _Drafter:
         system, location = arrow_location(path)
         with (
             system.open_output_stream(location) as sink,
-            SheetWriter(sink, self.sheet, self.header) as writer,
+            SheetWriter(sink, self.sheet, list(self.headers.values())) as writer,
         ):
             for piece in pieces:
-                writer.append([piece[name] for name in self.header])
+                writer.append([piece[column] for column in self.headers])
         return path
 
     def _by_workbook(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -171,39 +175,50 @@ class _Drafter:
                     yield (value, workbook), piece
 
     def _runs(self, batch: pa.RecordBatch) -> Iterator[tuple[str | None, pa.RecordBatch]]:
-        if not self.folder_by:
+        if not self.folder_column:
             yield None, batch
             return
-        runs, start = pc.run_end_encode(batch[self.folder_by]), 0
+        runs, start = pc.run_end_encode(batch[self.folder_column]), 0
         for value, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist(), strict=True):
             yield value, batch[start:end]
             start = end
 
 
-def _arrange(
-    rows: DataFrame, n_tasks: int, order_by: Sequence[str], folder_by: str | None
-) -> DataFrame:
-    """Give each task a sorted range of the rows, with what a cell has no type for as text.
+def _column_at(place: int) -> str:
+    return f"column_{place}"
+
+
+def _headers(names: Sequence[str], folder_by: str | None) -> dict[str, str]:
+    return {_column_at(place): name for place, name in enumerate(names) if name != folder_by}
+
+
+def _in_ranges(rows: DataFrame, n_tasks: int, order: Sequence[str]) -> DataFrame:
+    """Give each task a sorted range of the rows.
 
     The position is part of the range key, so a large folder or a run of equal rows is split too.
     """
-    order = [named(name) for name in (folder_by, *order_by, _POSITION) if name]
-    ranges = rows.coalesce(1) if n_tasks == 1 else rows.repartitionByRange(n_tasks, *order)
-    as_text = {
-        field.name: named(field.name).cast("string")
+    key = [*order, _POSITION]
+    ranges = rows.coalesce(1) if n_tasks == 1 else rows.repartitionByRange(n_tasks, *key)
+    return ranges.sortWithinPartitions(*key).drop(_POSITION)
+
+
+def _as_cells(rows: DataFrame, folder_column: str | None) -> DataFrame:
+    """Turn into text whatever a cell has no type for, such as dates, decimals and arrays."""
+    as_text = [
+        field.name
         for field in rows.schema
-        if field.name == folder_by or not isinstance(field.dataType, _CELL_TYPES)
-    }
-    return ranges.sortWithinPartitions(*order).drop(_POSITION).withColumns(as_text)
+        if field.name == folder_column or not isinstance(field.dataType, _CELL_TYPES)
+    ]
+    return rows.withColumns({name: F.col(name).cast("string") for name in as_text})
 
 
-def _gather(spark: SparkSession, drafter: _Drafter, written: list, export: str) -> dict:
+def _gather(spark: SparkSession, written: list, export: str, folder_by: str | None) -> dict:
     """Move the drafts into the export. Returns the value that each subfolder stands for."""
     values = {}
-    for number, (draft, value) in enumerate(written or [(drafter.draft([]), None)]):
+    for number, (draft, value) in enumerate(written):
         folder = export
-        if drafter.folder_by and written:
-            name = _folder_name(drafter.folder_by, value)
+        if folder_by:
+            name = _folder_name(folder_by, value)
             values[name], folder = value, f"{export}/{name}"
         files.move(spark, draft, f"{folder}/part-{number:06d}.xlsx")
     return values

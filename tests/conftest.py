@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from labscreen.plans.context import Workspace
 from labscreen.sources.scratch import scratch_scope
 from tests.support.odd_tables import odd_tables, write_tables
 from tests.support.sessions import AS_ON_A_CLUSTER, DataFolder, start_session, variant
@@ -26,6 +27,11 @@ def cluster(spark):
     return variant(spark, AS_ON_A_CLUSTER)
 
 
+@pytest.fixture
+def out(spark, tmp_path):
+    return Workspace(spark, str(tmp_path / "out"))
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"

@@ -13,6 +13,8 @@ from labscreen.session import build_session
 
 # Joins shuffle, and a few dozen rows are enough for a hot key.
 AS_ON_A_CLUSTER = {"spark.sql.autoBroadcastJoinThreshold": "-1", MIN_SLICE_ROWS_SETTING: "8"}
+# Adaptive execution neither merges small partitions nor splits large ones.
+MANY_TASKS = {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.enabled": "false"}
 
 _JVM_FOR_SHORT_JOBS = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
@@ -32,7 +34,7 @@ class DataFolder:
 
 
 def start_session(folder: Path) -> SparkSession:
-    """A local session that keeps all its files in the folder."""
+    """A local session that keeps all its files in the folder, and tries a failed task again."""
     settings = {
         "spark.checkpoint.dir": str(folder / "scratch"),
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
@@ -43,7 +45,7 @@ def start_session(folder: Path) -> SparkSession:
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": _JVM_FOR_SHORT_JOBS,
     }
-    spark = build_session("local[*]", settings)
+    spark = build_session("local[*, 2]", settings)
     spark.sparkContext.setLogLevel("FATAL")
     return spark
 
