@@ -53,7 +53,7 @@ def is_numeral(cell: Column) -> Column:
 
 def try_measurement(cell: Column) -> Column:
     """The nearest double to a numeral, 'inf', 'infinity' or 'nan'; null for any other text."""
-    # Decimal commas are kept from the cast only because a failing cast is slow, and they are common.
+    # Commas are kept from the cast only because they are common and a failing cast is slow.
     return (
         F.when(_between_digits(cell, without="xX,"), cell.try_cast("double"))
         .when(cell.rlike(_NUMERAL_OR_INFINITY), cell.try_cast("double"))

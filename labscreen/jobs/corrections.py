@@ -59,5 +59,5 @@ class CorrectableTable:
 
 def _block(layout: dict) -> Column:
     """The name of a row's block. Ids outside the layout's range share a block at either end."""
-    lowest, highest, n_blocks = (F.lit(layout.get(key)) for key in ("lowest", "highest", "n_blocks"))
-    return F.zeroifnull(F.width_bucket("row_id", lowest, highest, n_blocks)).cast("string")
+    grid = (F.lit(layout.get(key)) for key in ("lowest", "highest", "n_blocks"))
+    return F.zeroifnull(F.width_bucket("row_id", *grid)).cast("string")

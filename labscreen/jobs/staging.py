@@ -95,7 +95,7 @@ def stage_new_files(
 
 
 def _rows_of_new_files(raw: DataFrame, new: DataFrame, loaded: DataFrame) -> DataFrame:
-    """Filter by whichever list is short: the ledger in a first load, the new files in later ones."""
+    """Filter by the shorter list: the ledger in a first load, the new files in later ones."""
     names, how = (loaded, "anti") if fits_broadcast(loaded) else (new, "semi")
     rows = lookup_join(raw, names, "source_file", how)
     return rows if fits_broadcast(names) else materialize(rows)

@@ -10,7 +10,8 @@ from labscreen.operators.groups import last_per_group, n_rows
 from labscreen.operators.screening import MIN_ABNORMAL, abnormal_counts, abnormal_only
 from labscreen.vocabulary import HIGH, LOW
 
-_PHONE_DIGITS = 10
+# The digits of a phone number without its country or trunk prefix.
+PHONE_DIGITS = 10
 
 
 def call_list(
@@ -48,7 +49,7 @@ def unreachable_patients(
     reason = (
         F.when(F.isnull(digits), "no_card")
         .when(digits == 0, "no_phone")
-        .when(digits < _PHONE_DIGITS, "short_phone")
+        .when(digits < PHONE_DIGITS, "short_phone")
     )
     return (
         counted.where(F.col("n_abnormal") >= min_abnormal)

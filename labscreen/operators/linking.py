@@ -8,6 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from labscreen.functions.cells import ASCII_SPACE
+from labscreen.operators.follow_up import PHONE_DIGITS
 from labscreen.operators.groups import n_rows
 from labscreen.operators.screening import MIN_ABNORMAL, report_lines
 from labscreen.operators.skew import lookup_join, with_salt
@@ -84,6 +86,33 @@ def person_report_lines(
     )
 
 
+def suggest_links(patients: DataFrame, persons: DataFrame) -> DataFrame:
+    """Cards with the name and phone of a smaller card that no chain of links joins them to yet.
+
+    Names are compared without case and white space, and phones by their last ten digits. Each card
+    is paired with the smallest alike only, so a placeholder on many cards gives one row per card.
+    """
+    name = F.lower(F.regexp_replace("patient_name", f"[{ASCII_SPACE}]", "")).alias("name")
+    number = F.substring(F.regexp_replace("phone", "[^0-9]", ""), -PHONE_DIGITS, PHONE_DIGITS)
+    person = F.coalesce("person_code", "pat_code").alias("person")
+    cards = materialize(
+        patients.join(persons, "pat_code", "left")
+        .select("pat_code", person, name, number.alias("number"))
+        .where((F.col("name") != "") & (F.length("number") == PHONE_DIGITS))
+    )
+    alike = cards.groupBy("name", "number").agg(
+        F.min("pat_code").alias("same_as"),
+        F.min_by("person", "pat_code").alias("first_person"),
+        n_rows("n_cards"),
+    )
+    shared = alike.where(F.col("n_cards") > 1)
+    return (
+        lookup_join(cards, shared, ["name", "number"], bounded_by=cards)
+        .where(F.col("person") != F.col("first_person"))
+        .select("pat_code", "same_as", "n_cards")
+    )
+
+
 def _gather_neighbours(remaining: DataFrame, n_tasks: int, seed: int) -> DataFrame:
     """Send each link to the task of one of its ends, drawn anew in every pass."""
     ends = F.col("local"), F.col("root")

@@ -2,11 +2,12 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from labscreen.functions.cells import is_token
 from labscreen.functions.numbers import without_nan
+from labscreen.functions.times import period_start
 from labscreen.functions.verdicts import has_result, is_abnormal, lacks_norm, verdict
 from labscreen.operators.cleaning import is_rejected
 from labscreen.operators.columns import constant_rows
@@ -63,6 +64,30 @@ def file_quality(
     )
 
 
+def lab_turnaround(decoded: DataFrame) -> DataFrame:
+    """Per laboratory and month of arrival, the whole hours from a sample to its abnormal result.
+
+    ``median_hours`` and ``p95_hours`` are the least that half and 95% of the results kept to.
+    Undated results and those dated in the future have no turnaround. The quantiles are exact, from
+    a count per hour, so the window holds a row per hour and not per result.
+    """
+    elapsed = F.col("received_at") - F.col("taken_at")
+    hours = F.call_function("div", elapsed, F.lit(timedelta(hours=1))).alias("hours")
+    counts = (
+        decoded.where(is_abnormal() & (elapsed >= timedelta(0)))
+        .groupBy("lab_code", period_start("received_at", "month").alias("month_start"), hours)
+        .agg(n_rows())
+    )
+    month = Window.partitionBy("lab_code", "month_start")
+    share = F.sum("n_rows").over(month.orderBy("hours")) / F.sum("n_rows").over(month)
+    quantiles = [
+        F.min(F.when(F.col("share") >= level, F.col("hours"))).alias(name)
+        for name, level in (("median_hours", 0.5), ("p95_hours", 0.95), ("max_hours", 1.0))
+    ]
+    by_month = counts.withColumn("share", share).groupBy("lab_code", "month_start")
+    return by_month.agg(F.sum("n_rows").alias("n_abnormal"), *quantiles)
+
+
 def screening_funnel(
     checked: DataFrame, catalog: DataFrame, patients: DataFrame, min_abnormal: int = MIN_ABNORMAL
 ) -> DataFrame:

@@ -30,6 +30,11 @@ def file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.file_quality(data.checked, data.catalog, data.patients)
 
 
+def lab_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each laboratory takes to deliver the abnormal results that patients must hear of."""
+    return quality.lab_turnaround(Inputs(spark, data_dir).decoded)
+
+
 def screening_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every input row by where it leaves the job on its way to the report."""
     data = Inputs(spark, data_dir)

@@ -41,6 +41,16 @@ LEFT JOIN test_catalog AS t ON t.an_code = c.an_code
 LEFT JOIN patients AS p ON p.pat_code = c.pat_code
 GROUP BY source_file"""
 
+TURNAROUND_HOURS = f"""{STEPS},
+timed AS (
+    SELECT *, (epoch_us(received_at) - epoch_us(taken_at)) // 3600000000 AS waited
+    FROM abnormal WHERE taken_at <= received_at
+)
+SELECT lab_code, date_trunc('month', received_at)::DATE AS month_start, count(*) AS n_abnormal,
+    quantile_disc(waited, 0.5) AS median_hours, quantile_disc(waited, 0.95) AS p95_hours,
+    max(waited) AS max_hours
+FROM timed GROUP BY ALL"""
+
 SCREENING_FUNNEL = f"""{STEPS},
 fated AS (
     SELECT row_id, if(rejected, NULL, c.pat_code) AS patient,

@@ -122,5 +122,6 @@ class Workspace:
 
     def screening_run(self, rules: Rules) -> ScreeningRun:
         """The whole job, with both its tables and its report inside the folder."""
-        staging, decoded = self.table("staged", schemas.STAGED), self.table("decoded", schemas.DECODED)
+        staging = self.table("staged", schemas.STAGED)
+        decoded = self.table("decoded", schemas.DECODED)
         return ScreeningRun(self._spark, rules, staging, decoded, self.path("report"))

@@ -63,6 +63,12 @@ def linked_patient_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return linking.person_report_lines(data.abnormal, data.patients, persons)
 
 
+def suggest_patient_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unlinked cards with the same name and phone, whose results the report counts apart."""
+    data = Inputs(spark, data_dir)
+    return linking.suggest_links(data.patients, linking.person_codes(data.links))
+
+
 def flagged_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The patient codes with two or more abnormal results, with counts by verdict."""
     return screening.flagged_patients(Inputs(spark, data_dir).abnormal)

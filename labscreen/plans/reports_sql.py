@@ -1,6 +1,13 @@
 """The reports and work lists, in DuckDB SQL."""
 
-from labscreen.plans.context_sql import CORRECTED_STEPS, STEPS, VERDICT_COUNTS, decoded, reported
+from labscreen.plans.context_sql import (
+    CORRECTED_STEPS,
+    SPACES,
+    STEPS,
+    VERDICT_COUNTS,
+    decoded,
+    reported,
+)
 
 _LINE = "phone, patient_name, test_name, verdict"
 _LATEST = """
@@ -68,6 +75,17 @@ FROM abnormal LEFT JOIN persons USING (pat_code)
 JOIN contacts ON person = coalesce(persons.person_code, pat_code)
 QUALIFY count(*) OVER (PARTITION BY person) >= 2"""
 
+SUGGESTED_LINKS = f"""WITH RECURSIVE {_PERSONS},
+cards AS (
+    SELECT pat_code, coalesce(person_code, pat_code) AS person,
+        lower(translate(patient_name, {SPACES}, '')) AS name,
+        right(regexp_replace(phone, '[^0-9]', '', 'g'), 10) AS number
+    FROM patients LEFT JOIN persons USING (pat_code) WHERE name <> '' AND length(number) = 10
+)
+SELECT pat_code, min(pat_code) OVER alike AS same_as, count(*) OVER alike AS n_cards
+FROM cards WINDOW alike AS (PARTITION BY name, number)
+QUALIFY person <> arg_min(person, pat_code) OVER alike"""
+
 FLAGGED_PATIENTS = f"{_PATIENT_COUNTS} HAVING n_abnormal >= 2"
 
 FLAGGED_BY_DISTINCT_TESTS = f"{_PATIENT_COUNTS} HAVING n_tests >= 2"

@@ -54,7 +54,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """On leaving, remove the scratch folders made inside. DataFrames that read them stop working."""
+    """On leaving, remove the scratch folders made inside. Their DataFrames stop working then."""
     with ExitStack() as scope:
         scope.callback(_scope.reset, _scope.set(scope))
         yield

@@ -81,7 +81,8 @@ def write_xlsx(
 
     # Headers may be any text and may repeat, so from here on the columns go by their places.
     numbered = rows.toDF(*map(_column_at, range(len(names))))
-    stored, n_rows = materialize_counted(numbered.withColumn(_POSITION, F.monotonically_increasing_id()))
+    positioned = numbered.withColumn(_POSITION, F.monotonically_increasing_id())
+    stored, n_rows = materialize_counted(positioned)
     folder_column = _column_at(names.index(folder_by)) if folder_by else None
     order = [_column_at(names.index(name)) for name in (folder_by, *order_by) if name]
     n_tasks = 1 if n_rows <= max_rows else math.ceil(n_rows / (_FILL * max_rows))

@@ -51,4 +51,5 @@ def empty_dir(tmp_path_factory):
 def data(request, spark):
     """Each data folder in turn. The odd one also takes the paths meant for large, skewed tables."""
     settings = AS_ON_A_CLUSTER if request.param == "odd" else {}
-    return DataFolder(request.param, request.getfixturevalue(f"{request.param}_dir"), spark, settings)
+    folder = request.getfixturevalue(f"{request.param}_dir")
+    return DataFolder(request.param, folder, spark, settings)

@@ -70,7 +70,8 @@ def patients(spark: SparkSession) -> DataFrame:
 
 def line(row_id, pat_code, an_code, val, taken=NEW_YEAR, received=None, file="a.xlsx") -> tuple:
     """A raw row, which by default arrives the moment its sample is taken."""
-    return row_id, pat_code, an_code, val, taken, "L01", file, row_id + 1, received or taken or NEW_YEAR
+    arrival = received or taken or NEW_YEAR
+    return row_id, pat_code, an_code, val, taken, "L01", file, row_id + 1, arrival
 
 
 def raw(spark: SparkSession, lines: Iterable[tuple] | None = None) -> DataFrame:

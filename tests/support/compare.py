@@ -38,7 +38,8 @@ def assert_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tuple])
     """Both hold the same rows, equally often."""
     found = Counter(map(_hashable, rows_of(actual) if isinstance(actual, DataFrame) else actual))
     wanted = Counter(map(_hashable, expected))
-    extra, absent = (sorted(side.elements(), key=_order) for side in (found - wanted, wanted - found))
+    extra = sorted((found - wanted).elements(), key=_order)
+    absent = sorted((wanted - found).elements(), key=_order)
     assert len(extra) == len(absent), f"Not expected: {extra[:3]}. Not found: {absent[:3]}"
     for got, want in zip(extra, absent, strict=True):
         assert len(got) == len(want) and all(map(_same, got, want)), f"{got} is not {want}"

@@ -14,21 +14,44 @@ from tests.support import brute_force
 from tests.support.sessions import variant
 
 MEASUREMENTS = {
-    **{"5": 5.0, "+5": 5.0, "-1": -1.0, ".5": 0.5, "5.": 5.0, "1E-3": 0.001, "1e3": 1000.0},
-    **{" 1.5 ": 1.5, "\t\v1.5\f\r\n": 1.5, "-0": -0.0, "1e999": inf, "1e-999": 0.0},
-    **{"inf": inf, "-INFINITY": -inf, " +Inf ": inf, "NAN": nan, "+nan": nan},
-    **dict.fromkeys(["1,5", "<5", "1.5d", "1f", "1_0", "0x1p3", "0X1P3", "1.2.3", "1 2", "1e", "."]),
-    **dict.fromkeys(["", " ", "5\xa0", "5\x00", "\x1f5", "１２", "1２3", "ınf", "--1", "отр", None]),
+    "5": 5.0,
+    "+5": 5.0,
+    "-1": -1.0,
+    "-0": -0.0,
+    ".5": 0.5,
+    "5.": 5.0,
+    "1E-3": 0.001,
+    "1e3": 1000.0,
+    "1e999": inf,
+    "1e-999": 0.0,
+    " 1.5 ": 1.5,
+    "\t\v1.5\f\r\n": 1.5,
+    "inf": inf,
+    " +Inf ": inf,
+    "-INFINITY": -inf,
+    "NAN": nan,
+    "+nan": nan,
+    **dict.fromkeys(["1,5", "<5", "1.5d", "1f", "1_0", "0x1p3", "0X1P3", "1.2.3", "1 2", "1e"]),
+    **dict.fromkeys(["", " ", ".", "5\xa0", "5\x00", "\x1f5", "１２", "1２3", "ınf", "--1", "отр"]),
+    None: None,
 }
 
 PATIENT_CODES = {
-    **{"12": 12, "12.0": 12, "12.9": 12, "-12.9": -12, "0012": 12, "1.2E+1": 12, " +12\n": 12},
-    **{".9": 0, "-0.9": 0, "1e-400": 0, "0e999999999999": 0, "0" * 60 + "7": 7, "1e18": 10**18},
-    **{"9007199254740993": 2**53 + 1, "9007199254740993.9": 2**53 + 1, "9.007199254741e15": 9007199254741000},
-    **{"9223372036854775807.9": 2**63 - 1, "-9223372036854775808.9": -(2**63)},
-    **{"12." + "9" * 40: 12, "." + "9" * 40: 0, "9" * 40 + "e-38": 99, "1234567891e9": 1234567891 * 10**9},
+    **dict.fromkeys(["12", "12.0", "12.9", "0012", "1.2E+1", " +12\n", "12." + "9" * 40], 12),
+    **dict.fromkeys([".9", "-0.9", "1e-400", "0e999999999999", "." + "9" * 40], 0),
+    "-12.9": -12,
+    "0" * 60 + "7": 7,
+    "9" * 40 + "e-38": 99,
+    "1e18": 10**18,
+    "1234567891e9": 1234567891 * 10**9,
+    "9.007199254741e15": 9007199254741000,
+    "9007199254740993": 2**53 + 1,
+    "9007199254740993.9": 2**53 + 1,
+    "9223372036854775807.9": 2**63 - 1,
+    "-9223372036854775808.9": -(2**63),
     **dict.fromkeys(["9223372036854775808", "-9223372036854775809", "1e19", "1e400", "9" * 50]),
-    **dict.fromkeys(["inf", "nan", "abc", "1 2", "1-2", "12L", "12\x01", "\x7f12", "1,0", "", None]),
+    **dict.fromkeys(["inf", "nan", "abc", "1 2", "1-2", "12L", "12\x01", "\x7f12", "1,0", ""]),
+    None: None,
 }
 
 _digits = st.text("0123456789", max_size=22) | st.text("09", max_size=45)
@@ -67,7 +90,8 @@ def test_patient_codes(session):
 @settings(max_examples=15, deadline=None, derandomize=True, database=None)
 @given(texts=st.lists(_cells, min_size=40, max_size=60))
 def test_any_text_is_read_as_exact_arithmetic_would(session, texts):
-    assert read(session, cells.try_patient_code, texts) == list(map(brute_force.patient_code, texts))
+    codes = read(session, cells.try_patient_code, texts)
+    assert codes == list(map(brute_force.patient_code, texts))
     numbers = read(session, cells.try_measurement, texts)
     assert repr(numbers) == repr(list(map(brute_force.measurement, texts)))
 

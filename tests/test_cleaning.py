@@ -36,7 +36,8 @@ def test_every_row_is_either_typed_or_set_aside_as_written(spark, odd_dir):
 )
 def test_columns_are_bound_by_their_leftmost_header(spark, header):
     sheet = spark.createDataFrame([("1.5", "9", 12.9, "GLU")], header)
-    assert_rows(columns.conform(cleaning.clean_results(sheet), schemas.STAGED), [(12, "GLU", 1.5, None)])
+    staged = columns.conform(cleaning.clean_results(sheet), schemas.STAGED)
+    assert_rows(staged, [(12, "GLU", 1.5, None)])
 
 
 def test_a_missing_column_is_named(spark):
@@ -62,9 +63,10 @@ def test_each_bad_cell_gets_its_own_reason(spark):
 
 def test_a_sender_may_have_its_own_words(spark):
     spelling = Spelling(negative=("neg", "0"), positive=("pos",), missing=("-999",))
-    rows = [("1", "NA", "pos"), ("2", "K", "0"), ("3", "K", "-999"), ("-999", "K", "1"), ("5", "K", "+")]
+    rows = [("1", "NA", "pos"), ("2", "K", "0"), ("3", "K", "-999")]
+    rejected = [("-999", "K", "1"), ("5", "K", "+")]
     assert_rows(
-        cleaning.clean_results(constant_rows(spark, rows, CELLS), spelling),
+        cleaning.clean_results(constant_rows(spark, rows + rejected, CELLS), spelling),
         [(1, "NA", None, "Y"), (2, "K", None, "N"), (3, "K", None, None)],
     )
 
@@ -81,7 +83,8 @@ def test_strict_cleaning_agrees_on_sound_rows(spark):
 
 
 def test_nan_becomes_null_in_every_floating_column(spark):
-    rows = constant_rows(spark, [(nan, nan, "NaN"), (1.0, 2.0, "x")], "`a.b` double, f float, s string")
+    schema = "`a.b` double, f float, s string"
+    rows = constant_rows(spark, [(nan, nan, "NaN"), (1.0, 2.0, "x")], schema)
     cleaned = columns.nan_to_null(rows)
     assert cleaned.dtypes == rows.dtypes
     assert_rows(cleaned, [(None, None, "NaN"), (1.0, 2.0, "x")])

@@ -27,7 +27,7 @@ def printed_report(capsys, sheet="report"):
     return exported_rows(path, sheet)
 
 
-@pytest.mark.parametrize("logic", [[], ["--sql-files", REPORT_FILE, DECODE_FILE]], ids=["own", "sql"])
+@pytest.mark.parametrize("logic", [[], ["--sql-files", REPORT_FILE, DECODE_FILE]])
 def test_run(out, inbox, tmp_path, capsys, logic):
     data = write_tables(tmp_path, {"test_catalog": clinic.CATALOG, "patients": clinic.PATIENTS})
     lookups = [f"--catalog={data}/test_catalog.parquet", f"--patients={data}/patients.parquet"]
@@ -59,7 +59,8 @@ def test_run_database(spark, out, inbox, tmp_path, capsys):
             ]
         )
         assert decoded.read().count() == 4
-    assert printed_report(capsys, "Вызов") == [("CODE", "VERDICT"), ("6", "Повышен"), ("1", "Повышен")]
+    report = printed_report(capsys, "Вызов")
+    assert report == [("CODE", "VERDICT"), ("6", "Повышен"), ("1", "Повышен")]
 
 
 def test_watch(out, inbox):

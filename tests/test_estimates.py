@@ -34,7 +34,8 @@ def test_patient_counts(data):
 
 
 def test_reference_intervals(data):
-    values = dict(exact(data, "SELECT an_code, list(val ORDER BY val) FROM measurements GROUP BY 1"))
+    ascending = "SELECT an_code, list(val ORDER BY val) FROM measurements GROUP BY 1"
+    values = dict(exact(data, ascending))
     found = rows_of(data.run(plans.approx_reference_intervals))
     assert {row[0]: row[1] for row in found} == {test: len(own) for test, own in values.items()}
     for test, n, _, _, *quantiles in found:
@@ -60,7 +61,7 @@ def test_heavy_codes(data):
 
 def test_heavy_codes_among_more_patients_than_a_sketch_holds(spark):
     spark = variant(spark, MANY_TASKS)
-    code = "CASE WHEN id % 490 = 0 THEN -1 WHEN id % 1010 = 1 THEN -2 WHEN id < 900 THEN -3 ELSE id END"
+    code = "if(id % 490 = 0, -1, if(id % 1010 = 1, -2, if(id < 900, -3, id)))"
     staged = spark.range(0, 400_000, 1, 5).selectExpr(f"{code} AS pat_code")
     true = dict(rows_of(staged.groupBy("pat_code").count()))
     assert_heavy_codes(rows_of(sketches.heavy_patient_codes(staged)), true)
@@ -77,10 +78,10 @@ def test_trimming_is_exact_when_the_cuts_fall_inside_bins(spark):
             break
         kept, removals = inside, removals + 1
 
-    decoded = clinic.decoded(spark, [clinic.line(n, "1", "HGB", repr(v)) for n, v in enumerate(values)])
+    lines = [clinic.line(row_id, "1", "HGB", repr(value)) for row_id, value in enumerate(values)]
     bounds = mean - 1.96 * std_dev, mean + 1.96 * std_dev
     assert removals > 1
     assert_rows(
-        distributions.trimmed_reference_intervals(decoded),
+        distributions.trimmed_reference_intervals(clinic.decoded(spark, lines)),
         [("HGB", 400, len(kept), removals, mean, std_dev, *bounds)],
     )

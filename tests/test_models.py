@@ -50,16 +50,18 @@ def test_the_risk_beats_the_previous_result_and_is_calibrated(spark, sample_dir)
 
 def test_a_risk_depends_on_nothing_from_its_own_time_or_later(spark, odd_dir):
     def risks(decoded):
-        return dict(rows_of(predict_abnormal_retests(decoded, "2025-10-01").select("row_id", "risk")))
+        predicted = predict_abnormal_retests(decoded, "2025-10-01")
+        return dict(rows_of(predicted.select("row_id", "risk")))
 
     decoded = Inputs(spark, odd_dir).decoded
     times, before = dict(rows_of(decoded.select("row_id", "taken_at"))), risks(decoded)
     turn = sorted(times[row_id] for row_id in before)[len(before) // 2]
     from_then = F.col("taken_at") >= F.lit(turn.isoformat()).cast("timestamp_ntz")
-    changes = {"val": F.lit(1e6), "verdict": F.lit(HIGH)}
-    after = risks(
-        decoded.withColumns({c: F.when(from_then, v).otherwise(F.col(c)) for c, v in changes.items()})
-    )
+    changes = {
+        "val": F.when(from_then, 1e6).otherwise(F.col("val")),
+        "verdict": F.when(from_then, HIGH).otherwise(F.col("verdict")),
+    }
+    after = risks(decoded.withColumns(changes))
     moved = {times[row_id] for row_id in before if abs(after[row_id] - before[row_id]) > 1e-6}
     assert min(moved) > turn
 
@@ -102,7 +104,8 @@ def test_healthy_ranges_are_recovered_from_a_mixture(spark):
         score = dice.gauss(0, 1) if dice.random() < 0.8 else dice.gauss(4.5, 1.5)
         return scales[test](score) * (1000 if dice.random() < 0.005 else 1)
 
-    lines = [clinic.line(n, "1", test, f"{value(test):.2f}") for n, test in enumerate([*scales] * 3000)]
+    ordered = list(scales) * 3000
+    lines = [clinic.line(n, "1", test, f"{value(test):.2f}") for n, test in enumerate(ordered)]
     learnt = learn_healthy_ranges(clinic.decoded(spark, lines), clinic.catalog(spark))
     found = {row.an_code: row for row in learnt.collect()}
     for test, scale in scales.items():
@@ -115,8 +118,8 @@ def test_healthy_ranges_are_recovered_from_a_mixture(spark):
 
 def test_healthy_ranges_are_near_the_catalog_norms_that_they_never_saw(spark, sample_dir):
     found = models.learn_healthy_ranges(spark, sample_dir).toPandas().query("min_value < max_value")
-    errors = [found.lower_bound - found.min_value, found.upper_bound - found.max_value]
-    assert all((error.abs() / (found.max_value - found.min_value)).median() < 0.15 for error in errors)
+    for error in (found.lower_bound - found.min_value, found.upper_bound - found.max_value):
+        assert (error.abs() / (found.max_value - found.min_value)).median() < 0.15
     assert (found.norm_status == "confirmed").mean() > 0.9
 
 
@@ -142,14 +145,16 @@ def test_planted_errors_are_told_from_illness(spark):
             event = ("unit", "swap", "ill", *["none"] * 7)[patient % 10] if visit == 5 else "none"
             shared = 1.5 if event == "ill" else dice.gauss(0, 0.4)
             taken = clinic.NEW_YEAR + timedelta(weeks=visit)
-            for test, level in zip(tests, levels[patient - 1] if event == "swap" else own, strict=True):
+            sampled = levels[patient - 1] if event == "swap" else own
+            for test, level in zip(tests, sampled, strict=True):
                 value = 50 * math.exp(0.2 * (level + shared + dice.gauss(0, 0.15)))
                 mistyped = event == "unit" and test == "T0"
                 text = f"{value * (100 if mistyped else 1):.2f}"
                 lines.append(clinic.line(len(lines), str(patient), test, text, taken))
                 planted.append(event if mistyped or event != "unit" else "none")
 
-    catalog = constant_rows(spark, [(t, t, False, 30.0, 80.0, "panel") for t in tests], TEST_CATALOG)
+    entries = [(test, test, False, 30.0, 80.0, "panel") for test in tests]
+    catalog = constant_rows(spark, entries, TEST_CATALOG)
     scored = score_plausibility(decode_results(clinic.staged(spark, lines), catalog))
     suspicions = scored.toPandas().sort_values("row_id").suspicion.fillna("none").to_numpy()
     shares = pd.crosstab(np.array(planted), suspicions, normalize="index")

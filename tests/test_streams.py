@@ -73,7 +73,8 @@ def test_a_bad_row_does_not_stop_the_decoding(spark, feed, out):
     table, catalog = out.table("decoded", schemas.DECODED_BY_ID), clinic.catalog(spark)
 
     def start():
-        return loading.decode_arriving_results(feed.raw, catalog, table, out.quarantine(), feed.settings)
+        tables = table, out.quarantine()
+        return loading.decode_arriving_results(feed.raw, catalog, *tables, feed.settings)
 
     feed.send(start, line(1, "1", "HGB", "1"), line(2, "1", "HGB", "?"), stop_after="quarantine")
     feed.send(start, line(3, "1", "HGB", "1"), line(4, "1", "XXX", "1"), stop_after="decoded")
@@ -124,7 +125,8 @@ def test_a_day_is_counted_up_to_a_week_later(feed, out):
     feed.send(start, high(1, at(23), 23), high(2, at(191), 191), high(3, None, 191))
     late = high(4, at(23), 191), high(5, at(22.9), 191), high(6, at(192), 191)
     feed.send(start, *late, stop_after="counts")
-    assert_rows(counts.read(), [(at(0).date(), "HGB", 2, 2, 0, 0), (at(191).date(), "HGB", 1, 1, 0, 0)])
+    expected = [(at(0).date(), "HGB", 2, 2, 0, 0), (at(191).date(), "HGB", 1, 1, 0, 0)]
+    assert_rows(counts.read(), expected)
     assert row_ids(untimely) == [3, 5, 6]
 
 

@@ -1,6 +1,6 @@
 """Reading and exporting folders of workbooks. The broken files are made up for the tests."""
 
-from datetime import date, datetime
+from datetime import datetime
 from decimal import Decimal
 from math import inf
 from pathlib import Path
@@ -32,7 +32,11 @@ def test_workbooks_under_a_folder_are_aligned_by_header(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("not a workbook")
     assert_rows(
         by_name(read_xlsx(spark, str(tmp_path))),
-        [("a.xlsx", 2, "1", "HGB", "2"), ("a.xlsx", 5, "3", None, None), ("b.xlsx", 2, "4", "GLU", "5")],
+        [
+            ("a.xlsx", 2, "1", "HGB", "2"),
+            ("a.xlsx", 5, "3", None, None),
+            ("b.xlsx", 2, "4", "GLU", "5"),
+        ],
     )
 
 
@@ -60,9 +64,12 @@ def test_a_plain_read_fails_on_such_a_file(spark, tmp_path):
 
 
 def test_values_come_back_with_their_types(spark, tmp_path):
-    schema = "`a.b` string, fault long, x double, ok boolean, day date, t timestamp_ntz, d decimal(9,2)"
+    schema = (
+        "`a.b` string, fault long, x double, ok boolean, day date, t timestamp_ntz, d decimal(9,2)"
+    )
+    time = datetime(2025, 3, 9, 2, 30)
     rows = [
-        ("NA", 2**53 + 1, inf, True, date(2025, 3, 9), datetime(2025, 3, 9, 2, 30), Decimal("0.10")),
+        ("NA", 2**53 + 1, inf, True, time.date(), time, Decimal("0.10")),
         ("", -1, 0.1, False, None, None, None),
         (None,) * 7,
     ]

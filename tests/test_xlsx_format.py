@@ -10,7 +10,15 @@ from hypothesis import strategies as st
 
 from labscreen.sources.xlsx_format import SheetWriter, WorkbookFault, read_sheet
 from labscreen.vocabulary import RESULT_HEADERS
-from tests.support.workbooks import HEADER, MAIN, package, read_workbook, rows_xml, sheet_xml, workbook
+from tests.support.workbooks import (
+    HEADER,
+    MAIN,
+    package,
+    read_workbook,
+    rows_xml,
+    sheet_xml,
+    workbook,
+)
 
 repeatable = settings(deadline=None, derandomize=True, database=None, max_examples=300)
 
