@@ -57,9 +57,11 @@ def stage_workbooks(
 
     A file that cannot be read or has one unreadable cell is refused whole, and listed with the
     reason in ``refusals``. Every cell is checked before the staging table is touched. A ``strict``
-    load does not go on without a refused file, but raises ``RefusedWorkbookError``.
+    load raises instead of going on if a file is refused, or if there is none at all.
     """
     checked = check_workbooks(workbook_files(spark, path), sheet, spelling)
+    if strict and checked.isEmpty():
+        raise FileNotFoundError(f"There is no xlsx file at {path}")
     n_refused = refusals.replace(refused_workbooks(checked)).inserted
     if strict and n_refused:
         source_file, detail = refusals.read().select("source_file", "detail").first()

@@ -4,7 +4,6 @@ Spark lists the files and packs them into tasks, and each task parses its own. A
 split, but a sheet ends at about a million rows, which bounds the work that one file can cause.
 """
 
-import posixpath
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 
@@ -37,6 +36,7 @@ def arriving_workbook_files(
     spark: SparkSession, folder: str, max_files_per_batch: int | None = None
 ) -> DataFrame:
     """``workbook_files`` as a stream, without the empty ones. Files must be moved in whole."""
+    _checked_listing(spark, folder)
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE).options(**_LISTING)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
@@ -46,13 +46,7 @@ def arriving_workbook_files(
 
 def empty_workbook_files(spark: SparkSession, path: str) -> DataFrame:
     """The xlsx files of length zero, which Spark's file sources pass over in silence."""
-    root = files.qualified(spark, path)
-    system, start = files.arrow_location(root)
-    entry = system.get_file_info(start)
-    listed = [entry] if entry.is_file else system.get_file_info(FileSelector(start, recursive=True))
-    below = [found.path.removeprefix(start) for found in listed if found.size == 0]
-    visible = [root + rest for rest in below if "/." not in rest and "/_" not in rest]
-    empty = [(name, None) for name in visible if posixpath.splitext(name)[1].lower() == ".xlsx"]
+    empty = [(name, None) for name, size in _checked_listing(spark, path).items() if size == 0]
     return constant_rows(spark, empty, "source_file string, content binary")
 
 
@@ -115,6 +109,25 @@ def read_xlsx(
     return sheet_rows(scan.withColumn("sheet_row", checked))
 
 
+def _checked_listing(spark: SparkSession, path: str) -> dict[str, int]:
+    """The size of every xlsx file at a path. Fails if Spark would not see them by their names."""
+    root = files.qualified(spark, path)
+    system, start = files.arrow_location(root)
+    entry = system.get_file_info(start)
+    listed = [entry] if entry.is_file else system.get_file_info(FileSelector(start, recursive=True))
+    below = {found.path.removeprefix(start): found.size for found in listed if found.is_file}
+    sizes = {
+        root + rest: size
+        for rest, size in below.items()
+        if (root + rest).lower().endswith(".xlsx") and "/." not in rest and "/_" not in rest
+    }
+    # Outside a UTF-8 locale Java leaves local files with Cyrillic names out of its listings.
+    unusual = next((name for name in sizes if not name.isascii()), None)
+    if unusual and not files.exists(spark, unusual):
+        raise OSError(f"Spark cannot see {unusual}; start it with LC_ALL=C.UTF-8")
+    return sizes
+
+
 def _with_source_file(binary_files: DataFrame) -> DataFrame:
     return binary_files.selectExpr("path AS source_file", "content")
 

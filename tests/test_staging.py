@@ -73,6 +73,8 @@ def test_a_workbook_is_refused_whole_and_with_its_reason(spark, out, table, inbo
 def test_a_strict_load_of_workbooks_does_not_go_on_without_one(spark, out, table, inbox):
     with pytest.raises(RefusedWorkbookError, match="2 refused"):
         staging.stage_workbooks(spark, inbox, table, out.refusals(), strict=True)
+    with pytest.raises(FileNotFoundError, match="no xlsx file"):
+        staging.stage_workbooks(spark, out.root, table, out.refusals(), strict=True)
     assert_rows(table.read(), OLD_ROWS)
 
 

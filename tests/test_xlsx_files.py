@@ -63,6 +63,14 @@ def test_a_plain_read_fails_on_such_a_file(spark, tmp_path):
         read_xlsx(spark, folder).select("val").count()
 
 
+def test_files_whose_names_spark_cannot_see_are_an_error(spark, tmp_path, monkeypatch):
+    folder = deliver(tmp_path, **{"выгрузка": workbook()})
+    monkeypatch.setattr(files, "exists", lambda spark, path: path.isascii())
+    for find in (xlsx_reader.workbook_files, xlsx_reader.arriving_workbook_files):
+        with pytest.raises(OSError, match="выгрузка.xlsx; start it with LC_ALL"):
+            find(spark, folder)
+
+
 def test_values_come_back_with_their_types(spark, tmp_path):
     schema = (
         "`a.b` string, fault long, x double, ok boolean, day date, t timestamp_ntz, d decimal(9,2)"
