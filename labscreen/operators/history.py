@@ -115,11 +115,12 @@ def _number_pieces(rows: DataFrame, order: Sequence[str], most_cuts: int) -> Dat
     """Turn ``_cuts`` into ``_piece``: 2k after k cuts, 2k + 1 exactly on the next, else null."""
     position, passed = F.struct(*order), F.col("_passed")
     rows = rows.withColumn("_passed", F.lit(0))
-    # A binary search, one projection per step.
+    # A binary search. Each step is a one-row generator: the optimizer would merge projections,
+    # into an expression that triples with every step.
     for bit in reversed(range(most_cuts.bit_length())):
         further = passed + (1 << bit)
         reached = F.when(F.try_element_at("_cuts", further) < position, further)
-        rows = rows.withColumn("_passed", F.coalesce(reached, passed))
+        rows = rows.withColumn("_passed", F.explode(F.array(F.coalesce(reached, passed))))
 
     on_cut = F.equal_null(F.get("_cuts", passed), position).cast("int")
     piece = F.when(F.isnotnull("_cuts"), 2 * passed + on_cut)

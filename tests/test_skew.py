@@ -77,3 +77,11 @@ def test_a_hot_series_is_cut_and_gives_what_one_window_would(wide, time, ties):
     )
     assert_rows(found.selectExpr("id", "sum", "max.id AS last", "min"), expected.collect())
     assert largest_task(found) < N_ROWS / 5
+
+
+def test_the_plan_stays_small_with_thousands_of_cuts(spark):
+    session = variant(spark, AS_ON_A_CLUSTER | {"spark.sql.shuffle.partitions": "2000"})
+    rows = session.range(50_000).withColumn("key", F.lit(0))
+    found = with_history(rows, ["key"], ["id"], {"n_before": total(F.lit(1))})
+    assert len(physical_plan(found)) < 50_000
+    assert found.where("n_before = id").count() == 50_000
