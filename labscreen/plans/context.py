@@ -118,7 +118,7 @@ class Workspace:
 
     def untimely(self) -> ParquetTable:
         """The table for rows that reach a stream too late, undated or dated in the future."""
-        return self.table("untimely", schemas.DECODED_DATED)
+        return self.table("untimely", schemas.DECODED_IN_FULL)
 
     def screening_run(self, rules: Rules) -> ScreeningRun:
         """The whole job, with both its tables and its report inside the folder."""

@@ -78,3 +78,16 @@ sets (pat_code, an_codes) AS (
 SELECT an_codes, len(an_codes)::INT AS set_size, count(*) AS n_patients,
     count(*) / (FROM everyone) AS share
 FROM sets WHERE len(an_codes) >= 3 GROUP BY an_codes"""
+
+EXACT_PATIENT_COUNTS = f"""{STEPS},
+periods AS (
+    SELECT *, unnest([coalesce(strftime(taken_at, '%Y-%m'), 'undated'), 'all']) AS period
+    FROM decoded
+)
+SELECT an_code, period, count(*) AS n_rows, count(DISTINCT pat_code) AS patients_tested,
+    count(DISTINCT pat_code) FILTER (verdict IS NOT NULL) AS patients_abnormal
+FROM periods GROUP BY ALL"""
+
+VALUES_IN_ORDER = f"{STEPS} SELECT an_code, list(val ORDER BY val) FROM measurements GROUP BY ALL"
+
+ROWS_PER_PATIENT = f"{STEPS} SELECT pat_code, count(*) AS n_rows FROM staged GROUP BY ALL"

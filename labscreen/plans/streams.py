@@ -3,6 +3,8 @@
 Each job is stopped after every delivery and started again from its checkpoint for the next.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,7 +42,7 @@ def stream_drop_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep doubled lines and resent files out of the staging table as results arrive."""
     data, out, replay, settings = _prepare(spark, data_dir)
     raw, table = replay.of_rows(data.raw), out.table("staged", schemas.STAGED_DATED)
-    replay.run(lambda: loading.stage_without_repeats(raw, table, settings))
+    replay.run(lambda: loading.stage_without_repeats(raw, table, out.quarantine(), settings))
     return table.read().drop("sample_month")
 
 
@@ -58,7 +60,10 @@ def stream_abnormal_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report a patient as soon as a second abnormal result arrives, and every further one."""
     data, out, replay, settings = _prepare(spark, data_dir)
     decoded, report = _decoded_stream(data, replay), out.table("report", schemas.REPORT_BY_ID)
-    replay.run(lambda: report_arriving_results(decoded, data.patients, report, settings))
+    # The state has a row per patient, so it is divided like the directory, over all cores at least.
+    partitions = max(data.patients.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
+    sized = replace(settings, partitions=partitions)
+    replay.run(lambda: report_arriving_results(decoded, data.patients, report, sized))
     return report.read()
 
 

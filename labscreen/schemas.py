@@ -24,15 +24,15 @@ _DECODED = dict(
 _NORM = dict(min_value=_DOUBLE, max_value=_DOUBLE)
 _PLACE = dict(source_file=_TEXT, sheet_row=_INT)
 _REPORT = dict(phone=_TEXT, patient_name=_TEXT, test_name=_TEXT, verdict=_TEXT)
-_RAW = dict(row_id=_LONG, **_CELLS, taken_at=_TIME, lab_code=_TEXT, **_PLACE, received_at=_TIME)
+_ORIGIN = dict(taken_at=_TIME, lab_code=_TEXT, **_PLACE, received_at=_TIME)
+_RAW = dict(row_id=_LONG, **_CELLS, **_ORIGIN)
+_TEST = dict(is_qualitative=_BOOLEAN, **_NORM, panel=_TEXT)
 _CORRECTION = dict(correction_id=_LONG, row_id=_LONG, change_kind=_TEXT, **_CELLS, issued_at=_TIME)
 
 # Inputs.
 RAW_RESULTS = _columns(**_RAW)
 WORKBOOKS = _columns(workbook_id=_LONG, file_name=_TEXT, received_at=_TIME, file_bytes=_BINARY)
-TEST_CATALOG = _columns(
-    an_code=_TEXT, test_name=_TEXT, is_qualitative=_BOOLEAN, **_NORM, panel=_TEXT
-)
+TEST_CATALOG = _columns(an_code=_TEXT, test_name=_TEXT, **_TEST)
 PATIENTS = _columns(pat_code=_LONG, patient_name=_TEXT, phone=_TEXT)
 RESULT_CORRECTIONS = _columns(**_CORRECTION)
 NORM_REVISIONS = _columns(revision_id=_LONG, an_code=_TEXT, valid_from=_TIME, **_NORM)
@@ -49,7 +49,7 @@ STAGED_CORRECTED = _columns(row_id=_LONG, **_RESULT, correction_id=_LONG)
 # Outputs.
 DECODED = _columns(**_DECODED)
 DECODED_BY_ID = _columns(row_id=_LONG, **_DECODED)
-DECODED_DATED = _columns(row_id=_LONG, **_DECODED, taken_at=_TIME, received_at=_TIME)
+DECODED_IN_FULL = _columns(row_id=_LONG, **_DECODED, **_ORIGIN, **_TEST)
 REPORT = _columns(**_REPORT)
 REPORT_BY_ID = _columns(row_id=_LONG, **_REPORT)
 DAILY_COUNTS = _columns(

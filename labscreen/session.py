@@ -1,14 +1,17 @@
 """A Spark session with settings that suit these jobs. The library also runs in any other."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# A stream looks up the files of a batch with one task per file, up to this many tasks.
+FEW_LISTING_TASKS = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": "64"}
+
 _SETTINGS = {
+    **FEW_LISTING_TASKS,
     # Workbooks are a few kilobytes each; at the default cost per file a task would get only 32.
     "spark.sql.files.openCostInBytes": "512k",
-    # A stream looks up the files of a batch with one task per file, up to this many tasks.
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # Recording the Python call site of every column expression takes longer than small jobs do.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The web page would show plans, and with them patient codes, to anyone who can reach it.
@@ -23,3 +26,16 @@ def build_session(
     """Start or join a session. Without ``master`` it is the one that spark-submit names."""
     builder = SparkSession.builder.appName("labscreen").config(map=_SETTINGS | dict(settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change some of a session's SQL settings, and put them back on leaving."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

@@ -1,13 +1,12 @@
 """Running a function on each micro-batch so that a replayed batch does no harm."""
 
-import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from labscreen.sources import files
+from labscreen.session import temporary_settings
 from labscreen.sources.scratch import scratch_scope
 from labscreen.sources.tables import ParquetTable
 
@@ -18,14 +17,18 @@ class StreamSettings:
 
     With an ``interval`` such as '5 minutes' it keeps running. Without one it takes what has
     arrived and stops, which suits a scheduler.
+
+    ``partitions`` divides its state and shuffles, by default as the session does. Every partition
+    of a state is saved in every batch, and their number is fixed by the stream's first start.
     """
 
     checkpoint: str
     interval: str | None = None
+    partitions: int | None = None
 
-    def below(self, name: str) -> "StreamSettings":
-        """The same settings with a checkpoint of their own, for one of several queries."""
-        return replace(self, checkpoint=f"{self.checkpoint}/{name}")
+    def below(self, name: str, **changes) -> "StreamSettings":
+        """The settings for one of a job's several queries, which needs its own checkpoint."""
+        return replace(self, checkpoint=f"{self.checkpoint}/{name}", **changes)
 
 
 @dataclass(frozen=True)
@@ -51,17 +54,24 @@ def for_each_batch(
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Start a query that hands every micro-batch of the stream to a function."""
-    progress = files.qualified(stream.sparkSession, f"{settings.checkpoint}/progress")
-    # Streams with different checkpoints may feed one table without replacing each other's parts.
-    name = uuid.uuid5(uuid.NAMESPACE_URL, progress).hex[:16]
 
     def run(rows: DataFrame, number: int) -> None:
+        # The id lives in the checkpoint. Another stream, or this one begun afresh, has a new id and
+        # so cannot replace the parts of this one.
+        query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         with scratch_scope():
-            handle(Batch(rows, f"{name}-{number}", f"{name}-{number - 1}"))
+            handle(Batch(rows, f"{query_id}-{number}", f"{query_id}-{number - 1}"))
 
+    progress = f"{settings.checkpoint}/progress"
     trigger = {"processingTime": settings.interval} if settings.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", progress)
-    return writer.trigger(**trigger).foreachBatch(run).start()
+    # No output here waits for a watermark, so a batch without new rows would have nothing to do.
+    own_settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    if settings.partitions:
+        own_settings["spark.sql.shuffle.partitions"] = str(settings.partitions)
+    # A query keeps the settings that its session has at the start.
+    with temporary_settings(stream.sparkSession, own_settings):
+        return writer.trigger(**trigger).foreachBatch(run).start()
 
 
 def await_all(started: StreamingQuery | Sequence[StreamingQuery]) -> None:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from labscreen import schemas
-from labscreen.functions.times import epoch_micros, micros, moment, slot_number
+from labscreen.functions.times import epoch_micros, micros, slot_number
 from labscreen.functions.verdicts import is_abnormal, verdict_counts
 from labscreen.operators.groups import n_rows
 from labscreen.operators.quality import LATE_AFTER
@@ -23,6 +23,8 @@ from labscreen.streaming.batches import Batch, StreamSettings, for_each_batch
 
 VISIT_GAP = timedelta(hours=12)
 
+# The counts of a week's days and the catalog's tests are a small state, however many rows arrive.
+_COUNT_PARTITIONS = 4
 _OPEN_PART = "open-visits"
 
 
@@ -55,13 +57,10 @@ def count_daily_verdicts(
             unchanged = counts.read().join(changed, ["sample_date", "an_code"], "anti")
             counts.replace(unchanged.unionByName(changed).hint("rebalance"))
 
-    def set_aside(batch: Batch) -> None:
-        untimely.append(batch.rows, batch.part)
-
-    others = decoded.where(~_is_timely(max_delay)).select(*schemas.DECODED_DATED.names)
+    counting = settings.below("counts", partitions=settings.partitions or _COUNT_PARTITIONS)
     return [
-        for_each_batch(totals, settings.below("counts"), store_totals, output_mode="update"),
-        for_each_batch(others, settings.below("untimely"), set_aside),
+        for_each_batch(totals, counting, store_totals, output_mode="update"),
+        _set_aside(decoded, untimely, settings, max_delay),
     ]
 
 
@@ -73,33 +72,43 @@ def alert_on_visits(
     gap: timedelta = VISIT_GAP,
     max_delay: timedelta = LATE_AFTER,
     min_tests: int = MIN_ABNORMAL,
-) -> StreamingQuery:
-    """Keep one alert per visit that has enough different abnormal tests.
+) -> list[StreamingQuery]:
+    """Keep one alert per visit with enough abnormal tests. Returns the queries of the two tables.
 
     A visit is a patient's results with no pause longer than ``gap``. Its alert is stored at once,
     and is revised until no timely row can reach the visit. A session window would hold the alert
     back for that week, and would sort all rows of a pooled card in one task.
     """
     state = ParquetTable(decoded.sparkSession, f"{settings.checkpoint}/visits", schemas.VISITS)
+    is_open, n_tests = F.col("is_open"), F.size("abnormal_tests")
 
     def update(batch: Batch) -> None:
+        # The state of the previous batch stays too, in case this one has to be run again.
+        still_open = state.read([batch.previous_part]).where(is_open)
         with cached(batch.rows) as rows:
-            [now] = rows.agg(F.max("received_at")).first()
-            untimely.append(rows.where(~_is_timely(max_delay)), batch.part)
-            still_open = state.read([batch.previous_part]).where("is_open").drop("is_open")
-            pieces = _visit_pieces(rows.where(_is_timely(max_delay)), gap).unionByName(still_open)
-            reach = F.col("ended_at") + (gap + max_delay)
-            is_open = F.lit(True) if now is None else reach >= moment(now.isoformat())
-            visits = _join_pieces(pieces, gap).withColumn("is_open", is_open)
-            worth_keeping = visits.where(F.col("is_open") | (F.size("abnormal_tests") >= min_tests))
-            state.rewrite(state.parts() - {batch.previous_part}, worth_keeping, F.lit(batch.part))
+            visits = _extend_visits(still_open, rows, gap, max_delay)
+            kept = visits.where(is_open | (n_tests >= min_tests))
+            state.rewrite(state.parts() - {batch.previous_part}, kept, F.lit(batch.part))
 
-        raised = state.read([batch.part]).withColumn("n_abnormal_tests", F.size("abnormal_tests"))
-        part = F.when(F.col("is_open"), _OPEN_PART).otherwise(batch.part)
-        enough = F.col("n_abnormal_tests") >= min_tests
-        alerts.rewrite({_OPEN_PART, batch.part}, raised.where(enough), part)
+        stored = state.read([batch.part]).withColumn("n_abnormal_tests", n_tests)
+        part = F.when(is_open, _OPEN_PART).otherwise(batch.part)
+        alerts.rewrite({_OPEN_PART, batch.part}, stored.where(n_tests >= min_tests), part)
 
-    return for_each_batch(decoded.select(*schemas.DECODED_DATED.names), settings, update)
+    timely = decoded.where(_is_timely(max_delay))
+    results = timely.select("pat_code", "an_code", "verdict", "taken_at", "received_at")
+    return [
+        for_each_batch(results, settings.below("alerts"), update),
+        _set_aside(decoded, untimely, settings, max_delay),
+    ]
+
+
+def _set_aside(
+    decoded: DataFrame, untimely: ParquetTable, settings: StreamSettings, max_delay: timedelta
+) -> StreamingQuery:
+    def store(batch: Batch) -> None:
+        untimely.append(batch.rows, batch.part)
+
+    return for_each_batch(decoded.where(~_is_timely(max_delay)), settings.below("untimely"), store)
 
 
 def _is_timely(max_delay: timedelta) -> Column:
@@ -107,6 +116,18 @@ def _is_timely(max_delay: timedelta) -> Column:
     return F.coalesce(F.col("received_at").between(taken, taken + max_delay), F.lit(False))
 
 
+def _extend_visits(
+    visits: DataFrame, timely: DataFrame, gap: timedelta, max_delay: timedelta
+) -> DataFrame:
+    """The visits with a batch of results added. One ``is_open`` while a later row can reach it."""
+    [now] = timely.agg(F.max(epoch_micros("received_at"))).first()
+    if now is None:
+        return visits
+    pieces = _visit_pieces(timely, gap).unionByName(visits.drop("is_open"))
+    reach = epoch_micros("ended_at") + micros(gap + max_delay)
+    return _join_pieces(pieces, gap).withColumn("is_open", reach >= now)
+
+
 def _visit_pieces(timely: DataFrame, gap: timedelta) -> DataFrame:
     """Results in a slot as long as the gap share a visit, so each slot is reduced to one row."""
     pieces = timely.groupBy("pat_code", slot_number("taken_at", gap).alias("slot")).agg(

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from labscreen.functions.times import period_start
 from labscreen.jobs.corrections import CorrectableTable
 from labscreen.jobs.staging import check_workbooks
-from labscreen.operators.cleaning import accepted_rows, check_results, clean_results, rejected_rows
+from labscreen.operators.cleaning import accepted_rows, check_results, rejected_rows
 from labscreen.operators.repeats import SAME_RESULT, drop_repeats, unseen_results
 from labscreen.operators.screening import decode_results
 from labscreen.operators.workbooks import loadable_rows, refused_workbooks
@@ -61,6 +61,7 @@ def decode_arriving_results(
 def stage_without_repeats(
     raw: DataFrame,
     staging: ParquetTable,
+    quarantine: ParquetTable,
     settings: StreamSettings,
     spelling: Spelling = USUAL_SPELLING,
 ) -> StreamingQuery:
@@ -74,7 +75,9 @@ def stage_without_repeats(
     month = period_start("taken_at", "month")
 
     def load(batch: Batch) -> None:
-        staged = clean_results(batch.rows, spelling).select("row_id", *SAME_RESULT, "received_at")
+        checked = check_results(batch.rows, spelling)
+        quarantine.append(rejected_rows(checked), batch.part)
+        staged = accepted_rows(checked).select("row_id", *SAME_RESULT, "received_at")
         firsts = drop_repeats(staged, first_by=("received_at", "row_id"))
         months = [start for (start,) in batch.rows.select(month).distinct().dropna().collect()]
         stored = batch.earlier_rows(staging).where(F.col("sample_month").isin(months))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from labscreen.functions.times import epoch_micros
+from labscreen.session import FEW_LISTING_TASKS, temporary_settings
 from labscreen.sources import files
 from labscreen.sources.archive import unpack_workbooks
 from labscreen.sources.scratch import scratch_folder
@@ -45,7 +46,8 @@ class Replay:
             if name.startswith(("_", ".")):
                 continue
             files.move(self._spark, f"{self._pending}/{name}", f"{self.inbox}/{name}")
-            await_all(start())
+            with temporary_settings(self._spark, FEW_LISTING_TASKS):
+                await_all(start())
 
     def _delivery(self, rows: DataFrame, arrival: Column | None = None) -> Column:
         arrival = epoch_micros("received_at") if arrival is None else arrival

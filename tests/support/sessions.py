@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from labscreen.operators.skew import MIN_SLICE_ROWS_SETTING
 from labscreen.session import build_session
+from tests.support.compare import run_sql
 
 # Joins shuffle, and a few dozen rows are enough for a hot key.
 AS_ON_A_CLUSTER = {"spark.sql.autoBroadcastJoinThreshold": "-1", MIN_SLICE_ROWS_SETTING: "8"}
@@ -32,6 +33,10 @@ class DataFolder:
         """The result of a ready-made query."""
         return query(variant(self.spark, self.settings), self.folder)
 
+    def sql(self, statement: str) -> list[tuple]:
+        """The rows of a DuckDB statement."""
+        return run_sql(statement, self.folder)[1]
+
 
 def start_session(folder: Path) -> SparkSession:
     """A local session that keeps all its files in the folder, and tries a failed task again."""

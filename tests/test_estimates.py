@@ -8,24 +8,14 @@ import pytest
 
 from labscreen.operators import distributions, sketches
 from labscreen.plans import statistics as plans
-from labscreen.plans.context_sql import STEPS
+from labscreen.plans import statistics_sql
 from tests.support import clinic
-from tests.support.compare import assert_rows, rows_of, run_sql
+from tests.support.compare import assert_rows, rows_of
 from tests.support.sessions import MANY_TASKS, variant
 
 
-def exact(data, query):
-    return run_sql(f"{STEPS} {query}", data.folder)[1]
-
-
 def test_patient_counts(data):
-    true = exact(
-        data,
-        """SELECT an_code, period, count(*), count(DISTINCT pat_code),
-            count(DISTINCT pat_code) FILTER (verdict IS NOT NULL)
-        FROM (SELECT *, unnest([coalesce(strftime(taken_at, '%Y-%m'), 'undated'), 'all']) AS period
-            FROM decoded) GROUP BY ALL""",
-    )
+    true = data.sql(statistics_sql.EXACT_PATIENT_COUNTS)
     found = rows_of(data.run(plans.approx_patient_counts))
     for estimated, counted in zip(sorted(found), sorted(true), strict=True):
         assert estimated[:3] == counted[:3]
@@ -34,8 +24,7 @@ def test_patient_counts(data):
 
 
 def test_reference_intervals(data):
-    ascending = "SELECT an_code, list(val ORDER BY val) FROM measurements GROUP BY 1"
-    values = dict(exact(data, ascending))
+    values = dict(data.sql(statistics_sql.VALUES_IN_ORDER))
     found = rows_of(data.run(plans.approx_reference_intervals))
     assert {row[0]: row[1] for row in found} == {test: len(own) for test, own in values.items()}
     for test, n, _, _, *quantiles in found:
@@ -55,7 +44,7 @@ def assert_heavy_codes(found, true):
 
 
 def test_heavy_codes(data):
-    true = dict(exact(data, "SELECT pat_code, count(*) FROM staged GROUP BY 1"))
+    true = dict(data.sql(statistics_sql.ROWS_PER_PATIENT))
     assert_heavy_codes(rows_of(data.run(plans.approx_heavy_patient_codes)), true)
 
 

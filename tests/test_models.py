@@ -14,20 +14,12 @@ from labscreen.models.plausibility import score_plausibility
 from labscreen.models.retest_risk import predict_abnormal_retests
 from labscreen.operators.columns import constant_rows
 from labscreen.operators.screening import decode_results
-from labscreen.plans import models
+from labscreen.plans import models, models_sql
 from labscreen.plans.context import Inputs
-from labscreen.plans.context_sql import STEPS
 from labscreen.schemas import TEST_CATALOG
 from labscreen.vocabulary import HIGH
 from tests.support import clinic
-from tests.support.compare import assert_rows, rows_of, run_sql
-
-LATER_RETESTS = f"""{STEPS}
-SELECT a.row_id, a.pat_code, a.an_code,
-    last(b.verdict IS NOT NULL ORDER BY b.taken_at, b.row_id), a.verdict IS NOT NULL
-FROM filled AS a JOIN filled AS b
-    ON b.pat_code = a.pat_code AND b.an_code = a.an_code AND b.taken_at < a.taken_at
-WHERE a.taken_at >= '2025-10-01' GROUP BY ALL"""
+from tests.support.compare import assert_rows, rows_of
 
 
 def area_under_roc(scores: pd.Series, labels: pd.Series) -> float:
@@ -37,7 +29,7 @@ def area_under_roc(scores: pd.Series, labels: pd.Series) -> float:
 
 def test_every_later_retest_gets_a_risk(data):
     found = rows_of(data.run(models.predict_abnormal_retest))
-    assert_rows([row[:-1] for row in found], run_sql(LATER_RETESTS, data.folder)[1])
+    assert_rows([row[:-1] for row in found], data.sql(models_sql.LATER_RETESTS))
     assert all(0 <= risk <= 1 for *_, risk in found)
 
 
@@ -73,9 +65,7 @@ def test_training_results_that_are_all_normal_give_no_risk(spark):
 
 
 def test_clusters_are_settled_and_no_worse_than_the_main_panel(data):
-    counted = f"""{STEPS} SELECT pat_code, coalesce('a' || panel, 'b') FROM abnormal
-        QUALIFY count(*) OVER (PARTITION BY pat_code) >= 2"""
-    abnormal = pd.DataFrame(run_sql(counted, data.folder)[1], columns=["pat_code", "panel"])
+    abnormal = pd.DataFrame(data.sql(models_sql.PANELS_OF_FLAGGED), columns=["pat_code", "panel"])
     found = data.run(models.cluster_patient_profiles).toPandas().set_index("pat_code").sort_index()
     assert found.n_abnormal.to_dict() == abnormal.pat_code.value_counts().to_dict()
     if found.empty:
@@ -124,16 +114,15 @@ def test_healthy_ranges_are_near_the_catalog_norms_that_they_never_saw(spark, sa
 
 
 def test_every_test_with_enough_values_gets_a_range(data):
-    counted = f"{STEPS} SELECT an_code, count(*) AS n FROM measurements GROUP BY 1 HAVING n >= 30"
     found = data.run(models.learn_healthy_ranges).collect()
-    assert_rows([row[:2] for row in found], run_sql(counted, data.folder)[1])
+    assert_rows([row[:2] for row in found], data.sql(models_sql.WELL_MEASURED_TESTS))
     assert all(row.lower_bound <= row.median <= row.upper_bound for row in found)
 
 
 def test_every_measurement_gets_a_score(data):
-    found = rows_of(data.run(models.score_implausible_results).select("row_id", "score"))
-    _, measured = run_sql(f"{STEPS} SELECT row_id FROM measurements", data.folder)
-    assert_rows([(row_id,) for row_id, score in found if 0 <= score < math.inf], measured)
+    found = rows_of(data.run(models.score_implausible_results))
+    assert_rows([row[:4] for row in found], data.sql(models_sql.MEASURED_ROWS))
+    assert all(0 <= score < math.inf for *_, score, _ in found)
 
 
 def test_planted_errors_are_told_from_illness(spark):

@@ -81,6 +81,20 @@ def test_a_bad_row_does_not_stop_the_decoding(spark, feed, out):
     assert (row_ids(table), row_ids(out.quarantine())) == ([1, 3], [2])
 
 
+def test_a_stream_begun_afresh_keeps_the_rows_of_its_predecessor(spark, feed, out):
+    table, catalog = out.table("decoded", schemas.DECODED_BY_ID), clinic.catalog(spark)
+
+    def start():
+        tables = table, out.quarantine()
+        return loading.decode_arriving_results(feed.raw, catalog, *tables, feed.settings)
+
+    feed.send(start, line(1, "1", "HGB", "1"))
+    for name in ("inbox", "checkpoint"):
+        os.rename(out.path(name), out.path(f"archived {name}"))
+    feed.send(start, line(2, "1", "HGB", "1"))
+    assert row_ids(table) == [1, 2]
+
+
 def test_a_first_finding_is_held_until_the_second_arrives(spark, feed, out):
     report = out.table("report", schemas.REPORT_BY_ID)
 
@@ -102,15 +116,15 @@ def test_a_repeat_is_known_however_much_later_it_comes(feed, out):
     table = out.table("staged", schemas.STAGED_DATED)
 
     def start():
-        return loading.stage_without_repeats(feed.raw, table, feed.settings)
+        return loading.stage_without_repeats(feed.raw, table, out.quarantine(), feed.settings)
 
     def result(row_id, val, taken, received):
         return line(row_id, "1", None, val, taken, at(received))
 
     feed.send(start, result(2, "0", at(0), 1), result(1, "0", at(0), 2), result(3, "0", None, 2))
     later = result(4, "-0.0", at(0), 9000), result(5, "0", None, 9000), result(6, "0", at(24), 9000)
-    feed.send(start, *later, stop_after="staged")
-    assert row_ids(table) == [2, 3, 5, 6]
+    feed.send(start, *later, result(7, "?", at(0), 9000), stop_after="staged")
+    assert (row_ids(table), row_ids(out.quarantine())) == ([2, 3, 5, 6], [7])
 
 
 def test_a_day_is_counted_up_to_a_week_later(feed, out):

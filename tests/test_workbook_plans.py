@@ -79,7 +79,7 @@ def test_the_whole_job_in_a_database(data, as_raw_results):
 def test_a_split_export(data):
     back = data.run(lambda spark, folder: workbooks.xlsx_export_split(spark, folder, 20_000))
     rows, places = rows_of(back), {}
-    assert_rows([row[:-2] for row in rows], run_sql(loads_sql.DECODED_RESULTS, data.folder)[1])
+    assert_rows([row[:-2] for row in rows], data.sql(loads_sql.DECODED_RESULTS))
     for *_, name, sheet_row in rows:
         places.setdefault(name, []).append(sheet_row)
     for numbers in places.values():
