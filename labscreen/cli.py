@@ -1,10 +1,12 @@
 """The command line. Run ``labscreen --help``, or hand ``labscreen/__main__.py`` to spark-submit."""
 
 import argparse
+import inspect
 import json
 import logging
 from collections.abc import Sequence
 from dataclasses import asdict, replace
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -48,8 +50,7 @@ def _run(options: argparse.Namespace) -> None:
 def _run_database(options: argparse.Namespace) -> None:
     """The same job with both tables in a SQL database, which also runs the two SQL files."""
     spark = build_session()
-    properties = json.loads(files.read_bytes(spark, options.connection))
-    database = Database(properties.pop("url"), properties)
+    database = Database(**json.loads(files.read_bytes(spark, options.connection)))
     run = ScreeningRun(
         spark,
         DatabaseSqlRules(*_statements(spark, options)),
@@ -71,7 +72,12 @@ def _watch(options: argparse.Namespace) -> None:
 
 def _query(options: argparse.Namespace) -> None:
     """Run a ready-made query over a folder of tables, and show or save its result."""
-    rows = ready_made_queries()[options.name](build_session(), options.data)
+    query = ready_made_queries()[options.name]
+    if options.output:
+        if "output" not in inspect.signature(query).parameters:
+            raise SystemExit(f"{options.name} has no outputs to keep; use --parquet or --xlsx")
+        query = partial(query, output=options.output)
+    rows = query(build_session(), options.data)
     if options.parquet:
         rows.write.parquet(options.parquet)
     elif options.xlsx:
@@ -117,7 +123,7 @@ def _parser() -> argparse.ArgumentParser:
     )
 
     database = command("run-database", _run_database, _run_options())
-    database.add_argument("--connection", required=True, help="JSON file of url and JDBC options")
+    database.add_argument("--connection", required=True, help="JSON file with url and properties")
     database.add_argument("--staging-table", required=True)
     database.add_argument("--decoded-table", required=True)
     database.add_argument("--sql-files", required=True, nargs=2, metavar=("SELECT", "INSERT"))
@@ -128,6 +134,7 @@ def _parser() -> argparse.ArgumentParser:
     query = command("query", _query)
     query.add_argument("name", choices=ready_made_queries(), metavar="name")
     query.add_argument("--data", required=True, help="folder of <table>.parquet")
+    query.add_argument("--output", help="folder for the tables and exports that it writes")
     destination = query.add_mutually_exclusive_group()
     destination.add_argument("--parquet", help="new folder to save the result in")
     destination.add_argument("--xlsx", help="folder to export the result to")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from labscreen.errors import RefusedWorkbookError, RejectedCellError
 from labscreen.operators import cleaning
-from labscreen.operators.sizes import fits_broadcast
+from labscreen.operators.sizes import fits_broadcast, materialize_if_large
 from labscreen.operators.skew import lookup_join
 from labscreen.operators.workbooks import loadable_rows, refused_workbooks
 from labscreen.sources.scratch import materialize, materialize_counted
@@ -98,6 +98,6 @@ def stage_new_files(
 
 def _rows_of_new_files(raw: DataFrame, new: DataFrame, loaded: DataFrame) -> DataFrame:
     """Filter by the shorter list: the ledger in a first load, the new files in later ones."""
-    names, how = (loaded, "anti") if fits_broadcast(loaded) else (new, "semi")
-    rows = lookup_join(raw, names, "source_file", how)
-    return rows if fits_broadcast(names) else materialize(rows)
+    if fits_broadcast(loaded):
+        return lookup_join(raw, loaded, "source_file", "anti")
+    return materialize_if_large(lookup_join(raw, new, "source_file", "semi"))

@@ -1,5 +1,6 @@
 """Ready-made queries over a folder of laboratory tables, each a function of (spark, data_dir).
 
-A query that writes does so in a new scratch folder and leaves the data folder alone. The
-``*_sql`` modules state the same results in DuckDB SQL, which the tests compare them with.
+The data folder is only read. A query that writes tables or exports puts them in a new scratch
+folder, or in ``output`` if it takes one, where they last and the next run finds them. The ``*_sql``
+modules state the same results in DuckDB SQL, which the tests compare them with.
 """

@@ -7,9 +7,9 @@ from labscreen.operators import cleaning, quality, repairs, repeats
 from labscreen.plans.context import Inputs, Workspace
 
 
-def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejected_rows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Quarantine every unreadable cell with its place and reason, for senders to fix at once."""
-    table = Workspace(spark).table("rejected_cells", schemas.REJECTED_CELLS)
+    table = Workspace(spark, output).table("rejected_cells", schemas.REJECTED_CELLS)
     table.replace(cleaning.rejected_cells(Inputs(spark, data_dir).checked))
     return table.read()
 

@@ -21,17 +21,18 @@ from labscreen.sources.scratch import materialize
 _log = logging.getLogger(__name__)
 
 
-def stage_results(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_results(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Replace the staging table with the cleaned sheet rows, setting unreadable ones aside."""
-    out = Workspace(spark)
-    table = out.table("staged", schemas.STAGED_BY_ID)
+    out = Workspace(spark, output)
+    table = out.table("staged_results", schemas.STAGED_BY_ID)
     staging.stage_results(Inputs(spark, data_dir).raw, table, out.quarantine())
     return table.read()
 
 
-def persist_decoded(spark: SparkSession, data_dir: str) -> DataFrame:
+def persist_decoded(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Replace the decoded table with every result of a known test and its verdict."""
-    data, table = Inputs(spark, data_dir), Workspace(spark).table("decoded", schemas.DECODED_BY_ID)
+    data = Inputs(spark, data_dir)
+    table = Workspace(spark, output).table("decoded_results", schemas.DECODED_BY_ID)
     publishing.persist_decoded(data.staged, data.catalog, table)
     return table.read()
 
@@ -86,33 +87,41 @@ def first_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_new_files(
-    spark: SparkSession, data_dir: str, load_dates: tuple[str, ...] = ("2025-05-01", "2025-09-01")
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    load_dates: tuple[str, ...] = ("2025-05-01", "2025-09-01"),
 ) -> DataFrame:
     """Load only unseen files: those that had arrived by each date, then all, then all again."""
-    data, out = Inputs(spark, data_dir), Workspace(spark)
-    table = out.table("staged", schemas.STAGED_BY_LOAD)
+    data, out = Inputs(spark, data_dir), Workspace(spark, output)
+    table = out.table("staged_by_load", schemas.STAGED_BY_LOAD)
+    quarantine = out.table("quarantine_by_load", schemas.REJECTED_ROWS)
     ledger = out.table("loaded_files", schemas.LOADED_FILES)
     arrivals = materialize(data.raw.groupBy("source_file").agg(F.min("received_at").alias("time")))
     arrived = [arrivals.where(F.col("time") < moment(date)) for date in load_dates]
     visible = [lookup_join(data.raw, names, "source_file", "semi") for names in arrived]
     for raw in (*visible, data.raw, data.raw):
-        staging.stage_new_files(raw, table, out.quarantine(), ledger)
+        staging.stage_new_files(raw, table, quarantine, ledger)
     return table.read()
 
 
-def merge_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_corrections(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Update, insert and delete staged results as the laboratories' corrections say."""
-    data, table = Inputs(spark, data_dir), CorrectableTable(spark, Workspace(spark).path("staged"))
+    data = Inputs(spark, data_dir)
+    table = CorrectableTable(spark, Workspace(spark, output).path("corrected_results"))
     table.start_from(data.staged)
     table.merge(data.corrections)
     return table.read()
 
 
 def decoded_by_month(
-    spark: SparkSession, data_dir: str, second_load_from: str = "2025-10-01"
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    second_load_from: str = "2025-10-01",
 ) -> DataFrame:
     """Store decoded results by sample month in two loads, repeat the second, and sum them up."""
-    data, path = Inputs(spark, data_dir), Workspace(spark).path("decoded")
+    data, path = Inputs(spark, data_dir), Workspace(spark, output).path("decoded_by_month")
     later = F.col("received_at") >= moment(second_load_from)
     for arrived in (~later, later, later):
         publishing.add_to_months(data.decoded.where(arrived), path)

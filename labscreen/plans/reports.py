@@ -10,15 +10,17 @@ from labscreen.plans.context import Inputs, Workspace
 from labscreen.sources.xlsx_writer import HANDY_ROWS, read_export, write_xlsx
 
 
-def abnormal_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def abnormal_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export phone, name, test and verdict for each abnormal result of patients with several."""
-    data, path = Inputs(spark, data_dir), Workspace(spark).path("report")
+    data, path = Inputs(spark, data_dir), Workspace(spark, output).path("report")
     return export_report(data.staged, data.catalog, data.patients, path).rows
 
 
-def abnormal_report_distinct_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+def abnormal_report_distinct_tests(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Export the report for patients with two or more different abnormal tests."""
-    data, path = Inputs(spark, data_dir), Workspace(spark).path("report")
+    data, path = Inputs(spark, data_dir), Workspace(spark, output).path("distinct_tests_report")
     return export_report(data.staged, data.catalog, data.patients, path, distinct_tests=True).rows
 
 
@@ -30,9 +32,9 @@ def abnormal_report_deduplicated(spark: SparkSession, data_dir: str) -> DataFram
     return lines.select(*schemas.REPORT_BY_ID.names)
 
 
-def report_by_lab(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_by_lab(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the report as a folder of workbooks for each sending laboratory, and read it back."""
-    data, path = Inputs(spark, data_dir), Workspace(spark).path("report")
+    data, path = Inputs(spark, data_dir), Workspace(spark, output).path("report_by_lab")
     lines = screening.report_lines(screening.findings(data.decoded, "lab_code"), data.patients)
     report = lines.select("lab_code", *schemas.REPORT.names)
     write_xlsx(report, path, max_rows=HANDY_ROWS, order_by=REPORT_ORDER, folder_by="lab_code")
@@ -109,8 +111,8 @@ def worst_deviations(spark: SparkSession, data_dir: str) -> DataFrame:
     return follow_up.worst_deviations(Inputs(spark, data_dir).decoded)
 
 
-def patient_test_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def patient_test_matrix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the latest outcomes as a table of patients by tests, and list its filled cells."""
-    data, table = Inputs(spark, data_dir), Workspace(spark).table("matrix")
+    data, table = Inputs(spark, data_dir), Workspace(spark, output).table("matrix")
     table.redefine(matrix.outcome_matrix(data.decoded, data.catalog))
     return matrix.matrix_cells(table.read())

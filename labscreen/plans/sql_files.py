@@ -31,9 +31,11 @@ def insert_from_query(spark: SparkSession, data_dir: str, path: str = DECODE_FIL
     return table.read()
 
 
-def screening_run_sql_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def screening_run_sql_files(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The whole job with the logic of both outputs in SQL files. Gives the report as read back."""
-    data, out = Inputs(spark, data_dir), Workspace(spark)
+    data, out = Inputs(spark, data_dir), Workspace(spark, output)
     queries = (sql_files.read_statement(spark, path) for path in (REPORT_FILE, DECODE_FILE))
     run = out.screening_run(SparkSqlRules(data.catalog, data.patients, *queries))
     run.from_rows(data.raw, out.quarantine())

@@ -20,13 +20,16 @@ from labscreen.vocabulary import MISSING_MARKERS, RESULT_HEADERS
 
 
 def xlsx_scan(
-    spark: SparkSession, data_dir: str, missing: Sequence[str] = MISSING_MARKERS
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    missing: Sequence[str] = MISSING_MARKERS,
 ) -> DataFrame:
     """The result sheet of every workbook as rows of text. Unreadable files are listed aside."""
     data = Inputs(spark, data_dir)
     found = xlsx_reader.workbook_files(spark, data.unpacked_workbooks())
     scan = materialize(xlsx_reader.scan_workbooks(found, missing=missing))
-    Workspace(spark).refusals().replace(xlsx_reader.faulty_workbooks(scan))
+    Workspace(spark, output).refusals().replace(xlsx_reader.faulty_workbooks(scan))
     rows = with_workbook_id(xlsx_reader.sheet_rows(scan))
     names = data.workbooks.select("workbook_id", "file_name")
     named = lookup_join(rows, names, "workbook_id")
@@ -45,24 +48,26 @@ def workbook_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_workbooks(check_results(xlsx_reader.scan_workbooks(archive)), *key).drop("detail")
 
 
-def stage_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_workbooks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load a folder of xlsx files into the staging table, refusing any with an unreadable cell."""
-    folder, out = Inputs(spark, data_dir).unpacked_workbooks(), Workspace(spark)
-    table = out.table("staged", schemas.STAGED_BY_PLACE)
+    folder, out = Inputs(spark, data_dir).unpacked_workbooks(), Workspace(spark, output)
+    table = out.table("staged_workbooks", schemas.STAGED_BY_PLACE)
     staging.stage_workbooks(spark, folder, table, out.refusals())
     return with_workbook_id(table.read())
 
 
-def screening_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def screening_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The whole job, from xlsx files to both tables and the exported report, which is read back."""
-    data, out = Inputs(spark, data_dir), Workspace(spark)
+    data, out = Inputs(spark, data_dir), Workspace(spark, output)
     run = out.screening_run(StandardRules(data.catalog, data.patients))
     run.from_workbooks(data.unpacked_workbooks(), out.refusals())
     return read_export(spark, run.report_path).select(*schemas.REPORT.names)
 
 
-def xlsx_export_split(spark: SparkSession, data_dir: str, max_rows: int = HANDY_ROWS) -> DataFrame:
+def xlsx_export_split(
+    spark: SparkSession, data_dir: str, output: str | None = None, max_rows: int = HANDY_ROWS
+) -> DataFrame:
     """Export all decoded results as workbooks of a handy size, and read them back."""
-    decoded, path = Inputs(spark, data_dir).decoded, Workspace(spark).path("decoded")
-    write_xlsx(decoded.select(*schemas.DECODED_BY_ID.names), path, max_rows=max_rows)
+    data, path = Inputs(spark, data_dir), Workspace(spark, output).path("decoded_workbooks")
+    write_xlsx(data.decoded.select(*schemas.DECODED_BY_ID.names), path, max_rows=max_rows)
     return read_export(spark, path)

@@ -89,16 +89,13 @@ def write_xlsx(
     arranged = _as_cells(_in_ranges(stored, n_tasks, order), folder_column)
 
     drafts = OwnFolder(spark, versions.root, "_drafts")
+    export = OwnFolder(spark, versions.root, f"export-{previous.get('version', 0) + 1:06d}")
     drafter = _Drafter(drafts.path, sheet, _headers(names, folder_by), max_rows, folder_column)
     try:
         files.make_folder(spark, drafts.path)
         # As with Spark's own writers, the tasks report back one message per file, and no rows.
         written = arranged.mapInArrow(drafter.draft_all, "draft string, value string").collect()
-        with versions.new_folder(f"export-{previous.get('version', 0) + 1:06d}") as export:
-            if written:
-                values = _gather(spark, written, export.path, folder_by)
-            else:
-                values = _gather(spark, [(drafter.draft([]), None)], export.path, None)
+        values = _gather(spark, drafter, written, export.path, folder_by)
     finally:
         drafts.discard()
     note = {"folder": export.name, "sheet": sheet, "schema": rows.schema.jsonValue()}
@@ -213,15 +210,20 @@ def _as_cells(rows: DataFrame, folder_column: str | None) -> DataFrame:
     return rows.withColumns({name: F.col(name).cast("string") for name in as_text})
 
 
-def _gather(spark: SparkSession, written: list, export: str, folder_by: str | None) -> dict:
-    """Move the drafts into the export. Returns the value that each subfolder stands for."""
-    values = {}
+def _gather(
+    spark: SparkSession, drafter: _Drafter, written: list, export: str, folder_by: str | None
+) -> dict:
+    """Make the drafts the export, all at once. Returns the value that each subfolder stands for."""
+    if not written:
+        written, folder_by = [(drafter.draft([]), None)], None
+    accepted, values = f"{drafter.folder}/accepted", {}
     for number, (draft, value) in enumerate(written):
-        folder = export
+        folder = accepted
         if folder_by:
             name = _folder_name(folder_by, value)
-            values[name], folder = value, f"{export}/{name}"
+            values[name], folder = value, f"{accepted}/{name}"
         files.move(spark, draft, f"{folder}/part-{number:06d}.xlsx")
+    files.move(spark, accepted, export)
     return values
 
 

@@ -1,8 +1,11 @@
-"""Streams that group results by the time of the sample. Rows must come in order of received_at.
+"""Streams that group results by the time of the sample.
 
 A row is *timely* if it arrived within ``max_delay`` of its sample. That depends on the row alone,
 so the outcome is the same however the stream is cut into batches. The other rows, which are late,
 undated or dated in the future, go to a side table.
+
+Rows must come in order of ``received_at``, give or take ``MAX_DISORDER``. State is kept that much
+longer than a timely row could need it.
 """
 
 from datetime import timedelta
@@ -22,6 +25,7 @@ from labscreen.sources.tables import ParquetTable
 from labscreen.streaming.batches import Batch, StreamSettings, for_each_batch
 
 VISIT_GAP = timedelta(hours=12)
+MAX_DISORDER = timedelta(days=1)
 
 # The counts of a week's days and the catalog's tests are a small state, however many rows arrive.
 _COUNT_PARTITIONS = 4
@@ -44,7 +48,7 @@ def count_daily_verdicts(
     totals = (
         decoded.where(_is_timely(max_delay))
         .withColumn("instant", F.timestamp_micros(epoch_micros("taken_at")))
-        .withWatermark("instant", f"{micros(max_delay)} microseconds")
+        .withWatermark("instant", f"{micros(max_delay + MAX_DISORDER)} microseconds")
         .groupBy(F.window("instant", "1 day"), "an_code")
         .agg(n_rows("n_results"), *verdict_counts())
         .withColumn("sample_date", F.date_from_unix_date(day.cast("int")))
@@ -124,7 +128,7 @@ def _extend_visits(
     if now is None:
         return visits
     pieces = _visit_pieces(timely, gap).unionByName(visits.drop("is_open"))
-    reach = epoch_micros("ended_at") + micros(gap + max_delay)
+    reach = epoch_micros("ended_at") + micros(gap + max_delay + MAX_DISORDER)
     return _join_pieces(pieces, gap).withColumn("is_open", reach >= now)
 
 

@@ -1,6 +1,7 @@
 """The commands, run in the tests' own session."""
 
 import json
+from dataclasses import asdict
 from pathlib import Path
 
 import pytest
@@ -42,12 +43,13 @@ def test_run_database(spark, out, inbox, tmp_path, capsys):
     statements = {
         "select.sql": """SELECT "pat_code" AS code, 'Повышен' AS verdict FROM staged
             WHERE "val" > 160 ORDER BY 1 DESC;""",
-        "insert.sql": """INSERT INTO decoded SELECT * FROM staged WHERE "simpl" = 'Y';""",
+        "insert.sql": """INSERT INTO decoded SELECT * FROM staged
+            WHERE CAST("simpl" AS VARCHAR(1)) = 'Y';""",
     }
     for name, text in statements.items():
         (tmp_path / name).write_text(text, encoding="cp1251")
     with embedded_database(spark) as database:
-        (tmp_path / "connection.json").write_text(json.dumps({"url": database.url}))
+        (tmp_path / "connection.json").write_text(json.dumps(asdict(database)))
         create_table(spark, database, "staged", schemas.STAGED, key="pat_code")
         decoded = create_table(spark, database, "decoded", schemas.STAGED, key="pat_code")
         main(
@@ -74,6 +76,22 @@ def test_query(spark, odd_dir, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/funnel").count() == 6
 
 
+@pytest.mark.parametrize(
+    ("name", "table"), [("stage_results", "staged_results"), ("stage_new_files", "staged_by_load")]
+)
+def test_a_query_run_twice_keeps_its_output_once(out, tmp_path, name, table):
+    lines = [clinic.line(n, *cells, file=f"{n // 3}.xlsx") for n, cells in enumerate(clinic.SHEET)]
+    for known in (lines[:3], lines):
+        data = write_tables(tmp_path, {"raw_results": known})
+        main(["query", name, f"--data={data}", f"--output={out.root}"])
+        assert out.table(table).read().count() == len(known)
+
+
+def test_a_query_that_writes_nothing_takes_no_output(odd_dir, out):
+    with pytest.raises(SystemExit, match="no outputs"):
+        main(["query", "flagged_patients", f"--data={odd_dir}", f"--output={out.root}"])
+
+
 def test_list_explains_each_query_in_a_line(capsys):
     main(["list"])
     lines = capsys.readouterr().out.splitlines()

@@ -139,8 +139,12 @@ def test_a_day_is_counted_up_to_a_week_later(feed, out):
     feed.send(start, high(1, at(23), 23), high(2, at(191), 191), high(3, None, 191))
     late = high(4, at(23), 191), high(5, at(22.9), 191), high(6, at(192), 191)
     feed.send(start, *late, stop_after="counts")
-    expected = [(at(0).date(), "HGB", 2, 2, 0, 0), (at(191).date(), "HGB", 1, 1, 0, 0)]
-    assert_rows(counts.read(), expected)
+    feed.send(start, high(7, at(210), 210))
+    feed.send(start, high(8, at(210), 210))
+    overtaken = high(9, at(23), 191)
+    feed.send(start, overtaken)
+    totals = {23: 3, 191: 1, 210: 2}
+    assert_rows(counts.read(), [(at(hour).date(), "HGB", n, n, 0, 0) for hour, n in totals.items()])
     assert row_ids(untimely) == [3, 5, 6]
 
 

@@ -1,6 +1,7 @@
 """The queries over archived workbooks, against a plain reading of one file after another."""
 
 import sys
+from functools import partial
 
 import pytest
 
@@ -77,7 +78,7 @@ def test_the_whole_job_in_a_database(data, as_raw_results):
 
 
 def test_a_split_export(data):
-    back = data.run(lambda spark, folder: workbooks.xlsx_export_split(spark, folder, 20_000))
+    back = data.run(partial(workbooks.xlsx_export_split, max_rows=20_000))
     rows, places = rows_of(back), {}
     assert_rows([row[:-2] for row in rows], data.sql(loads_sql.DECODED_RESULTS))
     for *_, name, sheet_row in rows:
