@@ -89,7 +89,7 @@ def _query(options: argparse.Namespace) -> None:
 def _list(options: argparse.Namespace) -> None:
     """List the ready-made queries."""
     for name, query in ready_made_queries().items():
-        print(f"{name:32}{query.__doc__}")
+        print(f"{name:32}{query.__doc__.splitlines()[0]}")
 
 
 def _statements(spark: SparkSession, options: argparse.Namespace) -> list[str]:

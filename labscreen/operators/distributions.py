@@ -12,7 +12,6 @@ from labscreen.functions.numbers import clamp
 from labscreen.operators.groups import n_rows
 from labscreen.operators.history import total, with_history
 from labscreen.operators.screening import join_test_catalog, measurements_only
-from labscreen.operators.skew import lookup_join
 from labscreen.sources.scratch import materialize
 
 # The central 95% of a normal distribution lie within this many standard deviations.
@@ -42,7 +41,7 @@ def value_statistics(decoded: DataFrame) -> DataFrame:
     placed = with_history(counts, ["an_code"], ["val"], {"n_below": total(n)})
     variance = F.try_divide(F.sum(n * (value - F.col("mean")) ** 2), F.col("n_values") - 1)
     return (
-        lookup_join(placed, totals, "an_code", bounded_by=counts)
+        join_test_catalog(placed, materialize(totals))
         .groupBy(*totals.columns)
         .agg(
             F.sqrt(variance).alias("std_dev"),

@@ -71,7 +71,8 @@ def person_report_lines(
         .agg(F.min("card").alias("contact"))
         .select("pat_code", "contact.phone", "contact.patient_name")
     )
-    by_person = lookup_join(abnormal, persons, "pat_code", "left").select(
+    results = abnormal.select("row_id", "pat_code", "an_code", "test_name", "verdict")
+    by_person = lookup_join(results, persons, "pat_code", "left", costly_rows=True).select(
         "row_id", person, F.col("pat_code").alias("card"), "an_code", "test_name", "verdict"
     )
     lines = report_lines(materialize(by_person), materialize(contacts), min_abnormal)

@@ -6,13 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labscreen.operators.groups import n_rows
-from labscreen.operators.sizes import materialize_if_large
+from labscreen.operators.sizes import fits_broadcast, materialize_if_large
 from labscreen.operators.skew import lookup_join
-from labscreen.sources.scratch import materialize
+from labscreen.sources.scratch import materialize, materialize_counted
 
 SAMPLE = ("pat_code", "an_code", "taken_at")
 SAME_RESULT = (*SAMPLE, "val", "simpl")
 
+MAX_BROADCAST_HASHES = 4_000_000
+
 _FILE_CONTENT = ("pat_code", "an_code", "val", "taken_at")
 
 
@@ -25,10 +27,20 @@ def drop_repeats(rows: DataFrame, first_by: Sequence[str] = ("row_id",)) -> Data
 
 
 def unseen_results(rows: DataFrame, seen: DataFrame) -> DataFrame:
-    """The typed rows that repeat none of the ``seen`` ones. Undated rows all stay."""
-    dated = seen.where(F.isnotnull("taken_at")).select(*SAME_RESULT, "row_id")
-    same = [rows[name].eqNullSafe(dated[name]) for name in SAME_RESULT]
-    return rows.join(dated, [*same, _id_if_undated(rows) == _id_if_undated(dated)], "anti")
+    """The typed rows that repeat none of the ``seen`` ones. Undated rows all stay.
+
+    The seen rows are usually far more. Unless the new ones are too many for that, their hashes are
+    broadcast, and only the seen rows with one of those hashes are shuffled and compared in full.
+    """
+    suspects = seen.where(F.isnotnull("taken_at")).select(*SAME_RESULT, "row_id")
+    if not fits_broadcast(suspects):
+        rows, n_new = materialize_counted(rows)
+        if n_new <= MAX_BROADCAST_HASHES:
+            own_hash = F.xxhash64(*SAME_RESULT)
+            hashes = F.broadcast(rows.select(own_hash.alias("new_hash")))
+            suspects = suspects.join(hashes, own_hash == F.col("new_hash"), "semi")
+    same = [rows[name].eqNullSafe(suspects[name]) for name in SAME_RESULT]
+    return rows.join(suspects, [*same, _id_if_undated(rows) == _id_if_undated(suspects)], "anti")
 
 
 def repeated_results(staged: DataFrame) -> DataFrame:
@@ -57,7 +69,8 @@ def resent_files(raw: DataFrame) -> DataFrame:
     """The files that hold the same rows as an earlier one, each with that ``original_file``.
 
     A file is summed up by its row count and two sums of 64-bit row hashes. Sums ignore order and
-    respect repeats, and tasks add them up piecewise, so no file is ever gathered or sorted.
+    respect repeats, and tasks add them up piecewise, so no file is ever gathered or sorted. Two
+    different files agree in both sums with a chance of about 2^-128.
     """
     content = ["n_rows", "first_sum", "second_sum"]
     summaries = raw.groupBy("source_file").agg(

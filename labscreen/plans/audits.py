@@ -8,24 +8,24 @@ from labscreen.plans.context import Inputs, Workspace
 
 
 def rejected_rows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Quarantine every unreadable cell with its place and reason, for senders to fix at once."""
+    """Store each unreadable cell with its file, line and reason, as a list for the senders."""
     table = Workspace(spark, output).table("rejected_cells", schemas.REJECTED_CELLS)
     table.replace(cleaning.rejected_cells(Inputs(spark, data_dir).checked))
     return table.read()
 
 
 def unrecognised_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shapes of value texts that are neither a known word nor a number."""
+    """Unreadable values grouped by their shape, which shows the spellings worth adding."""
     return quality.unrecognised_values(Inputs(spark, data_dir).checked)
 
 
 def repair_rejected_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recover values that only have a decimal comma, stray spaces or another spelling."""
+    """Read rejected values again more leniently, and say which of them that mends."""
     return repairs.repair_values(Inputs(spark, data_dir).checked)
 
 
 def file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each delivered file's rejected, blank, unmatched, undated and late rows."""
+    """Per delivered file, how many of its rows have each kind of flaw."""
     data = Inputs(spark, data_dir)
     return quality.file_quality(data.checked, data.catalog, data.patients)
 
@@ -36,39 +36,39 @@ def lab_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def screening_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every input row by where it leaves the job on its way to the report."""
+    """How many rows drop out at each step of the screening, and how many are reported."""
     data = Inputs(spark, data_dir)
     return quality.screening_funnel(data.checked, data.catalog, data.patients)
 
 
 def unknown_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The test and patient codes that the lookups lack, whose results the report drops."""
+    """Codes missing from the catalog or the directory, with the results that each one hides."""
     data = Inputs(spark, data_dir)
     return quality.unknown_codes(data.staged, data.catalog, data.patients)
 
 
 def suggest_test_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalog test that each mistyped test code probably means."""
+    """For each unknown test code, the catalog code within two typing errors of it."""
     data = Inputs(spark, data_dir)
     return repairs.suggest_test_codes(data.staged, data.catalog)
 
 
 def undecided_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Results that have no verdict because they could not be judged, not because all is well."""
+    """Results that look normal only because no verdict was possible, each with the reason."""
     return quality.undecided_results(Inputs(spark, data_dir).decoded)
 
 
 def catalog_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Faulty and unused catalog entries, and how many results each fault touches."""
+    """What is wrong with each catalog entry, weighed by the results that carry its code."""
     data = Inputs(spark, data_dir)
     return quality.catalog_audit(data.raw, data.catalog)
 
 
 def repeated_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Samples reported more than once, with plain repeats told from conflicting values."""
+    """Each test of a sample that came in several rows, and whether those rows agree."""
     return repeats.repeated_results(Inputs(spark, data_dir).staged)
 
 
 def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Files that repeat an earlier file under a new name and would double its results."""
+    """Files with exactly the rows of an earlier one, whose results would count twice."""
     return repeats.resent_files(Inputs(spark, data_dir).raw)

@@ -14,6 +14,7 @@ from labscreen.jobs import publishing, staging
 from labscreen.jobs.corrections import CorrectableTable
 from labscreen.operators import cleaning, columns
 from labscreen.operators.groups import n_rows
+from labscreen.operators.sizes import fits_broadcast
 from labscreen.operators.skew import lookup_join
 from labscreen.plans.context import Inputs, Workspace
 from labscreen.sources.scratch import materialize
@@ -22,7 +23,11 @@ _log = logging.getLogger(__name__)
 
 
 def stage_results(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Replace the staging table with the cleaned sheet rows, setting unreadable ones aside."""
+    """Turn the sheet rows into typed results and make them the staging table.
+
+    A row with an unreadable cell goes to the quarantine as written, so that one typing error does
+    not hold up the day's results. Gives the staging table.
+    """
     out = Workspace(spark, output)
     table = out.table("staged_results", schemas.STAGED_BY_ID)
     staging.stage_results(Inputs(spark, data_dir).raw, table, out.quarantine())
@@ -30,7 +35,10 @@ def stage_results(spark: SparkSession, data_dir: str, output: str | None = None)
 
 
 def persist_decoded(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Replace the decoded table with every result of a known test and its verdict."""
+    """Judge each result of a known test and make those rows the decoded table.
+
+    Normal results are kept too, with a null verdict, and so are those of unknown patients.
+    """
     data = Inputs(spark, data_dir)
     table = Workspace(spark, output).table("decoded_results", schemas.DECODED_BY_ID)
     publishing.persist_decoded(data.staged, data.catalog, table)
@@ -46,7 +54,11 @@ def table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_results_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staging table after an all-or-nothing load of all files, and after one of the sound."""
+    """Show what an all-or-nothing load does to a staging table that holds an earlier one.
+
+    The first load offers all rows and fails if any cell is unreadable. The second offers only the
+    files without such a cell. Gives the table after each, with whether it was ``loaded``.
+    """
     data, table = Inputs(spark, data_dir), Workspace(spark).table("staged", schemas.STAGED)
     table.replace(data.prior_staged)
     spoilt = materialize(cleaning.rejected_rows(data.checked).select("source_file").distinct())
@@ -64,7 +76,10 @@ def stage_results_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows deleted and inserted when both tables, holding an earlier load, refresh twice."""
+    """The rows that leave and enter both tables in two refreshes after an earlier load.
+
+    Operators watch these counts. With unchanged input the second run deletes what it inserts.
+    """
     data, out = Inputs(spark, data_dir), Workspace(spark)
     staged, decoded = out.table("staged", schemas.STAGED), out.table("decoded", schemas.DECODED)
     staged.replace(data.prior_staged)
@@ -81,7 +96,7 @@ def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Preview the first five cleaned results in sheet order."""
+    """The five cleaned results that come first by file and line, for a check by eye."""
     staged = Inputs(spark, data_dir).staged.select("row_id", *schemas.STAGED_BY_PLACE.names)
     return columns.first_rows(staged, ["source_file", "sheet_row", "row_id"])
 
@@ -92,21 +107,27 @@ def stage_new_files(
     output: str | None = None,
     load_dates: tuple[str, ...] = ("2025-05-01", "2025-09-01"),
 ) -> DataFrame:
-    """Load only unseen files: those that had arrived by each date, then all, then all again."""
+    """Grow the staging table load by load, each taking only the files that are new to it.
+
+    Loads run on the files that had arrived by each date, then on all, and then on all again, which
+    adds nothing. Gives the table with the ``load_no`` of each row.
+    """
     data, out = Inputs(spark, data_dir), Workspace(spark, output)
     table = out.table("staged_by_load", schemas.STAGED_BY_LOAD)
     quarantine = out.table("quarantine_by_load", schemas.REJECTED_ROWS)
     ledger = out.table("loaded_files", schemas.LOADED_FILES)
-    arrivals = materialize(data.raw.groupBy("source_file").agg(F.min("received_at").alias("time")))
-    arrived = [arrivals.where(F.col("time") < moment(date)) for date in load_dates]
-    visible = [lookup_join(data.raw, names, "source_file", "semi") for names in arrived]
-    for raw in (*visible, data.raw, data.raw):
+    dated = _with_file_arrival(data.raw)
+    arrived = [dated.where(F.col("file_arrival") < moment(date)) for date in load_dates]
+    for raw in (*arrived, data.raw, data.raw):
         staging.stage_new_files(raw, table, quarantine, ledger)
     return table.read()
 
 
 def merge_corrections(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Update, insert and delete staged results as the laboratories' corrections say."""
+    """Stage the results, then update, insert and delete them as the laboratories ask.
+
+    Gives the table with the ``correction_id`` that each row owes its values to, if any.
+    """
     data = Inputs(spark, data_dir)
     table = CorrectableTable(spark, Workspace(spark, output).path("corrected_results"))
     table.start_from(data.staged)
@@ -120,7 +141,11 @@ def decoded_by_month(
     output: str | None = None,
     second_load_from: str = "2025-10-01",
 ) -> DataFrame:
-    """Store decoded results by sample month in two loads, repeat the second, and sum them up."""
+    """File the decoded results by sample month, so that late rows touch only their own months.
+
+    There are two loads, split by arrival, and the second is repeated. Gives each month's counts and
+    the last load that added to it.
+    """
     data, path = Inputs(spark, data_dir), Workspace(spark, output).path("decoded_by_month")
     later = F.col("received_at") >= moment(second_load_from)
     for arrived in (~later, later, later):
@@ -135,3 +160,11 @@ def decoded_by_month(
             F.max(F.when(later, 2).otherwise(1)).alias("last_load"),
         )
     )
+
+
+def _with_file_arrival(raw: DataFrame) -> DataFrame:
+    """Add ``file_arrival``, the time at which the first row of each row's file came."""
+    first_row = F.min("received_at").alias("file_arrival")
+    arrivals = materialize(raw.groupBy("source_file").agg(first_row))
+    dated = lookup_join(raw, arrivals, "source_file")
+    return dated if fits_broadcast(arrivals) else materialize(dated)

@@ -9,18 +9,21 @@ from labscreen.plans.context import Inputs
 def predict_abnormal_retest(
     spark: SparkSession, data_dir: str, train_before: str = "2025-10-01"
 ) -> DataFrame:
-    """How likely each recent retest was to be abnormal, learnt from the earlier ones."""
+    """The risk that each recent retest would be abnormal, beside what it turned out to be.
+
+    The model sees only retests before ``train_before``, so the rows also measure its accuracy.
+    """
     return retest_risk.predict_abnormal_retests(Inputs(spark, data_dir).decoded, train_before)
 
 
 def cluster_patient_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group flagged patients by the panels in which they are abnormal, to route their follow-up."""
+    """Up to eight groups of flagged patients with similar abnormal panels, one per follow-up."""
     data = Inputs(spark, data_dir)
     return profiles.cluster_profiles(data.abnormal, data.catalog)
 
 
 def learn_healthy_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each numeric test's healthy range, for tests whose norm is missing or doubtful."""
+    """The range of each numeric test's healthy majority, and whether the catalog agrees."""
     data = Inputs(spark, data_dir)
     return healthy_ranges.learn_healthy_ranges(data.decoded, data.catalog)
 

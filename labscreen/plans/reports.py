@@ -11,7 +11,10 @@ from labscreen.sources.xlsx_writer import HANDY_ROWS, read_export, write_xlsx
 
 
 def abnormal_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Export phone, name, test and verdict for each abnormal result of patients with several."""
+    """Export whom to call: a line per abnormal result of each known patient who has several.
+
+    A line has the phone, the name, the test and the verdict. Gives the exported lines.
+    """
     data, path = Inputs(spark, data_dir), Workspace(spark, output).path("report")
     return export_report(data.staged, data.catalog, data.patients, path).rows
 
@@ -19,13 +22,16 @@ def abnormal_report(spark: SparkSession, data_dir: str, output: str | None = Non
 def abnormal_report_distinct_tests(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Export the report for patients with two or more different abnormal tests."""
+    """Export the report without patients whose abnormal results are all of one test."""
     data, path = Inputs(spark, data_dir), Workspace(spark, output).path("distinct_tests_report")
     return export_report(data.staged, data.catalog, data.patients, path, distinct_tests=True).rows
 
 
 def abnormal_report_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The report with doubled lines and resent files counted once. Real retests still count."""
+    """The report after dropping copies of a result, which would flag a patient by themselves.
+
+    Copies agree in patient, test, value and sample time, so a retest is no copy.
+    """
     data = Inputs(spark, data_dir)
     once = drop_repeats(data.abnormal.select("row_id", *SAME_RESULT, "test_name", "verdict"))
     lines = screening.report_lines(screening.findings(once, "row_id"), data.patients)
@@ -33,7 +39,10 @@ def abnormal_report_deduplicated(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def report_by_lab(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Export the report as a folder of workbooks for each sending laboratory, and read it back."""
+    """Export each laboratory's lines of the report to its own folder, and read them back.
+
+    Patients qualify by their results from all laboratories together.
+    """
     data, path = Inputs(spark, data_dir), Workspace(spark, output).path("report_by_lab")
     lines = screening.report_lines(screening.findings(data.decoded, "lab_code"), data.patients)
     report = lines.select("lab_code", *schemas.REPORT.names)
@@ -42,24 +51,24 @@ def report_by_lab(spark: SparkSession, data_dir: str, output: str | None = None)
 
 
 def latest_results_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Patients who are abnormal now: the latest results of two or more tests are."""
+    """The report from each test's latest result only, which leaves out those who recovered."""
     data = Inputs(spark, data_dir)
     return follow_up.latest_results_report(data.decoded, data.patients)
 
 
 def report_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The report lines that corrections add, retract or alter, so patients can be called again."""
+    """How corrections change the report, which tells who was given news that no longer holds."""
     data = Inputs(spark, data_dir)
     return corrections.report_changes(data.staged, data.corrections, data.catalog, data.patients)
 
 
 def linked_patient_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resolve chains of linked patient cards into one code per person."""
+    """For every card that the registry has linked, the person's smallest code and card count."""
     return linking.patient_groups(linking.person_codes(Inputs(spark, data_dir).links))
 
 
 def linked_patient_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The report per person, which catches abnormal results spread over several cards."""
+    """The report with all cards of a person counted together, under their first known card."""
     data = Inputs(spark, data_dir)
     persons = linking.person_codes(data.links)
     return linking.person_report_lines(data.abnormal, data.patients, persons)
@@ -72,47 +81,47 @@ def suggest_patient_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flagged_patients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The patient codes with two or more abnormal results, with counts by verdict."""
+    """Every code that reaches the report's threshold, in the directory or not, with its counts."""
     return screening.flagged_patients(Inputs(spark, data_dir).abnormal)
 
 
 def flagged_patients_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The patient codes with two or more different abnormal tests, with counts by verdict."""
+    """Like ``flagged_patients``, but only different tests count toward the threshold."""
     return screening.flagged_patients(Inputs(spark, data_dir).abnormal, distinct_tests=True)
 
 
 def flag_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Since the previous load, who is newly flagged, still flagged, cleared or not tested again."""
+    """What became of the patients flagged in the earlier load, and who has joined them."""
     data = Inputs(spark, data_dir)
     before = screening.decode_results(data.prior_staged, data.catalog)
     return follow_up.flag_changes(before, data.decoded)
 
 
 def patient_call_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One line per patient to phone, with all abnormal findings gathered."""
+    """The report folded to a row per patient, so that one call covers all their findings."""
     data = Inputs(spark, data_dir)
     return follow_up.call_list(data.abnormal, data.patients)
 
 
 def unreachable_patients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flagged patients who cannot be phoned, and the laboratory to ask about them."""
+    """Flagged codes without a card or a usable phone, each with the laboratory that last saw it."""
     data = Inputs(spark, data_dir)
     return follow_up.unreachable_patients(data.abnormal, data.patients)
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the report's size depends on its threshold, and on counting rows or tests."""
+    """The patients and lines that each threshold from 1 to 10 would give, to size the workload."""
     data = Inputs(spark, data_dir)
     return follow_up.threshold_sweep(data.abnormal, data.patients)
 
 
 def worst_deviations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten patients furthest above and below the norm of each test, to call first."""
+    """The most urgent calls: per test, the ten patients with the highest and the lowest values."""
     return follow_up.worst_deviations(Inputs(spark, data_dir).decoded)
 
 
 def patient_test_matrix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish the latest outcomes as a table of patients by tests, and list its filled cells."""
+    """Store the latest outcomes as a table of patients by tests, and list its filled cells."""
     data, table = Inputs(spark, data_dir), Workspace(spark, output).table("matrix")
     table.redefine(matrix.outcome_matrix(data.decoded, data.catalog))
     return matrix.matrix_cells(table.read())

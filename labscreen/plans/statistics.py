@@ -7,51 +7,51 @@ from labscreen.plans.context import Inputs
 
 
 def abnormal_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Verdict counts and the abnormal share per test, per panel and overall."""
+    """How often results are high, low or positive, rolled up from tests to panels to all."""
     return rates.abnormal_rates(Inputs(spark, data_dir).decoded)
 
 
 def weekly_positivity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weekly share of positive results of each qualitative test, with a four-week figure."""
+    """How often each qualitative test is positive, by week and smoothed over four weeks."""
     return rates.weekly_positivity(Inputs(spark, data_dir).decoded)
 
 
 def lab_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each laboratory's monthly high and low verdicts against what its mix of tests predicts."""
+    """Counted and expected verdicts per laboratory and month; a gap hints at bad calibration."""
     return rates.lab_drift(Inputs(spark, data_dir).decoded)
 
 
 def value_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact statistics of each numeric test's measurements, to check its norm against the data."""
+    """Range, mean, deviation and exact quartiles per numeric test, to hold its norm against."""
     return distributions.value_statistics(Inputs(spark, data_dir).decoded)
 
 
 def trimmed_reference_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A norm for each numeric test from its own measurements, with the outliers removed."""
+    """The interval that a test's own values suggest as its norm once outliers are peeled off."""
     return distributions.trimmed_reference_intervals(Inputs(spark, data_dir).decoded)
 
 
 def abnormal_test_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of tests that are abnormal in the same patients, and so drive the report."""
+    """How many patients have both of two tests abnormal, and how that compares with chance."""
     return co_occurrence.pair_lifts(Inputs(spark, data_dir).abnormal)
 
 
 def frequent_abnormal_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The combinations of three to five tests that are often abnormal in the same patient."""
+    """Recurring patterns of three to five abnormal tests, with the patients who show each."""
     return co_occurrence.frequent_test_sets(Inputs(spark, data_dir).abnormal)
 
 
 def approx_patient_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated numbers of patients tested and found abnormal, per test and month and in all."""
+    """Sketched counts of the patients tested and found abnormal, by test, monthly and in all."""
     monthly = sketches.patient_sketches(Inputs(spark, data_dir).decoded)
     return sketches.approx_patient_counts(monthly)
 
 
 def approx_reference_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated central 95% of each numeric test's measurements, beside its catalog norm."""
+    """A quick estimate of where 95% of each test's values lie, next to the catalog's bounds."""
     return sketches.approx_reference_intervals(Inputs(spark, data_dir).decoded)
 
 
 def approx_heavy_patient_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Patient codes with an outsized share of the results, such as pooled or placeholder cards."""
+    """Codes with too many results to be one person, found in a single pass."""
     return sketches.heavy_patient_codes(Inputs(spark, data_dir).staged)

@@ -21,7 +21,7 @@ from labscreen.streaming.report import report_arriving_results
 
 
 def stream_stage_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Watch a folder and add each arriving xlsx file to the staging table exactly once."""
+    """The staging table as it fills from an inbox in which the workbooks arrive over time."""
     data, out, replay, settings = _prepare(spark, data_dir)
     folder = replay.of_workbooks(data.workbooks)
     table, refusals = out.table("staged", schemas.STAGED_BY_PLACE), out.refusals()
@@ -30,7 +30,7 @@ def stream_stage_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_decode_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean and judge results as they arrive, appending them to the decoded table."""
+    """The decoded table, built batch by batch instead of by a full refresh."""
     data, out, replay, settings = _prepare(spark, data_dir)
     raw, catalog = replay.of_rows(data.raw), data.catalog
     table, quarantine = out.table("decoded", schemas.DECODED_BY_ID), out.quarantine()
@@ -39,7 +39,7 @@ def stream_decode_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_drop_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep doubled lines and resent files out of the staging table as results arrive."""
+    """A staging table that takes each dated result only the first time it arrives."""
     data, out, replay, settings = _prepare(spark, data_dir)
     raw, table = replay.of_rows(data.raw), out.table("staged", schemas.STAGED_DATED)
     replay.run(lambda: loading.stage_without_repeats(raw, table, out.quarantine(), settings))
@@ -47,7 +47,7 @@ def stream_drop_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_merge_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply a stream of corrections and withdrawals to the staging table."""
+    """The staging table after taking corrections batch by batch, late and doubled ones too."""
     data, out, replay, settings = _prepare(spark, data_dir)
     table = CorrectableTable(spark, out.path("staged"))
     table.start_from(data.staged)
@@ -57,7 +57,7 @@ def stream_merge_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_abnormal_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report a patient as soon as a second abnormal result arrives, and every further one."""
+    """The report's lines, each emitted in the first batch in which its patient qualifies."""
     data, out, replay, settings = _prepare(spark, data_dir)
     decoded, report = _decoded_stream(data, replay), out.table("report", schemas.REPORT_BY_ID)
     # The state has a row per patient, so it is divided like the directory, over all cores at least.
@@ -68,7 +68,7 @@ def stream_abnormal_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_daily_verdict_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep daily verdict counts per test, setting aside rows that are more than a week late."""
+    """Running totals of verdicts by sample date and test, from rows that come within a week."""
     data, out, replay, settings = _prepare(spark, data_dir)
     decoded, counts = _decoded_stream(data, replay), out.table("counts", schemas.DAILY_COUNTS)
     replay.run(lambda: event_time.count_daily_verdicts(decoded, counts, out.untimely(), settings))
@@ -76,7 +76,7 @@ def stream_daily_verdict_counts(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def stream_visit_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group arriving results into visits, with an alert for each that has two abnormal tests."""
+    """An alert for each visit in which several different tests turn out abnormal."""
     data, out, replay, settings = _prepare(spark, data_dir)
     decoded, alerts = _decoded_stream(data, replay), out.table("alerts", schemas.VISIT_ALERTS)
     replay.run(lambda: event_time.alert_on_visits(decoded, alerts, out.untimely(), settings))

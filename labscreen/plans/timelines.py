@@ -10,7 +10,7 @@ from labscreen.plans.context import Inputs
 
 
 def decode_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge each result by the norm that was in force when its sample was taken."""
+    """Verdicts by the norm of each sample's own time, with the revision that set it."""
     data = Inputs(spark, data_dir)
     return norms.decode_as_of(data.decoded, data.revisions).select(
         "row_id", "pat_code", "an_code", "val", "revision_id", "min_value", "max_value", "verdict"
@@ -18,28 +18,28 @@ def decode_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def norm_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many verdicts would change if the newest norms were applied to all results."""
+    """What adopting each test's newest norm would do to the verdicts given so far."""
     data = Inputs(spark, data_dir)
     return norms.norm_change_impact(data.decoded, data.revisions)
 
 
 def flagged_within_30_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Patients with two different abnormal tests within thirty days of each other."""
+    """Patients whose abnormal tests lie close enough in time, thirty days, to be one illness."""
     return timelines.flagged_within(Inputs(spark, data_dir).abnormal)
 
 
 def result_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each measurement against the patient's previous one, marking jumps wider than the norm."""
+    """How far and how fast each measurement moved since the patient's last of that test."""
     return timelines.result_deltas(Inputs(spark, data_dir).decoded)
 
 
 def abnormal_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each patient's episodes of the same abnormal verdict, with their start and end."""
+    """The spells during which a patient's test kept one abnormal verdict, and when each ended."""
     return timelines.abnormal_episodes(Inputs(spark, data_dir).decoded)
 
 
 def missed_retests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Abnormal results that the same test did not follow within thirty days."""
+    """Abnormal results whose thirty days for a retest ran out before the last delivery."""
     data = Inputs(spark, data_dir)
     [last_arrival] = data.raw.agg(F.max("received_at")).first()
     return timelines.missed_retests(data.decoded, known_until=last_arrival or datetime.min)

@@ -37,19 +37,22 @@ def xlsx_scan(
 
 
 def xlsx_scan_keep_markers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``xlsx_scan`` with only the empty text as missing, so that a test coded NA is not erased."""
+    """Like ``xlsx_scan``, but texts such as NA stay, since NA is also the code of a test."""
     return xlsx_scan(spark, data_dir, missing=("",))
 
 
 def workbook_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each archived workbook can be loaded, and why not."""
+    """A dry run over the archive: each workbook's status, rows and rejected rows."""
     key = ["workbook_id", "file_name"]
     archive = Inputs(spark, data_dir).workbooks.select(*key, F.col("file_bytes").alias("content"))
     return audit_workbooks(check_results(xlsx_reader.scan_workbooks(archive)), *key).drop("detail")
 
 
 def stage_workbooks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load a folder of xlsx files into the staging table, refusing any with an unreadable cell."""
+    """Make the rows of all sound workbooks the staging table, and list the other workbooks.
+
+    The archive is first unpacked into a folder, which is how laboratories deliver.
+    """
     folder, out = Inputs(spark, data_dir).unpacked_workbooks(), Workspace(spark, output)
     table = out.table("staged_workbooks", schemas.STAGED_BY_PLACE)
     staging.stage_workbooks(spark, folder, table, out.refusals())

@@ -1,5 +1,7 @@
 """Audits and repairs on cases worked out by hand. The mistyped cells are made up for the tests."""
 
+import pytest
+
 from labscreen import schemas
 from labscreen.operators import linking, quality, repairs, repeats
 from labscreen.operators.cleaning import check_results
@@ -7,6 +9,7 @@ from labscreen.operators.columns import constant_rows
 from tests.support import clinic
 from tests.support.clinic import line
 from tests.support.compare import assert_rows
+from tests.support.sessions import physical_plan
 
 
 def test_the_funnel_accounts_for_every_row(spark):
@@ -56,6 +59,16 @@ def test_repeats_compare_by_value(spark):
     assert_rows(repeated, [("A", 1), ("B", 1), ("C", 2)])
 
 
+@pytest.mark.parametrize("max_hashes", [1, 100])
+def test_seen_results_are_dropped_with_or_without_a_broadcast(cluster, monkeypatch, max_hashes):
+    monkeypatch.setattr(repeats, "MAX_BROADCAST_HASHES", max_hashes)
+    seen = [line(1, "1", None, "0"), line(2, "1", None, "0", taken=None)]
+    new = [line(3, "1", None, "-0.0"), line(4, "1", None, "0", taken=None), line(5, "1", "A", "0")]
+    unseen = repeats.unseen_results(clinic.staged(cluster, new), clinic.staged(cluster, seen))
+    assert ("Broadcast" in physical_plan(unseen)) == (len(new) <= max_hashes)
+    assert_rows(unseen.select("row_id"), [(4,), (5,)])
+
+
 def test_a_file_is_resent_only_with_the_same_cells_equally_often(spark):
     one, other = ("1", "HGB", None), ("2", "GLU", "5")
     files = {
