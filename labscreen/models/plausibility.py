@@ -28,8 +28,8 @@ _CELL = ("pat_code", "an_code", "taken_at")
 
 # A score beyond this is more likely an error than an illness, so it is no evidence about others.
 _CREDIBLE_SCORE = 7.0
-# A value this many standard deviations from what the history predicts is a surprise.
-_SURPRISE = 2.5
+# Where the cells of a sample are weighed together, none counts for more deviations than this.
+_MAX_WEIGHT = 4.0
 # A patient's own variability counts as much as the test's once they have this many more results.
 _PRIOR_RESULTS = 8
 
@@ -38,10 +38,11 @@ def score_plausibility(decoded: DataFrame, threshold: float = 5.0) -> DataFrame:
     """Every finite measurement with its ``expected_val``, a ``score`` and perhaps a ``suspicion``.
 
     The score is the distance from the expected value in standard deviations. An undated result is
-    held against its test's usual values alone. The suspicion is
+    held against its test's usual values alone. ``swap_evidence`` is the logarithm of how much
+    likelier the whole sample is from a stranger than from this patient. The suspicion is
 
     - 'wrong_unit' if the value is incredible for anyone, and a power of ten would mend it;
-    - 'swapped_sample' if at least three tests of the sample, and half of them, are a surprise;
+    - 'swapped_sample' if the swap evidence is at least ``threshold``;
     - 'outlier' for any other score of at least ``threshold``.
     """
     measured = materialize(
@@ -65,7 +66,7 @@ def score_plausibility(decoded: DataFrame, threshold: float = 5.0) -> DataFrame:
     mended = F.abs(_standard(F.col("val") * shift) - expected) / spread < threshold
     suspicion = (
         F.when(~credible & (score >= threshold) & mended, "wrong_unit")
-        .when(F.col("swapped"), "swapped_sample")
+        .when(F.col("swap_evidence") >= threshold, "swapped_sample")
         .when(score >= threshold, "outlier")
     )
     return judged.select(
@@ -74,6 +75,7 @@ def score_plausibility(decoded: DataFrame, threshold: float = 5.0) -> DataFrame:
         "val",
         usual.alias("expected_val"),
         score.alias("score"),
+        F.zeroifnull("swap_evidence").alias("swap_evidence"),
         suspicion.alias("suspicion"),
     )
 
@@ -102,6 +104,10 @@ def _value(score: Column) -> Column:
     return F.when(F.col("in_logs"), F.exp(on_scale)).otherwise(on_scale)
 
 
+def _limited(score: str) -> Column:
+    return F.when(F.isnotnull(score), clamp(F.col(score), -_MAX_WEIGHT, _MAX_WEIGHT))
+
+
 def _expect_from_history(cells: DataFrame) -> DataFrame:
     """Add the ``expected`` score and its ``spread`` given the patient's earlier cells.
 
@@ -134,7 +140,7 @@ def _expect_from_history(cells: DataFrame) -> DataFrame:
     return join_test_catalog(history, materialize(tests)).select(
         *_SAMPLE,
         "an_code",
-        (n > 0).alias("has_history"),
+        "z",
         expected.alias("expected"),
         spread.alias("spread"),
         ((z - expected) / spread).alias("surprise"),
@@ -143,7 +149,7 @@ def _expect_from_history(cells: DataFrame) -> DataFrame:
 
 def _loadings(cells: DataFrame, tests: DataFrame) -> DataFrame:
     """How strongly, and in which direction, each test's surprises follow those of its panel."""
-    entry = F.struct("an_code", clamp(F.col("surprise"), -4.0, 4.0).alias("surprise"))
+    entry = F.struct("an_code", _limited("surprise").alias("surprise"))
     samples = (
         cells.where(F.isnotnull("surprise"))
         .groupBy(*_SAMPLE)
@@ -175,27 +181,29 @@ def _common_factor(pairs: pa.Table) -> pa.Table:
 
 
 def _expect_from_panel(cells: DataFrame, loadings: DataFrame) -> DataFrame:
-    """Correct each cell's expectation by what the other cells of its sample say of the factor."""
-    sample = Window.partitionBy(*_SAMPLE)
+    """Correct each cell's expectation by the other cells of its sample, and weigh them together."""
     loading, surprise = F.zeroifnull("loading"), F.col("surprise")
     uniqueness = 1 - loading * loading
+    information = F.when(F.isnotnull(surprise), loading * loading / uniqueness)
+
+    def of_sample(term: Column) -> Column:
+        return F.zeroifnull(F.sum(term).over(Window.partitionBy(*_SAMPLE)))
 
     def of_others(term: Column) -> Column:
-        return F.zeroifnull(F.sum(term).over(sample)) - F.zeroifnull(term)
-
-    precision = 1 + of_others(F.when(F.isnotnull(surprise), loading * loading / uniqueness))
-    factored = join_test_catalog(cells, loadings, "left").withColumns(
-        {
-            "explained": loading * of_others(loading / uniqueness * surprise) / precision,
-            "leeway": F.sqrt(uniqueness + loading * loading / precision),
-        }
-    )
-    unexplained = F.abs(surprise - F.col("explained")) / F.col("leeway")
-    n_surprises = F.count_if(F.col("has_history") & (unexplained > _SURPRISE)).over(sample)
-    swapped = (n_surprises >= 3) & (2 * n_surprises >= F.count_if("has_history").over(sample))
-    return factored.select(
+        return of_sample(term) - F.zeroifnull(term)
+
+    def misfit(score: Column) -> Column:
+        """The squared Mahalanobis length of the sample's scores under the one-factor model."""
+        common = of_sample(loading / uniqueness * score) ** 2 / (1 + of_sample(information))
+        return of_sample(score * score / uniqueness) - common
+
+    precision = 1 + of_others(information)
+    explained = loading * of_others(loading / uniqueness * _limited("surprise")) / precision
+    leeway = F.sqrt(uniqueness + loading * loading / precision)
+    as_own, as_a_strangers = misfit(_limited("surprise")), misfit(_limited("z"))
+    return join_test_catalog(cells, loadings, "left").select(
         *_CELL,
-        (F.col("expected") + F.col("spread") * F.col("explained")).alias("expected"),
-        (F.col("spread") * F.col("leeway")).alias("spread"),
-        swapped.alias("swapped"),
+        (F.col("expected") + F.col("spread") * explained).alias("expected"),
+        (F.col("spread") * leeway).alias("spread"),
+        ((as_own - as_a_strangers) / 2 + of_sample(F.log("spread"))).alias("swap_evidence"),
     )

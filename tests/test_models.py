@@ -7,8 +7,10 @@ from datetime import datetime, timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from labscreen.functions.times import moment
 from labscreen.models.healthy_ranges import learn_healthy_ranges
 from labscreen.models.plausibility import score_plausibility
 from labscreen.models.retest_risk import predict_abnormal_retests
@@ -48,7 +50,7 @@ def test_a_risk_depends_on_nothing_from_its_own_time_or_later(spark, odd_dir):
     decoded = Inputs(spark, odd_dir).decoded
     times, before = dict(rows_of(decoded.select("row_id", "taken_at"))), risks(decoded)
     turn = sorted(times[row_id] for row_id in before)[len(before) // 2]
-    from_then = F.col("taken_at") >= F.lit(turn.isoformat()).cast("timestamp_ntz")
+    from_then = F.col("taken_at") >= moment(turn.isoformat())
     changes = {
         "val": F.when(from_then, 1e6).otherwise(F.col("val")),
         "verdict": F.when(from_then, HIGH).otherwise(F.col("verdict")),
@@ -122,7 +124,28 @@ def test_every_test_with_enough_values_gets_a_range(data):
 def test_every_measurement_gets_a_score(data):
     found = rows_of(data.run(models.score_implausible_results))
     assert_rows([row[:4] for row in found], data.sql(models_sql.MEASURED_ROWS))
-    assert all(0 <= score < math.inf for *_, score, _ in found)
+    assert all(0 <= score < math.inf and math.isfinite(swap) for *_, score, swap, _ in found)
+
+
+def test_samples_filed_under_another_card_stand_out_in_the_sample_tables(spark, sample_dir):
+    results = Inputs(spark, sample_dir).decoded.dropna(subset=["panel", "taken_at", "val"])
+    sample = ["pat_code", "panel", "taken_at"]
+    visits = results.groupBy("pat_code", "panel").agg(
+        F.max("taken_at").alias("taken_at"), F.count_distinct("taken_at").alias("n_visits")
+    )
+    chosen = visits.where("n_visits BETWEEN 3 AND 50 AND pmod(hash(pat_code), 5) = 0")
+    next_card = F.lead("pat_code").over(Window.partitionBy("panel").orderBy("pat_code"))
+    moves = chosen.select(*sample, next_card.alias("filed_under")).dropna()
+    misfiled = results.join(moves, sample, "left").withColumn("moved", F.isnotnull("filed_under"))
+    changes = {
+        "pat_code": F.coalesce("filed_under", "pat_code"),
+        "taken_at": F.when(F.col("moved"), moment("2026-01-01")).otherwise(F.col("taken_at")),
+    }
+    scored = score_plausibility(misfiled.withColumns(changes))
+    rows = scored.join(misfiled.select("row_id", "moved"), "row_id").toPandas()
+    suspected = rows.suspicion == "swapped_sample"
+    assert area_under_roc(rows.swap_evidence, rows.moved) > 0.75
+    assert suspected[rows.moved].mean() > 0.15 and suspected[~rows.moved].mean() < 0.005
 
 
 def test_planted_errors_are_told_from_illness(spark):
