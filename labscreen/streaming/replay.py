@@ -13,6 +13,8 @@ from labscreen.sources.archive import unpack_workbooks
 from labscreen.sources.scratch import scratch_folder
 from labscreen.streaming.batches import await_all
 
+_MIN_FILE_ROWS = 50_000
+
 
 class Replay:
     """Cuts a table into consecutive deliveries of similar size and moves them into an inbox."""
@@ -31,7 +33,11 @@ class Replay:
         ``arrival`` is a number that rises as rows arrive. By default it is their ``received_at``.
         """
         labelled = rows.withColumn("delivery", self._delivery(rows, arrival))
-        labelled.write.partitionBy("delivery").parquet(self._pending)
+        # Each delivery gets a file for every core at least, unless that would make them tiny.
+        n_files = self._n_deliveries * self._spark.sparkContext.defaultParallelism
+        file_rows = max(rows.count() // n_files, _MIN_FILE_ROWS)
+        writer = labelled.write.option("maxRecordsPerFile", file_rows)
+        writer.partitionBy("delivery").parquet(self._pending)
         reader = self._spark.readStream.schema(rows.schema).option("recursiveFileLookup", "true")
         return reader.parquet(self.inbox)
 
