@@ -79,9 +79,10 @@ def stage_new_files(
     """Add the rows of every ``source_file`` that the ledger does not list, under the next load_no.
 
     The ledger is written last. A load that is stopped earlier gets the same number when it is
-    started again, and so replaces whatever it had already added.
+    started again, and so replaces whatever it had already added. ``raw`` is read more than once,
+    so it must not gain files meanwhile; a DataFrame over a folder never does.
     """
-    load_no = len(ledger.parts()) + 1
+    load_no = _last_load(ledger) + 1
     part, loaded = f"load-{load_no}", ledger.read().select("source_file")
     unseen = raw.select("source_file").distinct().join(loaded, "source_file", "anti")
     new, n_new = materialize_counted(unseen)
@@ -96,6 +97,12 @@ def stage_new_files(
     return result
 
 
+def _last_load(ledger: ParquetTable) -> int:
+    """A load without files leaves only a part, and merging the parts leaves only the rows."""
+    [highest] = ledger.read().agg(F.max("load_no")).first()
+    return max(highest or 0, len(ledger.parts()))
+
+
 def _rows_of_new_files(raw: DataFrame, new: DataFrame, loaded: DataFrame) -> DataFrame:
     """Filter by the shorter list: the ledger in a first load, the new files in later ones."""
     if fits_broadcast(loaded):

@@ -8,10 +8,14 @@ from pyspark.sql import SparkSession
 # A stream looks up the files of a batch with one task per file, up to this many tasks.
 FEW_LISTING_TASKS = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": "64"}
 
-_SETTINGS = {
+# These apply unless the cluster or the caller has set them.
+_DEFAULTS = {
     **FEW_LISTING_TASKS,
     # Workbooks are a few kilobytes each; at the default cost per file a task would get only 32.
     "spark.sql.files.openCostInBytes": "512k",
+}
+
+_AT_START = {
     # Recording the Python call site of every column expression takes longer than small jobs do.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The web page would show plans, and with them patient codes, to anyone who can reach it.
@@ -24,8 +28,11 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Without ``master`` it is the one that spark-submit names."""
-    builder = SparkSession.builder.appName("labscreen").config(map=_SETTINGS | dict(settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("labscreen").config(map=_AT_START | dict(settings or {}))
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in _DEFAULTS.items():
+        spark.conf.set(name, spark.conf.get(name, value))
+    return spark
 
 
 @contextmanager

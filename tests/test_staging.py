@@ -98,6 +98,10 @@ def test_a_stopped_incremental_load_adds_nothing_twice(spark, out, stopped_after
     assert_rows(ledger.read(), [("mon", 1), ("tue", 2), ("all bad", 2)])
     assert first_files <= set(table.read().inputFiles())
 
+    ledger.replace(ledger.read())
+    load([line(5, "5", "HGB", "1", file="wed")])
+    assert_rows(table.read().select("row_id"), [(1,), (3,), (5,)])
+
 
 def test_a_load_touches_only_the_months_that_it_adds_to(spark, tmp_path):
     def stored_files(month):
