@@ -69,6 +69,26 @@ def test_each_workbook_is_loaded_or_refused_once(spark, out, tmp_path):
     assert_rows(out.refusals().read().select("status"), [("unreadable",), ("bad_cells",)])
 
 
+def test_a_running_stream_takes_later_files_and_leaves_no_scratch(spark, out, tmp_path):
+    table, inbox = out.table("staged", schemas.STAGED), deliver(tmp_path / "inbox")
+    scratch = spark.conf.get("spark.checkpoint.dir")
+    before = set(os.listdir(scratch))
+    settings = StreamSettings(out.path("checkpoint"), interval="100 milliseconds")
+    query = loading.stage_arriving_workbooks(
+        spark, inbox, table, out.refusals(), settings, max_files_per_batch=1
+    )
+    try:
+        upload = deliver(tmp_path / "upload", a=workbook((1, "A", 1)), b=workbook((2, "B", 2)))
+        os.rename(upload, f"{inbox}/monday")
+        # The first call may be answered by a look into the folder from before the files came.
+        for _ in range(2):
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_rows(table.read(), [(1, "A", 1.0, None), (2, "B", 2.0, None)])
+    assert len(table.parts()) == 2 and set(os.listdir(scratch)) == before
+
+
 def test_a_bad_row_does_not_stop_the_decoding(spark, feed, out):
     table, catalog = out.table("decoded", schemas.DECODED_BY_ID), clinic.catalog(spark)
 
