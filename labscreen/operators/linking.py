@@ -1,55 +1,21 @@
 """Patient cards that belong to one person, found as the connected components of their links."""
 
-import math
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labscreen.functions.cells import ASCII_SPACE
+from labscreen.operators.components import LINKS_PER_TASK, connected_components
 from labscreen.operators.follow_up import PHONE_DIGITS
 from labscreen.operators.groups import n_rows
 from labscreen.operators.screening import MIN_ABNORMAL, report_lines
-from labscreen.operators.skew import lookup_join, with_salt
+from labscreen.operators.skew import lookup_join
 from labscreen.sources.scratch import materialize
 
-LINKS_PER_TASK = 1_000_000
-
 
 def person_codes(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
-    """For every linked card its ``person_code``: the smallest code that a chain of links reaches.
-
-    Each pass lets every task merge the cards that its own links connect. A card that several tasks
-    saw then links their groups, and those links are the next, smaller graph. Neighbouring links are
-    sent to the same task, so the graph shrinks by a constant factor however long its chains are.
-    """
-    edges = links.selectExpr("pat_code AS card", "same_as AS other").dropna()
-    edges = edges.repartition("card", "other")
-    levels = []
-    while True:
-        # Sorted, a task that is run again meets its links in the same order and merges them alike.
-        in_order = edges.sortWithinPartitions("card", "other")
-        # A card has one row per task that saw it, however many links it has.
-        merged = in_order.mapInArrow(_merge_in_task, "card long, local long")
-        sightings = materialize(
-            merged.withColumn("root", F.min("local").over(Window.partitionBy("card"))).distinct()
-        )
-        settled = F.col("local") == F.col("root")
-        levels.append(sightings.where(settled).select("card", "root"))
-        remaining = sightings.where(~settled)
-        n_remaining = remaining.count()
-        if not n_remaining:
-            break
-        edges = _gather_neighbours(remaining, math.ceil(n_remaining / links_per_task), len(levels))
-
-    roots = levels.pop()
-    for level in reversed(levels):
-        later = roots.selectExpr("card AS root", "root AS final")
-        found = lookup_join(level, later, "root", "left")
-        roots = materialize(found.select("card", F.coalesce("final", "root").alias("root")))
-    return roots.selectExpr("card AS pat_code", "root AS person_code")
+    """For every linked card its ``person_code``: the smallest code that a chain of links reaches."""
+    roots = connected_components(links.select("pat_code", "same_as"), links_per_task)
+    return roots.toDF("pat_code", "person_code")
 
 
 def patient_groups(persons: DataFrame) -> DataFrame:
@@ -112,43 +78,3 @@ def suggest_links(patients: DataFrame, persons: DataFrame) -> DataFrame:
         .where(F.col("person") != F.col("first_person"))
         .select("pat_code", "same_as", "n_cards")
     )
-
-
-def _gather_neighbours(remaining: DataFrame, n_tasks: int, seed: int) -> DataFrame:
-    """Send each link to the task of one of its ends, drawn anew in every pass."""
-    ends = F.col("local"), F.col("root")
-    first_leads = F.xxhash64(F.lit(seed), ends[0]) < F.xxhash64(F.lit(seed), ends[1])
-    edges = remaining.select(
-        F.when(first_leads, ends[0]).otherwise(ends[1]).alias("card"),
-        F.when(first_leads, ends[1]).otherwise(ends[0]).alias("other"),
-    )
-    if n_tasks == 1:
-        return edges.coalesce(1)
-    task = F.xxhash64(F.lit(-seed), "card", "_salt")
-    return with_salt(edges, ["card"]).repartition(n_tasks, task).drop("_salt")
-
-
-def _merge_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each card of the task's links with the smallest card that those links connect it to."""
-    held, n_held = [], 0
-    for batch in batches:
-        held.append(batch)
-        n_held += len(batch)
-        if n_held >= 4 * LINKS_PER_TASK:
-            yield _components(pa.Table.from_batches(held))
-            held, n_held = [], 0
-    if held:
-        yield _components(pa.Table.from_batches(held))
-
-
-def _components(edges: pa.Table) -> pa.RecordBatch:
-    ends = np.concatenate([edges["card"].to_numpy(), edges["other"].to_numpy()])
-    cards, places = np.unique(ends, return_inverse=True)
-    left, right = np.split(places, 2)
-    root = np.arange(len(cards))
-    while (apart := root[left] != root[right]).any():
-        left, right = root[left[apart]], root[right[apart]]
-        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
-        while not np.array_equal(root[root], root):
-            root = root[root]
-    return pa.record_batch({"card": cards, "local": cards[root]})

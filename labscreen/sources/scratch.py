@@ -9,8 +9,11 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from labscreen.session import temporary_settings
 from labscreen.sources import files
 
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -46,10 +49,7 @@ class RowCounter:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new path under ``spark.checkpoint.dir``. It stays unless made in a ``scratch_scope``."""
-    folder = OwnFolder(spark, _shared_root(spark), label)
-    if (scope := _scope.get()) is not None:
-        scope.callback(folder.discard)
-    return folder.path
+    return _own_scratch_folder(spark, label).path
 
 
 @contextmanager
@@ -78,6 +78,25 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return materialize(counter.watch(rows)), counter.value
 
 
+class WorkTable:
+    """One step of a long loop, materialized as ``rows`` and kept only while the loop needs it.
+
+    The shuffle files behind it go as soon as it is written, so the loop takes no more disk than its
+    largest step.
+    """
+
+    def __init__(self, rows: DataFrame):
+        spark = rows.sparkSession
+        self._folder = _own_scratch_folder(spark, "step")
+        with temporary_settings(spark, _RELEASE_SHUFFLES):
+            rows.write.parquet(self._folder.path)
+        self.rows = spark.read.schema(rows.schema).parquet(self._folder.path)
+
+    def discard(self) -> None:
+        """Remove the table. ``rows`` stops working."""
+        self._folder.discard()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache the rows for several actions, and let go of them afterwards."""
@@ -88,6 +107,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _own_scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
+    folder = OwnFolder(spark, _shared_root(spark), label)
+    if (scope := _scope.get()) is not None:
+        scope.callback(folder.discard)
+    return folder
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
