@@ -86,6 +86,8 @@ def draw(rows: DataFrame, columns: Sequence[str]) -> list[tuple]:
 
 
 def _hashable(value: object) -> object:
+    if isinstance(value, dict):
+        return tuple(value.values())
     return tuple(value) if isinstance(value, list) else value
 
 
