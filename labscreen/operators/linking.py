@@ -13,7 +13,7 @@ from labscreen.sources.scratch import materialize
 
 
 def person_codes(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
-    """For every linked card its ``person_code``: the smallest code that a chain of links reaches."""
+    """For every linked card its ``person_code``: the smallest code that its links lead to."""
     roots = connected_components(links.select("pat_code", "same_as"), links_per_task)
     return roots.toDF("pat_code", "person_code")
 
