@@ -142,3 +142,7 @@ def test_only_one_whole_value_is_json(spark):
     wrong = [None, "", "{", "1,2", "{}] x", '{"a": 1, "a": 2}', "{'a': 1}"]
     values = constant_rows(spark, zip([*wrong, "null", " [1] "]), "value string")
     assert_rows(values.where(parse_strictly(F.col("value")).isNotNull()), [("null",), (" [1] ",)])
+
+
+def test_no_messages_give_no_records(spark):
+    assert format_conversations(table(spark, [], MESSAGES), tools(spark).limit(0)).collect() == []

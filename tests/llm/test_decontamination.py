@@ -21,7 +21,8 @@ ITEMS = "item_id long, text string"
 def overlapping_words(words, item):
     covered = set()
     for shift in range(-len(item), len(words)):
-        same = [at for at, word in enumerate(words) if at >= shift and [word] == item[at - shift :][:1]]
+        aligned = dict(enumerate(item, start=shift))
+        same = [at for at, word in enumerate(words) if word == aligned.get(at)]
         for first in same:
             near = [at for at in same if first <= at < first + 13]
             if len(item) >= 7 and len(near) >= min(11, len(item)):

@@ -47,7 +47,8 @@ def test_notices_in_other_words_get_their_families(spark, classifier):
 
 
 def test_a_family_that_no_template_confirms_is_unknown(spark, classifier):
-    docs = texts(spark, [(1, "Permission is hereby granted, free of charge, to any person obtaining")])
+    fragment = "Permission is hereby granted, free of charge, to any person obtaining"
+    docs = texts(spark, [(1, fragment)])
     assert scan_licences(docs, classifier).first().licences == ["unknown"]
     assert scan_licences(docs, classifier, min_similarity=0.4).first().licences == ["MIT"]
 

@@ -1,4 +1,4 @@
-"""The ready-made corpus queries and the pipeline, on the sample tables and on odd and empty ones."""
+"""The ready-made corpus queries and the pipeline, on sample, odd and empty tables."""
 
 import hashlib
 
