@@ -1,10 +1,13 @@
 """NumPy and Arrow steps for the inside of tasks."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 CHUNK_BYTES = 2 << 20
 
@@ -78,6 +81,18 @@ def chunks(
             yield batch[part]
 
 
+def map_texts(
+    function: Callable[[pa.Array], pa.Array], text: Column, result_type: DataType | str
+) -> Column:
+    """A column of what a function makes of the texts, which it gets a chunk at a time."""
+
+    def in_chunks(texts: pa.Array) -> pa.Array:
+        batches = chunks([pa.record_batch({"text": texts})])
+        return pa.concat_arrays([function(chunk["text"]) for chunk in batches])
+
+    return F.arrow_udf(in_chunks, result_type)(text)
+
+
 def find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Whether each wanted value is among the sorted keys, and the places of those that are."""
     places = np.searchsorted(keys, wanted)
@@ -90,7 +105,7 @@ class HashSieve:
     """Turns away, in one lookup, nearly all hashes that are not in a given set."""
 
     def __init__(self, hashes: np.ndarray):
-        bits = min(26, len(hashes).bit_length() + 6)
+        bits = min(25, len(hashes).bit_length() + 6)
         self._shift = np.uint64(64 - bits)
         self._seen = np.zeros(1 << bits, bool)
         self._seen[hashes >> self._shift] = True

@@ -6,7 +6,7 @@ then compared one by one. The masks are lossless: however the allowed substituti
 window, one mask fits between them, so no overlap is missed.
 
 The benchmark is the join's build side and travels to the documents, in blocks of bounded size. The
-corpus is read once per block and never shuffled.
+corpus is read once per block, and with a single block nothing is shuffled.
 """
 
 import math
@@ -17,11 +17,12 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from labscreen.llm import arrays
-from labscreen.llm.frames import doc_id, ids_and_texts, text_or_empty, whole_row
+from labscreen.llm.frames import doc_id, ids_and_texts, record, text_or_empty, whole_row
 from labscreen.llm.words import Words
 from labscreen.operators.skew import lookup_join
 from labscreen.sources.scratch import materialize
@@ -29,7 +30,8 @@ from labscreen.sources.scratch import materialize
 BLOCK_BYTES = 4 << 20
 
 _HITS_AT_ONCE = 1 << 15
-_OVERLAPS = "doc_id long, text_hash long, item_id long, start long, end long, n_words long"
+_STRETCH = ("start", "end", "n_words", "item_id")
+_OVERLAPS = pa.list_(pa.struct([(name, pa.int64()) for name in _STRETCH]))
 
 
 @dataclass(frozen=True)
@@ -62,52 +64,56 @@ class OverlapRule:
 DEFAULT_RULE = OverlapRule()
 
 
-def find_overlaps(
+def contamination_report(
     docs: DataFrame,
     benchmark: DataFrame,
     rule: OverlapRule = DEFAULT_RULE,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """The verified stretches of documents that overlap items (``item_id``, ``text``).
+    """Each row's ``doc_id``, whether it is ``contaminated``, by ``n_words``, and its ``overlaps``.
+
+    The benchmark has ``item_id`` and ``text``. An overlap is a verified stretch with its ``start``
+    and ``end`` in code points, its ``n_words``, and the smallest ``item_id`` in it. So a passage
+    that many items share is listed once per block of the benchmark, not once per item.
 
-    A stretch has the ``doc_id`` and ``text_hash`` of its row, ``start`` and ``end`` in code points,
-    ``n_words``, and the smallest ``item_id`` that it overlaps. So a passage that many items share
-    gives a document one row per block of the benchmark, not one per item.
+    A null or empty text overlaps nothing, on either side, and long texts are searched whole. Each
+    row is judged by its own text, so ids may be null or repeated.
     """
-    texts = ids_and_texts(docs).withColumn("text_hash", F.xxhash64("text"))
-    per_block = (
-        materialize(texts.mapInArrow(_SeedIndex(block, rule).overlaps, _OVERLAPS))
-        for block in _blocks(benchmark, block_bytes)
+    n_words = F.aggregate("overlaps.n_words", F.lit(0).cast("long"), lambda so_far, n: so_far + n)
+    return _with_overlaps(ids_and_texts(docs), benchmark, rule, block_bytes).select(
+        "doc_id",
+        (F.size("overlaps") > 0).alias("contaminated"),
+        n_words.alias("n_words"),
+        F.array_sort("overlaps").alias("overlaps"),
     )
-    return reduce(DataFrame.union, per_block)
 
 
-def contamination_report(
-    docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = DEFAULT_RULE
+def drop_contaminated(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    rule: OverlapRule = DEFAULT_RULE,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """Each row's ``doc_id``, whether it is ``contaminated``, and its ``overlaps`` in order.
-
-    A null or empty text overlaps nothing, on either side, and long texts are searched whole. Rows
-    that share an id, or have none, share their overlaps; ``drop_contaminated`` tells them apart.
-    """
-    stretch = F.struct("start", "end", "n_words", "item_id")
-    found = find_overlaps(docs, benchmark, rule).groupBy(F.struct("doc_id").alias("key"))
-    found = materialize(found.agg(F.array_sort(F.collect_set(stretch)).alias("overlaps")))
-    return lookup_join(docs.select(F.struct(doc_id()).alias("key")), found, "key", "left").select(
-        "key.doc_id",
-        F.col("overlaps").isNotNull().alias("contaminated"),
-        F.coalesce("overlaps", F.array()).alias("overlaps"),
-    )
+    """The rows whose text overlaps no item, whatever their id. Repeated clean rows all stay."""
+    rows = docs.select(whole_row(docs), doc_id(), text_or_empty().alias("text"))
+    checked = _with_overlaps(rows, benchmark, rule, block_bytes)
+    return checked.where(F.size("overlaps") == 0).select("row.*")
 
 
-def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = DEFAULT_RULE
+def _with_overlaps(
+    rows: DataFrame, benchmark: DataFrame, rule: OverlapRule, block_bytes: int
 ) -> DataFrame:
-    """The rows whose own text overlaps no item, whatever their id. Repeated clean rows all stay."""
-    overlaps = find_overlaps(docs, benchmark, rule)
-    tainted = materialize(overlaps.select(F.struct("doc_id", "text_hash").alias("key")).distinct())
-    key = F.struct(doc_id(), F.xxhash64(text_or_empty()).alias("text_hash")).alias("key")
-    return lookup_join(docs.select(whole_row(docs), key), tainted, "key", "anti").select("row.*")
+    """Add ``overlaps``: in passing for the first block, and from a pass each for any others."""
+    blocks = _blocks(benchmark, block_bytes)
+    searches = (_SeedIndex(block, rule).overlaps(F.col("text")) for block in blocks)
+    first = next(searches).alias("overlaps")
+    key = record(doc_id=F.col("doc_id"), text=F.xxhash64("text")).alias("key")
+    others = [materialize(rows.select(key, F.explode(found).alias("found"))) for found in searches]
+    if not others:
+        return rows.select("*", first)
+    more = reduce(DataFrame.union, others).groupBy("key").agg(F.collect_set("found").alias("more"))
+    joined = lookup_join(rows.select("*", key, first), materialize(more), "key", "left")
+    return joined.withColumn("overlaps", F.concat("overlaps", F.coalesce("more", F.array())))
 
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
@@ -143,28 +149,26 @@ class _SeedIndex:
             places = np.flatnonzero(self._items[: len(seeds)] == self._items[offsets[-1] :])
             places = places[np.argsort(seeds[places])].astype(np.int32)
             self._tables.append((offsets, seeds[places], places))
-
-    def overlaps(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The overlapping stretches of a task's documents."""
-        sieve = arrays.HashSieve(np.concatenate([seeds for _, seeds, _ in self._tables]))
-        no_item = len(self._item_ids)
-        for chunk in arrays.chunks(batches):
-            words = Words(chunk["text"].to_pylist(), folded=True)
-            hashes, rows = words.hashes(), words.owners()
-            first_item = np.full(len(hashes), no_item)
-            for here, there in self._hits(hashes, rows, sieve):
-                covered, items = self._verify(hashes, words.bounds, rows[here], here, there)
-                np.minimum.at(first_item, covered, items)
-            if (first_item < no_item).any():
-                yield self._stretches(chunk, words, first_item)
-
-    def _hits(
-        self, hashes: np.ndarray, rows: np.ndarray, sieve: arrays.HashSieve
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        self._sieve = arrays.HashSieve(np.concatenate([seeds for _, seeds, _ in self._tables]))
+
+    def overlaps(self, text: Column) -> Column:
+        """The array of overlapping stretches for a column of texts."""
+        return arrays.map_texts(self._search, text, from_arrow_type(_OVERLAPS))
+
+    def _search(self, texts: pa.Array) -> pa.Array:
+        words = Words(texts.to_pylist(), folded=True)
+        hashes, rows = words.hashes(), words.owners()
+        first_item = np.full(len(hashes), len(self._item_ids))
+        for here, there in self._hits(hashes, rows):
+            covered, items = self._verify(hashes, words.bounds, rows[here], here, there)
+            np.minimum.at(first_item, covered, items)
+        return self._stretches(words, first_item)
+
+    def _hits(self, hashes: np.ndarray, rows: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """The word places, in the chunk and in the benchmark, at which equal seeds start."""
         for offsets, known, places in self._tables:
             seeds = arrays.window_hashes(hashes, offsets)
-            here = sieve.passing(seeds)
+            here = self._sieve.passing(seeds)
             here = here[rows[here] == rows[here + offsets[-1]]]
             firsts = np.searchsorted(known, seeds[here])
             counts = np.searchsorted(known, seeds[here], "right") - firsts
@@ -198,14 +202,12 @@ class _SeedIndex:
         covered = np.repeat(own[hits, shifts] + leading, lengths) + arrays.places_within(lengths)
         return covered, np.repeat(items[hits], lengths)
 
-    def _stretches(
-        self, chunk: pa.RecordBatch, words: Words, first_item: np.ndarray
-    ) -> pa.RecordBatch:
+    def _stretches(self, words: Words, first_item: np.ndarray) -> pa.Array:
         covered, owners = first_item < len(self._item_ids), words.owners()
         firsts, counts = arrays.runs(owners, covered)
         items = np.minimum.reduceat(first_item, firsts)[covered[firsts]]
         firsts, counts = firsts[covered[firsts]], counts[covered[firsts]]
         starts, ends = words.spans()
-        found = {"start": starts[firsts], "end": ends[firsts + counts - 1], "n_words": counts}
-        keys = {name: chunk[name].take(owners[firsts]) for name in ("doc_id", "text_hash")}
-        return pa.record_batch(keys | {"item_id": self._item_ids.take(items)} | found)
+        fields = starts[firsts], ends[firsts + counts - 1], counts, self._item_ids.take(items)
+        per_text = np.searchsorted(firsts, words.bounds).astype(np.int32)
+        return pa.ListArray.from_arrays(per_text, pa.StructArray.from_arrays(fields, _STRETCH))

@@ -6,14 +6,10 @@ from itertools import combinations
 
 import pytest
 
-from labscreen.llm.decontamination import (
-    OverlapRule,
-    contamination_report,
-    drop_contaminated,
-    find_overlaps,
-)
+from labscreen.llm.decontamination import OverlapRule, contamination_report, drop_contaminated
 from tests.llm.corpus import prose, table, texts
 from tests.support.compare import assert_rows
+from tests.support.sessions import physical_plan
 
 ITEMS = "item_id long, text string"
 
@@ -58,13 +54,16 @@ def test_stretches_cover_exactly_the_overlapping_words(spark, block_bytes):
         for at in overlapping_words(text.split(), item)
     }
     benchmark = table(spark, enumerate(map(" ".join, items)), ITEMS)
+    report = contamination_report(texts(spark, rows), benchmark, block_bytes=block_bytes)
     found = {
         (row.doc_id, at)
-        for row in find_overlaps(texts(spark, rows), benchmark, block_bytes=block_bytes).collect()
+        for row in report.selectExpr("doc_id", "inline(overlaps)").collect()
         for at, word in enumerate(re.finditer(r"\w+", rows[row.doc_id][1]))
         if row.start <= word.start() < row.end
     }
     assert found == expected and expected
+    left = drop_contaminated(texts(spark, rows), benchmark, block_bytes=block_bytes)
+    assert_rows(left.select("doc_id"), zip(set(range(120)) - {doc_id for doc_id, _ in expected}))
 
 
 def test_case_punctuation_and_odd_rows(cluster):
@@ -75,7 +74,7 @@ def test_case_punctuation_and_odd_rows(cluster):
     docs = texts(cluster, [*clean, (None, item), (7, dressed), (8, f"{long} {item}")])
 
     left = drop_contaminated(docs, benchmark)
-    assert left.dtypes == docs.dtypes
+    assert left.dtypes == docs.dtypes and "Join" not in physical_plan(left)
     assert_rows(left.select("doc_id", "text"), clean)
     report = contamination_report(docs, benchmark).collect()
     (stretch,) = next(row.overlaps for row in report if row.doc_id == 8)
