@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from labscreen.llm.frames import let, record, text_or_empty
 from labscreen.llm.json_schema import parse_strictly, violations
-from labscreen.operators.skew import lookup_join
+from labscreen.operators.sizes import fits_broadcast
 from labscreen.sources.scratch import materialize
 
 TURNS_PER_RECORD = 1000
@@ -145,9 +145,8 @@ def _call_entries(
     calls: DataFrame, results: DataFrame, owners: DataFrame, tools: DataFrame
 ) -> DataFrame:
     answers = results.groupBy(*_CALL).agg((F.min("place") != F.max("place")).alias("twice"))
-    schema = F.coalesce(F.min("parameters"), F.lit("{}")).alias("schema")
     linked = (
-        lookup_join(calls, tools.groupBy("name").agg(schema), "name", "left", bounded_by=tools)
+        _with_schemas(calls, tools)
         .join(owners, _CALL, "left")
         .join(answers.hint("shuffle_hash"), _CALL, "left")
         .withColumn("parsed", parse_strictly(F.coalesce("arguments", F.lit("{}"))))
@@ -173,6 +172,18 @@ def _call_entries(
     return _entries(linked, _json(message), problems)
 
 
+def _with_schemas(calls: DataFrame, tools: DataFrame) -> DataFrame:
+    """Add each call's ``schema``. If the tools are many, a popular one is spread over all tasks."""
+    schema = F.coalesce(F.min("parameters"), F.lit("{}")).alias("schema")
+    schemas = tools.groupBy("name").agg(schema)
+    if fits_broadcast(tools):
+        return calls.join(F.broadcast(schemas), "name", "left")
+    n_salts = int(calls.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = calls.withColumn("salt", F.pmod(F.hash("conv_id", "place"), F.lit(n_salts)))
+    in_use = salted.select("name", "salt").distinct().join(schemas, "name")
+    return salted.join(in_use, ["name", "salt"], "left")
+
+
 def _reference_problems(calls: DataFrame, owners: DataFrame) -> DataFrame:
     references = calls.select(
         "conv_id", "place", F.col("call_id").alias("user"), F.explode("uses").alias("call_id")
