@@ -9,8 +9,8 @@ from collections.abc import Iterator
 from string import ascii_letters, digits
 
 KINDS = ("email", "ip", "card", "phone")
-# Every identifier holds a match of this, which the JVM finds far faster than Python the rest.
-HINT = r"@[A-Za-z0-9-]|\+[0-9]|[0-9]\.[0-9]++\.[0-9]|[0-9](?:[ -]?[0-9]){15}"
+# Every identifier holds a match of this. It starts with one class, which the JVM scans for quickly.
+HINT = r"[@+0-9](?:(?<=@)[A-Za-z0-9-]|(?<=\+)[0-9]|\.[0-9]+\.[0-9]|(?:[ -]?[0-9]){15})"
 
 _MAILBOX_CHARACTERS = f"{ascii_letters}{digits}._%+-"
 _AT_DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
