@@ -15,3 +15,7 @@ class RefusedWorkbookError(ValueError):
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer published the same table or export at the same moment."""
+
+
+class NotConvergedError(RuntimeError):
+    """A model was still changing when its allowed steps ran out."""

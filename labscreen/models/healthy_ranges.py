@@ -15,16 +15,15 @@ from pyspark.sql import functions as F
 from labscreen.functions.numbers import without_nan
 from labscreen.functions.verdicts import lacks_norm
 from labscreen.operators.distributions import CENTRAL_95, value_bins
-from labscreen.operators.screening import join_test_catalog, measurements_only
+from labscreen.operators.screening import measurements_only
 
 # Values nearer than this to the healthy mean, in standard deviations, cannot be told from health.
 _ILLNESS_GAP = 2.5
 # Without a least share the fit would split a skewed healthy bulk and call one half of it ill.
 _MIN_HEALTHY_SHARE = 2 / 3
-_MAX_STEPS = 500
 _FIT = (
     "an_code string, n_values long, scale string, healthy_share double, "
-    "lower_bound double, median double, upper_bound double"
+    "lower_bound double, median double, upper_bound double, converged boolean"
 )
 
 
@@ -33,66 +32,89 @@ class _Mixture(NamedTuple):
     mean: float
     std_dev: float
     density: np.ndarray
+    converged: bool
 
 
 def learn_healthy_ranges(
-    decoded: DataFrame, catalog: DataFrame, min_values: int = 30, tolerance: float = 0.25
+    decoded: DataFrame,
+    catalog: DataFrame,
+    min_values: int = 30,
+    tolerance: float = 0.25,
+    max_steps: int = 500,
 ) -> DataFrame:
-    """The median and central 95% of each test's healthy values, beside its catalog norm.
+    """The median and central 95% of each numeric test's healthy values, beside its catalog norm.
 
     ``scale`` says whether they are normal on the 'linear' or the 'log' scale. ``norm_status`` is
     'missing', 'inverted', 'doubtful' if a catalog bound is off by more than ``tolerance`` of the
-    range's width beyond what chance allows, or else 'confirmed'. Tests with fewer than
-    ``min_values`` values are left out.
+    range's width beyond what chance allows, or else 'confirmed'.
+
+    ``fit_status`` is 'no_values', 'few_values' below ``min_values``, 'not_converged' if the fit
+    still moved after ``max_steps``, or else 'ok'. Any values give a range, but only an 'ok' one is
+    held against the norm, which is otherwise 'unchecked'.
     """
+
+    def fit(bins: pa.Table) -> pa.Table:
+        return _fit_test(bins, max_steps)
+
     bins = value_bins(measurements_only(decoded), relative_width=1e-3)
-    fits = bins.groupBy("an_code").applyInArrow(_fit_test, _FIT)
+    fits = bins.groupBy("an_code").applyInArrow(fit, _FIT)
     lower, upper = F.col("lower_bound"), F.col("upper_bound")
     lowest, highest = without_nan("min_value"), without_nan("max_value")
     error = F.greatest(F.abs(lowest - lower), F.abs(highest - upper))
     leeway = (tolerance + 2 / F.sqrt("n_values")) * (upper - lower)
-    status = (
+    fit_status = (
+        F.when(F.col("n_values") == 0, "no_values")
+        .when(F.col("n_values") < min_values, "few_values")
+        .when(~F.col("converged"), "not_converged")
+        .otherwise("ok")
+    )
+    norm_status = (
         F.when(lacks_norm(), "missing")
         .when(lowest > highest, "inverted")
+        .when(fit_status != "ok", "unchecked")
         .when(error > leeway, "doubtful")
         .otherwise("confirmed")
     )
-    compared = join_test_catalog(fits.where(F.col("n_values") >= min_values), catalog)
-    return compared.select(*fits.columns, "min_value", "max_value", status.alias("norm_status"))
+    numeric = catalog.where(~F.col("is_qualitative"))
+    compared = numeric.join(fits, "an_code", "left").fillna({"n_values": 0})
+    statuses = norm_status.alias("norm_status"), fit_status.alias("fit_status")
+    return compared.select(*fits.columns, "min_value", "max_value", *statuses).drop("converged")
 
 
-def _fit_test(bins: pa.Table) -> pa.Table:
+def _fit_test(bins: pa.Table, max_steps: int) -> pa.Table:
     """Fit one test on both scales, and keep the one that explains its ordinary values better."""
     bins = bins.sort_by("mean")
     values, counts = bins["mean"].to_numpy(), bins["n"].to_numpy()
     first, last = _quantiles(values, counts, [0.02, 0.98])
-    scale, restore, mixture = "linear", np.asarray, _fit_mixture(values, counts)
+    scale, restore, mixture = "linear", np.asarray, _fit_mixture(values, counts, max_steps)
     if 0 < first < last:
         positive, ordinary = values > 0, (values >= first) & (values <= last)
-        on_logs = _fit_mixture(np.log(values[positive]), counts[positive])
+        on_logs = _fit_mixture(np.log(values[positive]), counts[positive], max_steps)
         gain = on_logs.density[ordinary[positive]] / values[ordinary] / mixture.density[ordinary]
         if counts[ordinary] @ np.log(gain) > 0:
             scale, restore, mixture = "log", np.exp, on_logs
     lower, median, upper = restore(mixture.mean + CENTRAL_95 * mixture.std_dev * np.arange(-1, 2))
     test = {"an_code": bins["an_code"][0].as_py(), "n_values": int(counts.sum()), "scale": scale}
     bounds = {"lower_bound": lower, "median": median, "upper_bound": upper}
-    return pa.Table.from_pylist([{**test, "healthy_share": mixture.healthy_share, **bounds}])
+    quality = {"healthy_share": mixture.healthy_share, "converged": mixture.converged}
+    return pa.Table.from_pylist([test | bounds | quality])
 
 
 def _quantiles(values: np.ndarray, counts: np.ndarray, levels: list[float]) -> np.ndarray:
     return values[np.searchsorted(np.cumsum(counts), np.multiply(levels, counts.sum()))]
 
 
-def _fit_mixture(values: np.ndarray, counts: np.ndarray) -> _Mixture:
+def _fit_mixture(values: np.ndarray, counts: np.ndarray, max_steps: int) -> _Mixture:
     """Fit a low, a healthy and a high normal component over a flat background."""
     first, low, centre, high, last = _quantiles(values, counts, [0.02, 0.16, 0.5, 0.84, 0.98])
     unit = (high - low) / 2 or (last - first) / 4
     if unit == 0:
-        return _Mixture(counts[values == centre].sum() / counts.sum(), centre, 0.0, counts)
+        return _Mixture(counts[values == centre].sum() / counts.sum(), centre, 0.0, counts, True)
     points = np.clip((values - centre) / unit, -50, 50)
     means, spreads = np.array([-3.0, 0.0, 3.0]), np.ones(3)
     shares, background = np.array([0.05, 0.89, 0.05]), 1e-4
-    for _ in range(_MAX_STEPS):
+    converged = False
+    for _ in range(max_steps):
         gaps = (points - means[:, None]) / spreads[:, None]
         parts = (shares / spreads)[:, None] * np.exp(-(gaps**2) / 2) / np.sqrt(2 * np.pi)
         density = parts.sum(axis=0) + background
@@ -108,6 +130,7 @@ def _fit_mixture(values: np.ndarray, counts: np.ndarray) -> _Mixture:
         spreads = np.sqrt((weights * (points - means[:, None]) ** 2).sum(axis=1) / sizes)
         # The ill vary at least as much as the healthy, and nothing may collapse onto one value.
         spreads = np.maximum(spreads, max(spreads[1], 0.1))
-        if np.allclose(before, (means[1], spreads[1]), rtol=0, atol=5e-4):
+        if converged := np.allclose(before, (means[1], spreads[1]), rtol=0, atol=5e-4):
             break
-    return _Mixture(shares[1], centre + unit * means[1], unit * spreads[1], density / unit)
+    mean, std_dev = centre + unit * means[1], unit * spreads[1]
+    return _Mixture(shares[1], mean, std_dev, density / unit, converged)

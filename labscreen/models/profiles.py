@@ -5,14 +5,11 @@ import json
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from labscreen.errors import NotConvergedError
 from labscreen.operators.groups import n_rows
 from labscreen.operators.screening import MIN_ABNORMAL
 from labscreen.sources.scratch import materialize, materialize_counted
 
-MAX_PANELS = 1000
-
-_MAX_PASSES = 100
-
 
 def cluster_profiles(
     abnormal: DataFrame,
@@ -20,15 +17,20 @@ def cluster_profiles(
     n_clusters: int = 8,
     min_abnormal: int = MIN_ABNORMAL,
     tolerance: float = 0.005,
+    max_passes: int = 100,
+    max_panels: int = 1000,
 ) -> DataFrame:
     """Each flagged patient's ``cluster_no`` and ``distance`` from that cluster's mean profile.
 
     A profile is the share of the patient's abnormal rows in each panel. This is k-means, started
     from the grouping a clinic would use anyway: by main panel, with the rare ones joined. The
     outcome is thus repeatable and never worse than that grouping; Spark's own k-means cannot be
-    given a start. It ends when at most ``tolerance`` of the patients would still move.
+    given a start. It ends when at most ``tolerance`` of the patients would still move, and raises
+    ``NotConvergedError`` if that takes over ``max_passes``.
+
+    The means are part of the plan and have an entry per panel, so over ``max_panels`` is an error.
     """
-    panels = _panels(catalog)
+    panels = _panels(catalog, max_panels)
     shares = [F.count_if(F.equal_null("panel", F.lit(name))) / F.count("*") for name in panels]
     profiles, n_patients = materialize_counted(
         abnormal.groupBy("pat_code")
@@ -39,12 +41,14 @@ def cluster_profiles(
     kinds = materialize(profiles.groupBy("profile").agg(n_rows("weight")))
     cluster = _by_main_panel(kinds, n_clusters)
     means, _ = _means(kinds, len(panels), cluster, cluster)
-    for _ in range(_MAX_PASSES):
+    for _ in range(max_passes):
         nearest = _nearest(means)
         next_means, n_moved = _means(kinds, len(panels), nearest, cluster)
         if n_moved <= tolerance * n_patients:
             break
         cluster, means = nearest, next_means
+    else:
+        raise NotConvergedError(f"The clusters still move after max_passes={max_passes}")
 
     own = F.get(F.filter(means, lambda mean: mean["cluster_no"] == F.col("cluster_no")), 0)
     return profiles.withColumn("cluster_no", cluster).select(
@@ -52,11 +56,11 @@ def cluster_profiles(
     )
 
 
-def _panels(catalog: DataFrame) -> list[str | None]:
+def _panels(catalog: DataFrame, max_panels: int) -> list[str | None]:
     names = catalog.select("panel").distinct().orderBy(F.asc_nulls_last("panel"))
-    panels = [name for (name,) in names.head(MAX_PANELS + 1)]
-    if len(panels) > MAX_PANELS:
-        raise ValueError(f"Profiles cannot have more than {MAX_PANELS} panels")
+    panels = [name for (name,) in names.head(max_panels + 1)]
+    if len(panels) > max_panels:
+        raise ValueError(f"Profiles cannot have more than max_panels={max_panels} panels")
     return panels
 
 

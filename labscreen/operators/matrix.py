@@ -12,14 +12,15 @@ from labscreen.functions.verdicts import or_none
 from labscreen.operators.columns import constant_rows
 from labscreen.operators.follow_up import latest_results
 
-MAX_TESTS = 10_000
 
+def outcome_matrix(decoded: DataFrame, catalog: DataFrame, max_tests: int = 10_000) -> DataFrame:
+    """Each patient's latest outcome of each test: its verdict, 'none', or null if untested.
 
-def outcome_matrix(decoded: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Each patient's latest outcome of each test: its verdict, 'none', or null if untested."""
-    codes = sorted(code for (code,) in catalog.select("an_code").head(MAX_TESTS + 1))
-    if len(codes) > MAX_TESTS:
-        raise ValueError(f"A catalog of over {MAX_TESTS} tests is too large for a column each")
+    Planning slows down badly with very many columns, so over ``max_tests`` tests is an error.
+    """
+    codes = sorted(code for (code,) in catalog.select("an_code").head(max_tests + 1))
+    if len(codes) > max_tests:
+        raise ValueError(f"Over max_tests={max_tests} tests are too many for a column each")
     numbers = constant_rows(decoded.sparkSession, enumerate(codes), "number int, an_code string")
     cell = F.struct("number", or_none("verdict"))
     outcomes = (

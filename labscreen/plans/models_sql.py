@@ -14,7 +14,9 @@ PANELS_OF_FLAGGED = f"""{STEPS}
 SELECT pat_code, dense_rank() OVER (ORDER BY panel NULLS LAST) AS panel
 FROM abnormal QUALIFY count(*) OVER (PARTITION BY pat_code) >= 2"""
 
-WELL_MEASURED_TESTS = f"""{STEPS}
-SELECT an_code, count(*) AS n_values FROM measurements GROUP BY an_code HAVING n_values >= 30"""
+VALUES_PER_NUMERIC_TEST = f"""{STEPS}
+SELECT an_code, count(val) AS n_values
+FROM test_catalog LEFT JOIN measurements USING (an_code)
+WHERE NOT test_catalog.is_qualitative GROUP BY an_code"""
 
 MEASURED_ROWS = f"{STEPS} SELECT row_id, pat_code, an_code, val FROM measurements"
