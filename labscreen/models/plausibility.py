@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from labscreen.functions.numbers import clamp
+from labscreen.operators.groups import n_rows
 from labscreen.operators.history import greatest, total, with_history
 from labscreen.operators.pair_sums import pair_sums
 from labscreen.operators.screening import join_test_catalog, measurements_only
@@ -32,9 +33,16 @@ _CREDIBLE_SCORE = 7.0
 _MAX_WEIGHT = 4.0
 # A patient's own variability counts as much as the test's once they have this many more results.
 _PRIOR_RESULTS = 8
+# In a small table every card has a large share, so a pooled one must also be this much larger.
+_POOLED_TIMES_AVERAGE = 30
 
 
-def score_plausibility(decoded: DataFrame, threshold: float = 5.0) -> DataFrame:
+def score_plausibility(
+    decoded: DataFrame,
+    threshold: float = 5.0,
+    swap_threshold: float = 4.5,
+    pooled_share: float = 0.001,
+) -> DataFrame:
     """Every finite measurement with its ``expected_val``, a ``score`` and perhaps a ``suspicion``.
 
     The score is the distance from the expected value in standard deviations. An undated result is
@@ -42,8 +50,11 @@ def score_plausibility(decoded: DataFrame, threshold: float = 5.0) -> DataFrame:
     likelier the whole sample is from a stranger than from this patient. The suspicion is
 
     - 'wrong_unit' if the value is incredible for anyone, and a power of ten would mend it;
-    - 'swapped_sample' if the swap evidence is at least ``threshold``;
+    - 'swapped_sample' if the swap evidence is at least ``swap_threshold``;
     - 'outlier' for any other score of at least ``threshold``.
+
+    A card with over ``pooled_share`` of all measurements, and far more than the average card, is
+    taken to be many people's. It has no history, and so no sample of it looks swapped.
     """
     measured = materialize(
         measurements_only(decoded).select("row_id", *_SERIES, "panel", "taken_at", "val")
@@ -56,7 +67,7 @@ def score_plausibility(decoded: DataFrame, threshold: float = 5.0) -> DataFrame:
         .groupBy(*_SAMPLE, "an_code")
         .agg(F.avg(F.when(credible, F.col("z"))).alias("z"))
     )
-    by_history = _expect_from_history(cells)
+    by_history = _expect_from_history(cells, _pooled_cards(measured, pooled_share))
     expectations = _expect_from_panel(by_history, materialize(_loadings(by_history, tests)))
     judged = lookup_join(rows, expectations, _CELL, "left", bounded_by=measured)
 
@@ -66,7 +77,7 @@ def score_plausibility(decoded: DataFrame, threshold: float = 5.0) -> DataFrame:
     mended = F.abs(_standard(F.col("val") * shift) - expected) / spread < threshold
     suspicion = (
         F.when(~credible & (score >= threshold) & mended, "wrong_unit")
-        .when(F.col("swap_evidence") >= threshold, "swapped_sample")
+        .when(F.col("swap_evidence") >= swap_threshold, "swapped_sample")
         .when(score >= threshold, "outlier")
     )
     return judged.select(
@@ -108,21 +119,28 @@ def _limited(score: str) -> Column:
     return F.when(F.isnotnull(score), clamp(F.col(score), -_MAX_WEIGHT, _MAX_WEIGHT))
 
 
-def _expect_from_history(cells: DataFrame) -> DataFrame:
+def _pooled_cards(measured: DataFrame, share: float) -> list[int]:
+    """The codes of the pooled cards, of which there can be at most 1 / share."""
+    sizes = materialize(measured.groupBy("pat_code").agg(n_rows("n")))
+    [least] = sizes.agg(F.greatest(share * F.sum("n"), _POOLED_TIMES_AVERAGE * F.avg("n"))).first()
+    return [row.pat_code for row in sizes.where(F.col("n") > least).collect()]
+
+
+def _expect_from_history(cells: DataFrame, pooled: list[int]) -> DataFrame:
     """Add the ``expected`` score and its ``spread`` given the patient's earlier cells.
 
     A patient has a level of their own, around which their results scatter. The correlation of
     successive results is the share of a test's variance that is due to those levels.
     """
     z = F.col("z")
+    personal = F.when(~F.col("pat_code").isin(pooled), z)
     running = {
-        "n": total(F.isnotnull(z).cast("int")),
-        "sum": total(z),
-        "squares": total(z * z),
-        "previous": greatest(F.when(F.isnotnull(z), F.struct("taken_at", "z"))),
+        "n": total(F.isnotnull(personal).cast("int")),
+        "sum": total(personal),
+        "squares": total(personal * personal),
+        "previous": greatest(F.when(F.isnotnull(personal), F.struct("taken_at", "z"))),
     }
     history = materialize(with_history(cells, _SERIES, ["taken_at"], running))
-    # The median is little moved by a pooled card, whose successive results are different people's.
     # For a normal distribution, half the squared difference has 0.455 times the variance as median.
     scatter = F.percentile_approx((z - F.col("previous.z")) ** 2 / 2, 0.5, 1000) / 0.455
     tests = history.groupBy("an_code").agg(

@@ -10,9 +10,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from labscreen.errors import NotConvergedError
 from labscreen.functions.times import moment
 from labscreen.models.healthy_ranges import learn_healthy_ranges
 from labscreen.models.plausibility import score_plausibility
+from labscreen.models.profiles import cluster_profiles
 from labscreen.models.retest_risk import predict_abnormal_retests
 from labscreen.operators.columns import constant_rows
 from labscreen.operators.screening import decode_results
@@ -109,16 +111,30 @@ def test_healthy_ranges_are_recovered_from_a_mixture(spark):
 
 
 def test_healthy_ranges_are_near_the_catalog_norms_that_they_never_saw(spark, sample_dir):
-    found = models.learn_healthy_ranges(spark, sample_dir).toPandas().query("min_value < max_value")
+    found = models.learn_healthy_ranges(spark, sample_dir).toPandas()
+    found = found.query("min_value < max_value and n_values >= 30")
     for error in (found.lower_bound - found.min_value, found.upper_bound - found.max_value):
         assert (error.abs() / (found.max_value - found.min_value)).median() < 0.15
     assert (found.norm_status == "confirmed").mean() > 0.9
 
 
-def test_every_test_with_enough_values_gets_a_range(data):
+def test_every_numeric_test_gets_a_row_and_a_range_if_it_has_values(data):
     found = data.run(models.learn_healthy_ranges).collect()
-    assert_rows([row[:2] for row in found], data.sql(models_sql.WELL_MEASURED_TESTS))
-    assert all(row.lower_bound <= row.median <= row.upper_bound for row in found)
+    assert_rows([row[:2] for row in found], data.sql(models_sql.VALUES_PER_NUMERIC_TEST))
+    for row in found:
+        assert (row.fit_status == "no_values") == (row.n_values == 0) == (row.median is None)
+        assert (row.fit_status == "few_values") == (0 < row.n_values < 30)
+        assert not row.n_values or row.lower_bound <= row.median <= row.upper_bound
+
+
+def test_a_fit_that_runs_out_of_steps_says_so(spark, sample_dir):
+    data = Inputs(spark, sample_dir)
+    hasty = learn_healthy_ranges(data.decoded, data.catalog, max_steps=1).where("n_values > 1000")
+    assert_rows(hasty.select("fit_status").distinct(), [("not_converged",)])
+    with pytest.raises(NotConvergedError):
+        cluster_profiles(data.abnormal, data.catalog, tolerance=0, max_passes=1)
+    with pytest.raises(ValueError, match="max_panels"):
+        cluster_profiles(data.abnormal, data.catalog, max_panels=2)
 
 
 def test_every_measurement_gets_a_score(data):
@@ -145,7 +161,8 @@ def test_samples_filed_under_another_card_stand_out_in_the_sample_tables(spark,
     rows = scored.join(misfiled.select("row_id", "moved"), "row_id").toPandas()
     suspected = rows.suspicion == "swapped_sample"
     assert area_under_roc(rows.swap_evidence, rows.moved) > 0.75
-    assert suspected[rows.moved].mean() > 0.15 and suspected[~rows.moved].mean() < 0.005
+    assert suspected[rows.moved].mean() > 0.35 and suspected[~rows.moved].mean() < 0.003
+    assert not suspected[rows.pat_code == rows.pat_code.mode()[0]].any()
 
 
 def test_planted_errors_are_told_from_illness(spark):
