@@ -11,17 +11,26 @@ from pyspark.sql import functions as F
 from labscreen.functions.numbers import clamp
 from labscreen.operators.groups import n_rows
 from labscreen.operators.history import total, with_history
-from labscreen.operators.screening import join_test_catalog, measurements_only
+from labscreen.operators.screening import (
+    CATALOG_BROADCAST_BYTES,
+    join_test_catalog,
+    measurements_only,
+)
+from labscreen.operators.skew import lookup_join
 from labscreen.sources.scratch import materialize
 
 # The central 95% of a normal distribution lie within this many standard deviations.
 CENTRAL_95 = 1.96
 
 _QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
-_TRIM_PROGRESS = (
-    "an_code string, n_values long, rounds long, settled boolean, "
-    "n_kept long, mean double, std_dev double, floor double, ceiling double"
+_PLAYED_BINS = (
+    "an_code string, cell long, n long, lowest double, highest double, mean double, spread double, "
+    "too_coarse boolean, settled boolean, "
+    "n_values long, n_kept long, rounds int, kept_mean double, std_dev double"
 )
+_TRIM_WIDTH, _SUBDIVISIONS = 1e-4, 1000
+# Sums of values below this cannot overflow. Larger ones are divided by it, which is exact.
+_HUGE = 2.0**512
 
 
 def value_statistics(decoded: DataFrame) -> DataFrame:
@@ -32,39 +41,34 @@ def value_statistics(decoded: DataFrame) -> DataFrame:
     """
     counts = materialize(measurements_only(decoded).groupBy("an_code", "val").agg(n_rows("n")))
     value, n = F.col("val"), F.col("n")
+    mean = F.when(F.max(F.abs(value)) < _HUGE, F.sum(value * n) / F.sum(n))
+    mean = mean.otherwise(F.sum(value / _HUGE * n) / F.sum(n) * _HUGE)
     totals = counts.groupBy("an_code").agg(
         F.sum(n).alias("n_values"),
         F.min(value).alias("lowest"),
         F.max(value).alias("highest"),
-        clamp(F.sum(value * n) / F.sum(n), F.min(value), F.max(value)).alias("mean"),
+        clamp(mean, F.min(value), F.max(value)).alias("mean"),
     )
     placed = with_history(counts, ["an_code"], ["val"], {"n_below": total(n)})
-    variance = F.try_divide(F.sum(n * (value - F.col("mean")) ** 2), F.col("n_values") - 1)
+    unit = _unit(F.greatest(F.abs("lowest"), F.abs("highest")))
+    squares = F.sum(n * (value / unit - F.col("mean") / unit) ** 2)
     return (
         join_test_catalog(placed, materialize(totals))
         .groupBy(*totals.columns)
         .agg(
-            F.sqrt(variance).alias("std_dev"),
+            (F.sqrt(F.try_divide(squares, F.col("n_values") - 1)) * unit).alias("std_dev"),
             *(_quantile(level).alias(name) for name, level in _QUARTILES.items()),
         )
     )
 
 
 def value_bins(measurements: DataFrame, relative_width: float) -> DataFrame:
-    """Count, ends, mean and sum of squared deviations of each test's values, in narrow bins.
+    """Count, ends, mean and standard deviation of each test's values, in narrow bins.
 
     Bins grow with the size of the value, so their number is bounded by the range of a double and
     not by the rows, and a value in the wrong unit does not squeeze the others into one bin.
     """
-    bin_number = F.floor(F.log(F.abs("val")) / relative_width)
-    bins = measurements.groupBy("an_code", F.signum("val"), bin_number).agg(
-        n_rows("n"),
-        F.min("val").alias("lowest"),
-        F.max("val").alias("highest"),
-        clamp(F.avg("val"), F.min("val"), F.max("val")).alias("mean"),
-        (F.var_pop("val") * F.count("val")).alias("squares"),
-    )
-    return bins.select("an_code", "n", "lowest", "highest", "mean", "squares")
+    return _binned(_with_cell(measurements, relative_width))
 
 
 def trimmed_reference_intervals(
@@ -74,38 +78,59 @@ def trimmed_reference_intervals(
 
     ``rounds`` counts the removals. They are played out on a test's bins, which is exact as long as
     every cut falls between two bins. With values of up to four digits it always does, and one scan
-    is enough. A test whose cut falls inside a bin is binned again from the values that remain.
+    is enough. Otherwise the rounds are played to the end by estimate, and one more scan cuts up
+    only the bins at and beside all their cuts, a thousandfold. The scans thus follow the number of
+    digits, not the number of rounds.
     """
 
     def trim(bins: pa.Table) -> pa.Table:
         return _trim_bins(bins, max_deviations)
 
-    values = remaining = measurements_only(decoded).select("an_code", "val")
-    passes = []
+    values = _with_cell(measurements_only(decoded), _TRIM_WIDTH)
+    bins, finished = _binned(values), []
     while True:
-        bins = value_bins(remaining, relative_width=1e-4)
-        passes.append(materialize(bins.groupBy("an_code").applyInArrow(trim, _TRIM_PROGRESS)))
-        unsettled = passes[-1].where(~F.col("settled"))
-        if unsettled.isEmpty():
+        played = materialize(bins.groupBy("an_code").applyInArrow(trim, _PLAYED_BINS))
+        finished.append(played.where("settled"))
+        coarse = played.where("too_coarse").select("an_code", "cell", "lowest", "highest")
+        if coarse.isEmpty():
             break
-        inside = F.col("val").between(F.col("floor"), F.col("ceiling"))
-        remaining = join_test_catalog(values, unsettled).where(inside).select("an_code", "val")
-        if len(passes) == 1:
-            values = remaining = materialize(remaining)
-
-    trimmed = (
-        reduce(DataFrame.unionByName, passes)
-        .groupBy("an_code")
-        .agg(
-            F.max("n_values").alias("n_values"),
-            F.min("n_kept").alias("n_kept"),
-            F.sum("rounds").cast("int").alias("rounds"),
-            *(F.max_by(name, "settled").alias(name) for name in ("mean", "std_dev")),
-        )
+        near = lookup_join(values, coarse, ["an_code", "cell"], max_bytes=CATALOG_BROADCAST_BYTES)
+        inside = near.where(F.col("val").between(F.col("lowest"), F.col("highest")))
+        share = F.expr("(val - lowest) / (highest - lowest)")
+        fine_enough = played.where("NOT settled AND NOT too_coarse").select(*bins.columns)
+        bins = _binned(inside, F.floor(share * _SUBDIVISIONS)).unionByName(fine_enough)
+
+    mean, reach = F.col("kept_mean"), CENTRAL_95 * F.col("std_dev")
+    trimmed = reduce(DataFrame.unionByName, finished).where(F.col("n_values") >= min_values)
+    return trimmed.select(
+        *("an_code", "n_values", "n_kept", "rounds", mean.alias("mean"), "std_dev"),
+        (mean - reach).alias("lower_bound"),
+        (mean + reach).alias("upper_bound"),
+    )
+
+
+def _unit(magnitude: Column) -> Column:
+    """A power of two near the magnitude. In that unit, squares neither overflow nor vanish."""
+    return F.pow(2.0, clamp(F.zeroifnull(F.floor(F.log2(magnitude))), -1000, 1000))
+
+
+def _with_cell(measurements: DataFrame, relative_width: float) -> DataFrame:
+    size = F.zeroifnull(F.floor(F.log(F.abs("val")) / relative_width))
+    cell = 3 * size + F.signum("val").cast("long")
+    return measurements.select("an_code", "val", cell.alias("cell"))
+
+
+def _binned(values: DataFrame, *finer: Column) -> DataFrame:
+    unit = F.col("unit")
+    scaled, groups = F.col("val") / unit, values.withColumn("unit", _unit(F.abs("val")))
+    bins = groups.groupBy("an_code", "cell", unit, *finer).agg(
+        n_rows("n"),
+        F.min("val").alias("lowest"),
+        F.max("val").alias("highest"),
+        clamp(F.avg(scaled) * unit, F.min("val"), F.max("val")).alias("mean"),
+        (F.stddev_pop(scaled) * unit).alias("spread"),
     )
-    mean, reach = F.col("mean"), CENTRAL_95 * F.col("std_dev")
-    bounds = {"lower_bound": mean - reach, "upper_bound": mean + reach}
-    return trimmed.where(F.col("n_values") >= min_values).withColumns(bounds)
+    return bins.select("an_code", "cell", "n", "lowest", "highest", "mean", "spread")
 
 
 def _quantile(level: float) -> Column:
@@ -114,29 +139,39 @@ def _quantile(level: float) -> Column:
         F.max(F.when(F.col("n_below") <= place, F.col("val")))
         for place in (F.floor(position), F.ceil(position))
     )
-    return below + (position - F.floor(position)) * (above - below)
+    return 2 * (below / 2 + (position - F.floor(position)) * (above / 2 - below / 2))
 
 
 def _trim_bins(bins: pa.Table, max_deviations: float) -> pa.Table:
-    """Remove one test's outlying bins until none is left, or until a cut would split a bin."""
+    """Remove one test's outlying bins until none is left. A bin that is cut goes by its mean.
+
+    Gives the bins with those that are too coarse, or, if none was cut, one row with the outcome.
+    """
     bins = bins.sort_by("lowest")
-    n, lowest, highest, means, squares = (
-        bins[name].to_numpy() for name in ("n", "lowest", "highest", "mean", "squares")
-    )
-    kept, rounds = np.ones(len(bins), dtype=bool), 0
+    n = bins["n"].to_numpy()
+    measures = np.array([bins[name] for name in ("lowest", "highest", "mean", "spread")])
+    kept, settled, rounds = np.arange(len(bins)), True, 0
+    near_a_cut = np.zeros(len(bins), bool)
     while True:
-        n_kept, first, last = int(n[kept].sum()), lowest[kept][0], highest[kept][-1]
-        mean = min(max(np.average(means[kept], weights=n[kept]), first), last)
-        spread = squares[kept].sum() + n[kept] @ (means[kept] - mean) ** 2
-        std_dev = math.sqrt(spread / max(n_kept - 1, 1))
-        floor = max(first, mean - max_deviations * std_dev)
-        ceiling = min(last, mean + max_deviations * std_dev)
-        cut = kept & ((lowest < floor) | (highest > ceiling))
-        settled = not cut.any()
-        rounds += not settled
-        if settled or (cut & (highest >= floor) & (lowest <= ceiling)).any():
+        unit = 2.0 ** (math.frexp(np.abs(measures[:2, kept]).max())[1] - 1)
+        lowest, highest, means, spreads = measures[:, kept] / unit
+        n_kept = int(n[kept].sum())
+        mean = min(max(np.average(means, weights=n[kept]), lowest[0]), highest[-1])
+        std_dev = math.sqrt(n[kept] @ (spreads**2 + (means - mean) ** 2) / max(n_kept - 1, 1))
+        floor, ceiling = mean - max_deviations * std_dev, mean + max_deviations * std_dev
+        cut = (lowest < floor) | (highest > ceiling)
+        settled &= not (cut & (highest >= floor) & (lowest <= ceiling)).any()
+        staying = kept[(means >= floor) & (means <= ceiling)]
+        for end in (*staying[:1], *staying[-1:]):
+            near_a_cut[max(0, end - 2) : end + 3] = True
+        if len(staying) in (0, len(kept)):
             break
-        kept &= ~cut
-    progress = {"n_values": int(n.sum()), "rounds": rounds, "settled": settled, "n_kept": n_kept}
-    moments = {"mean": mean, "std_dev": std_dev, "floor": floor, "ceiling": ceiling}
-    return pa.Table.from_pylist([{"an_code": bins["an_code"][0].as_py(), **progress, **moments}])
+        kept, rounds = staying, rounds + 1
+
+    too_coarse = near_a_cut & (measures[0] < measures[1]) & (not settled)
+    bins = bins.append_column("too_coarse", pa.array(too_coarse))[: 1 if settled else None]
+    counts = {"n_values": int(n.sum()), "n_kept": n_kept, "rounds": np.int32(rounds)}
+    moments = {"kept_mean": mean * unit, "std_dev": std_dev * unit}
+    for name, value in {"settled": settled, **counts, **moments}.items():
+        bins = bins.append_column(name, pa.repeat(value, len(bins)))
+    return bins

@@ -3,13 +3,17 @@
 import bisect
 import random
 import statistics
+from unittest import mock
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from labscreen.operators import distributions, sketches
 from labscreen.plans import statistics as plans
 from labscreen.plans import statistics_sql
-from tests.support import clinic
+from labscreen.sources.scratch import materialize
 from tests.support.compare import assert_rows, rows_of
 from tests.support.sessions import MANY_TASKS, variant
 
@@ -56,21 +60,53 @@ def test_heavy_codes_among_more_patients_than_a_sketch_holds(spark):
     assert_heavy_codes(rows_of(sketches.heavy_patient_codes(staged)), true)
 
 
-def test_trimming_is_exact_when_the_cuts_fall_inside_bins(spark):
-    dice = random.Random(5)
-    kept = values = [1000 + dice.gauss(0, 0.01) / dice.uniform(0.02, 1) for _ in range(400)]
-    removals = 0
+def measured(spark, **values):
+    tests = [test for test, own in values.items() for _ in own]
+    table = pa.table({"an_code": tests, "val": np.concatenate([*values.values()], dtype=float)})
+    return spark.createDataFrame(table).withColumn("is_qualitative", F.lit(False))
+
+
+def trimmed(values, mean_of=statistics.mean, std_dev_of=statistics.stdev):
+    kept, removals = values, 0
     while True:
-        mean, std_dev = statistics.fmean(kept), statistics.stdev(kept)
+        mean, std_dev = float(mean_of(kept)), float(std_dev_of(kept))
         inside = [value for value in kept if abs(value - mean) <= 3 * std_dev]
         if len(inside) == len(kept):
-            break
+            bounds = mean - 1.96 * std_dev, mean + 1.96 * std_dev
+            return len(values), len(kept), removals, mean, std_dev, *bounds
         kept, removals = inside, removals + 1
 
-    lines = [clinic.line(row_id, "1", "HGB", repr(value)) for row_id, value in enumerate(values)]
-    bounds = mean - 1.96 * std_dev, mean + 1.96 * std_dev
-    assert removals > 1
+
+def test_trimming_is_exact_when_cuts_fall_inside_bins_or_squares_would_overflow(spark):
+    dice = random.Random(5)
+    tests = {
+        "narrow": [1000 + dice.gauss(0, 0.01) / dice.uniform(0.02, 1) for _ in range(400)],
+        "signed": [dice.gauss(0, 1) ** 3 for _ in range(20_000)],
+        "huge": [*map(float, range(40)), 1e200],
+        "extreme": [*map(float, range(40)), -1.7e308, 1e160, 5e-324],
+        "zeros": [0.0] * 30,
+    }
+    expected = {test: trimmed(values) for test, values in tests.items()}
+    assert expected["narrow"][2] > 1 and expected["huge"][:3] == (41, 40, 1)
+    found = distributions.trimmed_reference_intervals(measured(spark, **tests))
+    assert_rows(found, [(test, *outcome) for test, outcome in expected.items()])
+
+
+def test_a_million_five_digit_values_are_trimmed_in_few_scans(spark):
+    value = F.round(300 + 20 * F.randn(1) / F.sqrt(F.rand(2)), 2).alias("val")
+    rows = materialize(spark.range(10**6).select(value))
+    expected = trimmed(rows.toArrow()["val"].to_pylist(), np.mean, lambda v: np.std(v, ddof=1))
+    decoded = rows.withColumns({"an_code": F.lit("HGB"), "is_qualitative": F.lit(False)})
+    with mock.patch.object(distributions, "_binned", wraps=distributions._binned) as scans:
+        assert_rows(distributions.trimmed_reference_intervals(decoded), [("HGB", *expected)])
+    assert scans.call_count <= 3 < expected[2]
+
+
+def test_statistics_of_very_large_values_match_exact_arithmetic(spark):
+    tests = {"a": [1.0, 1e308, 1.5e308], "b": [1.0, 2.0, 1e200], "c": [-1.2e308, 1.1e308]}
+    found = distributions.value_statistics(measured(spark, **tests))
+    moments = statistics.mean, statistics.stdev, statistics.median
     assert_rows(
-        distributions.trimmed_reference_intervals(clinic.decoded(spark, lines)),
-        [("HGB", 400, len(kept), removals, mean, std_dev, *bounds)],
+        found.select("an_code", "mean", "std_dev", "p50"),
+        [(test, *(moment(values) for moment in moments)) for test, values in tests.items()],
     )
