@@ -6,7 +6,10 @@ from pyspark.sql import functions as F
 
 from labscreen.operators.history import greatest, least, total, with_history
 from labscreen.operators.skew import draw, lookup_join
+from labscreen.plans.sql_files import REPORT_FILE
 from labscreen.sources.scratch import materialize
+from labscreen.sources.sql_files import run_sql_file
+from tests.support import clinic
 from tests.support.compare import assert_rows, rows_of
 from tests.support.sessions import AS_ON_A_CLUSTER, MANY_TASKS, physical_plan, variant
 
@@ -85,3 +88,13 @@ def test_the_plan_stays_small_with_thousands_of_cuts(spark):
     found = with_history(rows, ["key"], ["id"], {"n_before": total(F.lit(1))})
     assert len(physical_plan(found)) < 50_000
     assert found.where("n_before = id").count() == 50_000
+
+
+def test_the_report_in_sql_spreads_the_positives_of_one_test_on_one_card(wide):
+    positives = "if(id % 9 = 0, 2, 1) AS pat_code", "'HBS' AS an_code", "'Y' AS simpl"
+    staged = wide.range(0, N_ROWS, 1, 24).selectExpr(*positives, "double(NULL) AS val")
+    lookups = {"test_catalog": clinic.catalog(wide), "patients": clinic.patients(wide)}
+    report = run_sql_file(wide, REPORT_FILE, {"staged_results": staged, **lookups})
+    plan = physical_plan(report)
+    assert plan.count("Range (") == 1 and "hashpartitioning(an_code" not in plan
+    assert report.count() == N_ROWS and largest_task(report) < N_ROWS / 6
