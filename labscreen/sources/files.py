@@ -53,13 +53,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
-def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """The name of the last file, in sort order, that matches a glob pattern."""
-    system, location = hadoop_location(spark, pattern)
-    matches = system.globStatus(location)
-    return matches[-1].getPath().getName() if matches else None
-
-
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     """The content of one small file."""
     system, location = hadoop_location(spark, path)

@@ -23,11 +23,20 @@ class Versions:
         self._spark = spark
         self.root = files.qualified(spark, root)
         self._notes = f"{self.root}/_versions"
+        self._newest = 0
 
     def current(self) -> dict:
         """The newest note, which is empty if nothing has been published."""
-        name = files.last_match(self._spark, f"{self._notes}/*.json")
-        return json.loads(files.read_bytes(self._spark, f"{self._notes}/{name}")) if name else {}
+        # The numbers have no gaps, so doubling and halving a step finds the last without a listing.
+        step = 1
+        while files.exists(self._spark, self._note(self._newest + step)):
+            self._newest, step = self._newest + step, 2 * step
+        while step := step // 2:
+            if files.exists(self._spark, self._note(self._newest + step)):
+                self._newest += step
+        if not self._newest:
+            return {}
+        return json.loads(files.read_bytes(self._spark, self._note(self._newest)))
 
     @contextmanager
     def new_folder(self, label: str) -> Iterator[OwnFolder]:
@@ -45,6 +54,9 @@ class Versions:
         draft = f"{self._notes}/{uuid.uuid4().hex}.draft"
         files.create_file(self._spark, draft, json.dumps({**note, "version": number}).encode())
         try:
-            files.move(self._spark, draft, f"{self._notes}/{number:010d}.json")
+            files.move(self._spark, draft, self._note(number))
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.root} was changed by another writer") from error
+
+    def _note(self, number: int) -> str:
+        return f"{self._notes}/{number:010d}.json"
