@@ -14,6 +14,7 @@ from labscreen.operators.screening import abnormal_only, decode_results
 from labscreen.sources.archive import unpack_workbooks
 from labscreen.sources.scratch import scratch_folder
 from labscreen.sources.tables import ParquetTable
+from labscreen.vocabulary import REPORT_FILE
 
 
 class Inputs:
@@ -104,6 +105,10 @@ class Workspace:
         """A path inside the folder."""
         return f"{self.root}/{name}"
 
+    def report_file(self, folder: str = "report") -> str:
+        """The path at which every run leaves its report."""
+        return self.path(f"{folder}/{REPORT_FILE}")
+
     def table(self, name: str, schema: StructType | None = None) -> ParquetTable:
         """A table inside the folder."""
         return ParquetTable(self._spark, self.path(name), schema)
@@ -124,4 +129,4 @@ class Workspace:
         """The whole job, with both its tables and its report inside the folder."""
         staging = self.table("staged", schemas.STAGED)
         decoded = self.table("decoded", schemas.DECODED)
-        return ScreeningRun(self._spark, rules, staging, decoded, self.path("report"))
+        return ScreeningRun(self._spark, rules, staging, decoded, self.report_file())

@@ -15,7 +15,7 @@ def abnormal_report(spark: SparkSession, data_dir: str, output: str | None = Non
 
     A line has the phone, the name, the test and the verdict. Gives the exported lines.
     """
-    data, path = Inputs(spark, data_dir), Workspace(spark, output).path("report")
+    data, path = Inputs(spark, data_dir), Workspace(spark, output).report_file()
     return export_report(data.staged, data.catalog, data.patients, path).rows
 
 
@@ -23,7 +23,7 @@ def abnormal_report_distinct_tests(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Export the report without patients whose abnormal results are all of one test."""
-    data, path = Inputs(spark, data_dir), Workspace(spark, output).path("distinct_tests_report")
+    data, path = Inputs(spark, data_dir), Workspace(spark, output).report_file("distinct_tests")
     return export_report(data.staged, data.catalog, data.patients, path, distinct_tests=True).rows
 
 

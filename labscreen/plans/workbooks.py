@@ -72,5 +72,6 @@ def xlsx_export_split(
 ) -> DataFrame:
     """Export all decoded results as workbooks of a handy size, and read them back."""
     data, path = Inputs(spark, data_dir), Workspace(spark, output).path("decoded_workbooks")
-    write_xlsx(data.decoded.select(*schemas.DECODED_BY_ID.names), path, max_rows=max_rows)
+    decoded = data.decoded.select(*schemas.DECODED_BY_ID.names)
+    write_xlsx(decoded, path, max_rows=max_rows, any_order=True)
     return read_export(spark, path)

@@ -1,53 +1,66 @@
 """Reading one sheet of many xlsx files as rows of text.
 
-Spark lists the files and packs them into tasks, and each task parses its own. A workbook cannot be
+The executors list the files, and each task reads and parses its own. A workbook cannot be
 split, but a sheet ends at about a million rows, which bounds the work that one file can cause.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import replace
 from functools import partial
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from labscreen.functions.cells import mask_tokens
-from labscreen.operators.columns import constant_rows, named
-from labscreen.sources import files
+from labscreen.operators.columns import named
+from labscreen.sources.folders import Listing, list_files
 from labscreen.sources.xlsx_format import WorkbookFault, read_sheet
 from labscreen.vocabulary import MISSING_MARKERS, RESULT_HEADERS, RESULT_SHEET
 
 Headers = Mapping[str, Sequence[str]]
 
+_XLSX = r"(?i)\.xlsx$"
 _LISTING = {"pathGlobFilter": "*.[xX][lL][sS][xX]", "recursiveFileLookup": "true"}
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
+# Spark does not take a name for hidden if it looks like a partition or a folder of metadata.
+_HIDDEN = r"/(\.|_[^/=]*$|_(?!metadata|common_metadata)[^/=]*/)"
+_FILE_NAME_ENCODING = "UTF-8"
 _BATCH_ROWS = 10_000
 
 
 def workbook_files(spark: SparkSession, path: str) -> DataFrame:
-    """``source_file`` and ``content`` of one xlsx file, or of all under a folder."""
-    found = spark.read.format("binaryFile").options(**_LISTING).load(path)
-    return _with_source_file(found).unionByName(empty_workbook_files(spark, path))
+    """``source_file`` and ``content`` of one xlsx file, or of all under a folder, by any name."""
+    return list_files(spark, path, _XLSX).contents()
 
 
 def arriving_workbook_files(
     spark: SparkSession, folder: str, max_files_per_batch: int | None = None
 ) -> DataFrame:
-    """``workbook_files`` as a stream, without the empty ones. Files must be moved in whole."""
-    _checked_listing(spark, folder)
+    """``workbook_files`` as a stream, but for ``overlooked_workbooks``. Move files in whole."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE).options(**_LISTING)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     # A moved file keeps its modification time, and by default one older than a week is skipped.
-    return _with_source_file(reader.option("maxFileAge", "36500d").load(folder))
+    arriving = reader.option("maxFileAge", "36500d").load(folder)
+    return arriving.selectExpr("path AS source_file", "content")
 
 
-def empty_workbook_files(spark: SparkSession, path: str) -> DataFrame:
-    """The xlsx files of length zero, which Spark's file sources pass over in silence."""
-    empty = [(name, None) for name, size in _checked_listing(spark, path).items() if size == 0]
-    return constant_rows(spark, empty, "source_file string, content binary")
+def overlooked_workbooks(spark: SparkSession, folder: str) -> Listing:
+    """The xlsx files that a stream passes over in silence: empty ones, and those named _* or .*
+
+    Outside a UTF-8 locale Java also overlooks local files with Cyrillic names. A later start might
+    see those and load them again, so they are an error.
+    """
+    listing = list_files(spark, folder, _XLSX)
+    encoding = spark._jvm.System.getProperty("sun.jnu.encoding")
+    if listing.root.startswith("file:") and encoding != _FILE_NAME_ENCODING:
+        if unusual := listing.entries.where(F.col("name").rlike(r"\P{ASCII}")).first():
+            path = listing.root + unusual.name
+            raise OSError(f"Spark cannot see {path}; start it with LC_ALL=C.UTF-8")
+    overlooked = (F.col("size") == 0) | F.col("name").rlike(_HIDDEN)
+    return replace(listing, entries=listing.entries.where(overlooked))
 
 
 def scan_workbooks(
@@ -84,6 +97,13 @@ def sheet_rows(scan: DataFrame) -> DataFrame:
     return scan.where(F.isnotnull("sheet_row")).drop("fault", "detail")
 
 
+def all_sheet_rows(scan: DataFrame) -> DataFrame:
+    """The rows of all the workbooks. One that could not be read fails the job with its name."""
+    failure = F.raise_error(F.concat_ws(": ", "source_file", "detail"))
+    checked = F.when(F.isnull("fault"), F.col("sheet_row")).otherwise(failure)
+    return sheet_rows(scan.withColumn("sheet_row", checked))
+
+
 def faulty_workbooks(scan: DataFrame) -> DataFrame:
     """``source_file``, ``status`` and ``detail`` of the workbooks that could not be read."""
     faulty = scan.where(F.isnotnull("fault"))
@@ -103,33 +123,8 @@ def read_xlsx(
     A file that cannot be read fails the job with its name. To go on without such files, use
     ``scan_workbooks``, which also explains the parameters.
     """
-    scan = scan_workbooks(workbook_files(spark, path), sheet, columns, missing, keep_blank_rows)
-    failure = F.raise_error(F.concat_ws(": ", "source_file", "detail"))
-    checked = F.when(F.isnull("fault"), F.col("sheet_row")).otherwise(failure)
-    return sheet_rows(scan.withColumn("sheet_row", checked))
-
-
-def _checked_listing(spark: SparkSession, path: str) -> dict[str, int]:
-    """The size of every xlsx file at a path. Fails if Spark would not see them by their names."""
-    root = files.qualified(spark, path)
-    system, start = files.arrow_location(root)
-    entry = system.get_file_info(start)
-    listed = [entry] if entry.is_file else system.get_file_info(FileSelector(start, recursive=True))
-    below = {found.path.removeprefix(start): found.size for found in listed if found.is_file}
-    sizes = {
-        root + rest: size
-        for rest, size in below.items()
-        if (root + rest).lower().endswith(".xlsx") and "/." not in rest and "/_" not in rest
-    }
-    # Outside a UTF-8 locale Java leaves local files with Cyrillic names out of its listings.
-    unusual = next((name for name in sizes if not name.isascii()), None)
-    if unusual and not files.exists(spark, unusual):
-        raise OSError(f"Spark cannot see {unusual}; start it with LC_ALL=C.UTF-8")
-    return sizes
-
-
-def _with_source_file(binary_files: DataFrame) -> DataFrame:
-    return binary_files.selectExpr("path AS source_file", "content")
+    found = workbook_files(spark, path)
+    return all_sheet_rows(scan_workbooks(found, sheet, columns, missing, keep_blank_rows))
 
 
 def _parse(

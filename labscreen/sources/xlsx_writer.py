@@ -17,18 +17,20 @@ from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from labscreen.operators.columns import constant_rows
 from labscreen.operators.skew import lookup_join
 from labscreen.sources import files
+from labscreen.sources.export_place import ExportPlace
 from labscreen.sources.files import arrow_location
 from labscreen.sources.scratch import OwnFolder, materialize_counted
-from labscreen.sources.versions import Versions
 from labscreen.sources.xlsx_format import SheetWriter
-from labscreen.sources.xlsx_reader import read_xlsx
+from labscreen.sources.xlsx_reader import all_sheet_rows, scan_workbooks
 from labscreen.vocabulary import REPORT_SHEET
 
 # The rows of a sheet, less the header.
@@ -38,6 +40,9 @@ HANDY_ROWS = 50_000
 
 _SHEET_NAME = re.compile(r"[^\\/?*:\[\]]{1,31}")
 _CELL_TYPES = (T.StringType, T.IntegralType, T.DoubleType, T.BooleanType)
+_MANIFEST = pa.schema(
+    dict.fromkeys(("draft", "number", "subfolder", "value"), pa.string()) | {"n": pa.int64()}
+)
 _POSITION = "_position"
 # Spark's ranges are only roughly equal. Aiming below the limit spares most a second workbook.
 _FILL = 0.8
@@ -59,6 +64,7 @@ def write_xlsx(
     max_rows: int = MAX_SHEET_ROWS,
     order_by: Sequence[str] = (),
     folder_by: str | None = None,
+    any_order: bool = False,
 ) -> Export:
     """Export the rows in place of the previous export at ``path``.
 
@@ -66,41 +72,44 @@ def write_xlsx(
     under it. Rows that fit one sheet give one workbook, and no rows give one with only the header.
     The rows follow ``order_by`` and otherwise keep their order, from one workbook to the next too.
 
-    With ``folder_by``, each value of that column gets a folder of its own workbooks.
+    With ``any_order`` each task instead writes the rows that it has, so nothing is copied or
+    shuffled. With ``folder_by``, each value of that column gets a folder of its own workbooks.
 
-    An export lies in ``path/export-<number>-...``, and the highest number is the current one. A
-    failed export leaves nothing behind, so the previous one stays current.
+    ``path`` is a folder, or the first workbook itself if it ends in .xlsx. The previous workbooks
+    make way only when all new ones are written, so a failed export leaves them as they were.
     """
     if not 0 < max_rows <= MAX_SHEET_ROWS:
         raise ValueError(f"max_rows must be between 1 and {MAX_SHEET_ROWS}")
     if not _SHEET_NAME.fullmatch(sheet):
         raise ValueError(f"'{sheet}' cannot be the name of a sheet")
     spark, names = rows.sparkSession, rows.columns
-    versions = Versions(spark, path)
-    previous = versions.current()
+    place = ExportPlace(spark, path)
+    previous = place.versions.current()
 
     # Headers may be any text and may repeat, so from here on the columns go by their places.
-    numbered = rows.toDF(*map(_column_at, range(len(names))))
-    positioned = numbered.withColumn(_POSITION, F.monotonically_increasing_id())
-    stored, n_rows = materialize_counted(positioned)
+    arranged = rows.toDF(*map(_column_at, range(len(names))))
     folder_column = _column_at(names.index(folder_by)) if folder_by else None
     order = [_column_at(names.index(name)) for name in (folder_by, *order_by) if name]
-    n_tasks = 1 if n_rows <= max_rows else math.ceil(n_rows / (_FILL * max_rows))
-    arranged = _as_cells(_in_ranges(stored, n_tasks, order), folder_column)
-
-    drafts = OwnFolder(spark, versions.root, "_drafts")
-    export = OwnFolder(spark, versions.root, f"export-{previous.get('version', 0) + 1:06d}")
-    drafter = _Drafter(drafts.path, sheet, _headers(names, folder_by), max_rows, folder_column)
+    if not any_order:
+        positioned = arranged.withColumn(_POSITION, F.monotonically_increasing_id())
+        stored, n_rows = materialize_counted(positioned)
+        n_tasks = 1 if n_rows <= max_rows else math.ceil(n_rows / (_FILL * max_rows))
+        rows, arranged = stored.drop(_POSITION).toDF(*names), _in_ranges(stored, n_tasks, order)
+    elif order:
+        arranged = arranged.sortWithinPartitions(*order)
+
+    drafts = OwnFolder(spark, place.versions.root, "drafts")
+    record = OwnFolder(spark, place.versions.root, f"export-{previous.get('version', 0) + 1:06d}")
+    headers = _headers(names, folder_by)
+    drafter = _Drafter(drafts.path, sheet, headers, max_rows, folder_column, folder_by)
     try:
         files.make_folder(spark, drafts.path)
-        # As with Spark's own writers, the tasks report back one message per file, and no rows.
-        written = arranged.mapInArrow(drafter.draft_all, "draft string, value string").collect()
-        values = _gather(spark, drafter, written, export.path, folder_by)
+        n_rows = _draft_and_place(_as_cells(arranged, folder_column), drafter, place, record.path)
     finally:
         drafts.discard()
-    note = {"folder": export.name, "sheet": sheet, "schema": rows.schema.jsonValue()}
-    versions.publish({**note, "folder_by": folder_by, "values": values}, after=previous)
-    return Export(export.path, stored.drop(_POSITION).toDF(*names), n_rows)
+    note = {"record": record.name, "sheet": sheet, "schema": rows.schema.jsonValue()}
+    place.versions.publish({**note, "folder_by": folder_by}, after=previous)
+    return Export(place.folder, rows, n_rows)
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
@@ -108,27 +117,29 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
 
     Arrays, maps and structs come back as the text that they were written as.
     """
-    versions = Versions(spark, path)
-    note = versions.current()
+    place = ExportPlace(spark, path)
+    note = place.versions.current()
     if not note:
         raise FileNotFoundError(f"There is no export at {path}")
     schema, folder_by = T.StructType.fromJson(note["schema"]), note["folder_by"]
     if len(set(schema.names)) < len(schema):
         raise ValueError(f"The columns of the export at {path} cannot be told apart by header")
     columns = {column: [title] for column, title in _headers(schema.names, folder_by).items()}
-    folder = f"{versions.root}/{note['folder']}"
-    cells = read_xlsx(spark, folder, note["sheet"], columns, missing=(), keep_blank_rows=True)
-    cells = cells.withColumn("workbook", F.substring_index("source_file", f"{note['folder']}/", -1))
+    found = place.workbooks().contents()
+    scan = scan_workbooks(found, note["sheet"], columns, missing=(), keep_blank_rows=True)
+    name = F.substr("source_file", F.lit(len(place.folder) + 2))
+    cells = all_sheet_rows(scan).withColumn("workbook", name)
     if folder_by:
-        layout = f"subfolder string, {_column_at(schema.names.index(folder_by))} string"
-        values = constant_rows(spark, note["values"].items(), layout)
+        manifest = _manifest(spark, f"{place.versions.root}/{note['record']}")
+        value = F.col("value").alias(_column_at(schema.names.index(folder_by)))
+        values = manifest.select("subfolder", value).distinct()
         placed = cells.withColumn("subfolder", F.substring_index("workbook", "/", 1))
-        cells = lookup_join(placed, values, "subfolder", "left")
+        cells = lookup_join(placed, values, "subfolder", "left", bounded_by=manifest)
     typed = [
-        F.col(_column_at(place))
+        F.col(_column_at(number))
         .cast(field.dataType if isinstance(field.dataType, T.AtomicType) else "string")
         .alias(field.name)
-        for place, field in enumerate(schema)
+        for number, field in enumerate(schema)
     ]
     return cells.select(*typed, *(c for c in ("workbook", "sheet_row") if c not in schema.names))
 
@@ -142,24 +153,30 @@ class _Drafter:
     headers: dict[str, str]
     max_rows: int
     folder_column: str | None
+    folder_by: str | None
 
     def draft_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One output row per workbook written: its path, and the value of its folder."""
-        for (value, _), pieces in groupby(self._by_workbook(batches), key=itemgetter(0)):
-            draft = self.draft(piece for _, piece in pieces)
-            yield pa.record_batch({"draft": [draft], "value": pa.array([value], pa.string())})
-
-    def draft(self, pieces: Iterable[pa.RecordBatch]) -> str:
-        """Write one workbook and return its path."""
-        path = f"{self.folder}/{uuid.uuid4().hex}.draft"
-        system, location = arrow_location(path)
+        """One row of the manifest per workbook written. Their numbers sort as the rows did."""
+        task, workbooks = TaskContext.get().partitionId(), self._by_workbook(batches)
+        for count, ((value, _), pieces) in enumerate(groupby(workbooks, key=itemgetter(0))):
+            draft, n_rows = self.draft(piece for _, piece in pieces)
+            number = f"{task:06d}_{count:06d}" if count else f"{task:06d}"
+            subfolder = _folder_name(self.folder_by, value) if self.folder_by else None
+            entry = [[draft], [number], [subfolder], [value], [n_rows]]
+            yield pa.record_batch(entry, schema=_MANIFEST)
+
+    def draft(self, pieces: Iterable[pa.RecordBatch]) -> tuple[str, int]:
+        """Write one workbook, and return its name in the folder and its number of rows."""
+        name, n_rows = f"/{uuid.uuid4().hex}.draft", 0
+        system, location = arrow_location(self.folder + name)
         with (
             system.open_output_stream(location) as sink,
             SheetWriter(sink, self.sheet, list(self.headers.values())) as writer,
         ):
             for piece in pieces:
                 writer.append([piece[column] for column in self.headers])
-        return path
+                n_rows += len(piece)
+        return name, n_rows
 
     def _by_workbook(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         """Slices of the batches, each with its folder's value and its workbook's number there."""
@@ -210,21 +227,24 @@ def _as_cells(rows: DataFrame, folder_column: str | None) -> DataFrame:
     return rows.withColumns({name: F.col(name).cast("string") for name in as_text})
 
 
-def _gather(
-    spark: SparkSession, drafter: _Drafter, written: list, export: str, folder_by: str | None
-) -> dict:
-    """Make the drafts the export, all at once. Returns the value that each subfolder stands for."""
-    if not written:
-        written, folder_by = [(drafter.draft([]), None)], None
-    accepted, values = f"{drafter.folder}/accepted", {}
-    for number, (draft, value) in enumerate(written):
-        folder = accepted
-        if folder_by:
-            name = _folder_name(folder_by, value)
-            values[name], folder = value, f"{accepted}/{name}"
-        files.move(spark, draft, f"{folder}/part-{number:06d}.xlsx")
-    files.move(spark, accepted, export)
-    return values
+def _draft_and_place(cells: DataFrame, drafter: _Drafter, place: ExportPlace, record: str) -> int:
+    """Write drafts, and put those that Spark accepted in place. Returns the number of rows."""
+    spark, seen = cells.sparkSession, Observation()
+    drafted = cells.mapInArrow(drafter.draft_all, from_arrow_schema(_MANIFEST))
+    totals = F.min("number").alias("first"), F.sum("n").alias("n")
+    drafted.observe(seen, *totals).write.parquet(f"{record}/manifest")
+    manifest, first = _manifest(spark, record), seen.get["first"]
+    if first is None:
+        (header_only, _), first = drafter.draft([]), "0"
+        manifest = constant_rows(spark, [(header_only, first, None, None, 0)], manifest.schema)
+    name = F.concat_ws("/", F.lit(""), "subfolder", place.file_name(F.col("number"), first))
+    moves = manifest.select("draft", name.alias("name"))
+    place.take_over(moves, drafter.folder, attic=f"{record}/replaced")
+    return seen.get["n"] or 0
+
+
+def _manifest(spark: SparkSession, record: str) -> DataFrame:
+    return spark.read.schema(from_arrow_schema(_MANIFEST)).parquet(f"{record}/manifest")
 
 
 def _folder_name(column: str, value: str | None) -> str:

@@ -12,6 +12,7 @@ RESULT_HEADERS = {
 
 # The sheet of an exported workbook.
 REPORT_SHEET = "report"
+REPORT_FILE = "report.xlsx"
 
 # How laboratories spell the outcome of a qualitative test, and the flags it is stored as.
 NEGATIVE_WORDS = ("Отриц.", "Отр", "-")

@@ -44,7 +44,7 @@ def test_a_failed_phase_ends_the_run_before_later_ones_write(spark, run, out):
 
 def test_a_missing_input_folder_does_not_empty_the_tables(spark, run, out):
     run.staging.replace(clinic.staged(spark))
-    with pytest.raises(AnalysisException, match="mistyped"):
+    with pytest.raises(FileNotFoundError, match="mistyped"):
         run.from_workbooks(out.path("mistyped"), out.refusals())
     assert run.staging.read().count() == 24
 

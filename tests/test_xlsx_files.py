@@ -10,7 +10,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from labscreen.operators.columns import constant_rows
-from labscreen.sources import files, xlsx_reader, xlsx_writer
+from labscreen.sources import folders, xlsx_reader, xlsx_writer
 from labscreen.sources.xlsx_reader import read_xlsx
 from labscreen.sources.xlsx_writer import Export, read_export, write_xlsx
 from tests.support.compare import assert_rows
@@ -63,12 +63,19 @@ def test_a_plain_read_fails_on_such_a_file(spark, tmp_path):
         read_xlsx(spark, folder).select("val").count()
 
 
-def test_files_whose_names_spark_cannot_see_are_an_error(spark, tmp_path, monkeypatch):
-    folder = deliver(tmp_path, **{"выгрузка": workbook()})
-    monkeypatch.setattr(files, "exists", lambda spark, path: path.isascii())
-    for find in (xlsx_reader.workbook_files, xlsx_reader.arriving_workbook_files):
-        with pytest.raises(OSError, match="выгрузка.xlsx; start it with LC_ALL"):
-            find(spark, folder)
+def test_no_name_hides_a_workbook(spark, tmp_path):
+    names = {"a": 1, "_lab7": 2, ".late": 3, "[x]*": 4}
+    deliver(tmp_path, **{name: workbook((code, "A", 1)) for name, code in names.items()})
+    deliver(tmp_path / "_old" / ".older", a=workbook((5, "A", 1)))
+    assert_rows(read_xlsx(spark, str(tmp_path)).select("pat_code"), zip("12345"))
+
+
+def test_files_whose_names_a_stream_cannot_see_are_an_error(spark, tmp_path, monkeypatch):
+    folder = deliver(tmp_path, **{"выгрузка": workbook((1, "A", 1))})
+    monkeypatch.setattr(xlsx_reader, "_FILE_NAME_ENCODING", "another")
+    assert read_xlsx(spark, folder).count() == 1
+    with pytest.raises(OSError, match="выгрузка.xlsx; start it with LC_ALL"):
+        xlsx_reader.overlooked_workbooks(spark, folder)
 
 
 def test_values_come_back_with_their_types(spark, tmp_path):
@@ -126,23 +133,49 @@ def test_an_export_replaces_the_previous_one(spark, tmp_path):
     write_xlsx(spark.range(5), str(tmp_path), max_rows=2)
     write_xlsx(spark.range(7, 8), str(tmp_path))
     assert_rows(read_export(spark, str(tmp_path)), [(7, "part-000000.xlsx", 2)])
+    assert [exported_rows(path) for path in tmp_path.rglob("*")] == [[("id",), ("7",)]]
+
+
+def test_a_laboratory_without_new_rows_keeps_no_old_workbook(spark, tmp_path):
+    for labs in (spark.range(3), spark.range(1, 2)):
+        write_xlsx(labs.selectExpr("id AS lab", "id"), str(tmp_path), folder_by="lab")
+    [path] = tmp_path.rglob("*.xlsx")
+    assert (path.parent.name, exported_rows(path)) == ("lab=1", [("id",), ("1",)])
+
+
+def test_a_named_workbook_stays_at_its_path_and_other_files_are_left_alone(spark, tmp_path):
+    folder = deliver(tmp_path / "public", **{"calls-2024": b"mine", "part-000001": b"mine"})
+    path, others = Path(folder, "calls.xlsx"), set(Path(folder).iterdir())
+    write_xlsx(spark.range(5), str(path), max_rows=2)
+    assert exported_rows(path)[1] == ("0",) and len(list(Path(folder).glob("calls.part-*"))) >= 2
+    write_xlsx(spark.range(0), str(path))
+    assert exported_rows(path) == [("id",)]
+    assert set(tmp_path.rglob("*.xlsx")) == set(Path(folder).iterdir()) == others | {path}
+    assert all(other.read_bytes() == b"mine" for other in others)
+
+
+def test_rows_in_any_order_are_written_by_the_tasks_that_have_them(spark, tmp_path):
+    export = write_xlsx(spark.range(0, 12, 1, 2), str(tmp_path), max_rows=4, any_order=True)
+    sheets = [[int(n) for (n,) in exported_rows(path)[1:]] for path in workbooks_of(export)]
+    assert (export.n_rows, sheets) == (12, [[0, 1, 2, 3], [4, 5], [6, 7, 8, 9], [10, 11]])
 
 
 def test_a_failed_export_leaves_only_the_previous_one(spark, tmp_path, monkeypatch):
     write_xlsx(spark.range(1), str(tmp_path))
-    before = sorted(tmp_path.rglob("*"))
-    with pytest.raises(Exception, match=POWER_CUT):
-        write_xlsx(failing(spark.range(9)), str(tmp_path))
-
-    def move_only_the_first(spark, source, target, move=files.move):
-        if not target.endswith("0.xlsx"):
+    before = {path: path.read_bytes() for path in tmp_path.rglob("*")}
+    for any_order in (False, True):
+        with pytest.raises(Exception, match=POWER_CUT):
+            write_xlsx(failing(spark.range(9)), str(tmp_path), any_order=any_order)
+
+    def place_only_the_first(moves, source, target, move=folders.move_files):
+        move(moves.limit(1) if "drafts" in source else moves, source, target)
+        if "drafts" in source:
             raise OSError(POWER_CUT)
-        move(spark, source, target)
 
-    monkeypatch.setattr(files, "move", move_only_the_first)
+    monkeypatch.setattr(folders, "move_files", place_only_the_first)
     with pytest.raises(OSError, match=POWER_CUT):
         write_xlsx(spark.range(9), str(tmp_path), max_rows=3)
-    assert sorted(tmp_path.rglob("*")) == before
+    assert {path: path.read_bytes() for path in tmp_path.rglob("*")} == before
 
 
 def test_workbooks_of_a_lost_task_are_not_exported(spark, tmp_path, monkeypatch):
@@ -152,8 +185,8 @@ def test_workbooks_of_a_lost_task_are_not_exported(spark, tmp_path, monkeypatch)
             raise RuntimeError(POWER_CUT)
 
     monkeypatch.setattr(xlsx_writer._Drafter, "draft_all", draft_all)
-    write_xlsx(spark.range(20), str(tmp_path), max_rows=10)
-    assert_rows(read_export(spark, str(tmp_path)).select("id"), [(n,) for n in range(20)])
+    write_xlsx(spark.range(20), f"{tmp_path}/out", max_rows=10)
+    assert_rows(read_export(spark, f"{tmp_path}/out").select("id"), [(n,) for n in range(20)])
     assert not list(tmp_path.rglob("*.draft"))
 
 
