@@ -1,63 +1,105 @@
-"""A staging table that takes the laboratories' corrections."""
+"""Tables that take the laboratories' corrections, at a cost that follows the corrections."""
 
-import math
-from collections.abc import Collection
+import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from labscreen import schemas
 from labscreen.operators import corrections as rules
-from labscreen.operators.cleaning import check_results
-from labscreen.sources.tables import ParquetTable
+from labscreen.operators.cleaning import accepted_rows, check_results, rejected_rows
+from labscreen.operators.columns import conform
+from labscreen.sources.tables import LoadResult, ParquetTable, Table
 from labscreen.vocabulary import USUAL_SPELLING, Spelling
 
-MAX_BLOCKS = 4096
+_DELTA = "delta-"
 
 
-class CorrectableTable:
-    """Staged rows, stored in blocks of consecutive ``row_id`` values.
-
-    A merge rewrites only the blocks that it corrects. Corrections follow their results closely, so
-    those are few. Each row remembers the correction that made it, and a withdrawn row stays as a
-    hidden marker, so that a late older message cannot undo a newer one.
+class VersionedRows:
+    """Rows by ``row_id``, with their corrections stored beside them and applied on reading.
 
-    Invalid corrections go to the table ``quarantine``.
+    Each row remembers the correction that made it, and a withdrawn row stays as a hidden marker. So
+    a late older message cannot undo a newer one, and a correction may come before its row.
     """
 
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        self._schema = schema
+        self.table = ParquetTable(spark, path, schema)
+
+    def read(self) -> DataFrame:
+        """The winning version of each row that is not withdrawn."""
+        return self._winners().where(~F.col("withdrawn"))
+
+    def add(self, rows: DataFrame, part: str) -> LoadResult:
+        """Add uncorrected rows, in place of any that were added under this name before."""
+        return self.table.append(rules.uncorrected(rows, self._schema), part)
+
+    def correct(self, versions: DataFrame) -> LoadResult:
+        """Store the last of the given versions of each row. No stored row is read or rewritten."""
+        latest = rules.latest_versions(conform(versions, self._schema))
+        return self.table.append(latest, f"{_DELTA}{uuid.uuid4().hex}")
+
+    def tidy(self, max_deltas: int = 16, max_share: float = 0.25) -> None:
+        """Merge the deltas if they are many, and fold them in once they are that share of all."""
+        deltas = self._deltas()
+        if len(deltas) <= max_deltas:
+            return
+        stored = self.table.read(deltas)
+        if stored.count() > max_share * self.table.read().count():
+            self.table.replace(self._winners())
+        else:
+            self.table.rewrite(deltas, rules.latest_versions(stored), F.lit(min(deltas)))
+
+    def _deltas(self) -> set[str]:
+        return {part for part in self.table.parts() if part.startswith(_DELTA)}
+
+    def _winners(self) -> DataFrame:
+        deltas = self._deltas()
+        base = self.table.read(self.table.parts() - deltas)
+        return rules.apply_corrections(base, self.table.read(deltas))
+
+
+class CorrectableTable:
+    """Staged rows that corrections update, insert and delete. Invalid ones go to ``quarantine``."""
+
     def __init__(self, spark: SparkSession, path: str, spelling: Spelling = USUAL_SPELLING):
         self._spelling = spelling
-        self.versions = ParquetTable(spark, f"{path}/rows", schemas.RESULT_VERSIONS)
+        self.versions = VersionedRows(spark, f"{path}/rows", schemas.RESULT_VERSIONS)
         self.quarantine = ParquetTable(spark, f"{path}/invalid", schemas.INVALID_CORRECTIONS)
 
     def read(self) -> DataFrame:
         """The rows as corrected so far, each with its winning ``correction_id`` or null."""
-        return rules.standing_results(self.versions.read())
+        return self.versions.read().select(*schemas.STAGED_CORRECTED.names)
+
+    def replace(self, staged: DataFrame) -> LoadResult:
+        """Put uncorrected rows in place of all present rows and corrections."""
+        return self.versions.table.replace(rules.uncorrected(staged))
 
-    def start_from(self, staged: DataFrame, min_block_rows: int = 100_000) -> None:
-        """Replace all rows with uncorrected ones, and lay the blocks over their range of ids."""
-        lowest, highest, size = staged.agg(F.min("row_id"), F.max("row_id"), F.count("*")).first()
-        n_blocks = min(math.ceil(size / min_block_rows), MAX_BLOCKS)
-        layout = {"lowest": lowest, "highest": highest, "n_blocks": n_blocks}
-        self._store(self.versions.parts(), rules.uncorrected(staged), layout)
+    def append(self, staged: DataFrame) -> LoadResult:
+        """Add rows with new ids. Corrections that came ahead of them apply."""
+        return self.versions.add(staged, uuid.uuid4().hex)
 
     def merge(self, corrections: DataFrame) -> None:
-        """Update, insert and delete rows, all at once. Merging the same again changes nothing."""
+        """Update, insert and delete rows, all at once. Merging the same again changes no row."""
         checked = check_results(corrections, self._spelling)
         invalid = rules.invalid_corrections(checked)
         self.quarantine.append(invalid.join(self.quarantine.read(), "correction_id", "anti"))
-
-        layout = self.versions.properties()
-        touched = {name for (name,) in corrections.select(_block(layout)).distinct().collect()}
-        valid = rules.valid_corrections(checked)
-        self._store(touched, rules.apply_corrections(self.versions.read(touched), valid), layout)
-
-    def _store(self, blocks: Collection[str], rows: DataFrame, layout: dict) -> None:
-        gathered = rows.withColumn("block", _block(layout)).hint("rebalance", "block")
-        self.versions.rewrite(blocks, gathered, F.col("block"), properties=layout)
-
-
-def _block(layout: dict) -> Column:
-    """The name of a row's block. Ids outside the layout's range share a block at either end."""
-    grid = (F.lit(layout.get(key)) for key in ("lowest", "highest", "n_blocks"))
-    return F.zeroifnull(F.width_bucket("row_id", *grid)).cast("string")
+        self.versions.correct(rules.valid_corrections(checked))
+        self.versions.tidy()
+
+
+def refresh_history(
+    raw: DataFrame,
+    corrections: DataFrame,
+    history: Table,
+    quarantine: Table,
+    invalid: Table,
+    spelling: Spelling = USUAL_SPELLING,
+) -> LoadResult:
+    """Replace the table of all versions of all results, and the two tables of what was unusable."""
+    results, messages = check_results(raw, spelling), check_results(corrections, spelling)
+    quarantine.replace(rejected_rows(results))
+    invalid.replace(rules.invalid_corrections(messages))
+    valid = rules.valid_corrections(messages)
+    return history.replace(rules.result_history(accepted_rows(results), valid))

@@ -9,21 +9,24 @@ that correction has ``withdrawn`` it.
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from labscreen import schemas
 from labscreen.operators.cleaning import as_written, check_results
 from labscreen.operators.columns import conform
 from labscreen.operators.groups import last_per_group
+from labscreen.operators.history import greatest, total, with_history
 from labscreen.operators.screening import decode_results, findings, report_lines
+from labscreen.sources.scratch import materialize
 
 SET = "set"
 WITHDRAW = "withdraw"
 
 
-def uncorrected(staged: DataFrame) -> DataFrame:
+def uncorrected(staged: DataFrame, schema: StructType = schemas.RESULT_VERSIONS) -> DataFrame:
     """Staged rows as their first versions, which any correction beats."""
     origin = {"issued_at": F.lit(None), "correction_id": F.lit(None), "withdrawn": F.lit(False)}
-    return conform(staged.withColumns(origin), schemas.RESULT_VERSIONS)
+    return conform(staged.withColumns(origin), schema)
 
 
 def valid_corrections(checked: DataFrame) -> DataFrame:
@@ -47,9 +50,41 @@ def apply_corrections(versions: DataFrame, valid: DataFrame) -> DataFrame:
     """
     corrected = F.isnotnull("correction_id")
     contenders = versions.where(corrected).unionByName(valid)
-    winners = last_per_group(contenders, ["row_id"], ["issued_at", "correction_id"])
-    untouched = versions.where(~corrected).join(valid.select("row_id").distinct(), "row_id", "anti")
-    return untouched.unionByName(winners)
+    contested = contenders.select("row_id").distinct()
+    untouched = versions.where(~corrected).join(contested, "row_id", "anti")
+    return untouched.unionByName(latest_versions(contenders))
+
+
+def latest_versions(corrected: DataFrame) -> DataFrame:
+    """Of the versions that corrections gave, the winner for each ``row_id``."""
+    return last_per_group(corrected, ["row_id"], ["issued_at", "correction_id"])
+
+
+def result_history(staged: DataFrame, valid: DataFrame) -> DataFrame:
+    """Every version of every result, numbered from 1, with ``valid_from`` and ``valid_to``.
+
+    The staged row comes first, also if a correction was issued before it arrived. No version starts
+    before the previous one, so a period may be empty. Only corrected results are sorted.
+    """
+    arrivals = StructType(list(schemas.RESULT_VERSIONS)).add("received_at", "timestamp_ntz")
+    firsts = materialize(uncorrected(staged, arrivals).withColumnRenamed("received_at", "known_at"))
+    blanked = {name: F.when(~F.col("withdrawn"), F.col(name)) for name in schemas.STAGED.names}
+    later = materialize(valid.withColumns(blanked | {"known_at": F.col("issued_at")}).distinct())
+    contested = later.select("row_id").distinct()
+
+    order = {"corrects": F.isnotnull("correction_id"), "tie": F.zeroifnull("correction_id")}
+    chains = firsts.join(contested, "row_id", "semi").unionByName(later).withColumns(order)
+    running = {"n_before": total(F.lit(1)), "not_before": greatest(F.col("known_at"))}
+    numbered = materialize(
+        with_history(chains, ["row_id"], ["corrects", "known_at", "tie"], running)
+        .withColumn("version_no", (F.col("n_before") + 1).cast("int"))
+        .withColumn("valid_from", F.greatest("known_at", "not_before"))
+    )
+    ends = numbered.selectExpr("row_id", "version_no - 1 AS version_no", "valid_from AS valid_to")
+    only = {"version_no": F.lit(1), "valid_from": F.col("known_at")}
+    untouched = firsts.join(contested, "row_id", "anti").withColumns(only)
+    periods = numbered.join(ends, ["row_id", "version_no"], "left")
+    return conform(periods.unionByName(untouched, allowMissingColumns=True), schemas.RESULT_HISTORY)
 
 
 def standing_results(versions: DataFrame) -> DataFrame:

@@ -80,9 +80,12 @@ report AS ({reported("decoded")}),
 prior_decoded AS ({decoded("prior_staged")})"""
 
 CORRECTED_STEPS = f"""{STEPS},
-winners AS (
+valid AS (
     SELECT * FROM ({checked("result_corrections")})
     WHERE change_kind = 'withdraw' OR (change_kind = 'set' AND pat_code IS NOT NULL AND NOT bad_val)
+),
+winners AS (
+    SELECT * FROM valid
     QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY issued_at DESC, correction_id DESC) = 1
 ),
 corrected AS (

@@ -11,7 +11,8 @@ from labscreen.errors import RejectedCellError
 from labscreen.functions.times import moment
 from labscreen.functions.verdicts import is_abnormal
 from labscreen.jobs import publishing, staging
-from labscreen.jobs.corrections import CorrectableTable
+from labscreen.jobs.corrections import CorrectableTable, refresh_history
+from labscreen.jobs.incremental_run import IncrementalScreening
 from labscreen.operators import cleaning, columns
 from labscreen.operators.groups import n_rows
 from labscreen.operators.sizes import fits_broadcast
@@ -47,9 +48,10 @@ def persist_decoded(spark: SparkSession, data_dir: str, output: str | None = Non
 
 def table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh a staging table that holds an earlier load: its definition stays, its rows go."""
-    data, table = Inputs(spark, data_dir), Workspace(spark).table("staged", schemas.STAGED)
+    data, out = Inputs(spark, data_dir), Workspace(spark)
+    table = out.table("staged", schemas.STAGED)
     table.replace(data.prior_staged)
-    table.replace(data.staged)
+    staging.stage_results(data.raw, table, out.quarantine())
     return table.read()
 
 
@@ -87,7 +89,7 @@ def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = []
     for run_no in (1, 2):
         loads = {
-            "staged": staged.replace(data.staged),
+            "staged": staging.stage_results(data.raw, staged, out.quarantine()),
             "decoded": publishing.persist_decoded(staged.read(), data.catalog, decoded),
         }
         counts += [(run_no, name, load.deleted, load.inserted) for name, load in loads.items()]
@@ -128,13 +130,45 @@ def merge_corrections(spark: SparkSession, data_dir: str, output: str | None = N
 
     Gives the table with the ``correction_id`` that each row owes its values to, if any.
     """
-    data = Inputs(spark, data_dir)
-    table = CorrectableTable(spark, Workspace(spark, output).path("corrected_results"))
-    table.start_from(data.staged)
+    data, out = Inputs(spark, data_dir), Workspace(spark, output)
+    table = CorrectableTable(spark, out.path("corrected_results"))
+    staging.stage_results(data.raw, table, out.quarantine())
     table.merge(data.corrections)
     return table.read()
 
 
+def result_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store every version of every result with its period, to show what was on record when."""
+    data, out = Inputs(spark, data_dir), Workspace(spark, output)
+    history = out.table("result_history", schemas.RESULT_HISTORY)
+    invalid = out.table("invalid_corrections", schemas.INVALID_CORRECTIONS)
+    refresh_history(data.raw, data.corrections, history, out.quarantine(), invalid)
+    return history.read()
+
+
+def screening_run_incremental(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    run_dates: tuple[str, ...] = ("2025-11-01", "2025-12-01"),
+) -> DataFrame:
+    """Carry only new results and corrections through to the report, run after run.
+
+    There is a run on what had come by each date, and one on everything. Gives the stored report
+    as each ``run_no`` left it.
+    """
+    data = Inputs(spark, data_dir)
+    job, reports = IncrementalScreening(spark, Workspace(spark, output).path("incremental")), []
+    for run_no, date in enumerate([*run_dates, None], start=1):
+        raw, corrections = (
+            rows.where(F.col(time) < moment(date)) if date else rows
+            for rows, time in ((data.raw, "received_at"), (data.corrections, "issued_at"))
+        )
+        job.run(raw, corrections, data.catalog, data.patients)
+        reports.append(job.lines.read().select(F.lit(run_no).alias("run_no"), "*"))
+    return reduce(DataFrame.unionByName, reports)
+
+
 def decoded_by_month(
     spark: SparkSession,
     data_dir: str,

@@ -1,6 +1,6 @@
 """What the loads leave in their tables, in DuckDB SQL."""
 
-from labscreen.plans.context_sql import CORRECTED_STEPS, STEPS
+from labscreen.plans.context_sql import CORRECTED_STEPS, STEPS, decoded, reported
 
 STAGED_RESULTS = f"{STEPS} SELECT row_id, pat_code, an_code, val, simpl FROM staged"
 
@@ -42,6 +42,47 @@ FROM staged JOIN arrivals USING (source_file)"""
 
 CORRECTED_RESULTS = f"{CORRECTED_STEPS} SELECT * FROM corrected"
 
+RESULT_PERIODS = f"""{CORRECTED_STEPS},
+versions AS (
+    SELECT row_id, NULL::BIGINT AS correction_id, false AS withdrawn,
+        pat_code, an_code, val, simpl, received_at AS known_at
+    FROM staged
+    UNION
+    SELECT row_id, correction_id, false, pat_code, an_code, val, simpl, issued_at
+    FROM valid WHERE change_kind = 'set'
+    UNION
+    SELECT row_id, correction_id, true, NULL, NULL, NULL, NULL, issued_at
+    FROM valid WHERE change_kind = 'withdraw'
+),
+started AS (
+    SELECT row_id, (row_number() OVER so_far)::INT AS version_no, * EXCLUDE (row_id, known_at),
+        max(known_at) OVER so_far AS valid_from
+    FROM versions
+    WINDOW so_far AS (PARTITION BY row_id ORDER BY correction_id NOTNULL, known_at, correction_id)
+)
+SELECT *, lead(valid_from) OVER (PARTITION BY row_id ORDER BY version_no) AS valid_to
+FROM started"""
+
+
+def _report_before(run_no: int, date: str) -> str:
+    standing = f"""(
+        WITH seen AS (
+            SELECT * FROM valid WHERE issued_at < '{date}' QUALIFY row_number() OVER (
+                PARTITION BY row_id ORDER BY issued_at DESC, correction_id DESC) = 1
+        )
+        SELECT row_id, pat_code, an_code, val, simpl FROM staged
+        WHERE received_at < '{date}' AND row_id NOT IN (SELECT row_id FROM seen)
+        UNION ALL
+        SELECT row_id, pat_code, an_code, val, simpl FROM seen WHERE change_kind = 'set')"""
+    return f"""SELECT {run_no} AS run_no, row_id, pat_code, phone, patient_name, test_name, verdict
+        FROM ({reported(f"({decoded(standing)})")})"""
+
+
+REPORT_AFTER_EACH_RUN = f"""{CORRECTED_STEPS}
+{_report_before(1, "2025-11-01")}
+UNION ALL {_report_before(2, "2025-12-01")}
+UNION ALL {_report_before(3, "infinity")}"""
+
 MONTH_SUMMARY = f"""{STEPS}
 SELECT coalesce(strftime(taken_at, '%Y-%m'), 'undated') AS sample_month,
     count(*) AS n_rows, count(verdict) AS n_abnormal, count(DISTINCT pat_code) AS n_patients,

@@ -28,6 +28,7 @@ _ORIGIN = dict(taken_at=_TIME, lab_code=_TEXT, **_PLACE, received_at=_TIME)
 _RAW = dict(row_id=_LONG, **_CELLS, **_ORIGIN)
 _TEST = dict(is_qualitative=_BOOLEAN, **_NORM, panel=_TEXT)
 _CORRECTION = dict(correction_id=_LONG, row_id=_LONG, change_kind=_TEXT, **_CELLS, issued_at=_TIME)
+_VERSION = dict(row_id=_LONG, issued_at=_TIME, correction_id=_LONG, withdrawn=_BOOLEAN)
 
 # Inputs.
 RAW_RESULTS = _columns(**_RAW)
@@ -43,7 +44,7 @@ STAGED = _columns(**_RESULT)
 STAGED_BY_ID = _columns(row_id=_LONG, **_RESULT)
 STAGED_BY_PLACE = _columns(**_PLACE, **_RESULT)
 STAGED_BY_LOAD = _columns(row_id=_LONG, **_RESULT, source_file=_TEXT, load_no=_INT)
-STAGED_DATED = _columns(row_id=_LONG, **_RESULT, taken_at=_TIME, sample_month=_DATE)
+STAGED_DATED = _columns(row_id=_LONG, **_RESULT, taken_at=_TIME)
 STAGED_CORRECTED = _columns(row_id=_LONG, **_RESULT, correction_id=_LONG)
 
 # Outputs.
@@ -52,6 +53,16 @@ DECODED_BY_ID = _columns(row_id=_LONG, **_DECODED)
 DECODED_IN_FULL = _columns(row_id=_LONG, **_DECODED, **_ORIGIN, **_TEST)
 REPORT = _columns(**_REPORT)
 REPORT_BY_ID = _columns(row_id=_LONG, **_REPORT)
+REPORT_LINES = _columns(row_id=_LONG, pat_code=_LONG, **_REPORT)
+RESULT_HISTORY = _columns(
+    row_id=_LONG,
+    version_no=_INT,
+    correction_id=_LONG,
+    withdrawn=_BOOLEAN,
+    **_RESULT,
+    valid_from=_TIME,
+    valid_to=_TIME,
+)
 DAILY_COUNTS = _columns(
     sample_date=_DATE, an_code=_TEXT, n_results=_LONG, n_high=_LONG, n_low=_LONG, n_positive=_LONG
 )
@@ -67,9 +78,10 @@ INVALID_CORRECTIONS = _columns(**_CORRECTION, reason=_TEXT)
 
 # What incremental jobs remember between runs.
 LOADED_FILES = _columns(source_file=_TEXT, load_no=_INT)
-RESULT_VERSIONS = _columns(
-    row_id=_LONG, issued_at=_TIME, correction_id=_LONG, withdrawn=_BOOLEAN, **_RESULT
-)
+TAKEN_IDS = _columns(row_id=_LONG, correction_id=_LONG)
+RESULT_VERSIONS = _columns(**_VERSION, **_RESULT)
+DECODED_VERSIONS = _columns(**_VERSION, **_DECODED)
+HELD_FINDINGS = _columns(pat_code=_LONG, row_id=_LONG, test_name=_TEXT, verdict=_TEXT)
 VISITS = _columns(
     pat_code=_LONG,
     started_at=_TIME,

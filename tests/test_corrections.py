@@ -23,7 +23,7 @@ def message(correction_id, row_id, kind, val=None, day=1):
 def table(spark, tmp_path):
     table = CorrectableTable(spark, str(tmp_path))
     lines = [clinic.line(row_id, "1", "HGB", "1") for row_id in UNTOUCHED]
-    table.start_from(clinic.staged(spark, lines), min_block_rows=2)
+    table.replace(clinic.staged(spark, lines))
     return table
 
 
@@ -58,10 +58,29 @@ def test_a_late_older_message_undoes_nothing_and_a_newer_one_does(table, merge):
     assert_changed(table, {1: None, 2: (2, 9.0, 4)})
 
 
-def test_only_the_corrected_block_is_rewritten(table, merge):
-    before = set(table.read().inputFiles())
-    merge(message(1, 4, "set", "5"))
-    assert len(before) > 2 and len(before - set(table.read().inputFiles())) == 1
+def test_corrections_all_over_the_ids_rewrite_no_file_and_store_only_themselves(table, merge):
+    stored = table.versions.table
+    files, parts = set(stored.read().inputFiles()), stored.parts()
+    merge(*(message(n, n % 50, "set", "5") for n in range(100)))
+    assert files < set(stored.read().inputFiles())
+    assert stored.read(stored.parts() - parts).count() == 50
+
+
+@pytest.mark.parametrize("max_share, n_parts", [(0.9, 2), (0.1, 1)])
+def test_tidying_changes_no_row_and_forgets_no_withdrawal(table, merge, max_share, n_parts):
+    merge(message(1, 1, "withdraw", day=5), message(2, 2, "set", "7"))
+    merge(message(3, 2, "set", "8", day=5))
+    table.versions.tidy(max_deltas=1, max_share=max_share)
+    assert len(table.versions.table.parts()) == n_parts
+    merge(message(4, 1, "set", "9", day=4), message(5, 2, "withdraw", day=4))
+    assert_changed(table, {1: None, 2: (2, 8.0, 3)})
+
+
+def test_a_correction_that_was_folded_in_before_its_row_came_still_wins(spark, table, merge):
+    merge(message(1, 9, "withdraw"))
+    table.versions.tidy(max_deltas=0, max_share=0)
+    table.append(clinic.staged(spark, [clinic.line(9, "1", "HGB", "1")]))
+    assert_changed(table, {})
 
 
 def test_a_failed_merge_leaves_the_old_rows(table, merge):
