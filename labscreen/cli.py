@@ -22,7 +22,7 @@ from labscreen.sources.jdbc import Database, DatabaseTable
 from labscreen.sources.scratch import scratch_scope
 from labscreen.sources.sql_files import SQL_FILE_ENCODING, read_statement
 from labscreen.sources.xlsx_writer import write_xlsx
-from labscreen.streaming.batches import StreamSettings, await_all
+from labscreen.streaming.batches import StreamSettings, await_end
 from labscreen.streaming.loading import stage_arriving_workbooks
 from labscreen.vocabulary import REPORT_SHEET, RESULT_SHEET
 
@@ -53,10 +53,10 @@ def _run_database(options: argparse.Namespace) -> None:
     database = Database(**json.loads(files.read_bytes(spark, options.connection)))
     run = ScreeningRun(
         spark,
-        DatabaseSqlRules(*_statements(spark, options)),
+        DatabaseSqlRules(*_statements(spark, options), options.split_report_by),
         staging=DatabaseTable(spark, database, options.staging_table),
         decoded=DatabaseTable(spark, database, options.decoded_table),
-        report_path=Workspace(spark, options.output).path("report"),
+        report_path=Workspace(spark, options.output).report_file(),
     )
     _finish(run, options)
 
@@ -67,7 +67,7 @@ def _watch(options: argparse.Namespace) -> None:
     out = Workspace(spark, options.output)
     tables = out.table("staged", schemas.STAGED_BY_PLACE), out.refusals()
     settings = StreamSettings(out.path("checkpoint"), options.interval)
-    await_all(stage_arriving_workbooks(spark, options.workbooks, *tables, settings, options.sheet))
+    await_end(stage_arriving_workbooks(spark, options.workbooks, *tables, settings, options.sheet))
 
 
 def _query(options: argparse.Namespace) -> None:
@@ -127,6 +127,7 @@ def _parser() -> argparse.ArgumentParser:
     database.add_argument("--staging-table", required=True)
     database.add_argument("--decoded-table", required=True)
     database.add_argument("--sql-files", required=True, nargs=2, metavar=("SELECT", "INSERT"))
+    database.add_argument("--split-report-by", help="a column by which to read it in parallel")
 
     watch = command("watch", _watch, _workbook_options())
     watch.add_argument("--interval", help="such as '5 minutes'; by default, catch up and stop")
@@ -137,7 +138,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--output", help="folder for the tables and exports that it writes")
     destination = query.add_mutually_exclusive_group()
     destination.add_argument("--parquet", help="new folder to save the result in")
-    destination.add_argument("--xlsx", help="folder to export the result to")
+    destination.add_argument("--xlsx", help="workbook or folder to export the result to")
 
     command("list", _list)
     return parser

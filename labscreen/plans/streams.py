@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from labscreen import schemas
 from labscreen.jobs.corrections import CorrectableTable
+from labscreen.jobs.staging import stage_results
 from labscreen.operators.cleaning import clean_results
 from labscreen.operators.screening import decode_results
 from labscreen.plans.context import Inputs, Workspace
@@ -43,14 +44,14 @@ def stream_drop_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     data, out, replay, settings = _prepare(spark, data_dir)
     raw, table = replay.of_rows(data.raw), out.table("staged", schemas.STAGED_DATED)
     replay.run(lambda: loading.stage_without_repeats(raw, table, out.quarantine(), settings))
-    return table.read().drop("sample_month")
+    return table.read()
 
 
 def stream_merge_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging table after taking corrections batch by batch, late and doubled ones too."""
     data, out, replay, settings = _prepare(spark, data_dir)
     table = CorrectableTable(spark, out.path("staged"))
-    table.start_from(data.staged)
+    stage_results(data.raw, table, out.quarantine())
     corrections = replay.of_rows(data.corrections, arrival=F.col("correction_id"))
     replay.run(lambda: loading.merge_arriving_corrections(corrections, table, settings))
     return table.read()

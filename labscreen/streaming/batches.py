@@ -1,15 +1,22 @@
 """Running a function on each micro-batch so that a replayed batch does no harm."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+import uuid
+from collections import defaultdict
+from collections.abc import Callable, Collection
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from labscreen.session import temporary_settings
 from labscreen.sources.scratch import scratch_scope
 from labscreen.sources.tables import ParquetTable
 
+PARTS_PER_MERGE = 16
+
+_PROVISIONAL = "provisional"
+
 
 @dataclass(frozen=True)
 class StreamSettings:
@@ -26,10 +33,6 @@ class StreamSettings:
     interval: str | None = None
     partitions: int | None = None
 
-    def below(self, name: str, **changes) -> "StreamSettings":
-        """The settings for one of a job's several queries, which needs its own checkpoint."""
-        return replace(self, checkpoint=f"{self.checkpoint}/{name}", **changes)
-
 
 @dataclass(frozen=True)
 class Batch:
@@ -42,9 +45,38 @@ class Batch:
     part: str
     previous_part: str
 
-    def earlier_rows(self, table: ParquetTable) -> DataFrame:
-        """A table's rows without whatever a stopped attempt at this batch has added."""
-        return table.read(table.parts() - {self.part})
+    def earlier_rows(self, table: ParquetTable, groups: Collection[str] = ()) -> DataFrame:
+        """What others stored in these groups or in none. No file of another group is opened."""
+        parts = [name for name in table.parts() if not name.endswith(f"@{self.part}")]
+        wanted = {"", *groups}
+        return table.read({name for name in parts if name.rpartition("@")[0] in wanted})
+
+    def store(
+        self,
+        table: ParquetTable,
+        rows: DataFrame,
+        group: Column | None = None,
+        provisional: Column | bool = False,
+    ) -> None:
+        """Add rows to a table, in place of whatever a stopped attempt at this batch has added.
+
+        ``provisional`` rows last only until the next batch. Each value of ``group`` gets its own
+        part. Whenever a group has many parts of one generation, they are merged into one of the
+        next. So the parts stay few however long the stream runs, and a row is seldom rewritten.
+        """
+
+        def write(stale: Collection[str], new: DataFrame, name: str, passing: Column) -> None:
+            lasting = F.concat(F.lit("" if group is None else group), F.lit(f"@{name}"))
+            new = new.withColumn("_part", F.when(passing, _PROVISIONAL).otherwise(lasting))
+            gathered = new if group is None else new.hint("rebalance", "_part")
+            table.rewrite(stale, gathered, F.col("_part"))
+
+        parts = table.parts()
+        own = {name for name in parts if name.endswith(f"@{self.part}")}
+        for generation, crowded in _crowded(parts - own).items():
+            merged = uuid.uuid4().hex + "+" * (generation + 1)
+            write(crowded, table.read(crowded), merged, F.lit(False))
+        write(own | {_PROVISIONAL}, rows, self.part, F.lit(provisional))
 
 
 def for_each_batch(
@@ -74,13 +106,22 @@ def for_each_batch(
         return writer.trigger(**trigger).foreachBatch(run).start()
 
 
-def await_all(started: StreamingQuery | Sequence[StreamingQuery]) -> None:
-    """Wait for the queries of one job to end. If one fails, the others are stopped."""
-    queries = started if isinstance(started, Sequence) else [started]
-    running = list(queries)
+def await_end(query: StreamingQuery) -> None:
+    """Wait for a query to end, and stop it if the wait is interrupted."""
     try:
-        while running:
-            running = [query for query in running if not query.awaitTermination(timeout=1)]
+        while not query.awaitTermination(timeout=1):
+            pass
     finally:
-        for query in queries:
-            query.stop()
+        query.stop()
+
+
+def _crowded(parts: Collection[str]) -> dict[int, set[str]]:
+    """The parts of batches that are due to be merged, by generation."""
+    peers, due = defaultdict(set), defaultdict(set)
+    for name in (name for name in parts if "@" in name):
+        group, _, origin = name.rpartition("@")
+        peers[group, origin.count("+")].add(name)
+    for (_, generation), names in peers.items():
+        if len(names) >= PARTS_PER_MERGE:
+            due[generation] |= names
+    return due

@@ -4,8 +4,7 @@ A row is *timely* if it arrived within ``max_delay`` of its sample. That depends
 so the outcome is the same however the stream is cut into batches. The other rows, which are late,
 undated or dated in the future, go to a side table.
 
-Rows must come in order of ``received_at``, give or take ``MAX_DISORDER``. State is kept that much
-longer than a timely row could need it.
+Every row is either used or in the side table, however late or out of order it is delivered.
 """
 
 from datetime import timedelta
@@ -15,21 +14,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from labscreen import schemas
-from labscreen.functions.times import epoch_micros, micros, slot_number
+from labscreen.functions.times import epoch_micros, micros, month_label, slot_number
 from labscreen.functions.verdicts import is_abnormal, verdict_counts
 from labscreen.operators.groups import n_rows
 from labscreen.operators.quality import LATE_AFTER
 from labscreen.operators.screening import MIN_ABNORMAL
-from labscreen.sources.scratch import cached, materialize_counted
+from labscreen.sources.scratch import materialize
 from labscreen.sources.tables import ParquetTable
 from labscreen.streaming.batches import Batch, StreamSettings, for_each_batch
 
 VISIT_GAP = timedelta(hours=12)
 MAX_DISORDER = timedelta(days=1)
 
-# The counts of a week's days and the catalog's tests are a small state, however many rows arrive.
-_COUNT_PARTITIONS = 4
-_OPEN_PART = "open-visits"
+_LONG_AGO = -(2**63)
 
 
 def count_daily_verdicts(
@@ -38,34 +35,28 @@ def count_daily_verdicts(
     untimely: ParquetTable,
     settings: StreamSettings,
     max_delay: timedelta = LATE_AFTER,
-) -> list[StreamingQuery]:
-    """Keep verdict counts per sample date and test. Returns the queries of the two tables.
+) -> StreamingQuery:
+    """Keep verdict counts per sample date and test, in whatever order the rows come.
 
-    The watermark lets go of a day once no timely row can reach it. Each batch yields the new totals
-    of the days it touched, so storing them a second time changes nothing.
+    The stored counts are the state: a row per day and test is so little that no watermark has to
+    close a day. A batch rewrites the months that it touches and notes its own name in the same
+    step, so a replayed batch is not added twice.
     """
-    day = F.unix_micros("window.start") / micros(timedelta(days=1))
-    totals = (
-        decoded.where(_is_timely(max_delay))
-        .withColumn("instant", F.timestamp_micros(epoch_micros("taken_at")))
-        .withWatermark("instant", f"{micros(max_delay + MAX_DISORDER)} microseconds")
-        .groupBy(F.window("instant", "1 day"), "an_code")
-        .agg(n_rows("n_results"), *verdict_counts())
-        .withColumn("sample_date", F.date_from_unix_date(day.cast("int")))
-        .select(*schemas.DAILY_COUNTS.names)
-    )
+    key, month = ["sample_date", "an_code"], month_label("sample_date")
+    sums = [F.sum(name).alias(name) for name in schemas.DAILY_COUNTS.names if name not in key]
 
-    def store_totals(batch: Batch) -> None:
-        changed, n_changed = materialize_counted(batch.rows)
-        if n_changed:
-            unchanged = counts.read().join(changed, ["sample_date", "an_code"], "anti")
-            counts.replace(unchanged.unionByName(changed).hint("rebalance"))
+    def update(batch: Batch) -> None:
+        if counts.properties().get("last_batch") == batch.part:
+            return
+        batch.store(untimely, batch.rows.where(~_is_timely(max_delay)))
+        timely = batch.rows.where(_is_timely(max_delay))
+        by_day = timely.withColumn("sample_date", F.to_date("taken_at")).groupBy(*key)
+        added = materialize(by_day.agg(n_rows("n_results"), *verdict_counts()))
+        months = {name for (name,) in added.select(month).distinct().collect()}
+        totals = added.unionByName(counts.read(months)).groupBy(*key).agg(*sums)
+        counts.rewrite(months, totals, month, properties={"last_batch": batch.part})
 
-    counting = settings.below("counts", partitions=settings.partitions or _COUNT_PARTITIONS)
-    return [
-        for_each_batch(totals, counting, store_totals, output_mode="update"),
-        _set_aside(decoded, untimely, settings, max_delay),
-    ]
+    return for_each_batch(decoded, settings, update)
 
 
 def alert_on_visits(
@@ -76,43 +67,42 @@ def alert_on_visits(
     gap: timedelta = VISIT_GAP,
     max_delay: timedelta = LATE_AFTER,
     min_tests: int = MIN_ABNORMAL,
-) -> list[StreamingQuery]:
-    """Keep one alert per visit with enough abnormal tests. Returns the queries of the two tables.
+    max_disorder: timedelta = MAX_DISORDER,
+) -> StreamingQuery:
+    """Keep one alert per visit with enough abnormal tests.
 
     A visit is a patient's results with no pause longer than ``gap``. Its alert is stored at once,
     and is revised until no timely row can reach the visit. A session window would hold the alert
     back for that week, and would sort all rows of a pooled card in one task.
+
+    Visits stay open long enough for rows that are delivered up to ``max_disorder`` out of the order
+    of ``received_at``. A row that comes so much later that it might belong to a closed visit goes
+    to the side table.
     """
     state = ParquetTable(decoded.sparkSession, f"{settings.checkpoint}/visits", schemas.VISITS)
     is_open, n_tests = F.col("is_open"), F.size("abnormal_tests")
 
     def update(batch: Batch) -> None:
-        # The state of the previous batch stays too, in case this one has to be run again.
-        still_open = state.read([batch.previous_part]).where(is_open)
-        with cached(batch.rows) as rows:
-            visits = _extend_visits(still_open, rows, gap, max_delay)
-            kept = visits.where(is_open | (n_tests >= min_tests))
-            state.rewrite(state.parts() - {batch.previous_part}, kept, F.lit(batch.part))
+        # The state of the previous batch stays too, in case this one has to be run again. It
+        # includes the horizon: the earliest sample time that is still taken.
+        still_open = state.read([batch.previous_part]).where(is_open).drop("is_open")
+        before = state.properties().get(batch.previous_part, _LONG_AGO)
+        usable = _is_timely(max_delay) & (epoch_micros("taken_at") >= before)
+        batch.store(untimely, batch.rows.where(~usable))
+        pieces = materialize(_visit_pieces(batch.rows.where(usable), gap))
+        earliest = epoch_micros("received_at") - micros(max_delay + max_disorder)
+        [horizon] = pieces.agg(F.greatest(F.max(earliest), F.lit(before))).first()
+
+        visits = _join_pieces(pieces.drop("received_at").unionByName(still_open), gap)
+        visits = visits.withColumn("is_open", epoch_micros("ended_at") + micros(gap) >= horizon)
+        kept = visits.where(is_open | (n_tests >= min_tests))
+        horizons = {batch.previous_part: before, batch.part: horizon}
+        state.rewrite(state.parts() - {batch.previous_part}, kept, F.lit(batch.part), horizons)
 
         stored = state.read([batch.part]).withColumn("n_abnormal_tests", n_tests)
-        part = F.when(is_open, _OPEN_PART).otherwise(batch.part)
-        alerts.rewrite({_OPEN_PART, batch.part}, stored.where(n_tests >= min_tests), part)
+        batch.store(alerts, stored.where(n_tests >= min_tests), provisional=is_open)
 
-    timely = decoded.where(_is_timely(max_delay))
-    results = timely.select("pat_code", "an_code", "verdict", "taken_at", "received_at")
-    return [
-        for_each_batch(results, settings.below("alerts"), update),
-        _set_aside(decoded, untimely, settings, max_delay),
-    ]
-
-
-def _set_aside(
-    decoded: DataFrame, untimely: ParquetTable, settings: StreamSettings, max_delay: timedelta
-) -> StreamingQuery:
-    def store(batch: Batch) -> None:
-        untimely.append(batch.rows, batch.part)
-
-    return for_each_batch(decoded.where(~_is_timely(max_delay)), settings.below("untimely"), store)
+    return for_each_batch(decoded, settings, update)
 
 
 def _is_timely(max_delay: timedelta) -> Column:
@@ -120,23 +110,12 @@ def _is_timely(max_delay: timedelta) -> Column:
     return F.coalesce(F.col("received_at").between(taken, taken + max_delay), F.lit(False))
 
 
-def _extend_visits(
-    visits: DataFrame, timely: DataFrame, gap: timedelta, max_delay: timedelta
-) -> DataFrame:
-    """The visits with a batch of results added. One ``is_open`` while a later row can reach it."""
-    [now] = timely.agg(F.max(epoch_micros("received_at"))).first()
-    if now is None:
-        return visits
-    pieces = _visit_pieces(timely, gap).unionByName(visits.drop("is_open"))
-    reach = epoch_micros("ended_at") + micros(gap + max_delay + MAX_DISORDER)
-    return _join_pieces(pieces, gap).withColumn("is_open", reach >= now)
-
-
 def _visit_pieces(timely: DataFrame, gap: timedelta) -> DataFrame:
     """Results in a slot as long as the gap share a visit, so each slot is reduced to one row."""
     pieces = timely.groupBy("pat_code", slot_number("taken_at", gap).alias("slot")).agg(
         F.min("taken_at").alias("started_at"),
         F.max("taken_at").alias("ended_at"),
+        F.max("received_at").alias("received_at"),
         n_rows("n_results"),
         F.collect_set(F.when(is_abnormal(), F.col("an_code"))).alias("abnormal_tests"),
     )

@@ -1,18 +1,24 @@
 """Streams that keep the staging and decoded tables current."""
 
+import time
+from dataclasses import replace
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from labscreen.functions.times import period_start
+from labscreen import schemas
+from labscreen.functions.times import UNDATED
 from labscreen.jobs.corrections import CorrectableTable
 from labscreen.jobs.staging import check_workbooks
 from labscreen.operators.cleaning import accepted_rows, check_results, rejected_rows
 from labscreen.operators.repeats import SAME_RESULT, drop_repeats, unseen_results
 from labscreen.operators.screening import decode_results
 from labscreen.operators.workbooks import loadable_rows, refused_workbooks
+from labscreen.sources.scratch import materialize, scratch_scope
 from labscreen.sources.tables import ParquetTable
-from labscreen.sources.xlsx_reader import arriving_workbook_files, empty_workbook_files
+from labscreen.sources.xlsx_reader import arriving_workbook_files, overlooked_workbooks
 from labscreen.streaming.batches import Batch, StreamSettings, for_each_batch
 from labscreen.vocabulary import RESULT_SHEET, USUAL_SPELLING, Spelling
 
@@ -26,16 +32,38 @@ def stage_arriving_workbooks(
     sheet: str = RESULT_SHEET,
     spelling: Spelling = USUAL_SPELLING,
     max_files_per_batch: int | None = None,
+    sweep_every: timedelta = timedelta(hours=1),
 ) -> StreamingQuery:
-    """Add each xlsx file that arrives in a folder to the staging table, or refuse it whole."""
+    """Add each xlsx file that arrives in a folder to the staging table, or refuse it whole.
 
-    def load(batch: Batch) -> None:
-        listed = batch.earlier_rows(refusals)
-        empty = empty_workbook_files(spark, folder).join(listed, "source_file", "anti")
-        checked = check_workbooks(batch.rows.unionByName(empty), sheet, spelling)
-        refusals.append(refused_workbooks(checked), batch.part)
-        staging.append(loadable_rows(checked, refusals.read([batch.part])), batch.part)
+    A batch looks only at its own files. Spark never hands over empty files and hidden names, so the
+    executors sweep the folder for those at the start, and again once ``sweep_every`` has passed.
+    """
+    swept = ParquetTable(spark, f"{refusals.path}/swept", schemas.LOADED_FILES)
+
+    def sweep() -> float:
+        # The ledger is written last, so a stopped sweep replaces its own parts.
+        listing, number = overlooked_workbooks(spark, folder), len(swept.parts()) + 1
+        named = listing.entries.withColumn("source_file", F.concat(F.lit(listing.root), "name"))
+        new, part = named.join(swept.read(), "source_file", "anti"), f"sweep-{number}"
+        if not new.isEmpty():
+            checked = check_workbooks(replace(listing, entries=new).contents(), sheet, spelling)
+            refusals.append(refused_workbooks(checked), part)
+            staging.append(loadable_rows(checked, refusals.read([part])), part)
+            swept.append(new.withColumn("load_no", F.lit(number)), part)
+        return time.monotonic() + sweep_every.total_seconds()
 
+    def load(batch: Batch) -> None:
+        nonlocal next_sweep
+        checked = check_workbooks(batch.rows, sheet, spelling)
+        refused = materialize(refused_workbooks(checked))
+        batch.store(refusals, refused)
+        batch.store(staging, loadable_rows(checked, refused))
+        if time.monotonic() >= next_sweep:
+            next_sweep = sweep()
+
+    with scratch_scope():
+        next_sweep = sweep()
     arriving = arriving_workbook_files(spark, folder, max_files_per_batch)
     return for_each_batch(arriving, settings, load)
 
@@ -52,8 +80,8 @@ def decode_arriving_results(
 
     def load(batch: Batch) -> None:
         checked = check_results(batch.rows, spelling)
-        quarantine.append(rejected_rows(checked), batch.part)
-        decoded.append(decode_results(accepted_rows(checked), catalog), batch.part)
+        batch.store(quarantine, rejected_rows(checked))
+        batch.store(decoded, decode_results(accepted_rows(checked), catalog))
 
     return for_each_batch(raw, settings, load)
 
@@ -68,20 +96,19 @@ def stage_without_repeats(
     """Add a stream of sheet rows to the staging table, each dated result only as it first arrives.
 
     A file may be resent at any time, so no watermark could ever let go of a result, and a state
-    store would grow into a second copy of the table. The table itself is the memory instead. A
-    batch is held against the stored rows of its own sample months only, and Parquet's statistics
-    on ``sample_month`` let Spark skip the files of all others.
+    store would grow into a second copy of the table. The table itself is the memory instead. It is
+    stored by sample day, and a batch opens only the files of its own days.
     """
-    month = period_start("taken_at", "month")
+    day = F.to_date("taken_at").cast("string")
 
     def load(batch: Batch) -> None:
         checked = check_results(batch.rows, spelling)
-        quarantine.append(rejected_rows(checked), batch.part)
+        batch.store(quarantine, rejected_rows(checked))
         staged = accepted_rows(checked).select("row_id", *SAME_RESULT, "received_at")
-        firsts = drop_repeats(staged, first_by=("received_at", "row_id"))
-        months = [start for (start,) in batch.rows.select(month).distinct().dropna().collect()]
-        stored = batch.earlier_rows(staging).where(F.col("sample_month").isin(months))
-        staging.append(unseen_results(firsts, stored).withColumn("sample_month", month), batch.part)
+        firsts = materialize(drop_repeats(staged, first_by=("received_at", "row_id")))
+        days = [name for (name,) in firsts.select(day).distinct().dropna().collect()]
+        unseen = unseen_results(firsts, batch.earlier_rows(staging, days))
+        batch.store(staging, unseen, F.coalesce(day, F.lit(UNDATED)))
 
     return for_each_batch(raw, settings, load)
 

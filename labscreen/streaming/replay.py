@@ -1,6 +1,7 @@
 """Feeding stored rows to a stream in order of arrival, to backfill or to rehearse a change."""
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,17 +12,21 @@ from labscreen.session import FEW_LISTING_TASKS, temporary_settings
 from labscreen.sources import files
 from labscreen.sources.archive import unpack_workbooks
 from labscreen.sources.scratch import scratch_folder
-from labscreen.streaming.batches import await_all
+from labscreen.streaming.batches import await_end
 
 _MIN_FILE_ROWS = 50_000
 
 
 class Replay:
-    """Cuts a table into consecutive deliveries of similar size and moves them into an inbox."""
+    """Cuts a table into consecutive deliveries of similar size and moves them into an inbox.
 
-    def __init__(self, spark: SparkSession, n_deliveries: int = 3):
+    A larger table gives more deliveries, not larger ones: each has about ``max_rows`` at most.
+    """
+
+    def __init__(self, spark: SparkSession, min_deliveries: int = 3, max_rows: int = 500_000_000):
         self._spark = spark
-        self._n_deliveries = n_deliveries
+        self._min_deliveries = min_deliveries
+        self._max_rows = max_rows
         folder = scratch_folder(spark, "replay")
         self._pending = f"{folder}/pending"
         self.inbox = f"{folder}/inbox"
@@ -32,10 +37,11 @@ class Replay:
 
         ``arrival`` is a number that rises as rows arrive. By default it is their ``received_at``.
         """
-        labelled = rows.withColumn("delivery", self._delivery(rows, arrival))
+        n_rows = rows.count()
+        labelled = rows.withColumn("delivery", self._delivery(rows, n_rows, arrival))
         # Each delivery gets a file for every core at least, unless that would make them tiny.
-        n_files = self._n_deliveries * self._spark.sparkContext.defaultParallelism
-        file_rows = max(rows.count() // n_files, _MIN_FILE_ROWS)
+        n_files = self._n_deliveries(n_rows) * self._spark.sparkContext.defaultParallelism
+        file_rows = max(n_rows // n_files, _MIN_FILE_ROWS)
         writer = labelled.write.option("maxRecordsPerFile", file_rows)
         writer.partitionBy("delivery").parquet(self._pending)
         reader = self._spark.readStream.schema(rows.schema).option("recursiveFileLookup", "true")
@@ -43,21 +49,32 @@ class Replay:
 
     def of_workbooks(self, workbooks: DataFrame) -> str:
         """Prepare deliveries of xlsx files, and return the folder that they will arrive in."""
-        unpack_workbooks(workbooks, self._pending, self._delivery(workbooks))
+        unpack_workbooks(workbooks, self._pending, self._delivery(workbooks, workbooks.count()))
         return self.inbox
 
-    def run(self, start: Callable[[], StreamingQuery | Sequence[StreamingQuery]]) -> None:
+    def run(self, start: Callable[[], StreamingQuery]) -> None:
         """After each delivery, start the job from its checkpoint and wait until it stops."""
         for name in files.list_names(self._spark, self._pending):
             if name.startswith(("_", ".")):
                 continue
             files.move(self._spark, f"{self._pending}/{name}", f"{self.inbox}/{name}")
             with temporary_settings(self._spark, FEW_LISTING_TASKS):
-                await_all(start())
+                await_end(start())
+
+    def _n_deliveries(self, n_rows: int) -> int:
+        return max(self._min_deliveries, math.ceil(n_rows / self._max_rows))
 
-    def _delivery(self, rows: DataFrame, arrival: Column | None = None) -> Column:
+    def _delivery(self, rows: DataFrame, n_rows: int, arrival: Column | None = None) -> Column:
         arrival = epoch_micros("received_at") if arrival is None else arrival
-        levels = [number / self._n_deliveries for number in range(1, self._n_deliveries)]
-        ends = rows.select(arrival.alias("arrival")).approxQuantile("arrival", levels, 0.01)
-        number = sum(((arrival > end).cast("int") for end in ends), F.lit(1))
-        return F.lpad(number.cast("string"), len(str(self._n_deliveries)), "0")
+        n = self._n_deliveries(n_rows)
+        levels = [number / n for number in range(1, n)]
+        ends = rows.select(arrival.alias("arrival")).approxQuantile("arrival", levels, 0.03 / n)
+
+        def number(first: int, last: int) -> Column:
+            if first == last:
+                return F.lit(str(first + 1).zfill(len(str(n))))
+            middle = (first + last) // 2
+            later = F.when(arrival > ends[middle], number(middle + 1, last))
+            return later.otherwise(number(first, middle))
+
+        return number(0, len(ends))

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from labscreen import schemas
 from labscreen.operators.groups import n_rows
 from labscreen.operators.screening import abnormal_only
 from labscreen.operators.skew import lookup_join
-from labscreen.sources.scratch import materialize
+from labscreen.sources.scratch import cached, materialize
 from labscreen.sources.tables import ParquetTable
 from labscreen.streaming.batches import Batch, StreamSettings, for_each_batch
 
@@ -18,32 +19,29 @@ def report_arriving_results(
     """Append each line of the report once, in the batch in which it first qualifies.
 
     A patient's first abnormal result is held back, however long, until a second arrives. The state
-    is an aggregate of one row per patient: their count, and their earliest finding. Unlike a
-    stateful function per key it is summed up within each task first, and the findings themselves
-    pass it by, so the rows of a pooled card stay spread over all tasks.
+    is a count per patient, and the held results lie in a table beside it. Unlike a stateful
+    function per key, the count is summed up within each task first and the findings themselves pass
+    it by, so the rows of a pooled card stay spread over all tasks. No clock is involved.
     """
-    # In a stream this is the time of the batch, and a replayed batch gets the same one.
-    batch_time = F.current_timestamp().alias("batch_time")
-    arriving = abnormal_only(decoded).select(
-        "pat_code", F.struct(batch_time, "row_id", "test_name", "verdict").alias("finding")
-    )
-    standings = arriving.groupBy("pat_code").agg(
-        F.min("finding").alias("finding"), n_rows("n_so_far")
-    )
+    held = ParquetTable(decoded.sparkSession, f"{settings.checkpoint}/held", schemas.HELD_FINDINGS)
+    arriving = abnormal_only(decoded).select(*schemas.HELD_FINDINGS.names)
+    standings = arriving.groupBy("pat_code").agg(n_rows("n_so_far"))
 
     def emit(batch: Batch) -> None:
-        report.append(_due_lines(materialize(batch.rows), patients), batch.part)
+        news, is_finding = materialize(batch.rows), F.isnull("n_so_far")
+        findings, n_so_far = news.where(is_finding).drop("n_so_far"), F.max("n_so_far")
+        finding = F.any_value(F.when(is_finding, F.struct(*findings.columns)), True)
+        counted = news.groupBy("pat_code").agg(
+            (n_so_far > 1).alias("qualifies"),
+            (n_so_far - F.count_if(is_finding) == 1).alias("was_held"),
+            finding.alias("finding"),
+        )
+        with cached(counted):
+            batch.store(held, counted.where("NOT qualifies").select("finding.*"))
+            released = batch.earlier_rows(held).join(counted.where("was_held"), "pat_code", "semi")
+            contacts = patients.join(counted.where("qualifies"), "pat_code", "semi")
+            lines = lookup_join(findings, contacts, "pat_code", bounded_by=patients)
+            batch.store(report, lines.unionByName(released.join(contacts, "pat_code")))
 
     news = arriving.unionByName(standings, allowMissingColumns=True)
     return for_each_batch(news, settings, emit, output_mode="update")
-
-
-def _due_lines(news: DataFrame, patients: DataFrame) -> DataFrame:
-    """From a batch's findings and the standings of their patients, the lines to emit now."""
-    is_new, n_so_far = F.isnull("n_so_far"), F.max("n_so_far")
-    counted = news.groupBy("pat_code").agg(
-        (n_so_far > 1).alias("qualifies"), (n_so_far - F.count_if(is_new) == 1).alias("was_held")
-    )
-    contacts = counted.where("qualifies").join(patients, "pat_code")
-    lines = lookup_join(news, contacts, "pat_code", bounded_by=patients)
-    return lines.where(is_new | F.col("was_held")).select("*", "finding.*")

@@ -2,14 +2,16 @@
 
 import os
 from datetime import datetime, timedelta
+from unittest import mock
 
 import pytest
 
 from labscreen import schemas
 from labscreen.operators.cleaning import clean_results
 from labscreen.operators.screening import decode_results
-from labscreen.streaming import event_time, loading
-from labscreen.streaming.batches import StreamSettings, await_all
+from labscreen.sources.xlsx_reader import overlooked_workbooks
+from labscreen.streaming import batches, event_time, loading
+from labscreen.streaming.batches import StreamSettings, await_end
 from labscreen.streaming.report import report_arriving_results
 from tests.support import clinic
 from tests.support.clinic import line
@@ -37,8 +39,8 @@ class Feed:
         clinic.raw(self._spark, lines).coalesce(1).write.mode("append").parquet(self._inbox)
         if stop_after:
             with stopped_at(stop_after, published=True):
-                await_all(start())
-        await_all(start())
+                await_end(start())
+        await_end(start())
 
 
 @pytest.fixture
@@ -59,16 +61,32 @@ def test_each_workbook_is_loaded_or_refused_once(spark, out, tmp_path):
 
     # The empty and the garbled file are made up for the test.
     deliver(inbox, a=workbook((1, "HGB", 1)), empty=b"")
-    await_all(start())
+    await_end(start())
     deliver(inbox, same=workbook((1, "HGB", 1)), bad=workbook((2, "HGB", 1), (3, "HGB", "?")))
     os.utime(inbox / "same.xlsx", (1e9, 1e9))
     with stopped_at("staged", published=True):
-        await_all(start())
-    await_all(start())
+        await_end(start())
+    await_end(start())
     assert_rows(table.read(), [(1, "HGB", 1.0, None)] * 2)
     assert_rows(out.refusals().read().select("status"), [("unreadable",), ("bad_cells",)])
 
 
+def test_files_that_spark_overlooks_are_taken_once_and_batches_list_nothing(spark, out, tmp_path):
+    table, inbox = out.table("staged", schemas.STAGED), tmp_path / "inbox"
+    names = ["a", "b", "_lab7", ".late", "_lab=7", "_metadata"]
+    deliver(inbox, **{name: workbook((code, "A", 1)) for code, name in enumerate(names)})
+    arguments = spark, str(inbox), table, out.refusals(), StreamSettings(out.path("checkpoint"))
+    with mock.patch.object(loading, "overlooked_workbooks", wraps=overlooked_workbooks) as sweeps:
+        await_end(loading.stage_arriving_workbooks(*arguments, max_files_per_batch=2))
+        deliver(inbox / "_more", empty=b"", a=workbook((6, "A", 1)))
+        with stopped_at("swept", published=False):
+            loading.stage_arriving_workbooks(*arguments)
+        await_end(loading.stage_arriving_workbooks(*arguments))
+    assert sweeps.call_count == 3
+    assert_rows(table.read().select("pat_code"), zip(range(7)))
+    assert_rows(out.refusals().read().select("status"), [("unreadable",)])
+
+
 def test_a_running_stream_takes_later_files_and_leaves_no_scratch(spark, out, tmp_path):
     table, inbox = out.table("staged", schemas.STAGED), deliver(tmp_path / "inbox")
     scratch = spark.conf.get("spark.checkpoint.dir")
@@ -147,6 +165,23 @@ def test_a_repeat_is_known_however_much_later_it_comes(feed, out):
     assert (row_ids(table), row_ids(out.quarantine())) == ([2, 3, 5, 6], [7])
 
 
+def test_a_batch_opens_only_its_own_days_and_parts_merge_on_the_way(feed, out, monkeypatch):
+    table = out.table("staged", schemas.STAGED_DATED)
+    monkeypatch.setattr(batches, "PARTS_PER_MERGE", 2)
+
+    def start():
+        return loading.stage_without_repeats(feed.raw, table, out.quarantine(), feed.settings)
+
+    feed.send(start, line(0, "1", "HGB", "0", at(0)), line(1, "1", "HGB", "1", at(24)))
+    with mock.patch.object(loading, "unseen_results", wraps=loading.unseen_results) as compare:
+        for n in (2, 3, 4):
+            new, repeat = (line(n + k, "1", "HGB", f"{n - k // 10}", at(24)) for k in (0, 10))
+            feed.send(start, new, repeat, stop_after="staged" if n == 3 else None)
+    opened = [name for call in compare.call_args_list for name in call.args[1].inputFiles()]
+    assert opened and all("2025-02-01" in name for name in opened)
+    assert row_ids(table) == [0, 1, 2, 3, 4] and len(table.parts()) == 4
+
+
 def test_a_day_is_counted_up_to_a_week_later(feed, out):
     counts, untimely = out.table("counts", schemas.DAILY_COUNTS), out.untimely()
 
@@ -160,10 +195,10 @@ def test_a_day_is_counted_up_to_a_week_later(feed, out):
     late = high(4, at(23), 191), high(5, at(22.9), 191), high(6, at(192), 191)
     feed.send(start, *late, stop_after="counts")
     feed.send(start, high(7, at(210), 210))
-    feed.send(start, high(8, at(210), 210))
+    feed.send(start, high(8, at(210), 210), high(10, at(9000), 9000))
     overtaken = high(9, at(23), 191)
     feed.send(start, overtaken)
-    totals = {23: 3, 191: 1, 210: 2}
+    totals = {23: 3, 191: 1, 210: 2, 9000: 1}
     assert_rows(counts.read(), [(at(hour).date(), "HGB", n, n, 0, 0) for hour, n in totals.items()])
     assert row_ids(untimely) == [3, 5, 6]
 
@@ -185,3 +220,22 @@ def test_a_late_result_can_join_two_visits_into_one(feed, out):
     feed.send(start, low(8, "HGB", 901, 901))
     assert_rows(alerts.read(), [(1, at(0), at(24), 4, 2), (1, at(900), at(901), 2, 2)])
     assert row_ids(out.untimely()) == [6]
+
+
+@pytest.mark.parametrize("days, n_results, set_aside", [(1, 2, [4, 5]), (3, 4, [])])
+def test_rows_far_out_of_order_join_their_visit_or_are_set_aside(
+    feed, out, days, n_results, set_aside
+):
+    alerts, disorder = out.table("alerts", schemas.VISIT_ALERTS), timedelta(days=days)
+
+    def start():
+        arguments = feed.decoded, alerts, out.untimely(), feed.settings
+        return event_time.alert_on_visits(*arguments, max_disorder=disorder)
+
+    def low(row_id, test, taken, received):
+        return line(row_id, "1", test, "1", at(taken), at(received))
+
+    feed.send(start, low(1, "HGB", 0, 1), low(2, "GLU", 0, 1), low(3, "HGB", 218, 218))
+    feed.send(start, low(4, "HGB", 0, 168), low(5, "GLU", 0, 168), stop_after="visits")
+    assert_rows(alerts.read(), [(1, at(0), at(0), n_results, 2)])
+    assert row_ids(out.untimely()) == set_aside
