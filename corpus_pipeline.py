@@ -5,6 +5,8 @@ repeats the work of one stage at most. The first four only drop rows, and pass a
 they are. Every stage takes nulls in any column, repeated rows, further columns and an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from labscreen.llm.decontamination import drop_contaminated
@@ -13,7 +15,8 @@ from labscreen.llm.language_id import keep_identified, train_language_model
 from labscreen.llm.mixing import cycling_weights, plan_mix
 from labscreen.llm.queries import SOURCE_WEIGHTS, read_table
 from labscreen.llm.simhash import drop_near_copies
-from labscreen.sources.scratch import materialize
+from labscreen.session import build_session
+from labscreen.sources.scratch import materialize, scratch_scope
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,3 +59,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the mix")
+    options = parser.parse_args()
+    with scratch_scope():
+        run(build_session(), options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
