@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from labscreen.operators import linking
+from labscreen.operators import components, linking
 from labscreen.operators.columns import constant_rows
 from tests.support.compare import assert_rows
 from tests.support.sessions import AS_ON_A_CLUSTER, variant
@@ -31,8 +31,8 @@ def smallest_reachable(links):
 
 @pytest.mark.parametrize("shape", SHAPES)
 def test_groups_are_found_in_few_passes(spark, monkeypatch, shape):
-    passes, gather = [], linking._gather_neighbours
-    monkeypatch.setattr(linking, "_gather_neighbours", lambda *a: passes.append(a) or gather(*a))
+    passes, gather = [], components._gather_neighbours
+    monkeypatch.setattr(components, "_gather_neighbours", lambda *a: passes.append(a) or gather(*a))
     session = variant(spark, AS_ON_A_CLUSTER | {"spark.sql.adaptive.enabled": "false"})
     links = constant_rows(session, SHAPES[shape], "pat_code long, same_as long")
     assert_rows(linking.person_codes(links, links_per_task=100), smallest_reachable(SHAPES[shape]))
