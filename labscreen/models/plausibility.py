@@ -31,6 +31,8 @@ _CELL = ("pat_code", "an_code", "taken_at")
 _CREDIBLE_SCORE = 7.0
 # Where the cells of a sample are weighed together, none counts for more deviations than this.
 _MAX_WEIGHT = 4.0
+# An ill stranger's sample is the easiest swap to see, so as evidence of one they count for more.
+_MAX_SWAP_WEIGHT = 6.0
 # A patient's own variability counts as much as the test's once they have this many more results.
 _PRIOR_RESULTS = 8
 # In a small table every card has a large share, so a pooled one must also be this much larger.
@@ -40,7 +42,7 @@ _POOLED_TIMES_AVERAGE = 30
 def score_plausibility(
     decoded: DataFrame,
     threshold: float = 5.0,
-    swap_threshold: float = 4.5,
+    swap_threshold: float = 5.5,
     pooled_share: float = 0.001,
 ) -> DataFrame:
     """Every finite measurement with its ``expected_val``, a ``score`` and perhaps a ``suspicion``.
@@ -115,8 +117,8 @@ def _value(score: Column) -> Column:
     return F.when(F.col("in_logs"), F.exp(on_scale)).otherwise(on_scale)
 
 
-def _limited(score: str) -> Column:
-    return F.when(F.isnotnull(score), clamp(F.col(score), -_MAX_WEIGHT, _MAX_WEIGHT))
+def _limited(score: str, limit: float = _MAX_WEIGHT) -> Column:
+    return F.when(F.isnotnull(score), clamp(F.col(score), -limit, limit))
 
 
 def _pooled_cards(measured: DataFrame, share: float) -> list[int]:
@@ -162,6 +164,7 @@ def _expect_from_history(cells: DataFrame, pooled: list[int]) -> DataFrame:
         expected.alias("expected"),
         spread.alias("spread"),
         ((z - expected) / spread).alias("surprise"),
+        ((n > 0) & F.isnotnull(z)).alias("comparable"),
     )
 
 
@@ -210,18 +213,23 @@ def _expect_from_panel(cells: DataFrame, loadings: DataFrame) -> DataFrame:
     def of_others(term: Column) -> Column:
         return of_sample(term) - F.zeroifnull(term)
 
-    def misfit(score: Column) -> Column:
+    def of_comparable(term: Column) -> Column:
+        """A test that is new to the patient says nothing about whose sample it is."""
+        return of_sample(F.when(F.col("comparable"), term))
+
+    def misfit(name: str) -> Column:
         """The squared Mahalanobis length of the sample's scores under the one-factor model."""
-        common = of_sample(loading / uniqueness * score) ** 2 / (1 + of_sample(information))
-        return of_sample(score * score / uniqueness) - common
+        score = _limited(name, _MAX_SWAP_WEIGHT)
+        common = of_comparable(loading / uniqueness * score) ** 2 / (1 + of_comparable(information))
+        return of_comparable(score * score / uniqueness) - common
 
     precision = 1 + of_others(information)
     explained = loading * of_others(loading / uniqueness * _limited("surprise")) / precision
     leeway = F.sqrt(uniqueness + loading * loading / precision)
-    as_own, as_a_strangers = misfit(_limited("surprise")), misfit(_limited("z"))
+    swap_evidence = (misfit("surprise") - misfit("z")) / 2 + of_comparable(F.log("spread"))
     return join_test_catalog(cells, loadings, "left").select(
         *_CELL,
         (F.col("expected") + F.col("spread") * explained).alias("expected"),
         (F.col("spread") * leeway).alias("spread"),
-        ((as_own - as_a_strangers) / 2 + of_sample(F.log("spread"))).alias("swap_evidence"),
+        swap_evidence.alias("swap_evidence"),
     )
