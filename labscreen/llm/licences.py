@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from labscreen.llm import arrays, licence_texts
 from labscreen.llm.frames import ids_and_texts
 from labscreen.llm.licence_classifier import CLASSES, FAMILIES, UNKNOWN, LicenceClassifier
+from labscreen.llm.sampling import uniform
 
 BACKGROUND_PARAGRAPHS = 1000
 
@@ -41,12 +42,11 @@ _SCANNED = pa.schema([("doc_id", pa.int64()), ("findings", pa.list_(_FINDING))])
 
 def background_paragraphs(docs: DataFrame, n: int = BACKGROUND_PARAGRAPHS) -> list[str]:
     """At most ``n`` short lines without legal words, drawn repeatably, to train on as prose."""
-    ticket, lines = F.xxhash64("doc_id"), F.split("text", "\n")
-    one_in = max(1, docs.count() // (2 * n))
+    ticket, lines = uniform(F.col("doc_id")), F.split("text", "\n")
     line = F.get(lines, F.pmod(F.hash("doc_id"), F.size(lines))).alias("line")
     drawn = (
         ids_and_texts(docs)
-        .where(F.pmod(ticket, F.lit(one_in)) == 0)
+        .where(ticket * docs.count() < 2 * n)
         .select(ticket.alias("ticket"), line)
         .where((F.length("line") <= _BACKGROUND_CHARACTERS) & ~F.col("line").rlike(_LEGAL_WORDS))
     )
