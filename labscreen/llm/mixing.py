@@ -67,7 +67,6 @@ class Mix:
         words = F.regexp_extract_all("text", F.lit(f"(?:^[{SPACE}]+)?[^{SPACE}]+[{SPACE}]*"), 0)
         split = (
             docs.select(_key(self.seed), text_or_empty().alias("text"))
-            .repartition("key")
             .dropDuplicates(["key"])
             .select("key", words.alias("words"))
         )
@@ -141,7 +140,8 @@ def plan_mix(
 
 def _key(seed: int) -> Column:
     ticket = F.xxhash64(F.lit(seed), doc_id(), F.col("source").cast("string"), text_or_empty())
-    return record(ticket=ticket, doc_id=doc_id()).alias("key")
+    # With the very type that it has after storing, a join on the key reuses its partitioning.
+    return F.struct(ticket, doc_id()).cast("struct<ticket: long, doc_id: long>").alias("key")
 
 
 def _targets(sizes: DataFrame, weight: Column, share: float, max_repeats: int) -> DataFrame:

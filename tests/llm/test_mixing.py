@@ -1,6 +1,7 @@
 """Targets, quotas and the draws behind a mix."""
 
 import math
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -74,6 +75,12 @@ def test_shards_are_even_and_hold_each_block_once_on_any_partitioning(spark, clu
     assert all(originals[doc_id].startswith(text) for (doc_id, _), text in passes.items())
 
 
+def test_texts_are_shuffled_once_to_meet_their_pieces(cluster):
+    docs = table(cluster, ROWS, SOURCED)
+    plan = physical_plan(plan_mix(docs, F.lit(1)).texts(docs))
+    assert len(re.findall(r"Exchange hashpartitioning\((cast\()?key", plan)) == 2
+
+
 def test_named_weights_a_smaller_mix_and_a_deep_tree(spark):
     docs = table(spark, ROWS, SOURCED)
     mix = plan_mix(docs, fixed_weights({"B": 3, None: 1}), share=0.5, block_words=4, n_shards=130)
