@@ -56,12 +56,12 @@ def drop_exact_copies(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
     """One row of each group of equal texts. Copies of frequent texts are never shuffled."""
     keyed, n_docs = materialize_counted(docs.select(_digest(), _claim()))
     winners = F.broadcast(frequent_winners(keyed, n_docs, counters))
-    place = F.row_number().over(Window.partitionBy("digest").orderBy("claim", "row.text"))
+    group = Window.partitionBy("digest").orderBy("claim", F.xxhash64("row.text"))
     return (
         docs.select(whole_row(docs), _digest(), _claim())
         .join(winners, "digest", "left")
         .where(~_is_beaten())
-        .withColumn("place", place)
+        .withColumn("place", F.row_number().over(group))
         .where(F.col("place") == 1)
         .select("row.*")
     )
