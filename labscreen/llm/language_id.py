@@ -13,11 +13,12 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labscreen.llm import arrays
 from labscreen.llm.frames import doc_id, text_or_empty
+from labscreen.llm.sampling import uniform
 from labscreen.operators.columns import constant_rows
 
 UNDETERMINED = "und"
@@ -100,12 +101,7 @@ class LanguageModel:
 
     def verdict(self, text: Column) -> Column:
         """A struct of ``lang_pred``, ``score`` and ``bits_per_byte`` for a column of texts."""
-
-        def judge(texts: pa.Array) -> pa.Array:
-            chunks = arrays.chunks([pa.record_batch({"text": texts})])
-            return pa.concat_arrays([self._judge(chunk["text"]) for chunk in chunks])
-
-        return F.arrow_udf(judge, _VERDICT)(text)
+        return arrays.map_texts(self._judge, text, _VERDICT)
 
     def _judge(self, texts: pa.Array) -> pa.StructArray:
         languages = np.full(len(texts), UNDETERMINED, object)
@@ -131,35 +127,40 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn from the rows that have a ``lang`` and a ``text`` that is not empty.
 
-    Training reads a repeatable random sample of ``documents_per_language`` whole texts of each
-    language. The languages share ``max_grams`` longest grams equally and keep their most frequent
-    ones, which bounds the model that every task receives. More than ``max_languages`` is an error.
+    Training reads a repeatable random sample of about ``documents_per_language`` whole texts of
+    each language. Of its longest grams, the ``max_grams`` that are most frequent within their
+    language are kept, which bounds the model that every task receives. More than ``max_languages``
+    is an error.
     """
     if not 0 <= order <= 6:
         raise ValueError("The order is 0 to 6 bytes")
     examples = labelled.select(
         F.col("lang").cast("string").alias("lang"),
         text_or_empty().alias("text"),
-        F.xxhash64(doc_id(), text_or_empty()).alias("ticket"),
+        uniform(doc_id(), text_or_empty()).alias("ticket"),
     ).where(F.col("lang").isNotNull() & (F.col("text") != ""))
-    drawn = _first_per_language(examples.drop("text"), documents_per_language, F.col("ticket"))
-    cuts = drawn.groupBy("lang").agg(F.max("ticket")).take(max_languages + 1)
-    if len(cuts) > max_languages:
+    share = F.least(F.lit(1.0), documents_per_language / F.count("text"))
+    quotas = examples.groupBy("lang").agg(
+        F.greatest(share, F.min("ticket")).alias("last_ticket"),
+        (share * F.sum(F.octet_length("text"))).alias("n_bytes"),
+    )
+    languages = quotas.take(max_languages + 1)
+    if len(languages) > max_languages:
         raise ValueError(f"There are more than max_languages={max_languages} languages")
-    if not cuts:
-        return LanguageModel({}, order)
 
-    last_tickets = constant_rows(labelled.sparkSession, cuts, "lang string, last_ticket long")
+    quotas = F.broadcast(constant_rows(labelled.sparkSession, languages, quotas.schema))
     counts = (
-        examples.join(F.broadcast(last_tickets), "lang")
+        examples.join(quotas, "lang")
         .where(F.col("ticket") <= F.col("last_ticket"))
         .mapInArrow(partial(_count_grams, order), "lang string, gram long, n long")
         .groupBy("lang", "gram")
         .agg(F.sum("n").alias("n"))
+        .join(quotas, "lang")
+        .orderBy(F.desc(F.col("n") / F.col("n_bytes")), "lang", "gram")
+        .limit(max_grams)
     )
-    kept = _first_per_language(counts, max(1, max_grams // len(cuts)), F.desc("n"), F.col("gram"))
-    table, trees = kept.toArrow(), {}
-    for language in sorted(language for language, _ in cuts):
+    table, trees = counts.select("lang", "gram", "n").toArrow(), {}
+    for language in sorted(pc.unique(table["lang"]).to_pylist()):
         own = table.filter(pc.equal(table["lang"], language))
         trees[language] = ContextTree(own["gram"].to_numpy(), own["n"].to_numpy(), order)
     return LanguageModel(trees, order)
@@ -185,7 +186,7 @@ def keep_identified(
 ) -> DataFrame:
     """The rows whose text is in one of the languages, by default any that the model knows.
 
-    A text is rejected if it is 'und', if no language is more likely than ``min_score``, or if even
+    A text is rejected if it is 'und', if its score is below ``min_score``, or if even
     the best model cannot compress it, which is how an unknown script shows. A model without
     languages rejects only the texts without a letter. Nothing is shuffled.
     """
@@ -199,11 +200,6 @@ def keep_identified(
     )
 
 
-def _first_per_language(rows: DataFrame, n: int, *order: Column) -> DataFrame:
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") <= n).drop("place")
-
-
 def _count_grams(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for language in pc.unique(batch["lang"]):

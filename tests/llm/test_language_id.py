@@ -72,7 +72,7 @@ def test_whole_texts_decide_and_those_without_letters_are_undetermined(spark, mo
 def test_the_filter_rejects_unknown_scripts_and_scores_each_text_once(spark, model):
     docs = texts(spark, [(1, prose("a", 9)), (2, prose("b", 9, "de")), (3, "漢字文化圏"), (4, None)])
     kept = keep_identified(docs, model)
-    assert kept.dtypes == docs.dtypes and physical_plan(kept).count("judge(") == 1
+    assert kept.dtypes == docs.dtypes and physical_plan(kept).count("in_chunks(") == 1
     assert_rows(kept.select("doc_id"), [(1,), (2,)])
     assert_rows(keep_identified(docs, model, ["de"]).select("doc_id"), [(2,)])
 
@@ -91,9 +91,10 @@ def test_without_labels_nothing_is_identified_and_no_prose_is_rejected(spark):
 
 
 def test_training_keeps_within_its_bounds(spark):
-    examples = table(spark, [(n, letter * 50, "x") for n, letter in enumerate("abcdef")], LABELLED)
-    two = train_language_model(examples, documents_per_language=2)
-    bits, _ = two.code_lengths([letter * 50 for letter in "abcdef"])
-    assert (bits < 50).sum() == 2
+    samples = [chr(ord("一") + n) * (50 + n) for n in range(1000)]
+    examples = table(spark, [(n, sample, "x") for n, sample in enumerate(samples)], LABELLED)
+    for bound in ({"documents_per_language": 100}, {"max_grams": 300}):
+        bits, _ = train_language_model(examples, order=3, **bound).code_lengths(samples)
+        assert 0 < (bits < 50).sum() < 130
     with pytest.raises(ValueError, match="max_languages"):
         train_language_model(table(spark, EXAMPLES, LABELLED), max_languages=2)
