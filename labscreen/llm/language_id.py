@@ -181,7 +181,7 @@ def keep_identified(
     docs: DataFrame,
     model: LanguageModel,
     languages: Sequence[str] | None = None,
-    min_score: float = 0.5,
+    min_score: float = 0.65,
     max_bits_per_byte: float = 8.0,
 ) -> DataFrame:
     """The rows whose text is in one of the languages, by default any that the model knows.
