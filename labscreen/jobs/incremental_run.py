@@ -9,6 +9,7 @@ from labscreen.jobs.publishing import REPORT_ORDER
 from labscreen.operators import screening
 from labscreen.operators.cleaning import accepted_rows, check_results, rejected_rows
 from labscreen.operators.corrections import invalid_corrections, valid_corrections
+from labscreen.operators.repeats import rows_with_new_ids
 from labscreen.sources.scratch import materialize, scratch_scope
 from labscreen.sources.tables import ParquetTable
 from labscreen.sources.xlsx_writer import write_xlsx
@@ -50,13 +51,13 @@ class IncrementalScreening:
             self.decoded.correct(_decoded_versions(valid, catalog))
             self._report(patients)
 
-            ids = results.select("row_id"), messages.select("correction_id").distinct()
+            ids = results.select("row_id"), messages.select("correction_id")
             self._ledger.append(DataFrame.unionByName(*ids, allowMissingColumns=True), part)
         self.staged.tidy()
         self.decoded.tidy()
 
     def _new(self, offered: DataFrame, key: str) -> DataFrame:
-        unseen = offered.join(self._ledger.read().select(key).dropna(), key, "anti")
+        unseen = rows_with_new_ids(offered, self._ledger.read().select(key).dropna(), key)
         return materialize(check_results(unseen, self._spelling))
 
     def _report(self, patients: DataFrame) -> None:

@@ -15,6 +15,7 @@ SAME_RESULT = (*SAMPLE, "val", "simpl")
 
 MAX_BROADCAST_HASHES = 4_000_000
 
+_ID_BLOCK_BITS = 16
 _FILE_CONTENT = ("pat_code", "an_code", "val", "taken_at")
 
 
@@ -43,6 +44,22 @@ def unseen_results(rows: DataFrame, seen: DataFrame) -> DataFrame:
     return rows.join(suspects, [*same, _id_if_undated(rows) == _id_if_undated(suspects)], "anti")
 
 
+def rows_with_new_ids(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key``, a whole number, is not among the known ones.
+
+    Both sides are first summed up in blocks of consecutive ids, and only blocks that differ are
+    compared row by row. Where ids rise with time, old rows are thus neither parsed nor shuffled.
+    """
+    block = F.shiftright(key, _ID_BLOCK_BITS).alias("_block")
+    checksum = F.sum(F.xxhash64(key).cast("decimal(20, 0)")).alias("checksum")
+    offered, taken = (side.groupBy(block).agg(n_rows(), checksum) for side in (rows, known))
+    changed = materialize(offered.join(taken, offered.columns, "anti").select("_block"))
+    [first_id] = changed.agg(F.shiftleft(F.min("_block"), _ID_BLOCK_BITS)).first()
+    recent = (side.where(F.col(key) >= first_id).select("*", block) for side in (rows, known))
+    rows, known = (lookup_join(side, changed, "_block", "semi") for side in recent)
+    return rows.join(known, key, "anti").drop("_block")
+
+
 def repeated_results(staged: DataFrame) -> DataFrame:
     """The samples reported more than once. More than one of ``n_values`` is a conflict.
 

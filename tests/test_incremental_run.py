@@ -5,11 +5,13 @@ import pytest
 from labscreen import schemas
 from labscreen.jobs.incremental_run import IncrementalScreening
 from labscreen.operators.columns import constant_rows
+from labscreen.operators.repeats import rows_with_new_ids
 from labscreen.sources.xlsx_writer import read_export
 from tests.support import clinic
 from tests.support.clinic import NEW_YEAR, line
 from tests.support.compare import assert_rows
 from tests.support.failures import stopped_at
+from tests.support.sessions import physical_plan
 
 FIRST_LINES = [
     *(line(row_id, patient, "HGB", "1") for row_id, patient in ((1, "1"), (2, "1"), (3, "2"))),
@@ -51,3 +53,16 @@ def test_corrections_move_old_results_in_and_out_although_the_run_is_stopped(spa
     assert (job.quarantine.read().count(), job.invalid.read().count()) == (1, 1)
     exported = read_export(spark, job.report_path).select("workbook", "test_name")
     assert_rows(exported, [("report.xlsx", "Glucose"), ("report.xlsx", "Haemoglobin")])
+
+
+def test_new_ids_are_found_among_old_ones_and_settled_blocks_are_not_compared(cluster):
+    def ids(*values):
+        return constant_rows(cluster, zip(values), "id long")
+
+    old = cluster.range(0, 400_000, 2)
+    known, offered = old.union(ids(-(2**63), 131_073)), old.union(ids(131_075, 2**63 - 1))
+    new = rows_with_new_ids(offered, known, "id")
+    assert_rows(new, [(131_075,), (2**63 - 1,)])
+    assert ">= 131072" in physical_plan(new)
+    assert_rows(rows_with_new_ids(ids(-1, 4, 4), known, "id"), [(-1,)])
+    assert rows_with_new_ids(old, old, "id").isEmpty()
