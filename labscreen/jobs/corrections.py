@@ -13,6 +13,8 @@ from labscreen.operators.columns import conform
 from labscreen.sources.tables import LoadResult, ParquetTable, Table
 from labscreen.vocabulary import USUAL_SPELLING, Spelling
 
+MAX_SMALL_PARTS = 16
+
 _DELTA = "delta-"
 
 
@@ -40,7 +42,7 @@ class VersionedRows:
         latest = rules.latest_versions(conform(versions, self._schema))
         return self.table.append(latest, f"{_DELTA}{uuid.uuid4().hex}")
 
-    def tidy(self, max_deltas: int = 16, max_share: float = 0.25) -> None:
+    def tidy(self, max_deltas: int = MAX_SMALL_PARTS, max_share: float = 0.25) -> None:
         """Merge the deltas if they are many, and fold them in once they are that share of all."""
         deltas = self._deltas()
         if len(deltas) <= max_deltas:
@@ -87,6 +89,8 @@ class CorrectableTable:
         self.quarantine.append(invalid.join(self.quarantine.read(), "correction_id", "anti"))
         self.versions.correct(rules.valid_corrections(checked))
         self.versions.tidy()
+        if len(self.quarantine.parts()) > MAX_SMALL_PARTS:
+            self.quarantine.replace(self.quarantine.read())
 
 
 def refresh_history(
