@@ -4,9 +4,10 @@ A window of words can only repeat if both its halves do. So all short windows ar
 those that repeat are joined into windows of twice the length, and so on until no candidate is left.
 Only the first level is as large as the corpus, and no level moves any text.
 
-Windows travel in packets, about ten bytes each. One hash of a window picks its bucket and another,
-of 64 bits, names it there. Buckets have a fixed size, so the chance that a window is taken for
-another stays near 2^-44 however large the corpus grows.
+Windows travel in packets, one per bucket and chunk of text, at about ten bytes each if the packet
+is well filled. One hash of a window picks its bucket and another, of 64 bits, names it there.
+Buckets have a fixed size, so the chance that a window is taken for another stays near 2^-44 however
+large the corpus grows.
 """
 
 import math
@@ -83,11 +84,14 @@ def _repeats_by_level(texts: DataFrame, window: int) -> DataFrame:
             survivors = below.rows.where(F.col("names").isNotNull())
             packets = survivors.mapInArrow(level.from_halves, _PACKETS)
         repeated = _per_bucket(packets, level.keep_repeated, _PACKETS)
+        if below is None:
+            # The one shuffle of all windows leaves the disk before anything is built on it.
+            below = WorkTable(repeated)
+            repeated = below.rows
         runs, counted = _per_bucket(repeated, level.to_runs, _RUNS), Observation()
         extensible = F.sum(F.when(F.col("names").isNotNull(), F.col("n_windows")))
         table = WorkTable(runs.observe(counted, extensible.alias("n")))
-        if below is not None:
-            below.discard()
+        below.discard()
         if length >= window:
             later = table.rows.where(F.col("names").isNull())
             end = (F.col("start") + F.col("n_windows") + (length - 1)).alias("end")
