@@ -35,6 +35,8 @@ _SHORTEST_WINDOW = 8
 _BYTES_PER_WORD = 6
 _SMALL_BUCKET, _FULL_BUCKET = 20_000, 750_000
 
+_Batches = Iterator[pa.RecordBatch]
+
 _ALONE, _FIRST, _LATER = range(3)
 _WINDOW = np.dtype([("name", "u8"), ("doc_id", "i8"), ("start", "i4"), ("state", "u1")])
 _PACKETS = "bucket long, packet binary"
@@ -104,9 +106,12 @@ def _repeats_by_level(texts: DataFrame, window: int) -> DataFrame:
     return reduce(DataFrame.union, found)
 
 
-def _per_bucket(packets: DataFrame, task: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-    # Spark counts a function's parameters, and would take a method's ``self`` for the key.
-    return packets.groupBy("bucket").applyInArrow(lambda bucket: task(bucket), schema)
+def _per_bucket(packets: DataFrame, task: Callable[[_Batches], _Batches], schema: str) -> DataFrame:
+    # Spark goes by a function's parameters, and would take a method's ``self`` for the key.
+    def run(bucket: _Batches) -> _Batches:
+        return task(bucket)
+
+    return packets.groupBy("bucket").applyInArrow(run, schema)
 
 
 def _lengths(window: int) -> Iterator[int]:
@@ -134,39 +139,54 @@ class _Level:
     next_step: int
     n_buckets: int
 
-    def from_texts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def from_texts(self, batches: _Batches) -> _Batches:
         """Packets of all windows of the texts."""
         for chunk in arrays.chunks(batches):
             words = Words(chunk["text"].to_pylist())
             starts = np.zeros(len(chunk), np.int32)
             yield self._send(chunk, starts, words.counts, words.hashes(), range(self.length))
 
-    def from_halves(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def from_halves(self, batches: _Batches) -> _Batches:
         """Packets of the windows that lie within runs of repeated windows of the level below."""
         for chunk in arrays.chunks(batches, "names"):
             names = np.frombuffer(b"".join(chunk["names"].to_pylist()), np.uint64)
             counts = pc.binary_length(chunk["names"]).to_numpy() // names.itemsize
             yield self._send(chunk, chunk["start"].to_numpy(), counts, names, (0, self.step))
 
-    def keep_repeated(self, packets: pa.Table) -> pa.Table:
-        """The windows of a bucket that occur more than once, sent on to their documents."""
-        windows = _compared(_unpack(packets))
-        windows = _take(windows, np.flatnonzero(windows["state"] != _ALONE))
-        return pa.Table.from_batches([self._pack(windows, arrays.scramble(windows["doc_id"]))])
+    def keep_repeated(self, bucket: _Batches) -> _Batches:
+        """The windows of a bucket that occur more than once, sent on to their documents.
+
+        Should copies swell the bucket, they are passed on as it goes and only firsts are held.
+        """
+
+        def to_documents(windows: np.ndarray, chosen: np.ndarray) -> pa.RecordBatch:
+            repeated = _take(windows, np.flatnonzero(chosen))
+            return self._pack(repeated, arrays.scramble(repeated["doc_id"]))
 
-    def to_runs(self, packets: pa.Table) -> pa.Table:
+        held, n_new = [], 0
+        for packets in bucket:
+            held.append(_unpack(packets))
+            n_new += len(held[-1])
+            if n_new > 2 * _FULL_BUCKET:
+                windows = _compared(_joined(held))
+                yield to_documents(windows, windows["state"] == _LATER)
+                held, n_new = [_take(windows, np.flatnonzero(windows["state"] != _LATER))], 0
+        windows = _compared(_joined(held))
+        yield to_documents(windows, windows["state"] != _ALONE)
+
+    def to_runs(self, bucket: _Batches) -> _Batches:
         """Runs of later copies, and, with their ``names``, runs long enough for the next level."""
-        windows = _unpack(packets)
+        windows = _joined([_unpack(packets) for packets in bucket])
         windows = _take(windows, _reading_order(windows))
         later = _take(windows, np.flatnonzero(windows["state"] == _LATER))
-        copies = _run_table(later, *_consecutive(later))
+        yield _run_table(later, *_consecutive(later))
 
         once = np.flatnonzero(arrays.opens_run(windows["doc_id"], windows["start"]))
         names, windows = np.minimum.reduceat(windows["name"], once), _take(windows, once)
         firsts, counts = _consecutive(windows)
         firsts, counts = firsts[counts > self.next_step], counts[counts > self.next_step]
         packed = [names[at : at + n].tobytes() for at, n in zip(firsts, counts, strict=True)]
-        return pa.concat_tables([copies, _run_table(windows, firsts, counts, packed)])
+        yield _run_table(windows, firsts, counts, packed)
 
     def _send(
         self,
@@ -201,7 +221,7 @@ class _Level:
         return pa.record_batch({"bucket": bucket, "packet": pa.array(packets, pa.binary())})
 
 
-def _unpack(packets: pa.Table) -> np.ndarray:
+def _unpack(packets: pa.RecordBatch) -> np.ndarray:
     planes = [
         np.frombuffer(packet.as_buffer(), np.uint8).reshape(_WINDOW.itemsize, -1)
         for packet in packets["packet"]
@@ -215,6 +235,10 @@ def _as_bytes(windows: np.ndarray) -> np.ndarray:
     return windows.view(np.uint8).reshape(-1, _WINDOW.itemsize)
 
 
+def _joined(parts: list[np.ndarray]) -> np.ndarray:
+    return np.concatenate([part.view(np.uint8) for part in parts]).view(_WINDOW)
+
+
 def _take(windows: np.ndarray, places: np.ndarray) -> np.ndarray:
     """``windows[places]``, several times faster."""
     return _as_bytes(windows).take(places, axis=0).reshape(-1).view(_WINDOW)
@@ -249,13 +273,13 @@ def _consecutive(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _run_table(
     windows: np.ndarray, firsts: np.ndarray, counts: np.ndarray, names: list[bytes] | None = None
-) -> pa.Table:
+) -> pa.RecordBatch:
     columns = {name: windows[name][firsts] for name in ("doc_id", "start")}
     names = pa.array([None] * len(firsts) if names is None else names, pa.binary())
-    return pa.table(columns | {"n_windows": counts, "names": names})
+    return pa.record_batch(columns | {"n_windows": counts, "names": names})
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut(batches: _Batches) -> _Batches:
     for chunk in arrays.chunks(batches):
         texts = chunk["text"].to_pylist()
         words = Words(texts)

@@ -69,3 +69,12 @@ def test_the_copies_of_a_frequent_window_are_spread_over_the_buckets():
     (packets,) = substring_dedup._Level(10, 0, 10, n_buckets=16).from_texts([batch])
     sizes = Counter({row["bucket"]: len(row["packet"]) for row in packets.to_pylist()})
     assert len(sizes) == 16 and max(sizes.values()) < sizes.total() / 10
+
+
+def test_a_swollen_bucket_passes_its_copies_on_as_it_goes(monkeypatch):
+    monkeypatch.setattr(substring_dedup, "_FULL_BUCKET", 5)
+    level, ids = substring_dedup._Level(10, 0, 10, n_buckets=1), [*range(50, 100), *range(50)]
+    chunks = (pa.record_batch({"doc_id": [doc_id], "text": [prose("hot", 10)]}) for doc_id in ids)
+    sent = list(level.keep_repeated(level.from_texts(chunks)))
+    later, _ = level.to_runs(iter(sent))
+    assert len(sent) == 10 and later["doc_id"].to_pylist() == list(range(1, 100))
