@@ -86,10 +86,12 @@ def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     staged, decoded = out.table("staged", schemas.STAGED), out.table("decoded", schemas.DECODED)
     staged.replace(data.prior_staged)
     publishing.persist_decoded(staged.read(), data.catalog, decoded)
+    # Both runs get the same rows, so they reject the same ones.
+    out.quarantine().replace(cleaning.rejected_rows(data.checked))
     counts = []
     for run_no in (1, 2):
         loads = {
-            "staged": staging.stage_results(data.raw, staged, out.quarantine()),
+            "staged": staged.replace(data.staged),
             "decoded": publishing.persist_decoded(staged.read(), data.catalog, decoded),
         }
         counts += [(run_no, name, load.deleted, load.inserted) for name, load in loads.items()]
