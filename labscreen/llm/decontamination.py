@@ -1,68 +1,34 @@
 """Benchmark passages in training documents, found with spaced seeds even if words were swapped.
 
-A seed is the hash of the words under a fixed mask, whose gaps ignore what stands there. The seeds
-of the benchmark are hash-joined with those of every document, and the words around each hit are
-then compared one by one. The masks are lossless: however the allowed substitutions fall in a
-window, one mask fits between them, so no overlap is missed.
+The seeds of the benchmark are joined with those of every document, and the words around each hit
+are then compared one by one.
 
-The benchmark is the join's build side and travels to the documents, in blocks of bounded size. The
-corpus is read once per block, and with a single block nothing is shuffled.
+A benchmark of at most one block is the build side of a hash join and travels to the documents, so
+nothing is shuffled. A larger one stays on the executors: the seeds are joined by shuffle, behind a
+Bloom filter of bounded size, and a text is then sent only to the blocks with which it shares one.
+The number of passes over the corpus does not grow with the benchmark.
 """
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import reduce
-from itertools import combinations
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from labscreen.llm import arrays
-from labscreen.llm.frames import doc_id, ids_and_texts, record, text_or_empty, whole_row
-from labscreen.llm.words import Words
+from labscreen.llm.frames import ids_and_texts, record, text_or_empty, whole_row
+from labscreen.llm.spaced_seeds import STRETCHES, OverlapRule, SeedFilter, SeedIndex, seed_table
 from labscreen.operators.skew import lookup_join
-from labscreen.sources.scratch import materialize
+from labscreen.sources.scratch import materialize, materialize_counted
 
 BLOCK_BYTES = 4 << 20
-
-_HITS_AT_ONCE = 1 << 15
-_STRETCH = ("start", "end", "n_words", "item_id")
-_OVERLAPS = pa.list_(pa.struct([(name, pa.int64()) for name in _STRETCH]))
-
-
-@dataclass(frozen=True)
-class OverlapRule:
-    """``window`` words in a row, of which at most ``substitutions`` differ or are absent.
-
-    Words are runs of letters and digits, and case is ignored. An item that is too short for that
-    must occur whole, and one that no mask fits into is too short to be evidence. In a mask, '#' is
-    a word that counts.
-    """
-
-    window: int = 13
-    substitutions: int = 2
-    masks: tuple[str, ...] = ("#######", "###-#--###", "##--###--##")
-
-    def __post_init__(self):
-        for changed in map(set, combinations(range(self.window), self.substitutions)):
-            if not any(
-                changed.isdisjoint(shift + offset for offset in offsets)
-                for offsets in self.offsets()
-                for shift in range(self.window - offsets[-1])
-            ):
-                raise ValueError(f"The masks miss substitutions at {sorted(changed)}")
-
-    def offsets(self) -> list[list[int]]:
-        """For each mask, the places of the words that count."""
-        return [[at for at, sign in enumerate(m.strip("-")) if sign == "#"] for m in self.masks]
-
-
 DEFAULT_RULE = OverlapRule()
 
+# About as much text as one task verifies against a block at a time.
+_SLICE_BYTES = 16 << 20
+_VERIFIED = pa.schema([("digest", pa.string()), ("stretches", STRETCHES)])
+
 
 def contamination_report(
     docs: DataFrame,
@@ -74,7 +40,7 @@ def contamination_report(
 
     The benchmark has ``item_id`` and ``text``. An overlap is a verified stretch with its ``start``
     and ``end`` in code points, its ``n_words``, and the smallest ``item_id`` in it. So a passage
-    that many items share is listed once per block of the benchmark, not once per item.
+    that many items share is listed once. ``block_bytes`` changes the plan, but never the result.
 
     A null or empty text overlaps nothing, on either side, and long texts are searched whole. Each
     row is judged by its own text, so ids may be null or repeated.
@@ -84,7 +50,7 @@ def contamination_report(
         "doc_id",
         (F.size("overlaps") > 0).alias("contaminated"),
         n_words.alias("n_words"),
-        F.array_sort("overlaps").alias("overlaps"),
+        "overlaps",
     )
 
 
@@ -95,7 +61,7 @@ def drop_contaminated(
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """The rows whose text overlaps no item, whatever their id. Repeated clean rows all stay."""
-    rows = docs.select(whole_row(docs), doc_id(), text_or_empty().alias("text"))
+    rows = docs.select(whole_row(docs), text_or_empty().alias("text"))
     checked = _with_overlaps(rows, benchmark, rule, block_bytes)
     return checked.where(F.size("overlaps") == 0).select("row.*")
 
@@ -103,111 +69,82 @@ def drop_contaminated(
 def _with_overlaps(
     rows: DataFrame, benchmark: DataFrame, rule: OverlapRule, block_bytes: int
 ) -> DataFrame:
-    """Add ``overlaps``: in passing for the first block, and from a pass each for any others."""
-    blocks = _blocks(benchmark, block_bytes)
-    searches = (_SeedIndex(block, rule).overlaps(F.col("text")) for block in blocks)
-    first = next(searches).alias("overlaps")
-    key = record(doc_id=F.col("doc_id"), text=F.xxhash64("text")).alias("key")
-    others = [materialize(rows.select(key, F.explode(found).alias("found"))) for found in searches]
-    if not others:
-        return rows.select("*", first)
-    more = reduce(DataFrame.union, others).groupBy("key").agg(F.collect_set("found").alias("more"))
-    joined = lookup_join(rows.select("*", key, first), materialize(more), "key", "left")
-    return joined.withColumn("overlaps", F.concat("overlaps", F.coalesce("more", F.array())))
-
-
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
-    """The different texts of the benchmark, in tables of at most ``block_bytes`` or one item."""
-    items = materialize(
-        benchmark.groupBy(text_or_empty().alias("text"))
-        .agg(F.min(F.col("item_id").cast("long")).alias("item_id"))
-        .select("*", F.octet_length("text").alias("size"), F.xxhash64("text").alias("ticket"))
+    first_id = F.min(F.col("item_id").cast("long")).alias("item_id")
+    items = materialize(benchmark.groupBy(text_or_empty().alias("text")).agg(first_id))
+    n_blocks = math.ceil((items.agg(_text_bytes()).first()[0] or 0) / block_bytes)
+    if n_blocks <= 1:
+        search = SeedIndex(items.toArrow(), rule).search
+        found = arrays.map_texts(search, F.col("text"), from_arrow_type(STRETCHES))
+        return rows.withColumn("overlaps", F.transform(found, lambda s: s.dropFields("first_word")))
+
+    items = items.withColumn("block", F.pmod(F.xxhash64("text"), F.lit(n_blocks)))
+    stretches = _verified(_suspects(rows.select("text"), items, rule), items, rule)
+    overlaps = materialize(_merged(stretches))
+    joined = lookup_join(rows.withColumn("digest", _digest()), overlaps, "digest", "left")
+    return joined.withColumn("overlaps", F.coalesce("overlaps", F.array()))
+
+
+def _suspects(texts: DataFrame, items: DataFrame, rule: OverlapRule) -> DataFrame:
+    """Each different ``text`` that shares a seed with the benchmark, and the ``blocks`` it hits."""
+    known, n_known = materialize_counted(seed_table(items, "block", rule).distinct())
+    # Texts with the same ticket only get each other's blocks to be verified against as well.
+    texts = texts.withColumn("ticket", F.xxhash64("text"))
+    seeds = seed_table(texts, "ticket", rule, SeedFilter(known, n_known))
+    hits = (
+        lookup_join(seeds, known, "seed", costly_rows=True)
+        .groupBy("ticket")
+        .agg(F.collect_set("block").alias("blocks"))
+    )
+    return materialize(lookup_join(texts, materialize(hits), "ticket").distinct())
+
+
+def _verified(suspects: DataFrame, items: DataFrame, rule: OverlapRule) -> DataFrame:
+    """A row per text's ``digest`` and stretch. A block that many texts hit gets many tasks."""
+
+    def verify(texts: pa.Table, block: pa.Table) -> pa.Table:
+        index = SeedIndex(block, rule)
+        found = [index.search(chunk["text"]) for chunk in arrays.chunks(texts.to_batches())]
+        return pa.table([texts["digest"], pa.chunked_array(found, STRETCHES)], schema=_VERIFIED)
+
+    visits = suspects.select("text", _digest().alias("digest"), F.explode("blocks").alias("block"))
+    n_slices = F.ceil(_text_bytes() / _SLICE_BYTES).alias("n_slices")
+    loads = materialize(visits.groupBy("block").agg(n_slices))
+    own_slice = F.pmod(F.xxhash64("digest"), "n_slices").alias("slice")
+    every_slice = F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1)).alias("slice")
+    texts = lookup_join(visits, loads, "block").select("block", own_slice, "digest", "text")
+    blocks = items.join(loads, "block").select("block", every_slice, "item_id", "text")
+    return (
+        texts.groupBy("block", "slice")
+        .cogroup(blocks.groupBy("block", "slice"))
+        .applyInArrow(verify, from_arrow_schema(_VERIFIED))
+        .select("digest", F.inline("stretches"))
+    )
+
+
+def _merged(stretches: DataFrame) -> DataFrame:
+    """The ``overlaps`` of each digest, where stretches of several blocks that touch are one."""
+    reading = Window.partitionBy("digest").orderBy("first_word")
+    end_word = F.col("first_word") + F.col("n_words")
+    reach = F.max(end_word).over(reading.rangeBetween(Window.unboundedPreceding, -1))
+    overlap = record(
+        start=F.min("start"),
+        end=F.max("end"),
+        n_words=F.max(end_word) - F.min("first_word"),
+        item_id=F.min("item_id"),
     )
-    pending = [(1, 0)]
-    while pending:
-        modulus, remainder = pending.pop()
-        block = items.where(F.pmod("ticket", F.lit(modulus)) == remainder)
-        n_items, size = block.agg(F.count("size"), F.sum("size")).first()
-        if n_items > 1 and size > block_bytes:
-            ways = math.ceil(1.2 * size / block_bytes)
-            pending += [(modulus * ways, remainder + modulus * way) for way in range(ways)]
-        elif n_items or modulus == 1:
-            yield block.select("item_id", "text").toArrow()
-
-
-class _SeedIndex:
-    """The seeds and words of one block of the benchmark."""
-
-    def __init__(self, items: pa.Table, rule: OverlapRule):
-        items = items.sort_by("item_id")
-        words = Words(items["text"].to_pylist(), folded=True)
-        self._rule, self._item_ids = rule, items["item_id"].combine_chunks()
-        self._words, self._items, self._bounds = words.hashes(), words.owners(), words.bounds
-        self._tables = []
-        for offsets in rule.offsets():
-            seeds = arrays.window_hashes(self._words, offsets)
-            places = np.flatnonzero(self._items[: len(seeds)] == self._items[offsets[-1] :])
-            places = places[np.argsort(seeds[places])].astype(np.int32)
-            self._tables.append((offsets, seeds[places], places))
-        self._sieve = arrays.HashSieve(np.concatenate([seeds for _, seeds, _ in self._tables]))
-
-    def overlaps(self, text: Column) -> Column:
-        """The array of overlapping stretches for a column of texts."""
-        return arrays.map_texts(self._search, text, from_arrow_type(_OVERLAPS))
-
-    def _search(self, texts: pa.Array) -> pa.Array:
-        words = Words(texts.to_pylist(), folded=True)
-        hashes, rows = words.hashes(), words.owners()
-        first_item = np.full(len(hashes), len(self._item_ids))
-        for here, there in self._hits(hashes, rows):
-            covered, items = self._verify(hashes, words.bounds, rows[here], here, there)
-            np.minimum.at(first_item, covered, items)
-        return self._stretches(words, first_item)
-
-    def _hits(self, hashes: np.ndarray, rows: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """The word places, in the chunk and in the benchmark, at which equal seeds start."""
-        for offsets, known, places in self._tables:
-            seeds = arrays.window_hashes(hashes, offsets)
-            here = self._sieve.passing(seeds)
-            here = here[rows[here] == rows[here + offsets[-1]]]
-            firsts = np.searchsorted(known, seeds[here])
-            counts = np.searchsorted(known, seeds[here], "right") - firsts
-            for part in arrays.slices_up_to(counts, _HITS_AT_ONCE):
-                entries = np.repeat(firsts[part], counts[part]) + arrays.places_within(counts[part])
-                yield np.repeat(here[part], counts[part]), places[entries]
-
-    def _verify(
-        self,
-        hashes: np.ndarray,
-        bounds: np.ndarray,
-        rows: np.ndarray,
-        here: np.ndarray,
-        there: np.ndarray,
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The words, with their items, from the first to the last match of each good window."""
-        window, items = self._rule.window, self._items[there]
-        around = np.arange(1 - window, window)
-        own, other = here[:, None] + around, there[:, None] + around
-        matches = hashes.take(own, mode="clip") == self._words.take(other, mode="clip")
-        matches &= (own >= bounds[rows, None]) & (own < bounds[rows + 1, None])
-        matches &= (other >= self._bounds[items, None]) & (other < self._bounds[items + 1, None])
-
-        item_sizes = self._bounds[items + 1] - self._bounds[items]
-        needed = np.minimum(window - self._rule.substitutions, item_sizes)
-        windows = np.lib.stride_tricks.sliding_window_view(matches, window, axis=1)
-        hits, shifts = np.nonzero(windows.sum(axis=2) >= needed[:, None])
-        good = windows[hits, shifts]
-        leading = good.argmax(axis=1)
-        lengths = window - good[:, ::-1].argmax(axis=1) - leading
-        covered = np.repeat(own[hits, shifts] + leading, lengths) + arrays.places_within(lengths)
-        return covered, np.repeat(items[hits], lengths)
-
-    def _stretches(self, words: Words, first_item: np.ndarray) -> pa.Array:
-        covered, owners = first_item < len(self._item_ids), words.owners()
-        firsts, counts = arrays.runs(owners, covered)
-        items = np.minimum.reduceat(first_item, firsts)[covered[firsts]]
-        firsts, counts = firsts[covered[firsts]], counts[covered[firsts]]
-        starts, ends = words.spans()
-        fields = starts[firsts], ends[firsts + counts - 1], counts, self._item_ids.take(items)
-        per_text = np.searchsorted(firsts, words.bounds).astype(np.int32)
-        return pa.ListArray.from_arrays(per_text, pa.StructArray.from_arrays(fields, _STRETCH))
+    return (
+        stretches.withColumn("after_gap", F.col("first_word") > reach)
+        .withColumn("n_gaps", F.count_if("after_gap").over(reading))
+        .groupBy("digest", "n_gaps")
+        .agg(overlap.alias("overlap"))
+        .groupBy("digest")
+        .agg(F.array_sort(F.collect_list("overlap")).alias("overlaps"))
+    )
+
+
+def _digest() -> Column:
+    return F.sha2("text", 256)
+
+
+def _text_bytes() -> Column:
+    return F.sum(F.octet_length("text"))

@@ -5,8 +5,11 @@ import re
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
-from labscreen.llm.decontamination import OverlapRule, contamination_report, drop_contaminated
+from labscreen.llm import decontamination
+from labscreen.llm.decontamination import contamination_report, drop_contaminated
+from labscreen.llm.spaced_seeds import OverlapRule, SeedFilter
 from tests.llm.corpus import prose, table, texts
 from tests.support.compare import assert_rows
 from tests.support.sessions import physical_plan
@@ -82,6 +85,33 @@ def test_case_punctuation_and_odd_rows(cluster):
     assert drop_contaminated(docs, table(cluster, [], ITEMS)).count() == 9
 
 
+def test_a_benchmark_of_many_blocks_gives_the_same_report(cluster, monkeypatch):
+    monkeypatch.setattr(decontamination, "_SLICE_BYTES", 20_000)
+    story = prose("story", 200).split()
+    # Items that overlap, touch and stand apart, so that stretches of several blocks must merge.
+    cuts = [(0, 30), (10, 25), (20, 50), (50, 70), (71, 90), (71, 95), (120, 200)]
+    items = [(9 - n, " ".join(story[first:end])) for n, (first, end) in enumerate(cuts)]
+    benchmark = table(cluster, [*items, (None, prose("nameless", 20)), (1, None), (2, "")], ITEMS)
+    rows = [(n, " ".join(story[n : n + 90])) for n in range(150)]
+    rows += [(200 + n % 50, " ".join(story)) for n in range(100)]
+    rows += [(None, items[0][1]), (None, None), (1, ""), (2, prose("nameless", 30))]
+    docs = texts(cluster, [*rows, (3, f"{prose('long', 20_000)} {items[2][1]}")])
+
+    def report(docs, **settings):
+        found = contamination_report(docs, benchmark, **settings)
+        return found.withColumn("overlaps", F.to_json("overlaps"))
+
+    assert_rows(report(docs, block_bytes=100), map(tuple, report(docs).collect()))
+    assert report(texts(cluster, []), block_bytes=100).collect() == []
+
+
+def test_the_filter_passes_all_known_seeds_and_few_others(spark):
+    seeds = spark.range(100_000).select("id", F.xxhash64("id").alias("seed"))
+    known = SeedFilter(seeds.where("id < 5000"), 5000)
+    passing = known.passing(seeds.toArrow()["seed"].to_numpy())
+    assert passing[:5000].tolist() == list(range(5000)) and len(passing) < 5100
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="miss substitutions"):
         OverlapRule(masks=("#######",))
