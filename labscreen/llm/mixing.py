@@ -121,14 +121,16 @@ def plan_mix(
     sized, n_docs = materialize_counted(
         docs.select(_key(seed), source, word_count(text_or_empty()).alias("size"))
     )
-    sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    sources, n_sources = materialize_counted(
+    sizes, n_sources = materialize_counted(
+        sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+    )
+    if n_sources > max_sources:
+        raise ValueError(f"There are {n_sources} sources, more than max_sources={max_sources}")
+    sources = materialize(
         _targets(sizes, weight, share, max_repeats)
         .withColumn("n_taken", F.round("target").cast("long"))
         .withColumn("quota", F.ceil(F.col("n_taken") / block_words))
     )
-    if n_sources > max_sources:
-        raise ValueError(f"There are {n_sources} sources, more than max_sources={max_sources}")
 
     numbers = F.broadcast(sources.select(F.col("source").alias("name"), "source_no"))
     numbered = sized.join(numbers, F.col("source").eqNullSafe(F.col("name")))

@@ -92,6 +92,11 @@ def test_named_weights_a_smaller_mix_and_a_deep_tree(spark):
         plan_mix(docs, F.lit(1), max_sources=4)
 
 
+def test_too_many_sources_are_refused_before_one_task_weighs_them(spark):
+    with pytest.raises(ValueError, match="max_sources"):
+        plan_mix(table(spark, ROWS, SOURCED), F.raise_error("weighed"), max_sources=4)
+
+
 def test_splits_follow_the_multivariate_hypergeometric_law(spark):
     counts, trials = [5, 0, 3, 2], 20_000
     split = multivariate_hypergeometric(F.lit(counts).cast("array<long>"), F.lit(4), F.col("id"))
