@@ -140,8 +140,8 @@ class WarcArchive:
         payloads = self.records(materialize(responses.select("place.*"))).select(
             "payload_digest", F.col("payload").cast("string").alias("html")
         )
-        # The planner takes the payloads to be as small as their index, and would broadcast them.
-        filled = wanted.join(payloads.hint("merge"), "payload_digest")
+        # Until they are stored, the planner takes the payloads to be as small as their index.
+        filled = lookup_join(wanted, materialize(payloads), "payload_digest")
         return filled.select("page_id", "url", "html")
 
 

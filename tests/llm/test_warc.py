@@ -6,10 +6,12 @@ from email import message_from_bytes
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from labscreen.llm.warc import WarcArchive, coalesce_ranges
 from tests.llm.corpus import prose, table
 from tests.support.compare import assert_rows
+from tests.support.sessions import AS_ON_A_CLUSTER, MANY_TASKS, variant
 
 PAGES = "page_id long, url string, html string"
 AT_LIMIT, BELOW_LIMIT = "é" * 500, "x" * 999
@@ -45,6 +47,18 @@ def test_large_repeats_are_revisits_and_all_pages_come_back(archive):
     assert_rows(archive.pages(archive.index().where("page_id = 1")), [ROWS[0]])
 
 
+def test_the_revisits_of_one_payload_are_filled_in_by_many_tasks(spark, tmp_path):
+    session = variant(spark, AS_ON_A_CLUSTER | MANY_TASKS)
+    copies = session.range(0, 2000, numPartitions=8).select(
+        F.col("id").alias("page_id"), F.lit(None).alias("url"), F.lit(AT_LIMIT).alias("html")
+    )
+    archive = WarcArchive(session, str(tmp_path))
+    archive.write(copies)
+    pages = archive.pages(archive.index().repartition(16, "page_id"))
+    loads = [row["count"] for row in pages.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == 2000 and max(loads) < 1000
+
+
 def test_a_reader_without_the_index_finds_the_same_records(archive):
     records = []
     for file in folder_of(archive).iterdir():
