@@ -1,8 +1,13 @@
 """Checking JSON against a JSON Schema, both given as columns, with built-in functions only.
 
-The keywords are those that tool definitions use: type, enum, required, properties,
-additionalProperties, items, minimum, maximum, minLength, maxLength, minItems and maxItems, nested
-to any depth. Other keywords, such as $ref and anyOf, are not checked.
+The keywords are those that tool definitions use, nested to any depth: type, enum, const, required,
+properties, additionalProperties, items, uniqueItems, the bounds on numbers, lengths and items,
+allOf, anyOf, oneOf, not, and $ref within the schema. Any other keyword that restricts a value, such
+as pattern, is reported as unchecked, so that nothing passes unseen.
+
+The value is walked level by level, each part beside the schemas that apply to it. An anyOf, oneOf
+or not is a choice: what breaks inside one of its options only counts against that option, and the
+choices are settled afterwards from the innermost outwards.
 """
 
 from pyspark.sql import Column
@@ -11,8 +16,16 @@ from pyspark.sql import functions as F
 from labscreen.llm.frames import let, record
 
 _OBJECT, _ARRAY = "map<string, variant>", "array<variant>"
+_OPTION = "struct<choice: long, number: int>"
 # The kind of a JSON value by its first sign. Any other sign starts a number.
 _KINDS = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
+# The fewest and the most options of a choice that may fit.
+_CHOICES = {"anyOf": (1, None), "oneOf": (1, 1), "not": (0, 0)}
+_UNCHECKED = (
+    "pattern multipleOf prefixItems contains unevaluatedItems patternProperties propertyNames "
+    "minProperties maxProperties unevaluatedProperties dependencies dependentRequired "
+    "dependentSchemas if $dynamicRef"
+).split()
 
 
 def parse_strictly(text: Column) -> Column:
@@ -28,69 +41,175 @@ def parse_strictly(text: Column) -> Column:
 
 def violations(value: Column, schema_text: Column) -> Column:
     """An array of 'path: keyword' for every rule of the schema that a variant breaks."""
-    root = F.array(record(path=F.lit("$"), value=value, schema=F.try_parse_json(schema_text)))
+    # Each level goes one step into the schema. Only after a step into the value may it come round.
+    n_steps = F.regexp_count(schema_text, F.lit(r"\{"))
+    nesting = F.regexp_count(F.to_json(value), F.lit(r"[\[{]"))
+    n_rounds = F.when(schema_text.contains("$ref"), 2 * (nesting + 1)).otherwise(1)
+    levels = F.sequence(F.lit(0), n_steps * n_rounds)
 
     def descend(walk: Column, _: Column) -> Column:
-        found = F.flatten(F.transform(walk["nodes"], _broken_rules))
-        below = F.flatten(F.transform(walk["nodes"], _children))
-        return record(nodes=below, found=F.concat(walk["found"], found))
-
-    # A schema cannot be nested deeper than it has objects.
-    levels = F.sequence(F.lit(0), F.regexp_count(schema_text, F.lit(r"\{")))
-    start = record(nodes=root, found=F.array().cast("array<string>"))
-    return F.aggregate(levels, start, descend)["found"]
+        def of_all_nodes(find) -> Column:
+            return F.flatten(F.transform(walk["nodes"], find))
+
+        return record(
+            root=walk["root"],
+            nodes=of_all_nodes(lambda node: _next_nodes(node, walk["root"])),
+            faults=F.concat(walk["faults"], of_all_nodes(_faults)),
+            choices=F.concat(of_all_nodes(_choices), walk["choices"]),
+        )
+
+    def conclude(walk: Column) -> Column:
+        faults = F.aggregate(walk["choices"], walk["faults"], _settle)
+        return F.array_distinct(F.filter(faults, lambda fault: fault["option"].isNull())["rule"])
+
+    def start(root: Column) -> Column:
+        no_option, no_refs = F.lit(None).cast(_OPTION), F.array().cast("array<string>")
+        node = record(path=F.lit("$"), value=value, schema=root, option=no_option, refs=no_refs)
+        fault = f"struct<rule: string, option: {_OPTION}>"
+        choice = f"struct<id: long, options: {_ARRAY}, fewest: int, most: int, fault: {fault}>"
+        faults, choices = (F.array().cast(f"array<{entry}>") for entry in (fault, choice))
+        return record(root=root, nodes=F.array(node), faults=faults, choices=choices)
+
+    return F.aggregate(levels, let(F.try_parse_json(schema_text), start), descend, conclude)
+
+
+def _next_nodes(node: Column, root: Column) -> Column:
+    """The value beside each further schema that it must fit, and its parts beside theirs."""
+
+    def beside(schema: Column) -> Column:
+        return node.withField("schema", schema)
+
+    def options_of(choice: Column) -> Column:
+        def option(schema: Column, number: Column) -> Column:
+            return beside(schema).withField("option", record(choice=choice["id"], number=number))
+
+        return F.transform(choice["options"], option)
+
+    ref = _keyword(node, "$ref", "string")
+    referred = beside(_resolve(ref, root)).withField("refs", F.array_append(node["refs"], ref))
+    groups = (
+        F.when(~F.array_contains(node["refs"], ref), F.array(referred)),
+        F.transform(_keyword(node, "allOf", _ARRAY), beside),
+        F.flatten(F.transform(_choices(node), options_of)),
+        _parts(node),
+    )
+    return F.flatten(F.array_compact(F.array(*groups)))
 
 
-def _children(node: Column) -> Column:
+def _parts(node: Column) -> Column:
     """The members and elements of a value for which its schema has a schema."""
 
+    def part(path: Column, value: Column, schema: Column) -> Column:
+        no_refs = F.slice(node["refs"], 1, 0)
+        return record(path=path, value=value, schema=schema, option=node["option"], refs=no_refs)
+
     def member(entry: Column) -> Column:
         named = F.try_element_at(_keyword(node, "properties", _OBJECT), entry["key"])
         schema = F.coalesce(named, _keyword(node, "additionalProperties", "variant"))
-        path = F.concat_ws(".", node["path"], entry["key"])
-        return record(path=path, value=entry["value"], schema=schema)
+        return part(F.concat_ws(".", node["path"], entry["key"]), entry["value"], schema)
 
     def element(value: Column, place: Column) -> Column:
         path = F.format_string("%s[%d]", node["path"], place)
-        return record(path=path, value=value, schema=_keyword(node, "items", "variant"))
+        return part(path, value, _keyword(node, "items", "variant"))
 
     members = F.transform(F.map_entries(F.try_variant_get(node["value"], "$", _OBJECT)), member)
     elements = F.transform(F.try_variant_get(node["value"], "$", _ARRAY), element)
-    children = F.coalesce(members, elements, F.array())
-    return F.filter(children, lambda child: child["schema"].isNotNull())
-
-
-def _broken_rules(node: Column) -> Column:
-    def given_kind(kind: Column) -> Column:
-        def value_if(wanted: str, spark_type: str) -> Column:
-            return F.when(kind == wanted, F.try_variant_get(node["value"], "$", spark_type))
-
-        number = value_if("number", "double")
-        length = F.length(value_if("string", "string"))
-        n_items = F.array_size(value_if("array", _ARRAY))
-        kinds = F.array_compact(F.array(kind, F.when(number == F.rint(number), "integer")))
-        one_type = F.split(_keyword(node, "type", "string"), ",")
-        types = F.coalesce(_keyword(node, "type", "array<string>"), one_type)
-        choices = F.transform(_keyword(node, "enum", _ARRAY), lambda choice: F.to_json(choice))
-        rules = {
-            "not allowed": F.to_json(node["schema"]) == "false",
-            "type": ~F.arrays_overlap(types, kinds),
-            "enum": ~F.array_contains(choices, F.to_json(node["value"])),
-            "minimum": _keyword(node, "minimum", "double") > number,
-            "maximum": _keyword(node, "maximum", "double") < number,
-            "minLength": _keyword(node, "minLength", "long") > length,
-            "maxLength": _keyword(node, "maxLength", "long") < length,
-            "minItems": _keyword(node, "minItems", "long") > n_items,
-            "maxItems": _keyword(node, "maxItems", "long") < n_items,
-        }
-        broken = F.array_compact(F.array(*(F.when(rules[name], f": {name}") for name in rules)))
-        required = _keyword(node, "required", "array<string>")
-        absent = F.array_except(required, F.map_keys(value_if("object", _OBJECT)))
-        missing = F.transform(absent, lambda name: F.format_string(".%s: required", name))
-        endings = F.concat(broken, F.coalesce(missing, F.array()))
-        return F.transform(endings, lambda ending: F.concat(node["path"], ending))
-
-    return let(_kind(node["value"]), given_kind)
+    return F.filter(F.coalesce(members, elements), lambda child: child["schema"].isNotNull())
+
+
+def _resolve(ref: Column, root: Column) -> Column:
+    """The part of the schema that a pointer such as '#/$defs/Stop' names, or null."""
+
+    def step(schema: Column, name: Column) -> Column:
+        key = F.replace(F.replace(name, F.lit("~1"), F.lit("/")), F.lit("~0"), F.lit("~"))
+        member = F.try_element_at(F.try_variant_get(schema, "$", _OBJECT), key)
+        element = F.get(F.try_variant_get(schema, "$", _ARRAY), key.try_cast("int"))
+        return F.coalesce(member, element)
+
+    names = F.regexp_extract_all(ref, F.lit("/([^/]*)"))
+    return F.when(ref.rlike("^#(/|$)"), F.aggregate(names, root, step))
+
+
+def _choices(node: Column) -> Column:
+    def choice(name: str, fewest: int, most: int | None) -> Column:
+        given = _keyword(node, name, "variant")
+        found = record(
+            # Which options fit depends on these two alone, so choices that share them may mix.
+            id=F.xxhash64(F.to_json(node["value"]), F.to_json(given)),
+            options=F.coalesce(_keyword(node, name, _ARRAY), F.array(given)),
+            fewest=F.lit(fewest),
+            most=F.lit(most).cast("int"),
+            fault=_fault(node, F.lit(f": {name}")),
+        )
+        return F.when(given.isNotNull(), found)
+
+    return F.array_compact(F.array(*(choice(name, *limits) for name, limits in _CHOICES.items())))
+
+
+def _settle(faults: Column, choice: Column) -> Column:
+    """Add a choice's own fault if too few or too many of its options are free of faults."""
+    broken = F.filter(faults["option"], lambda option: option["choice"] == choice["id"])
+    n_fitting = F.size(choice["options"]) - F.size(F.array_distinct(broken["number"]))
+    fails = let(n_fitting, lambda n: (n < choice["fewest"]) | (n > choice["most"]))
+    return F.when(fails, F.concat(faults, F.array(choice["fault"]))).otherwise(faults)
+
+
+def _faults(node: Column) -> Column:
+    """The rules that a node breaks, and, outside every choice, those that cannot be checked."""
+
+    def given_keywords(keywords: Column) -> Column:
+        unchecked = F.when(F.isnull(node["schema"]) & (F.size(node["refs"]) > 0), F.lit(["$ref"]))
+        unchecked = unchecked.otherwise(F.filter(keywords, lambda name: name.isin(_UNCHECKED)))
+        anywhere = node.withField("option", F.lit(None).cast(_OPTION))
+        doubts = F.transform(
+            unchecked, lambda name: _fault(anywhere, F.format_string(": %s unchecked", name))
+        )
+        broken = let(_kind(node["value"]), lambda kind: _broken_rules(node, kind, keywords))
+        faults = F.transform(broken, lambda ending: _fault(node, ending))
+        return F.concat(faults, F.coalesce(doubts, F.array()))
+
+    return let(F.map_keys(F.try_variant_get(node["schema"], "$", _OBJECT)), given_keywords)
+
+
+def _broken_rules(node: Column, kind: Column, keywords: Column) -> Column:
+    def value_if(wanted: str, spark_type: str) -> Column:
+        return F.when(kind == wanted, F.try_variant_get(node["value"], "$", spark_type))
+
+    def as_texts(values: Column) -> Column:
+        return F.transform(values, lambda value: F.to_json(value))
+
+    number, items = value_if("number", "double"), value_if("array", _ARRAY)
+    length, n_items = F.length(value_if("string", "string")), F.array_size(items)
+    n_different = F.array_size(F.array_distinct(as_texts(items)))
+    kinds = F.array_compact(F.array(kind, F.when(number == F.rint(number), "integer")))
+    one_type = F.split(_keyword(node, "type", "string"), ",")
+    types = F.coalesce(_keyword(node, "type", "array<string>"), one_type)
+    written = F.to_json(node["value"])
+    constant = F.coalesce(F.to_json(_keyword(node, "const", "variant")), F.lit("null"))
+    rules = {
+        "not allowed": keywords.isNull() & (F.to_json(node["schema"]) == "false"),
+        "type": ~F.arrays_overlap(types, kinds),
+        "enum": ~F.array_contains(as_texts(_keyword(node, "enum", _ARRAY)), written),
+        "const": F.array_contains(keywords, "const") & (constant != written),
+        "minimum": _keyword(node, "minimum", "double") > number,
+        "maximum": _keyword(node, "maximum", "double") < number,
+        "exclusiveMinimum": _keyword(node, "exclusiveMinimum", "double") >= number,
+        "exclusiveMaximum": _keyword(node, "exclusiveMaximum", "double") <= number,
+        "minLength": _keyword(node, "minLength", "long") > length,
+        "maxLength": _keyword(node, "maxLength", "long") < length,
+        "minItems": _keyword(node, "minItems", "long") > n_items,
+        "maxItems": _keyword(node, "maxItems", "long") < n_items,
+        "uniqueItems": F.when(_keyword(node, "uniqueItems", "boolean"), n_different < n_items),
+    }
+    broken = F.array_compact(F.array(*(F.when(rules[name], f": {name}") for name in rules)))
+    required = _keyword(node, "required", "array<string>")
+    absent = F.array_except(required, F.map_keys(value_if("object", _OBJECT)))
+    missing = F.transform(absent, lambda name: F.format_string(".%s: required", name))
+    return F.concat(broken, F.coalesce(missing, F.array()))
+
+
+def _fault(node: Column, ending: Column) -> Column:
+    return record(rule=F.concat(node["path"], ending), option=node["option"])
 
 
 def _kind(value: Column) -> Column:
@@ -100,4 +219,4 @@ def _kind(value: Column) -> Column:
 
 
 def _keyword(node: Column, name: str, spark_type: str) -> Column:
-    return F.try_variant_get(node["schema"], f"$.{name}", spark_type)
+    return F.try_variant_get(node["schema"], f"$['{name}']", spark_type)

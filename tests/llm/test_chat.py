@@ -138,6 +138,34 @@ def test_every_keyword_of_a_schema_is_checked_at_any_depth(spark):
     assert_rows(values.select("value", F.array_sort(broken)), cases.items())
 
 
+def test_references_and_choices_are_followed_and_nothing_passes_unchecked(spark):
+    text, small, link = {"type": "string"}, {"maximum": 5}, {"$ref": "#/$defs/a~1link"}
+    optional = {"properties": {"n": small, "next": {"anyOf": [link, {"type": "null"}]}}}
+    chain = {**link, "$defs": {"a/link": optional}}
+    tree = {"type": "array", "items": {"$ref": "#"}}
+    either = {"oneOf": [{"type": "integer"}, small]}
+    cases = [
+        (chain, {"next": {"next": {"next": {"n": 5, "next": None}}}}, []),
+        (chain, {"n": 6, "next": {"next": {"next": {"n": 6}}}}, ["$.n: maximum", "$.next: anyOf"]),
+        (tree, [[], [[[[[1]]]]]], ["$[1][0][0][0][0][0]: type"]),
+        ({"items": either}, [7, 1.5, 3, 7.5], ["$[2]: oneOf", "$[3]: oneOf"]),
+        ({"items": {"not": {"anyOf": [text, {"const": None}]}}}, [1, None], ["$[1]: not"]),
+        ({"allOf": [text, small, {"$ref": "#/allOf/1"}]}, 6, ["$: maximum", "$: type"]),
+        ({"anyOf": [{"$ref": "#"}, {"$ref": "#"}], **small}, 1, []),
+        ({"items": {"const": {"a": 1, "b": 2}}}, [{"b": 2, "a": 1}, None], ["$[1]: const"]),
+        ({"exclusiveMinimum": 1, "exclusiveMaximum": 2}, 1, ["$: exclusiveMinimum"]),
+        ({"exclusiveMinimum": 1, "exclusiveMaximum": 2}, 2, ["$: exclusiveMaximum"]),
+        ({"items": {"uniqueItems": True}}, [[1, "1"], [[], []]], ["$[1]: uniqueItems"]),
+        ({"anyOf": [{"pattern": "^a"}, small]}, "b", ["$: pattern unchecked"]),
+        ({"$ref": "#/$defs/absent"}, 1, ["$: $ref unchecked"]),
+        ({"$ref": "other.json"}, 1, ["$: $ref unchecked"]),
+    ]
+    expected = [(json.dumps(schema), json.dumps(value), rules) for schema, value, rules in cases]
+    rows = constant_rows(spark, [row[:2] for row in expected], "schema string, value string")
+    broken = violations(parse_strictly(F.col("value")), F.col("schema"))
+    assert_rows(rows.select("*", F.array_sort(broken)), expected)
+
+
 def test_only_one_whole_value_is_json(spark):
     wrong = [None, "", "{", "1,2", "{}] x", '{"a": 1, "a": 2}', "{'a': 1}"]
     values = constant_rows(spark, zip([*wrong, "null", " [1] "]), "value string")
