@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labscreen.llm.frames import let, record, text_or_empty
-from labscreen.llm.json_schema import parse_strictly, violations
+from labscreen.llm.json_schema import parse_schema, parse_strictly, violations
 from labscreen.operators.sizes import fits_broadcast
 from labscreen.sources.scratch import materialize
 
@@ -157,7 +157,7 @@ def _call_entries(
         "repeated id": F.col("owner") != F.col("place"),
         "circular reference": F.col("cyclic"),
         "unknown tool": F.isnull("schema"),
-        "schema is not JSON": ~F.isnull("schema") & F.isnull(F.try_parse_json("schema")),
+        "schema is not JSON": ~F.isnull("schema") & F.isnull("schema.root"),
         "arguments are not JSON": F.isnull("parsed"),
     }
     broken = F.when(F.col("parsed").isNotNull(), violations(F.col("parsed"), F.col("schema")))
@@ -174,7 +174,7 @@ def _call_entries(
 
 def _with_schemas(calls: DataFrame, tools: DataFrame) -> DataFrame:
     """Add each call's ``schema``. If the tools are many, a popular one is spread over all tasks."""
-    schema = F.coalesce(F.min("parameters"), F.lit("{}")).alias("schema")
+    schema = parse_schema(F.coalesce(F.min("parameters"), F.lit("{}"))).alias("schema")
     schemas = tools.groupBy("name").agg(schema)
     if fits_broadcast(tools):
         return calls.join(F.broadcast(schemas), "name", "left")

@@ -17,6 +17,8 @@ from labscreen.llm.frames import let, record
 
 _OBJECT, _ARRAY = "map<string, variant>", "array<variant>"
 _OPTION = "struct<choice: long, number: int>"
+_FAULT = f"struct<rule: string, option: {_OPTION}>"
+_CHOICE = f"struct<id: long, options: {_ARRAY}, fewest: int, most: int, fault: {_FAULT}>"
 # The kind of a JSON value by its first sign. Any other sign starts a number.
 _KINDS = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
 # The fewest and the most options of a choice that may fit.
@@ -39,45 +41,54 @@ def parse_strictly(text: Column) -> Column:
     )
 
 
-def violations(value: Column, schema_text: Column) -> Column:
-    """An array of 'path: keyword' for every rule of the schema that a variant breaks."""
+def parse_schema(text: Column) -> Column:
+    """A schema ready for ``violations``. Its ``root`` is null if the text is not JSON."""
+    n_objects = F.regexp_count(text, F.lit(r"\{"))
+    return record(root=F.try_parse_json(text), n_objects=n_objects, refers=text.contains("$ref"))
+
+
+def violations(value: Column, schema: Column) -> Column:
+    """An array of 'path: keyword' for every rule of a parsed schema that a variant breaks."""
     # Each level goes one step into the schema. Only after a step into the value may it come round.
-    n_steps = F.regexp_count(schema_text, F.lit(r"\{"))
     nesting = F.regexp_count(F.to_json(value), F.lit(r"[\[{]"))
-    n_rounds = F.when(schema_text.contains("$ref"), 2 * (nesting + 1)).otherwise(1)
-    levels = F.sequence(F.lit(0), n_steps * n_rounds)
+    n_rounds = F.when(schema["refers"], 2 * (nesting + 1)).otherwise(1)
+    levels = F.sequence(F.lit(0), schema["n_objects"] * n_rounds)
 
     def descend(walk: Column, _: Column) -> Column:
-        def of_all_nodes(find) -> Column:
-            return F.flatten(F.transform(walk["nodes"], find))
-
-        return record(
-            root=walk["root"],
-            nodes=of_all_nodes(lambda node: _next_nodes(node, walk["root"])),
-            faults=F.concat(walk["faults"], of_all_nodes(_faults)),
-            choices=F.concat(of_all_nodes(_choices), walk["choices"]),
-        )
+        def visit(nodes: Column) -> Column:
+            return record(
+                nodes=F.flatten(F.transform(nodes, lambda node: _next_nodes(node, schema["root"]))),
+                faults=F.concat(walk["faults"], F.flatten(F.transform(nodes, _faults))),
+                choices=F.concat(F.flatten(F.transform(nodes, _choices)), walk["choices"]),
+            )
+
+        return let(F.transform(walk["nodes"], _with_keywords), visit)
 
     def conclude(walk: Column) -> Column:
         faults = F.aggregate(walk["choices"], walk["faults"], _settle)
         return F.array_distinct(F.filter(faults, lambda fault: fault["option"].isNull())["rule"])
 
-    def start(root: Column) -> Column:
-        no_option, no_refs = F.lit(None).cast(_OPTION), F.array().cast("array<string>")
-        node = record(path=F.lit("$"), value=value, schema=root, option=no_option, refs=no_refs)
-        fault = f"struct<rule: string, option: {_OPTION}>"
-        choice = f"struct<id: long, options: {_ARRAY}, fewest: int, most: int, fault: {fault}>"
-        faults, choices = (F.array().cast(f"array<{entry}>") for entry in (fault, choice))
-        return record(root=root, nodes=F.array(node), faults=faults, choices=choices)
+    no_option, no_refs = F.lit(None).cast(_OPTION), _none_of("string")
+    root = record(
+        path=F.lit("$"), value=value, schema=schema["root"], option=no_option, refs=no_refs
+    )
+    start = record(nodes=F.array(root), faults=_none_of(_FAULT), choices=_none_of(_CHOICE))
+    return F.aggregate(levels, start, descend, conclude)
+
 
-    return F.aggregate(levels, let(F.try_parse_json(schema_text), start), descend, conclude)
+def _none_of(spark_type: str) -> Column:
+    return F.array().cast(f"array<{spark_type}>")
+
+
+def _with_keywords(node: Column) -> Column:
+    return node.withField("keywords", F.try_variant_get(node["schema"], "$", _OBJECT))
 
 
 def _next_nodes(node: Column, root: Column) -> Column:
     """The value beside each further schema that it must fit, and its parts beside theirs."""
 
     def beside(schema: Column) -> Column:
-        return node.withField("schema", schema)
+        return node.dropFields("keywords").withField("schema", schema)
 
     def options_of(choice: Column) -> Column:
         def option(schema: Column, number: Column) -> Column:
@@ -109,7 +120,7 @@ def _parts(node: Column) -> Column:
         return part(F.concat_ws(".", node["path"], entry["key"]), entry["value"], schema)
 
     def element(value: Column, place: Column) -> Column:
-        path = F.format_string("%s[%d]", node["path"], place)
+        path = F.concat(node["path"], F.lit("["), place, F.lit("]"))
         return part(path, value, _keyword(node, "items", "variant"))
 
     members = F.transform(F.map_entries(F.try_variant_get(node["value"], "$", _OBJECT)), member)
@@ -156,22 +167,19 @@ def _settle(faults: Column, choice: Column) -> Column:
 
 def _faults(node: Column) -> Column:
     """The rules that a node breaks, and, outside every choice, those that cannot be checked."""
-
-    def given_keywords(keywords: Column) -> Column:
-        unchecked = F.when(F.isnull(node["schema"]) & (F.size(node["refs"]) > 0), F.lit(["$ref"]))
-        unchecked = unchecked.otherwise(F.filter(keywords, lambda name: name.isin(_UNCHECKED)))
-        anywhere = node.withField("option", F.lit(None).cast(_OPTION))
-        doubts = F.transform(
-            unchecked, lambda name: _fault(anywhere, F.format_string(": %s unchecked", name))
-        )
-        broken = let(_kind(node["value"]), lambda kind: _broken_rules(node, kind, keywords))
-        faults = F.transform(broken, lambda ending: _fault(node, ending))
-        return F.concat(faults, F.coalesce(doubts, F.array()))
-
-    return let(F.map_keys(F.try_variant_get(node["schema"], "$", _OBJECT)), given_keywords)
+    unresolved = F.isnull(node["schema"]) & (F.size(node["refs"]) > 0)
+    unknown = F.filter(F.map_keys(node["keywords"]), lambda name: name.isin(_UNCHECKED))
+    anywhere = record(path=node["path"], option=F.lit(None).cast(_OPTION))
+    doubts = F.transform(
+        F.when(unresolved, F.lit(["$ref"])).otherwise(unknown),
+        lambda name: _fault(anywhere, F.format_string(": %s unchecked", name)),
+    )
+    broken = let(_kind(node["value"]), lambda kind: _broken_rules(node, kind))
+    faults = F.transform(broken, lambda ending: _fault(node, ending))
+    return F.concat(faults, F.coalesce(doubts, F.array()))
 
 
-def _broken_rules(node: Column, kind: Column, keywords: Column) -> Column:
+def _broken_rules(node: Column, kind: Column) -> Column:
     def value_if(wanted: str, spark_type: str) -> Column:
         return F.when(kind == wanted, F.try_variant_get(node["value"], "$", spark_type))
 
@@ -187,10 +195,10 @@ def _broken_rules(node: Column, kind: Column, keywords: Column) -> Column:
     written = F.to_json(node["value"])
     constant = F.coalesce(F.to_json(_keyword(node, "const", "variant")), F.lit("null"))
     rules = {
-        "not allowed": keywords.isNull() & (F.to_json(node["schema"]) == "false"),
+        "not allowed": node["keywords"].isNull() & (F.to_json(node["schema"]) == "false"),
         "type": ~F.arrays_overlap(types, kinds),
         "enum": ~F.array_contains(as_texts(_keyword(node, "enum", _ARRAY)), written),
-        "const": F.array_contains(keywords, "const") & (constant != written),
+        "const": F.map_contains_key(node["keywords"], "const") & (constant != written),
         "minimum": _keyword(node, "minimum", "double") > number,
         "maximum": _keyword(node, "maximum", "double") < number,
         "exclusiveMinimum": _keyword(node, "exclusiveMinimum", "double") >= number,
@@ -219,4 +227,4 @@ def _kind(value: Column) -> Column:
 
 
 def _keyword(node: Column, name: str, spark_type: str) -> Column:
-    return F.try_variant_get(node["schema"], f"$['{name}']", spark_type)
+    return F.try_variant_get(F.try_element_at(node["keywords"], F.lit(name)), "$", spark_type)

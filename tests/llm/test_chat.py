@@ -5,7 +5,7 @@ import json
 from pyspark.sql import functions as F
 
 from labscreen.llm.chat import format_conversations
-from labscreen.llm.json_schema import parse_strictly, violations
+from labscreen.llm.json_schema import parse_schema, parse_strictly, violations
 from labscreen.operators.columns import constant_rows
 from tests.llm.corpus import table
 from tests.support.compare import assert_rows
@@ -134,7 +134,7 @@ def test_every_keyword_of_a_schema_is_checked_at_any_depth(spark):
         ],
     }
     values = constant_rows(spark, zip(cases), "value string")
-    broken = violations(parse_strictly(F.col("value")), F.lit(json.dumps(TRIP)))
+    broken = violations(parse_strictly(F.col("value")), parse_schema(F.lit(json.dumps(TRIP))))
     assert_rows(values.select("value", F.array_sort(broken)), cases.items())
 
 
@@ -162,7 +162,7 @@ def test_references_and_choices_are_followed_and_nothing_passes_unchecked(spark)
     ]
     expected = [(json.dumps(schema), json.dumps(value), rules) for schema, value, rules in cases]
     rows = constant_rows(spark, [row[:2] for row in expected], "schema string, value string")
-    broken = violations(parse_strictly(F.col("value")), F.col("schema"))
+    broken = violations(parse_strictly(F.col("value")), parse_schema(F.col("schema")))
     assert_rows(rows.select("*", F.array_sort(broken)), expected)
 
 
