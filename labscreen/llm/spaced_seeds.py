@@ -2,6 +2,10 @@
 
 The masks are lossless: however the allowed substitutions fall in a window, one mask fits between
 them. So two texts can only overlap where they share a seed, and only there are words compared.
+
+A seed that many items share, such as one in a question template, is not compared item by item. The
+windows around it are hashed once for each way to leave out the allowed substitutions, so that equal
+hashes are already an overlap. That finds the same, in time linear in both sides.
 """
 
 from collections.abc import Iterator
@@ -17,7 +21,10 @@ from pyspark.sql import functions as F
 from labscreen.llm import arrays
 from labscreen.llm.words import Words
 
+MAX_PARTNERS = 8
+
 _HITS_AT_ONCE = 1 << 15
+_WINDOWS_AT_ONCE = 1 << 18
 _STRETCH = ("first_word", "start", "end", "n_words", "item_id")
 STRETCHES = pa.list_(pa.struct([(name, pa.int64()) for name in _STRETCH]))
 
@@ -26,6 +33,8 @@ STRETCHES = pa.list_(pa.struct([(name, pa.int64()) for name in _STRETCH]))
 _MAX_CELL_BITS = 22
 _BIT_SHIFTS = (40, 46, 52, 58)
 
+_Matches = Iterator[tuple[np.ndarray, np.ndarray]]
+
 
 @dataclass(frozen=True)
 class OverlapRule:
@@ -103,10 +112,27 @@ def _seeds_within_texts(
     return seeds[places], places
 
 
+def _window_words(
+    hashes: np.ndarray, owners: np.ndarray, starts: np.ndarray, window: int, beyond: int
+) -> np.ndarray:
+    """A row per offset from the starts: a hash of it and its word, or ``beyond`` the text's end."""
+    table = np.full((window, len(starts)), beyond, np.uint64)
+    for offset, row in enumerate(table):
+        places = starts + offset
+        inside = (places < len(hashes)) & (owners.take(places, mode="clip") == owners[starts])
+        row[inside] = arrays.scramble(hashes[places[inside]] + np.uint64(offset))
+    return table
+
+
+def _ranges(firsts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    return np.repeat(firsts, counts) + arrays.places_within(counts)
+
+
 class SeedIndex:
-    """The seeds and words of one block of the benchmark."""
+    """One block of the benchmark. A seed with over ``max_partners`` places in it is crowded."""
 
-    def __init__(self, items: pa.Table, rule: OverlapRule):
+    def __init__(self, items: pa.Table, rule: OverlapRule, max_partners: int = MAX_PARTNERS):
+        self._max_partners = max_partners
         items = items.sort_by("item_id")
         words = Words(items["text"].to_pylist(), folded=True)
         self._rule, self._item_ids = rule, items["item_id"].combine_chunks()
@@ -123,22 +149,61 @@ class SeedIndex:
         words = Words(texts.to_pylist(), folded=True)
         hashes, rows = words.hashes(), words.owners()
         first_item = np.full(len(hashes), len(self._item_ids))
-        for here, there in self._hits(hashes, rows):
-            covered, items = self._verify(hashes, words.bounds, rows[here], here, there)
+        for covered, items in self._matches(hashes, rows, words.bounds):
             np.minimum.at(first_item, covered, items)
         return self._stretches(words, first_item)
 
-    def _hits(self, hashes: np.ndarray, rows: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """The word places, in the chunk and in the benchmark, at which equal seeds start."""
+    def _matches(self, hashes: np.ndarray, rows: np.ndarray, bounds: np.ndarray) -> _Matches:
+        """The places of the texts' words that lie in an overlap, each with an item."""
+        own_crowd, other_crowd = np.zeros(len(hashes), bool), np.zeros(len(self._words), bool)
         for offsets, known, places in self._tables:
             seeds = arrays.window_hashes(hashes, offsets)
             here = self._sieve.passing(seeds)
             here = here[rows[here] == rows[here + offsets[-1]]]
             firsts = np.searchsorted(known, seeds[here])
             counts = np.searchsorted(known, seeds[here], "right") - firsts
+
+            crowded = np.flatnonzero(counts > self._max_partners)
+            once = crowded[np.unique(firsts[crowded], return_index=True)[1]]
+            own, other = here[crowded], places[_ranges(firsts[once], counts[once])]
+            for lead in range(self._rule.window - offsets[-1]):
+                own_crowd[np.maximum(own - lead, bounds[rows[own]])] = True
+                other_crowd[np.maximum(other - lead, self._bounds[self._items[other]])] = True
+
+            counts[crowded] = 0
             for part in arrays.slices_up_to(counts, _HITS_AT_ONCE):
-                entries = np.repeat(firsts[part], counts[part]) + arrays.places_within(counts[part])
-                yield np.repeat(here[part], counts[part]), places[entries]
+                own = np.repeat(here[part], counts[part])
+                other = places[_ranges(firsts[part], counts[part])]
+                yield self._verify(hashes, bounds, rows[own], own, other)
+
+        here, there = np.flatnonzero(own_crowd), np.flatnonzero(other_crowd)
+        for first in range(0, len(here), _WINDOWS_AT_ONCE):
+            yield from self._verify_crowd(hashes, rows, here[first:][:_WINDOWS_AT_ONCE], there)
+
+    def _verify_crowd(
+        self, hashes: np.ndarray, rows: np.ndarray, here: np.ndarray, there: np.ndarray
+    ) -> _Matches:
+        """The overlaps of any window that starts ``here`` with any that starts ``there``."""
+        window, items, no_item = self._rule.window, self._items[there], len(self._item_ids)
+        own = _window_words(hashes, rows, here, window, beyond=1)
+        other = _window_words(self._words, self._items, there, window, beyond=2)
+        needed = np.minimum(window - self._rule.substitutions, np.diff(self._bounds)[items])
+        first_item = np.full(own.shape, no_item)
+        for n_equal in np.unique(needed).tolist():
+            reach = window if n_equal == window - self._rule.substitutions else n_equal
+            for rest in combinations(range(1, reach), n_equal - 1):
+                kept = (0, *rest)
+                wanted, codes = np.unique(sum(own[at] for at in kept), return_inverse=True)
+                offered = sum(other[at] for at in kept)
+                likely = arrays.HashSieve(wanted).passing(offered)
+                likely = likely[needed[likely] == n_equal]
+                equal, places = arrays.find(wanted, offered[likely])
+                least = np.full(len(wanted), no_item)
+                np.minimum.at(least, places, items[likely[equal]])
+                spanned = first_item[: kept[-1] + 1]
+                np.minimum(spanned, least[codes], out=spanned)
+        for offset, found in enumerate(first_item):
+            yield here[found < no_item] + offset, found[found < no_item]
 
     def _verify(
         self,
@@ -163,8 +228,7 @@ class SeedIndex:
         good = windows[hits, shifts]
         leading = good.argmax(axis=1)
         lengths = window - good[:, ::-1].argmax(axis=1) - leading
-        covered = np.repeat(own[hits, shifts] + leading, lengths) + arrays.places_within(lengths)
-        return covered, np.repeat(items[hits], lengths)
+        return _ranges(own[hits, shifts] + leading, lengths), np.repeat(items[hits], lengths)
 
     def _stretches(self, words: Words, first_item: np.ndarray) -> pa.Array:
         covered, owners = first_item < len(self._item_ids), words.owners()

@@ -4,12 +4,13 @@ import random
 import re
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from labscreen.llm import decontamination
 from labscreen.llm.decontamination import contamination_report, drop_contaminated
-from labscreen.llm.spaced_seeds import OverlapRule, SeedFilter
+from labscreen.llm.spaced_seeds import OverlapRule, SeedFilter, SeedIndex
 from tests.llm.corpus import prose, table, texts
 from tests.support.compare import assert_rows
 from tests.support.sessions import physical_plan
@@ -105,6 +106,31 @@ def test_a_benchmark_of_many_blocks_gives_the_same_report(cluster, monkeypatch):
     assert report(texts(cluster, []), block_bytes=100).collect() == []
 
 
+@pytest.mark.parametrize("seed", range(10))
+def test_crowded_seeds_find_what_comparing_every_pair_finds(seed):
+    chance, passage = random.Random(seed), prose("shared", 40).split()
+
+    def variants(n):
+        for _ in range(n):
+            part = passage[chance.randrange(30) :][: chance.randrange(25)]
+            yield " ".join(word if chance.random() > 0.2 else chance.choice("xy") for word in part)
+
+    items = pa.table({"item_id": range(60), "text": list(variants(60))})
+    docs = pa.array(variants(400))
+    all_crowded, some_crowded, none_crowded = (
+        SeedIndex(items, OverlapRule(), n).search(docs).to_pylist() for n in (0, 2, len(items))
+    )
+    assert all_crowded == some_crowded == none_crowded and any(none_crowded)
+
+
+def test_a_template_of_all_items_in_all_texts_is_not_compared_pair_by_pair():
+    template, numbers = prose("template", 9), range(20_000)
+    questions = [f"{template} a{n} b{n} c{n}" for n in numbers]
+    index = SeedIndex(pa.table({"item_id": numbers, "text": questions}), OverlapRule())
+    found = index.search(pa.array([*questions, template])).to_pylist()
+    assert [stretch["item_id"] for (stretch,) in found[:-1]] == list(numbers) and not found[-1]
+
+
 def test_the_filter_passes_all_known_seeds_and_few_others(spark):
     seeds = spark.range(100_000).select("id", F.xxhash64("id").alias("seed"))
     known = SeedFilter(seeds.where("id < 5000"), 5000)
