@@ -71,6 +71,19 @@ def slices_up_to(sizes: np.ndarray | Sequence[int], limit: int) -> Iterator[slic
         first = end
 
 
+def cut_bytes(content: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """A binary value for the bytes between each two bounds."""
+    buffers = [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(content)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
+
+
+def joined_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A copy of the bytes of binary values, laid end to end, and the bounds between them."""
+    together = pa.ListArray.from_arrays([0, len(values)], values.cast(pa.binary()))
+    content = np.frombuffer(pc.binary_join(together, b"")[0].as_buffer(), np.uint8).copy()
+    return content, bounds_of(pc.binary_length(values).to_numpy())
+
+
 def chunks(
     batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = CHUNK_BYTES
 ) -> Iterator[pa.RecordBatch]:

@@ -7,7 +7,7 @@ Only the first level is as large as the corpus, and no level moves any text.
 Windows travel in packets, one per bucket and chunk of text, at about ten bytes each if the packet
 is well filled. One hash of a window picks its bucket and another, of 64 bits, names it there.
 Buckets have a fixed size, so the chance that a window is taken for another stays near 2^-44 however
-large the corpus grows.
+large the corpus grows. Packets then shrink to single windows, and so are packed a batch at a time.
 """
 
 import math
@@ -34,6 +34,7 @@ WINDOW_WORDS = 20
 _SHORTEST_WINDOW = 8
 _BYTES_PER_WORD = 6
 _SMALL_BUCKET, _FULL_BUCKET = 20_000, 750_000
+_LARGE_PACKET = 16
 
 _Batches = Iterator[pa.RecordBatch]
 
@@ -211,24 +212,28 @@ class _Level:
         return self._pack(windows, routes)
 
     def _pack(self, windows: np.ndarray, routes: np.ndarray) -> pa.RecordBatch:
-        """A packet per bucket. It holds all first bytes, then all second ones, which compresses."""
+        """A packet per bucket."""
         buckets = (routes % np.uint64(self.n_buckets)).astype(np.min_scalar_type(self.n_buckets))
         order = np.argsort(buckets, kind="stable")
-        firsts, _ = arrays.runs(buckets[order])
-        rows = _as_bytes(_take(windows, order))
-        packets = [own.T.copy().tobytes() for own in np.split(rows, firsts)[1:]]
+        firsts, counts = arrays.runs(buckets[order])
+        content = _take(windows, order).view(np.uint8)
+        bounds = arrays.bounds_of(counts) * _WINDOW.itemsize
+        _transpose_large(content, bounds, (-1, _WINDOW.itemsize))
         bucket = buckets[order[firsts]].astype(np.int64)
-        return pa.record_batch({"bucket": bucket, "packet": pa.array(packets, pa.binary())})
+        return pa.record_batch({"bucket": bucket, "packet": arrays.cut_bytes(content, bounds)})
 
 
 def _unpack(packets: pa.RecordBatch) -> np.ndarray:
-    planes = [
-        np.frombuffer(packet.as_buffer(), np.uint8).reshape(_WINDOW.itemsize, -1)
-        for packet in packets["packet"]
-    ]
-    windows = np.empty(sum(plane.shape[1] for plane in planes), _WINDOW)
-    np.concatenate([plane.T for plane in planes], out=_as_bytes(windows))
-    return windows
+    content, bounds = arrays.joined_bytes(packets["packet"])
+    _transpose_large(content, bounds, (_WINDOW.itemsize, -1))
+    return content.view(_WINDOW)
+
+
+def _transpose_large(content: np.ndarray, bounds: np.ndarray, shape: tuple[int, int]) -> None:
+    """A large packet travels as all first bytes, then all second ones, which compresses."""
+    large = np.flatnonzero(np.diff(bounds) >= _LARGE_PACKET * _WINDOW.itemsize)
+    for start, end in zip(bounds[large].tolist(), bounds[large + 1].tolist(), strict=True):
+        content[start:end] = content[start:end].reshape(shape).T.ravel()
 
 
 def _as_bytes(windows: np.ndarray) -> np.ndarray:

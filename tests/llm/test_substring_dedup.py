@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter
+from itertools import product
 
 import pyarrow as pa
 import pytest
@@ -78,3 +79,15 @@ def test_a_swollen_bucket_passes_its_copies_on_as_it_goes(monkeypatch):
     sent = list(level.keep_repeated(level.from_texts(chunks)))
     later, _ = level.to_runs(iter(sent))
     assert len(sent) == 10 and later["doc_id"].to_pylist() == list(range(1, 100))
+
+
+@pytest.mark.parametrize("n_buckets", [3, 60, 10**8])
+def test_packets_of_any_size_carry_the_same_windows(n_buckets):
+    def delivered(n_buckets):
+        batch = pa.record_batch({"doc_id": range(20), "text": [prose(n, 60) for n in range(20)]})
+        (packets,) = substring_dedup._Level(10, 0, 10, n_buckets).from_texts([batch])
+        halves = map(substring_dedup._unpack, (packets[:1], packets[1:]))
+        return sorted(window for half in halves for window in half.tolist())
+
+    assert delivered(n_buckets) == delivered(1)
+    assert sorted(window[1:3] for window in delivered(1)) == list(product(range(20), range(51)))
