@@ -29,25 +29,19 @@ def exact_copies(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
 
     Exactly one row of each group is kept, also where the winning row is repeated.
     """
-    keyed, n_docs = materialize_counted(docs.select(_digest(), _claim()))
+    # The serial number breaks every tie, so even repeats of a winning row are settled in place.
+    claim = _claim().withField("serial", F.monotonically_increasing_id()).alias("claim")
+    keyed, n_docs = materialize_counted(docs.select(_digest(), claim))
     winners = F.broadcast(frequent_winners(keyed, n_docs, counters))
-    tagged = keyed.join(winners, "digest", "left")
-    beaten = tagged.where(_is_beaten()).withColumn("kept", F.lit(False))
-
-    group = Window.partitionBy("digest").orderBy("claim")
-    whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    others = tagged.where(~_is_beaten()).withColumns(
-        {
-            "winner": F.first("claim").over(group),
-            "group_size": F.coalesce("group_size", F.count(F.lit(1)).over(whole_group)),
-            "kept": F.row_number().over(group) == 1,
-        }
+    group = Window.partitionBy("digest")
+    others = keyed.join(winners, "digest", "anti").withColumns(
+        {"winner": F.min("claim").over(group), "group_size": F.count(F.lit(1)).over(group)}
     )
-    return beaten.unionByName(others).select(
+    return others.unionByName(keyed.join(winners, "digest")).select(
         "claim.doc_id",
         F.col("winner.doc_id").alias("keep_id"),
         "group_size",
-        "kept",
+        (F.col("claim.serial") == F.col("winner.serial")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),
     )
 
@@ -60,7 +54,7 @@ def drop_exact_copies(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
     return (
         docs.select(whole_row(docs), _digest(), _claim())
         .join(winners, "digest", "left")
-        .where(~_is_beaten())
+        .where(F.isnull("winner") | (F.col("claim") <= F.col("winner")))
         .withColumn("place", F.row_number().over(group))
         .where(F.col("place") == 1)
         .select("row.*")
@@ -106,7 +100,3 @@ def _claim() -> Column:
     """Sorts the rows of a group so that the one that stays comes first."""
     brevity = (-F.length(text_or_empty())).alias("brevity")
     return F.struct(brevity, F.isnull("doc_id").alias("nameless"), doc_id()).alias("claim")
-
-
-def _is_beaten() -> Column:
-    return F.coalesce(F.col("claim") > F.col("winner"), F.lit(False))
