@@ -27,9 +27,9 @@ from labscreen.llm.words import Words
 UNKNOWN = "unknown"
 FAMILIES = sorted({*NAMES, *NOTICES})
 CLASSES = [*FAMILIES, UNKNOWN]
+N_EXAMPLES, N_HELD_OUT = 3000, 1000
 
 _GRAM_LENGTHS = (1, 2, 3)
-_N_EXAMPLES, _N_HELD_OUT = 3000, 1000
 _STEPS, _STEP_SIZE, _SHRINKAGE = 150, 0.2, 2e-5
 
 
@@ -50,15 +50,23 @@ class LicenceClassifier:
         return _Features(paragraphs, self.grams).times(self.weights) + self.biases
 
 
-def train_classifier(background: Sequence[str] = (), seed: int = 0) -> LicenceClassifier:
-    """Fit and calibrate on a fixed number of paragraphs. ``background`` is ordinary text."""
-    paragraphs, labels = compose_examples(_N_EXAMPLES + _N_HELD_OUT, background, seed)
-    grams = _vocabulary(compose_examples(_N_EXAMPLES, (), seed, mixed=False)[0])
-    features, wanted = _Features(paragraphs[:_N_EXAMPLES], grams), labels[:, :_N_EXAMPLES]
+def train_classifier(
+    background: Sequence[str] = (),
+    seed: int = 0,
+    n_examples: int = N_EXAMPLES,
+    n_held_out: int = N_HELD_OUT,
+) -> LicenceClassifier:
+    """Fit on ``n_examples`` paragraphs, and calibrate on ``n_held_out`` others.
+
+    ``background`` is ordinary text, in which the notices are set.
+    """
+    paragraphs, labels = compose_examples(n_examples + n_held_out, background, seed)
+    grams = _vocabulary(compose_examples(n_examples, (), seed, mixed=False)[0])
+    features, wanted = _Features(paragraphs[:n_examples], grams), labels[:, :n_examples]
 
     def slope(parameters: np.ndarray) -> np.ndarray:
         weights, biases = parameters[:, :-1], parameters[:, -1:]
-        errors = (_logistic(features.times(weights) + biases) - wanted) / _N_EXAMPLES
+        errors = (_logistic(features.times(weights) + biases) - wanted) / n_examples
         per_gram = features.summed(errors) + _SHRINKAGE * weights
         return np.hstack([per_gram, errors.sum(axis=1, keepdims=True)])
 
@@ -66,7 +74,7 @@ def train_classifier(background: Sequence[str] = (), seed: int = 0) -> LicenceCl
     start[:, -1] = -8
     fitted = _minimise(slope, start)
     raw = LicenceClassifier(grams, fitted[:, :-1], fitted[:, -1:])
-    scale, shift = _calibration(raw.scores(paragraphs[_N_EXAMPLES:]), labels[:, _N_EXAMPLES:])
+    scale, shift = _calibration(raw.scores(paragraphs[n_examples:]), labels[:, n_examples:])
     return replace(raw, weights=raw.weights * scale, biases=raw.biases * scale + shift)
 
 
