@@ -15,17 +15,23 @@ from pyspark.sql import functions as F
 
 from labscreen.llm.frames import let, record, text_or_empty
 from labscreen.llm.json_schema import parse_schema, parse_strictly, violations
+from labscreen.operators.groups import n_rows
 from labscreen.operators.sizes import fits_broadcast
-from labscreen.sources.scratch import materialize
+from labscreen.sources.scratch import WorkTable, materialize, materialize_counted
 
 TURNS_PER_RECORD = 1000
+MAX_MESSAGES = 20_000
 
 _REFERENCE = r"\$\{([^.{}]+)[^{}]*\}"
 _CALL = ["conv_id", "call_id"]
+_PART = ["conv_id", "part"]
 
 
 def format_conversations(
-    messages: DataFrame, tools: DataFrame, turns_per_record: int = TURNS_PER_RECORD
+    messages: DataFrame,
+    tools: DataFrame,
+    turns_per_record: int = TURNS_PER_RECORD,
+    max_messages: int = MAX_MESSAGES,
 ) -> DataFrame:
     """One row of ``conv_id``, ``part``, ``n_messages``, ``n_calls``, ``problems`` and ``json``.
 
@@ -36,38 +42,40 @@ def format_conversations(
 
     The JSON is an array of messages with sorted keys and no spaces. Nothing is left out for being
     faulty: ``problems`` names each fault, and is empty for a record fit to train on. So that no
-    task holds an endless conversation, each range of ``turns_per_record`` turns is a ``part``.
+    task holds an endless conversation, each range of ``turns_per_record`` turns is a ``part``. If
+    broken turns or ids still put over ``max_messages`` different messages into one, they are dealt
+    out to several rows of about that many, each with the problem 'too many messages'.
 
     A null text is empty. Rows that repeat each other count once, and different rows with the same
-    turn get a fixed order. A message without conversation or turn is a record of its own.
+    turn get a fixed order. A message without conversation or turn is a record of its own, and so is
+    each result of its calls.
     """
     rows = _normalised(messages)
-    calls = materialize(_calls_in_order(rows))
-    # Should several calls share an id, results and references go to the first.
-    owners = calls.groupBy(*_CALL).agg(F.min("place").alias("owner")).hint("shuffle_hash")
-    is_result = F.col("role").eqNullSafe("tool")
+    calls, results = materialize(_calls_in_order(rows)), rows.where(_is_result())
+    links = _links(calls, results)
     entries = (
-        _message_entries(rows.where(~is_result))
-        .union(_result_entries(rows.where(is_result), owners))
-        .union(_call_entries(calls, rows.where(is_result), owners, tools))
-        .union(_reference_problems(calls, owners))
+        _message_entries(rows.where(~_is_result()))
+        .union(_result_entries(results, links))
+        .union(_call_entries(calls, links, tools))
+        .union(_reference_problems(calls, links))
+        .withColumn("part", _part("place", turns_per_record))
+        .join(_overfull_parts(rows, links, turns_per_record, max_messages), _PART, "left")
     )
-    unplaced = F.isnull("conv_id") | F.isnull("place.turn")
+    unplaced = F.isnull("conv_id") | F.isnull("part")
+    message = F.coalesce("follows.message", "place.message")
+    piece = F.when(unplaced, message).otherwise(F.pmod(message, "n_pieces")).alias("piece")
     entry = F.struct("place", "follows", "json", "problems")
-    records = entries.groupBy(
-        "conv_id",
-        F.floor(F.col("place.turn") / turns_per_record).alias("part"),
-        F.when(unplaced, F.col("place.message")).alias("stray"),
-    ).agg(F.sort_array(F.collect_set(entry)).alias("entries"))
+    in_order = F.sort_array(F.collect_set(entry)).alias("entries")
+    records = entries.groupBy(*_PART, piece).agg(in_order)
 
     written = F.array_compact("entries.json")
-    stray = _problems({"no conversation or turn": F.col("stray").isNotNull()})
+    dealt_out = ~unplaced & F.col("piece").isNotNull()
+    own = _problems({"no conversation or turn": unplaced, "too many messages": dealt_out})
     return records.select(
-        "conv_id",
-        "part",
+        *_PART,
         F.size(written).alias("n_messages"),
         F.size(F.filter("entries", _is_call)).alias("n_calls"),
-        F.array_distinct(F.concat(stray, F.flatten("entries.problems"))).alias("problems"),
+        F.array_distinct(F.concat(own, F.flatten("entries.problems"))).alias("problems"),
         F.concat(F.lit("["), F.array_join(written, ","), F.lit("]")).alias("json"),
     )
 
@@ -127,13 +135,52 @@ def _calls_in_order(rows: DataFrame) -> DataFrame:
     )
 
 
+def _links(calls: DataFrame, results: DataFrame) -> DataFrame:
+    """For each id, its ``owner`` among the calls and, if it is answered, whether ``twice``.
+
+    Should several calls share an id, results and references go to the first. The table is stored,
+    because adaptive execution splits a hot id only in a join with no aggregate below it.
+    """
+    owners = calls.groupBy(*_CALL).agg(F.min("place").alias("owner"))
+    answers = results.groupBy(*_CALL).agg((F.min("place") != F.max("place")).alias("twice"))
+    return WorkTable(owners.join(answers, _CALL, "left")).rows.hint("shuffle_hash")
+
+
+def _overfull_parts(
+    rows: DataFrame, links: DataFrame, turns_per_record: int, max_messages: int
+) -> DataFrame:
+    """The parts with too many different messages, and the ``n_pieces`` that each needs."""
+    too_many = F.col("n_rows") > max_messages
+    long, n_long = materialize_counted(rows.groupBy("conv_id").agg(n_rows()).where(too_many))
+    overfull = (
+        rows.join(long, "conv_id", "semi")
+        .withColumn("call_id", F.when(_is_result(), F.col("call_id")))
+        .groupBy(*_CALL, _part("place", turns_per_record).alias("part"))
+        .agg(F.count_distinct("place.message").alias("n_rows"))
+        .join(links, _CALL, "left")
+        .groupBy("conv_id", F.coalesce(_part("owner", turns_per_record), "part").alias("part"))
+        .agg(F.sum("n_rows").alias("n_rows"))
+        .where(too_many)
+        .select(*_PART, F.ceil(F.col("n_rows") / max_messages).alias("n_pieces"))
+    )
+    return WorkTable(overfull).rows if n_long else overfull.limit(0)
+
+
+def _part(place: str, turns_per_record: int) -> Column:
+    return F.floor(F.col(place)["turn"] / turns_per_record)
+
+
+def _is_result() -> Column:
+    return F.col("role").eqNullSafe("tool")
+
+
 def _message_entries(rows: DataFrame) -> DataFrame:
     message = record(content=F.col("text"), role=F.col("role"))
     return _entries(rows, _json(message), _problems({"no role": F.isnull("role")}))
 
 
-def _result_entries(results: DataFrame, owners: DataFrame) -> DataFrame:
-    linked = results.join(owners, _CALL, "left").withColumns(
+def _result_entries(results: DataFrame, links: DataFrame) -> DataFrame:
+    linked = results.join(links, _CALL, "left").withColumns(
         {"follows": F.col("place"), "place": F.coalesce("owner", "place")}
     )
     message = record(content=F.col("text"), id=F.col("call_id"), role=F.lit("tool"))
@@ -141,16 +188,9 @@ def _result_entries(results: DataFrame, owners: DataFrame) -> DataFrame:
     return _entries(linked, _json(message), problems)
 
 
-def _call_entries(
-    calls: DataFrame, results: DataFrame, owners: DataFrame, tools: DataFrame
-) -> DataFrame:
-    answers = results.groupBy(*_CALL).agg((F.min("place") != F.max("place")).alias("twice"))
-    linked = (
-        _with_schemas(calls, tools)
-        .join(owners, _CALL, "left")
-        .join(answers.hint("shuffle_hash"), _CALL, "left")
-        .withColumn("parsed", parse_strictly(F.coalesce("arguments", F.lit("{}"))))
-    )
+def _call_entries(calls: DataFrame, links: DataFrame, tools: DataFrame) -> DataFrame:
+    parsed = parse_strictly(F.coalesce("arguments", F.lit("{}")))
+    linked = _with_schemas(calls.join(links, _CALL, "left"), tools).withColumn("parsed", parsed)
     faults = {
         "call without result": F.isnull("twice"),
         "several results": F.col("twice"),
@@ -184,10 +224,10 @@ def _with_schemas(calls: DataFrame, tools: DataFrame) -> DataFrame:
     return salted.join(in_use, ["name", "salt"], "left")
 
 
-def _reference_problems(calls: DataFrame, owners: DataFrame) -> DataFrame:
+def _reference_problems(calls: DataFrame, links: DataFrame) -> DataFrame:
     references = calls.select(
         "conv_id", "place", F.col("call_id").alias("user"), F.explode("uses").alias("call_id")
-    ).join(owners, _CALL, "left")
+    ).join(links, _CALL, "left")
     unknown = F.isnull("owner")
     later = F.col("owner").dropFields("call") > F.col("place").dropFields("call")
     faults = {"reference to no call": unknown, "reference to a later turn": later}

@@ -116,6 +116,21 @@ def test_plain_chats_with_odd_rows_and_an_endless_conversation(spark):
     )
 
 
+def test_messages_crowded_into_one_turn_or_call_are_dealt_out_and_all_kept(cluster):
+    rows = [(1, 0, "user", f"m{n}", None, None) for n in range(300)]
+    rows += [calls(2, 0, ("a", "f", "{}"))]
+    rows += [result(2, 1000 * n, "a", f"m{n}") for n in range(300)]
+    rows += [(3, 0, "user", "m0", None, None)] * 300
+    rows += [(4, 1000 * (n // 50), "user", f"m{n}", None, None) for n in range(300)]
+    messages = table(cluster, rows, MESSAGES)
+    found = format_conversations(messages, tools(cluster), max_messages=50).collect()
+
+    said = [(row.conv_id, m.get("content")) for row in found for m in json.loads(row.json)]
+    assert sorted(pair for pair in said if pair[1]) == sorted({(r[0], r[3]) for r in rows if r[3]})
+    assert max(row.n_messages for row in found) < 75
+    assert all(("too many messages" in row.problems) == (row.conv_id < 3) for row in found)
+
+
 def test_every_keyword_of_a_schema_is_checked_at_any_depth(spark):
     cases = {
         '{"days": 9.0, "by": null, "note": null, "stops": [{"city": "Ur"}]}': [],
