@@ -6,7 +6,8 @@ sorted by place, neighbouring records are joined into one range, and each range
 read.
 
 Tasks write the files and Spark commits the index, so a record counts only once the index names it.
-Files are named after their content, and a task that is run again replaces its own.
+Files are named after their content, and a task that is run again replaces its own. Files that a
+crawler wrote get their index from one pass over them, and are then read in the same way.
 """
 
 import hashlib
@@ -15,7 +16,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import replace
 from datetime import datetime, timezone
 from functools import partial
-from itertools import chain, groupby
+from itertools import chain, groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
@@ -26,10 +27,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from labscreen.llm import warc_format
 from labscreen.llm.arrays import chunks
 from labscreen.llm.frames import text_or_empty
-from labscreen.llm.warc_format import RESPONSE, REVISIT, Capture
+from labscreen.llm.warc_format import RESPONSE, REVISIT, Capture, DamagedRecordError
 from labscreen.operators.groups import n_rows
 from labscreen.operators.skew import lookup_join
-from labscreen.sources import files
+from labscreen.sources import files, folders
 from labscreen.sources.scratch import materialize
 
 MIN_REVISIT_BYTES = 1000
@@ -38,6 +39,7 @@ MAX_GAP_BYTES = 64 << 10
 
 _RANGE_BYTES = 4 << 20
 _TASK_BYTES = 64 << 20
+_ENTRIES_AT_ONCE = 10_000
 _INDEX = pa.schema(
     [
         ("page_id", pa.int64()),
@@ -65,11 +67,15 @@ _RECORDS_PER_FILE = 200_000
 
 
 class WarcArchive:
-    """An archive in a folder that the executors reach through Arrow's file systems."""
+    """An archive in a folder that the executors reach through Arrow's file systems.
 
-    def __init__(self, spark: SparkSession, path: str):
+    ``records_path`` names the folder of the WARC files, if they lie apart from the index.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, records_path: str | None = None):
         self._spark = spark
         self.path = files.qualified(spark, path)
+        self.records_path = files.qualified(spark, records_path or f"{self.path}/records")
 
     def write(
         self,
@@ -100,10 +106,21 @@ class WarcArchive:
             .drop("n_rows")
         )
         moment = (fetched_at or datetime.now()).astimezone(timezone.utc)
-        write = partial(_write, f"{self.path}/records", f"{moment:%Y-%m-%dT%H:%M:%SZ}", file_bytes)
+        write = partial(_write, self.records_path, f"{moment:%Y-%m-%dT%H:%M:%SZ}", file_bytes)
         linked = lookup_join(rows, materialize(originals), "digest", "left")
         linked.mapInArrow(write, from_arrow_schema(_INDEX)).write.parquet(f"{self.path}/index")
 
+    def index_files(self) -> None:
+        """Write the index of a new archive from all ``.warc.gz`` files under its records' folder.
+
+        Records of every type are listed, with the page id and escaped URL that they state, or null.
+        Each must be a gzip member of its own, as crawlers write them; anything else fails the job.
+        """
+        found = folders.list_files(self._spark, self.records_path, r"\.warc\.gz$")
+        names = found.entries.repartition(max(1, min(found.n_files, self._n_tasks(found.n_bytes))))
+        entries = names.mapInArrow(partial(_scan, self.records_path), from_arrow_schema(_INDEX))
+        entries.write.parquet(f"{self.path}/index")
+
     def index(self) -> DataFrame:
         """One row per record."""
         return self._spark.read.schema(from_arrow_schema(_INDEX)).parquet(f"{self.path}/index")
@@ -118,9 +135,8 @@ class WarcArchive:
         wanted = self.index() if selection is None else selection
         places = wanted.select("file", "offset", "length")
         # The index is tiny beside what it points to, so tasks are sized by the bytes to be read.
-        n_bytes = places.agg(F.sum("length")).first()[0] or 0
-        n_tasks = max(self._spark.sparkContext.defaultParallelism, n_bytes // _TASK_BYTES)
-        read = partial(_read, f"{self.path}/records", max_gap_bytes)
+        n_tasks = self._n_tasks(places.agg(F.sum("length")).first()[0] or 0)
+        read = partial(_read, self.records_path, max_gap_bytes)
         return (
             places.repartition(n_tasks, "file", F.floor(F.col("offset") / _RANGE_BYTES))
             .sortWithinPartitions("file", "offset")
@@ -128,8 +144,12 @@ class WarcArchive:
         )
 
     def pages(self, selection: DataFrame | None = None) -> DataFrame:
-        """``page_id``, ``url`` and ``html`` for some rows of the index, revisits filled in."""
-        wanted = self.index() if selection is None else selection
+        """``page_id``, ``url`` and ``html`` of the responses and revisits among rows of the index.
+
+        Payloads are read as UTF-8. A revisit gets that of its response, or null if there is none.
+        """
+        chosen = self.index() if selection is None else selection
+        wanted = chosen.where(F.col("record_type").isin(RESPONSE, REVISIT))
         responses = (
             self.index()
             .where(F.col("record_type") == RESPONSE)
@@ -138,12 +158,15 @@ class WarcArchive:
             .join(wanted.select("payload_digest").distinct(), "payload_digest")
         )
         payloads = self.records(materialize(responses.select("place.*"))).select(
-            "payload_digest", F.col("payload").cast("string").alias("html")
+            "payload_digest", F.make_valid_utf8(F.col("payload").cast("string")).alias("html")
         )
         # Until they are stored, the planner takes the payloads to be as small as their index.
-        filled = lookup_join(wanted, materialize(payloads), "payload_digest")
+        filled = lookup_join(wanted, materialize(payloads), "payload_digest", "left")
         return filled.select("page_id", "url", "html")
 
+    def _n_tasks(self, n_bytes: int) -> int:
+        return max(self._spark.sparkContext.defaultParallelism, n_bytes // _TASK_BYTES)
+
 
 def coalesce_ranges(
     places: Iterable[tuple[int, int]], max_gap: int, max_bytes: int = _RANGE_BYTES
@@ -187,6 +210,21 @@ def _write(
         yield pa.record_batch([*zip(*entries, strict=True), [name] * len(entries)], schema=_INDEX)
 
 
+def _scan(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system, root = files.arrow_location(folder)
+    for name in (name for batch in batches for name in batch["name"].to_pylist()):
+        with system.open_input_stream(root + name, compression=None, buffer_size=1 << 20) as file:
+            entries = (
+                (one.page_id, one.url, one.record_type, one.payload_digest, *place, name[1:])
+                for one, *place in warc_format.scan(file)
+            )
+            try:
+                while some := list(islice(entries, _ENTRIES_AT_ONCE)):
+                    yield pa.record_batch(list(zip(*some, strict=True)), schema=_INDEX)
+            except DamagedRecordError as error:
+                raise DamagedRecordError(f"{folder}{name}: {error}") from error
+
+
 def _read(folder: str, max_gap: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     system, root = files.arrow_location(folder)
     rows = (row for batch in batches for row in batch.to_pylist())

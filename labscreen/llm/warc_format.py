@@ -3,9 +3,12 @@
 import base64
 import gzip
 import hashlib
+import re
 import uuid
 import zlib
+from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import BinaryIO
 from urllib.parse import quote
 
 RESPONSE, REVISIT = "response", "revisit"
@@ -15,6 +18,9 @@ _NO_URL = "about:blank"
 _URI_SIGNS = "%:/?#[]@!$&'()*+,;="
 _BLANK_LINE = b"\r\n\r\n"
 _GZIP_LEVEL = 3
+_GZIP_WINDOW = 16 + zlib.MAX_WBITS
+_READ_BYTES = 64 << 10
+_SHA1 = re.compile("sha-?1:(?:([a-z2-7]{32})|([0-9a-f]{40}))")
 
 
 class DamagedRecordError(ValueError):
@@ -45,9 +51,9 @@ class Record:
     """What a record says. A revisit has the size and digest of its payload, but not the bytes."""
 
     page_id: int | None
-    url: str
+    url: str | None
     record_type: str
-    payload_bytes: int
+    payload_bytes: int | None
     payload_digest: str
     refers_to: int | None
     payload: bytes | None
@@ -78,22 +84,68 @@ def pack(page: Capture, payload: bytes, date: str, original: Capture | None) ->
 
 
 def unpack(member: bytes) -> Record:
-    """Read one record that ``pack`` wrote, and check a response's payload against its digest."""
+    """Read one record, and check its payload against its digest."""
     try:
-        fields, rest = _split_head(gzip.decompress(member))
-        http, payload = _split_head(rest[: int(fields["content-length"])])
-        digest = base64.b32decode(fields["warc-payload-digest"].removeprefix("sha1:")).hex()
-        kind, url = fields["warc-type"], fields["warc-target-uri"]
-        size = int(http["content-length"])
-    except (OSError, EOFError, zlib.error, KeyError, ValueError) as error:
-        raise DamagedRecordError(f"Not a whole WARC record: {error!r}") from error
-    if kind == RESPONSE and (len(payload), hashlib.sha1(payload).hexdigest()) != (size, digest):
+        return _parse(gzip.decompress(member))
+    except (OSError, EOFError, zlib.error) as error:
+        raise DamagedRecordError(f"Not a whole gzip member: {error!r}") from error
+
+
+def scan(file: BinaryIO) -> Iterator[tuple[Record, int, int]]:
+    """Each record of a file with its offset and length. Only one is held at a time."""
+    offset, unread = 0, b""
+    while unread := unread or file.read(_READ_BYTES):
+        inflater, content, length = zlib.decompressobj(_GZIP_WINDOW), bytearray(), 0
+        while not inflater.eof:
+            if not (piece := unread or file.read(_READ_BYTES)):
+                raise DamagedRecordError(f"The file ends inside the record at byte {offset}")
+            try:
+                content += inflater.decompress(piece)
+            except zlib.error as error:
+                raise DamagedRecordError(f"No gzip member at byte {offset}: {error}") from error
+            unread = inflater.unused_data
+            length += len(piece) - len(unread)
+        yield _parse(bytes(content)), offset, length
+        offset += length
+
+
+def _parse(content: bytes) -> Record:
+    """The payload is the body of an HTTP message as it was sent, or else the record's whole block.
+
+    Its digest is the one that the record states, in hex if it is SHA-1, or else its own SHA-1.
+    """
+    fields, rest = _split_head(content)
+    kind, url = fields.get("warc-type"), fields.get("warc-target-uri", "").strip("<>") or None
+    n_bytes = _number(fields, "content-length")
+    if not kind or n_bytes is None or len(rest) < n_bytes or rest[n_bytes:].strip():
+        raise DamagedRecordError(f"The gzip member of {url} is not one whole WARC record")
+    is_http = fields.get("content-type", "").startswith("application/http")
+    http, payload = _split_head(rest[:n_bytes]) if is_http else ({}, rest[:n_bytes])
+
+    stated, own = fields.get("warc-payload-digest", ""), hashlib.sha1(payload).hexdigest()
+    sha1 = _hex_sha1(stated)
+    page_id, digest = _number(fields, "page-id"), sha1 or stated or own
+    if kind == REVISIT:
+        size, refers_to = _number(http, "content-length"), _number(fields, "refers-to-page-id")
+        return Record(page_id, url, kind, size, digest, refers_to, None)
+    # Crawlers differ in which bytes they digest when a payload came in chunks or was cut short.
+    is_plain = "transfer-encoding" not in http and "warc-truncated" not in fields
+    if sha1 and is_plain and sha1 != own:
         raise DamagedRecordError(f"The payload of {url} does not match its digest")
-    page_id, refers_to = (
-        int(fields[name]) if name in fields else None for name in ("page-id", "refers-to-page-id")
-    )
-    stored = payload if kind == RESPONSE else None
-    return Record(page_id, url, kind, size, digest, refers_to, stored)
+    return Record(page_id, url, kind, len(payload), digest, None, payload)
+
+
+def _hex_sha1(stated: str) -> str | None:
+    if not (match := _SHA1.fullmatch(stated.lower())):
+        return None
+    return match[2] or base64.b32decode(match[1], casefold=True).hex()
+
+
+def _number(fields: dict[str, str], name: str) -> int | None:
+    try:
+        return int(fields[name])
+    except (KeyError, ValueError):
+        return None
 
 
 def _head(first_line: str, fields: dict[str, object]) -> bytes:
@@ -103,5 +155,5 @@ def _head(first_line: str, fields: dict[str, object]) -> bytes:
 
 def _split_head(message: bytes) -> tuple[dict[str, str], bytes]:
     head, _, body = message.partition(_BLANK_LINE)
-    fields = (line.partition(":") for line in head.decode().split("\r\n")[1:])
+    fields = (line.partition(":") for line in head.decode(errors="replace").split("\r\n")[1:])
     return {name.lower(): value.strip() for name, _, value in fields}, body

@@ -1,6 +1,9 @@
 """Archives are valid WARC, come back whole, and are read only where the index points."""
 
 import gzip
+import hashlib
+import io
+import random
 from datetime import datetime, timezone
 from email import message_from_bytes
 from pathlib import Path
@@ -9,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from labscreen.llm.warc import WarcArchive, coalesce_ranges
+from labscreen.llm.warc_format import DamagedRecordError, scan
 from tests.llm.corpus import prose, table
 from tests.support.compare import assert_rows
 from tests.support.sessions import AS_ON_A_CLUSTER, MANY_TASKS, variant
@@ -90,6 +94,56 @@ def test_damage_fails_only_the_readers_of_that_record(archive):
         archive.records().collect()
 
 
+def crawled(kind, block, *fields):
+    """A made-up record, as another program might write it."""
+    http = ["Content-Type: application/http"] if b"HTTP/1.1" in block[:20] else []
+    head = ["WARC/1.0", f"WARC-Type: {kind}", *fields, *http, f"Content-Length: {len(block)}"]
+    return "\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
+
+
+def test_scanning_the_files_gives_the_index_that_was_written(archive, cluster, tmp_path):
+    scanned = WarcArchive(cluster, str(tmp_path / "scanned"), archive.records_path)
+    scanned.index_files()
+    assert_rows(scanned.index().drop("url"), map(tuple, archive.index().drop("url").collect()))
+    in_records = archive.records().select("page_id", "url")
+    assert_rows(scanned.index().select("page_id", "url"), map(tuple, in_records.collect()))
+
+
+def test_the_files_of_a_crawler_are_indexed_and_read(spark, tmp_path):
+    ok, noise = b"HTTP/1.1 200 OK\r\nServer: \xe9\r\n\r\n", random.Random(0).randbytes(200_000)
+    digest = "WARC-Payload-Digest: sha1:" + hashlib.sha1(b"caf\xe9").hexdigest()
+    records = [
+        crawled("warcinfo", b"software: none"),
+        crawled("request", b"GET / HTTP/1.1\r\n\r\n", "WARC-Target-URI: http://a.example/"),
+        crawled("resource", noise, "WARC-Target-URI: file:noise"),
+        crawled("response", ok + b"caf\xe9", "WARC-Target-URI: <http://a.example/>"),
+        crawled("revisit", ok, "WARC-Target-URI: http://b.example/", digest),
+        crawled("revisit", ok, "WARC-Target-URI: http://c.example/", "WARC-Payload-Digest: md5:0"),
+    ]
+    (folder := tmp_path / "crawl" / "day 1").mkdir(parents=True)
+    (folder / "0.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+    (folder / "1.warc.gz").touch()
+    archive = WarcArchive(spark, str(tmp_path / "archive"), str(folder.parent))
+    archive.index_files()
+
+    assert archive.index().count() == len(records)
+    assert archive.records(archive.index().where("url = 'file:noise'")).first().payload == noise
+    assert_rows(
+        archive.pages().select("url", "html"),
+        [(f"http://{host}.example/", "caf\ufffd") for host in "ab"] + [("http://c.example/", None)],
+    )
+
+
+def test_a_scan_passes_over_no_damage():
+    record = crawled("resource", b"text")
+    member, wrong = gzip.compress(record), f"WARC-Payload-Digest: sha1:{'0' * 40}"
+    # Spoilt on purpose: cut short, not compressed, two records as one, and a wrong digest.
+    spoilt = [member[:-3], record, gzip.compress(record * 2)]
+    for ending in [*spoilt, gzip.compress(crawled("resource", b"text", wrong))]:
+        with pytest.raises(DamagedRecordError):
+            list(scan(io.BytesIO(member + ending)))
+
+
 def test_ranges_are_joined_across_small_gaps_up_to_a_size():
     places = [(0, 10), (10, 10), (25, 10), (41, 10), (51, 200), (251, 5)]
     groups = list(coalesce_ranges(places, max_gap=5, max_bytes=100))
