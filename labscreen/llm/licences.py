@@ -59,13 +59,16 @@ def scan_licences(
     min_probability: float = 0.5,
     min_similarity: float = 0.8,
 ) -> DataFrame:
-    """Each row's ``doc_id``, its sorted ``licences``, and the ``findings`` behind them.
+    """Each row's ``doc_id``, ``main_licence``, sorted ``licences``, and their ``findings``.
+
+    A licence names itself before it cites others, and "all rights reserved" also heads many an open
+    one. So the main licence is the first one found, but 'proprietary' only if there is no other.
 
     A finding has a family, the start and end of its paragraph in code points, the classifier's
     probability, and the share of the nearest template's word pairs that the paragraph has.
 
-    A null or empty text has no findings, and long texts are scanned whole. Each row is judged on
-    its own, so ids may be null or repeated.
+    A null or empty text has no findings and a null main licence, and long texts are scanned whole.
+    Each row is judged on its own, so ids may be null or repeated.
     """
     templates = {
         family: [
@@ -77,8 +80,10 @@ def scan_licences(
     }
     scanner = _Scanner(classifier, templates, min_probability, min_similarity)
     scanned = ids_and_texts(docs).mapInArrow(scanner.scan, from_arrow_schema(_SCANNED))
-    licences = F.array_sort(F.array_distinct("findings.family")).alias("licences")
-    return scanned.select("doc_id", licences, "findings")
+    families = F.array_distinct("findings.family")
+    main = F.get(F.concat(F.array_remove(families, "proprietary"), families), 0)
+    licences = F.array_sort(families).alias("licences")
+    return scanned.select("doc_id", main.alias("main_licence"), licences, "findings")
 
 
 @dataclass(frozen=True)

@@ -46,6 +46,19 @@ def test_notices_in_other_words_get_their_families(spark, classifier):
     assert_rows(scanned.select("doc_id", "licences"), expected)
 
 
+def test_the_main_licence_is_the_first_and_a_grant_outweighs_reserved_rights(spark, classifier):
+    cases = {
+        "Copyright Acme.\nAll rights reserved.\n\nReleased under the BSD License.": "BSD",
+        "GNU LESSER GENERAL PUBLIC LICENSE\n\nSee also the GNU General Public License.": "LGPL",
+        "Licensed under the Artistic License.\n\nSamples are under the MIT License.": "unknown",
+        "Copyright Acme.\nAll rights reserved.": "proprietary",
+        "Nothing to declare.": None,
+        None: None,
+    }
+    scanned = scan_licences(texts(spark, enumerate(cases)), classifier)
+    assert_rows(scanned.select("doc_id", "main_licence"), enumerate(cases.values()))
+
+
 def test_a_family_that_no_template_confirms_is_unknown(spark, classifier):
     fragment = "Permission is hereby granted, free of charge, to any person obtaining"
     docs = texts(spark, [(1, fragment)])
