@@ -51,12 +51,12 @@ def format_conversations(
     each result of its calls.
     """
     rows = _normalised(messages)
-    calls, results = materialize(_calls_in_order(rows)), rows.where(_is_result())
+    calls, results = materialize(_validated(_calls_in_order(rows), tools)), rows.where(_is_result())
     links = _links(calls, results)
     entries = (
         _message_entries(rows.where(~_is_result()))
         .union(_result_entries(results, links))
-        .union(_call_entries(calls, links, tools))
+        .union(_call_entries(calls, links))
         .union(_reference_problems(calls, links))
         .withColumn("part", _part("place", turns_per_record))
         .join(_overfull_parts(rows, links, turns_per_record, max_messages), _PART, "left")
@@ -188,13 +188,21 @@ def _result_entries(results: DataFrame, links: DataFrame) -> DataFrame:
     return _entries(linked, _json(message), problems)
 
 
-def _call_entries(calls: DataFrame, links: DataFrame, tools: DataFrame) -> DataFrame:
-    parsed = parse_strictly(F.coalesce("arguments", F.lit("{}")))
-    linked = _with_schemas(calls.join(links, _CALL, "left"), tools).withColumn("parsed", parsed)
+def _call_entries(calls: DataFrame, links: DataFrame) -> DataFrame:
     faults = {
         "call without result": F.isnull("twice"),
         "several results": F.col("twice"),
         "repeated id": F.col("owner") != F.col("place"),
+    }
+    problems = F.concat(_problems(faults, F.col("call_id")), "problems")
+    return _entries(calls.join(links, _CALL, "left"), F.col("json"), problems)
+
+
+def _validated(calls: DataFrame, tools: DataFrame) -> DataFrame:
+    """Each call as ``json``, with the ``problems`` that show without any other message."""
+    parsed = parse_strictly(F.coalesce("arguments", F.lit("{}")))
+    described = _with_schemas(calls, tools).withColumn("parsed", parsed)
+    faults = {
         "circular reference": F.col("cyclic"),
         "unknown tool": F.isnull("schema"),
         "schema is not JSON": ~F.isnull("schema") & F.isnull("schema.root"),
@@ -209,7 +217,8 @@ def _call_entries(calls: DataFrame, links: DataFrame, tools: DataFrame) -> DataF
         name=F.col("name"),
         role=F.lit("tool_call"),
     )
-    return _entries(linked, _json(message), problems)
+    written = _json(message).alias("json")
+    return described.select(*_CALL, "place", "uses", written, problems.alias("problems"))
 
 
 def _with_schemas(calls: DataFrame, tools: DataFrame) -> DataFrame:
