@@ -79,9 +79,10 @@ def cut_bytes(content: np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 def joined_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A copy of the bytes of binary values, laid end to end, and the bounds between them."""
-    together = pa.ListArray.from_arrays([0, len(values)], values.cast(pa.binary()))
-    content = np.frombuffer(pc.binary_join(together, b"")[0].as_buffer(), np.uint8).copy()
-    return content, bounds_of(pc.binary_length(values).to_numpy())
+    wide = values.cast(pa.large_binary())
+    _, offsets, content = wide.buffers()
+    bounds = np.frombuffer(offsets, np.int64, wide.offset + len(wide) + 1)[wide.offset :]
+    return np.frombuffer(content, np.uint8)[bounds[0] : bounds[-1]].copy(), bounds - bounds[0]
 
 
 def chunks(
