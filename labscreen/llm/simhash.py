@@ -15,12 +15,12 @@ from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from labscreen.llm.arrays import chunks
-from labscreen.llm.frames import doc_id, ids_and_texts, whole_row
+from labscreen.llm.frames import doc_id, ids_and_texts, text_or_empty, whole_row
 from labscreen.llm.pigeonhole import BITS, MAX_BUCKET, bit_matrix, connecting_links
 from labscreen.operators.components import connected_components
 from labscreen.operators.skew import lookup_join
@@ -30,6 +30,8 @@ SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
 
 _SEED = 42
+_ROW_KEY = ["doc_id", "text_hash"]
+_PRINTS = "doc_id long, text_hash long, fingerprint long"
 # As many votes as a 16-bit counter holds.
 _SHINGLES_AT_ONCE = 2**16 - 1
 
@@ -42,38 +44,28 @@ def near_copies(
 ) -> DataFrame:
     """Each row's ``doc_id``, ``fingerprint`` and ``component_id``, the smallest id it reaches.
 
-    Fingerprints link if at most ``max_distance`` bits differ. Rows that share an id are one
-    document, so they are in one component. A row without an id links nothing: it gets the
-    component of the documents with its fingerprint, or null if there are none.
+    Fingerprints link if at most ``max_distance`` bits differ. Ids never link, so unlike texts that
+    share one stay apart. A row without an id links nothing: it gets the component of the documents
+    with its fingerprint, or null if there are none.
     """
-    if shingle_words < 1 or not 0 <= max_distance < BITS:
-        raise ValueError("A shingle has at least one word, and a distance is 0 to 63 bits")
-    prints = materialize(
-        ids_and_texts(docs).mapInArrow(
-            partial(_fingerprints, shingle_words), "doc_id long, fingerprint long"
-        )
-    )
-    points, n_points = materialize_counted(
-        prints.dropna().groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
-    )
-    roots = connected_components(connecting_links(points, n_points, max_distance, max_bucket))
-    components = points.join(roots, "node", "left").select(
-        "fingerprint", F.coalesce("root", "node").alias("component_id")
-    )
-    joined = lookup_join(prints, components, "fingerprint", "left", bounded_by=points)
-    return joined.select("doc_id", "fingerprint", "component_id")
+    prints, components = _search(docs, shingle_words, max_distance, max_bucket)
+    joined = lookup_join(prints.drop("text_hash"), components, "fingerprint", "left")
+    return joined.select("doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))
 
 
 def drop_near_copies(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """One row of each component, that with the smallest id, and all rows without an id."""
-    components = near_copies(docs, shingle_words, max_distance)
-    firsts = components.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text"))
+    """One row of each component, that with the smallest id, and all rows without an id.
+
+    If near copies share that id, a hash of their texts decides, the same way in every run.
+    """
+    _, components = _search(docs, shingle_words, max_distance, MAX_BUCKET)
+    firsts = materialize(components.select("first.*").distinct())
+    place = F.row_number().over(Window.partitionBy(*_ROW_KEY).orderBy("row.text"))
     return (
-        docs.select(whole_row(docs), doc_id())
-        .join(materialize(firsts), "doc_id", "semi")
+        docs.select(whole_row(docs), doc_id(), _text_hash())
+        .join(firsts, _ROW_KEY, "semi")
         .withColumn("place", place)
         .where(F.col("place") == 1)
         .select("row.*")
@@ -81,6 +73,29 @@ def drop_near_copies(
     )
 
 
+def _search(
+    docs: DataFrame, shingle_words: int, max_distance: int, max_bucket: int
+) -> tuple[DataFrame, DataFrame]:
+    """Stored tables of each row's fingerprint, and of the ``first`` row that each one reaches."""
+    if shingle_words < 1 or not 0 <= max_distance < BITS:
+        raise ValueError("A shingle has at least one word, and a distance is 0 to 63 bits")
+    texts = ids_and_texts(docs).select("*", _text_hash())
+    prints = materialize(texts.mapInArrow(partial(_fingerprints, shingle_words), _PRINTS))
+    points, n_points = materialize_counted(
+        prints.dropna().groupBy("fingerprint").agg(F.min(F.struct(*_ROW_KEY)).alias("first"))
+    )
+    nodes = points.select("fingerprint", F.col("fingerprint").alias("node"))
+    roots = connected_components(connecting_links(nodes, n_points, max_distance, max_bucket))
+    linked = materialize(points.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint"))
+    firsts = linked.groupBy("root").agg(F.min("first").alias("first"))
+    reached = lookup_join(linked.drop("first"), firsts, "root", bounded_by=linked).drop("root")
+    return prints, materialize(points.join(linked, "fingerprint", "anti").unionByName(reached))
+
+
+def _text_hash() -> Column:
+    return F.xxhash64(text_or_empty()).alias("text_hash")
+
+
 def _fingerprints(
     shingle_words: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -88,7 +103,7 @@ def _fingerprints(
         texts = chunk["text"].cast(pa.binary()).to_pylist()
         bits = np.array([_majority_bits(text, shingle_words) for text in texts])
         fingerprints = np.packbits(bits, bitorder="little").view(np.int64)
-        yield pa.record_batch({"doc_id": chunk["doc_id"], "fingerprint": fingerprints})
+        yield chunk.select(_ROW_KEY).append_column("fingerprint", pa.array(fingerprints))
 
 
 def _majority_bits(text: bytes, shingle_words: int) -> np.ndarray:
