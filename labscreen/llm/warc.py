@@ -12,7 +12,7 @@ crawler wrote get their index from one pass over them, and are then read in the
 
 import hashlib
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import replace
 from datetime import datetime, timezone
 from functools import partial
@@ -27,7 +27,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from labscreen.llm import warc_format
 from labscreen.llm.arrays import chunks
 from labscreen.llm.frames import text_or_empty
-from labscreen.llm.warc_format import RESPONSE, REVISIT, Capture, DamagedRecordError
+from labscreen.llm.http_body import MAX_INFLATED_BYTES, body_text
+from labscreen.llm.warc_format import RESPONSE, REVISIT, Capture, DamagedRecordError, Record
 from labscreen.operators.groups import n_rows
 from labscreen.operators.skew import lookup_join
 from labscreen.sources import files, folders
@@ -62,9 +63,12 @@ _RECORDS = pa.schema(
         ("payload", pa.binary()),
     ]
 )
+_TEXTS = pa.schema([("payload_digest", pa.string()), ("html", pa.string())])
 # The index entries of a file are held until it has its name.
 _RECORDS_PER_FILE = 200_000
 
+_ToBatches = Callable[[list[Record]], Iterator[pa.RecordBatch]]
+
 
 class WarcArchive:
     """An archive in a folder that the executors reach through Arrow's file systems.
@@ -133,20 +137,16 @@ class WarcArchive:
         Up to ``max_gap_bytes`` of unwanted bytes are read to save a request.
         """
         wanted = self.index() if selection is None else selection
-        places = wanted.select("file", "offset", "length")
-        # The index is tiny beside what it points to, so tasks are sized by the bytes to be read.
-        n_tasks = self._n_tasks(places.agg(F.sum("length")).first()[0] or 0)
-        read = partial(_read, self.records_path, max_gap_bytes)
-        return (
-            places.repartition(n_tasks, "file", F.floor(F.col("offset") / _RANGE_BYTES))
-            .sortWithinPartitions("file", "offset")
-            .mapInArrow(read, from_arrow_schema(_RECORDS))
-        )
+        return self._fetch(wanted, max_gap_bytes, _as_records, _RECORDS)
 
-    def pages(self, selection: DataFrame | None = None) -> DataFrame:
+    def pages(
+        self, selection: DataFrame | None = None, max_inflated_bytes: int = MAX_INFLATED_BYTES
+    ) -> DataFrame:
         """``page_id``, ``url`` and ``html`` of the responses and revisits among rows of the index.
 
-        Payloads are read as UTF-8. A revisit gets that of its response, or null if there is none.
+        Chunked and compressed bodies are unpacked, and read in the character set that they name, or
+        as UTF-8. A revisit gets the html of its response. It is null if there is no response, or if
+        the body cannot be unpacked whole within ``max_inflated_bytes``; ``records`` has its bytes.
         """
         chosen = self.index() if selection is None else selection
         wanted = chosen.where(F.col("record_type").isin(RESPONSE, REVISIT))
@@ -157,13 +157,26 @@ class WarcArchive:
             .agg(F.min(F.struct("file", "offset", "length")).alias("place"))
             .join(wanted.select("payload_digest").distinct(), "payload_digest")
         )
-        payloads = self.records(materialize(responses.select("place.*"))).select(
-            "payload_digest", F.make_valid_utf8(F.col("payload").cast("string")).alias("html")
-        )
+        places = materialize(responses.select("place.*"))
+        as_texts = partial(_as_texts, max_inflated_bytes)
+        payloads = self._fetch(places, MAX_GAP_BYTES, as_texts, _TEXTS)
         # Until they are stored, the planner takes the payloads to be as small as their index.
         filled = lookup_join(wanted, materialize(payloads), "payload_digest", "left")
         return filled.select("page_id", "url", "html")
 
+    def _fetch(
+        self, wanted: DataFrame, max_gap: int, to_batches: _ToBatches, schema: pa.Schema
+    ) -> DataFrame:
+        places = wanted.select("file", "offset", "length")
+        # The index is tiny beside what it points to, so tasks are sized by the bytes to be read.
+        n_tasks = self._n_tasks(places.agg(F.sum("length")).first()[0] or 0)
+        read = partial(_read, self.records_path, max_gap, to_batches)
+        return (
+            places.repartition(n_tasks, "file", F.floor(F.col("offset") / _RANGE_BYTES))
+            .sortWithinPartitions("file", "offset")
+            .mapInArrow(read, from_arrow_schema(schema))
+        )
+
     def _n_tasks(self, n_bytes: int) -> int:
         return max(self._spark.sparkContext.defaultParallelism, n_bytes // _TASK_BYTES)
 
@@ -225,7 +238,9 @@ def _scan(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
                 raise DamagedRecordError(f"{folder}{name}: {error}") from error
 
 
-def _read(folder: str, max_gap: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read(
+    folder: str, max_gap: int, to_batches: _ToBatches, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     system, root = files.arrow_location(folder)
     rows = (row for batch in batches for row in batch.to_pylist())
     for name, own in groupby(rows, itemgetter("file")):
@@ -234,5 +249,20 @@ def _read(folder: str, max_gap: int, batches: Iterator[pa.RecordBatch]) -> Itera
                 start = group[0][0]
                 fetched = file.read_at(sum(group[-1]) - start, start)
                 members = (fetched[at - start : at - start + length] for at, length in group)
-                records = [vars(warc_format.unpack(member)) for member in members]
-                yield pa.RecordBatch.from_pylist(records, _RECORDS)
+                yield from to_batches([warc_format.unpack(member) for member in members])
+
+
+def _as_records(records: list[Record]) -> Iterator[pa.RecordBatch]:
+    yield pa.RecordBatch.from_pylist([vars(record) for record in records], _RECORDS)
+
+
+def _as_texts(max_inflated_bytes: int, records: list[Record]) -> Iterator[pa.RecordBatch]:
+    """Batches are cut by the size of the texts, since a short range may unpack to a great deal."""
+    held, n_held = [], 0
+    for record in records:
+        html = body_text(record.payload, record.http_fields, max_inflated_bytes)
+        held.append({"payload_digest": record.payload_digest, "html": html})
+        n_held += len(html or "")
+        if n_held >= _RANGE_BYTES or record is records[-1]:
+            yield pa.RecordBatch.from_pylist(held, _TEXTS)
+            held, n_held = [], 0

@@ -57,6 +57,7 @@ class Record:
     payload_digest: str
     refers_to: int | None
     payload: bytes | None
+    http_fields: dict[str, str]
 
 
 def pack(page: Capture, payload: bytes, date: str, original: Capture | None) -> bytes:
@@ -127,12 +128,12 @@ def _parse(content: bytes) -> Record:
     page_id, digest = _number(fields, "page-id"), sha1 or stated or own
     if kind == REVISIT:
         size, refers_to = _number(http, "content-length"), _number(fields, "refers-to-page-id")
-        return Record(page_id, url, kind, size, digest, refers_to, None)
+        return Record(page_id, url, kind, size, digest, refers_to, None, http)
     # Crawlers differ in which bytes they digest when a payload came in chunks or was cut short.
     is_plain = "transfer-encoding" not in http and "warc-truncated" not in fields
     if sha1 and is_plain and sha1 != own:
         raise DamagedRecordError(f"The payload of {url} does not match its digest")
-    return Record(page_id, url, kind, len(payload), digest, None, payload)
+    return Record(page_id, url, kind, len(payload), digest, None, payload, http)
 
 
 def _hex_sha1(stated: str) -> str | None:

@@ -134,6 +134,24 @@ def test_the_files_of_a_crawler_are_indexed_and_read(spark, tmp_path):
     )
 
 
+def test_crawled_pages_are_unpacked_and_read_in_their_own_character_set(spark, tmp_path):
+    head = b"HTTP/1.1 200 OK\r\nContent-Encoding: gzip\r\nContent-Type: text/html; charset=koi8-r"
+    pages = {"short": "<p>Привет", "long": "<p>Привет" * 100}
+    packed = {url: gzip.compress(html.encode("koi8-r")) for url, html in pages.items()}
+    records = [
+        crawled("response", head + b"\r\n\r\n" + body, f"WARC-Target-URI: {url}")
+        for url, body in packed.items()
+    ]
+    (tmp_path / "records").mkdir()
+    (tmp_path / "records" / "0.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+    archive = WarcArchive(spark, str(tmp_path))
+    archive.index_files()
+
+    found = archive.pages(max_inflated_bytes=500).select("url", "html")
+    assert_rows(found, [("short", pages["short"]), ("long", None)])
+    assert {row.url: row.payload for row in archive.records().collect()} == packed
+
+
 def test_a_scan_passes_over_no_damage():
     record = crawled("resource", b"text")
     member, wrong = gzip.compress(record), f"WARC-Payload-Digest: sha1:{'0' * 40}"
