@@ -2,7 +2,8 @@
 
 A window of words can only repeat if both its halves do. So all short windows are compared first,
 those that repeat are joined into windows of twice the length, and so on until no candidate is left.
-Only the first level is as large as the corpus, and no level moves any text.
+Only the first level is as large as the corpus, so it is compared in passes, each with its own share
+of the windows on disk. No level moves any text.
 
 Windows travel in packets, one per bucket and chunk of text, at about ten bytes each if the packet
 is well filled. One hash of a window picks its bucket and another, of 64 bits, names it there.
@@ -12,7 +13,7 @@ large the corpus grows. Packets then shrink to single windows, and so are packed
 
 import math
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import pairwise
 
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from labscreen.llm import arrays
 from labscreen.llm.frames import ids_and_texts
 from labscreen.llm.words import Words
-from labscreen.operators.skew import lookup_join
+from labscreen.operators.skew import sparse_left_join
 from labscreen.sources.scratch import WorkTable, materialize
 
 WINDOW_WORDS = 20
@@ -35,6 +36,8 @@ _SHORTEST_WINDOW = 8
 _BYTES_PER_WORD = 6
 _SMALL_BUCKET, _FULL_BUCKET = 20_000, 750_000
 _LARGE_PACKET = 16
+# Each pass hashes the texts again. With more of them, later levels would set the peak of the disk.
+_FIRST_LEVEL_PASSES = 2
 
 _Batches = Iterator[pa.RecordBatch]
 
@@ -70,43 +73,52 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
     cuts = repeats.groupBy("doc_id").agg(
         F.array_sort(F.collect_list(span)).alias("cuts"), F.max("length").alias("longest_repeat")
     )
-    return lookup_join(texts, materialize(cuts), "doc_id", "left").mapInArrow(_cut, _CLEANED)
+    return sparse_left_join(texts, materialize(cuts), "doc_id").mapInArrow(_cut, _CLEANED)
 
 
 def _repeats_by_level(texts: DataFrame, window: int) -> DataFrame:
     """The word ranges covered by later copies of windows of each ``length`` from ``window`` up."""
     n_partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_candidates = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / _BYTES_PER_WORD
-    found, below, step = [], None, 0
+    found, table, step = [], None, 0
     for length, next_length in pairwise(_lengths(window)):
         level = _Level(length, step, next_length - length, _n_buckets(n_candidates, n_partitions))
-        if below is None:
-            # Sorted, a task that is run again settles the same windows on its own.
-            packets = texts.sortWithinPartitions("doc_id").mapInArrow(level.from_texts, _PACKETS)
+        if table is None:
+            below = _repeated_in_texts(texts, level)
+            repeated = reduce(DataFrame.union, (part.rows for part in below))
         else:
-            survivors = below.rows.where(F.col("names").isNotNull())
+            below, survivors = [table], table.rows.where(F.col("names").isNotNull())
             packets = survivors.mapInArrow(level.from_halves, _PACKETS)
-        repeated = _per_bucket(packets, level.keep_repeated, _PACKETS)
-        if below is None:
-            # The one shuffle of all windows leaves the disk before anything is built on it.
-            below = WorkTable(repeated)
-            repeated = below.rows
+            repeated = _per_bucket(packets, level.keep_repeated, _PACKETS)
         runs, counted = _per_bucket(repeated, level.to_runs, _RUNS), Observation()
         extensible = F.sum(F.when(F.col("names").isNotNull(), F.col("n_windows")))
         table = WorkTable(runs.observe(counted, extensible.alias("n")))
-        below.discard()
+        for part in below:
+            part.discard()
         if length >= window:
             later = table.rows.where(F.col("names").isNull())
             end = (F.col("start") + F.col("n_windows") + (length - 1)).alias("end")
             ranges = later.select("doc_id", "start", end, F.lit(length).alias("length"))
             found.append(materialize(ranges))
-        below, step, n_candidates = table, level.next_step, counted.get["n"] or 0
+        step, n_candidates = level.next_step, counted.get["n"] or 0
         if found and not n_candidates:
             break
-    below.discard()
+    table.discard()
     return reduce(DataFrame.union, found)
 
 
+def _repeated_in_texts(texts: DataFrame, level: "_Level") -> list[WorkTable]:
+    """The repeated windows, a table per pass. Each shuffle leaves the disk before the next."""
+    # Sorted, a task that is run again settles the same windows on its own.
+    in_order = texts.sortWithinPartitions("doc_id")
+    tables, n_passes = [], min(_FIRST_LEVEL_PASSES, level.n_buckets)
+    for pass_no in range(n_passes):
+        share = replace(level, pass_no=pass_no, n_passes=n_passes)
+        packets = in_order.mapInArrow(share.from_texts, _PACKETS)
+        tables.append(WorkTable(_per_bucket(packets, level.keep_repeated, _PACKETS)))
+    return tables
+
+
 def _per_bucket(packets: DataFrame, task: Callable[[_Batches], _Batches], schema: str) -> DataFrame:
     # Spark goes by a function's parameters, and would take a method's ``self`` for the key.
     def run(bucket: _Batches) -> _Batches:
@@ -139,9 +151,11 @@ class _Level:
     step: int
     next_step: int
     n_buckets: int
+    pass_no: int = 0
+    n_passes: int = 1
 
     def from_texts(self, batches: _Batches) -> _Batches:
-        """Packets of all windows of the texts."""
+        """Packets of all windows of the texts that belong to this pass, as their copies do."""
         for chunk in arrays.chunks(batches):
             words = Words(chunk["text"].to_pylist())
             starts = np.zeros(len(chunk), np.int32)
@@ -200,16 +214,18 @@ class _Level:
         n_windows = np.maximum(counts - offsets[-1], 0)
         within = arrays.places_within(n_windows)
         places = np.repeat(arrays.bounds_of(counts)[:-1], n_windows) + within
-        windows = np.zeros(len(places), _WINDOW)
-        windows["name"] = arrays.window_hashes(hashes, offsets, seed=1)[places]
-        windows["doc_id"] = np.repeat(chunk["doc_id"].to_numpy(), n_windows)
-        windows["start"] = np.repeat(starts, n_windows) + within
         routes = arrays.window_hashes(hashes, offsets, seed=2)[places]
+        routes, passes = np.divmod(routes, np.uint64(self.n_passes))
+        own = np.flatnonzero(passes == self.pass_no)
+        windows, routes = np.zeros(len(own), _WINDOW), routes[own]
+        windows["name"] = arrays.window_hashes(hashes, offsets, seed=1)[places[own]]
+        windows["doc_id"] = np.repeat(chunk["doc_id"].to_numpy(), n_windows)[own]
+        windows["start"] = (np.repeat(starts, n_windows) + within)[own]
         # A later copy within the chunk is settled, and may pass through any bucket. So the bucket
         # of a very frequent window gets one copy of it per chunk.
         settled = _compared(windows)["state"] == _LATER
         routes[settled] += arrays.scramble(windows["doc_id"][settled])
-        return self._pack(windows, routes)
+        return self._pack(windows, routes % np.uint64(math.ceil(self.n_buckets / self.n_passes)))
 
     def _pack(self, windows: np.ndarray, routes: np.ndarray) -> pa.RecordBatch:
         """A packet per bucket."""

@@ -27,6 +27,9 @@ _SLICES_PER_PARTITION = 4
 # The draw is just large enough to hit each slice this many times.
 HITS_PER_SLICE = 8
 
+# A sieve has at most this many words of 64 bits, however many keys it stands for.
+_SIEVE_WORDS = 1 << 19
+
 
 def lookup_join(
     rows: DataFrame,
@@ -62,6 +65,26 @@ def lookup_join(
     return _salted(rows, hot, keys).join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def sparse_left_join(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """A left ``lookup_join`` for wide rows of which most have no match, and need not move.
+
+    A bit per hash of the lookup's keys is broadcast, and only rows whose bit is set are shuffled.
+    A crowded sieve lets more rows through to the join, which is exact. Both sides are read twice,
+    and their keys must have one type.
+    """
+    if fits_broadcast(lookup):
+        return lookup_join(rows, lookup, key, "left")
+    hashed = F.xxhash64(key)
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(_SIEVE_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(hashed, F.lit(64)).cast("int"))
+    sieve = lookup.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    sifted = rows.withColumn("_word", word).join(F.broadcast(sieve), "_word", "left")
+    may_match = F.zeroifnull("_bits").bitwiseAND(bit) != 0
+    joined = lookup_join(sifted.where(may_match).drop(*sieve.columns), lookup, key, "left")
+    unmatched = sifted.where(~may_match).drop(*sieve.columns)
+    return joined.unionByName(unmatched, allowMissingColumns=True)
+
+
 def with_salt(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``_salt``, which divides the rows of each hot key and is 0 for all others."""
     hot = _hot_keys(rows, list(keys))

@@ -91,3 +91,16 @@ def test_packets_of_any_size_carry_the_same_windows(n_buckets):
 
     assert delivered(n_buckets) == delivered(1)
     assert sorted(window[1:3] for window in delivered(1)) == list(product(range(20), range(51)))
+
+
+def test_each_pass_sends_its_share_of_the_windows_with_all_their_copies():
+    batch = pa.record_batch({"doc_id": range(40), "text": [prose(n % 20, 60) for n in range(40)]})
+
+    def sent(**share):
+        (packets,) = substring_dedup._Level(10, 0, 10, 8, **share).from_texts([batch])
+        return substring_dedup._unpack(packets)
+
+    first, second = (sent(pass_no=number, n_passes=2) for number in range(2))
+    assert sorted(first.tolist() + second.tolist()) == sorted(sent().tolist())
+    assert set(first["name"]).isdisjoint(second["name"])
+    assert 0.8 < len(first) / len(second) < 1.25

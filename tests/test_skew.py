@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from labscreen.operators.history import greatest, least, total, with_history
-from labscreen.operators.skew import draw, lookup_join
+from labscreen.operators.skew import draw, lookup_join, sparse_left_join
 from labscreen.plans.sql_files import REPORT_FILE
 from labscreen.sources.scratch import materialize
 from labscreen.sources.sql_files import run_sql_file
@@ -98,3 +98,13 @@ def test_the_report_in_sql_spreads_the_positives_of_one_test_on_one_card(wide):
     plan = physical_plan(report)
     assert plan.count("Range (") == 1 and "hashpartitioning(an_code" not in plan
     assert report.count() == N_ROWS and largest_task(report) < N_ROWS / 6
+
+
+@pytest.mark.parametrize("sieve_words", [1, 1 << 19])
+def test_a_sparse_join_is_exact_and_leaves_unmatched_rows_in_place(wide, monkeypatch, sieve_words):
+    monkeypatch.setattr("labscreen.operators.skew._SIEVE_WORDS", sieve_words)
+    rows = wide.range(-500, 500, 1, 1).selectExpr("nullif(id, 7) AS key", "id")
+    lookup = wide.range(-600, 600, 10).selectExpr("nullif(id, 0) AS key", "-id AS found")
+    joined = sparse_left_join(rows, lookup, "key")
+    assert_rows(joined, rows_of(rows.join(lookup, "key", "left")))
+    assert (largest_task(joined) >= 890) == (sieve_words > 1)
