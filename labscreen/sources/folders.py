@@ -2,7 +2,7 @@
 
 import math
 import posixpath
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -10,11 +10,14 @@ import pyarrow as pa
 from pyarrow.fs import FileSelector, FileType
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType, StructType
 
 from labscreen.sources import files
 from labscreen.sources.files import arrow_location
 from labscreen.sources.scratch import materialize
 
+CONTENTS = StructType().add("source_file", StringType()).add("content", BinaryType())
+
 _ENTRIES_AT_ONCE = 10_000
 _FOLDERS_PER_TASK = 100
 _BYTES_AT_ONCE = 4 << 20
@@ -22,6 +25,8 @@ _TASK_BYTES = 32 << 20
 # Opening a file takes about as long as reading this much of it.
 _OPENING_BYTES = 16 << 10
 
+_Task = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 
 @dataclass(frozen=True)
 class Listing:
@@ -34,10 +39,15 @@ class Listing:
 
     def contents(self) -> DataFrame:
         """``source_file`` and ``content`` of every file, in tasks of similar size."""
+        return self.map_contents(iter, CONTENTS)
+
+    def map_contents(self, task: _Task, schema: StructType) -> DataFrame:
+        """What a function makes of the batches of ``contents``, in the worker that reads them."""
+        read = partial(_read, self.root)
         n_cores = self.entries.sparkSession.sparkContext.defaultParallelism
         n_tasks = math.ceil((self.n_bytes + self.n_files * _OPENING_BYTES) / _TASK_BYTES)
         spread = self.entries.repartition(max(1, min(self.n_files, max(n_cores, n_tasks))))
-        return spread.mapInArrow(partial(_read, self.root), "source_file string, content binary")
+        return spread.mapInArrow(lambda batches: task(read(batches)), schema)
 
 
 def list_files(spark: SparkSession, path: str, pattern: str) -> Listing:
@@ -101,8 +111,9 @@ def _read(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             paths.append(root + name)
             n_bytes += len(contents[-1])
             if n_bytes >= _BYTES_AT_ONCE or number == len(batch):
-                yield pa.record_batch({"source_file": paths, "content": contents})
+                found = pa.record_batch({"source_file": paths, "content": contents})
                 paths, contents, n_bytes = [], [], 0
+                yield found
 
 
 def _move(source: str, target: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,9 +4,10 @@ The executors list the files, and each task reads and parses its own. A workbook
 split, but a sheet ends at about a million rows, which bounds the work that one file can cause.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import replace
 from functools import partial
+from itertools import chain, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +16,8 @@ from pyspark.sql.types import StructType
 
 from labscreen.functions.cells import mask_tokens
 from labscreen.operators.columns import named
-from labscreen.sources.folders import Listing, list_files
-from labscreen.sources.xlsx_format import WorkbookFault, read_sheet
+from labscreen.sources.folders import CONTENTS, Listing, list_files
+from labscreen.sources.xlsx_format import WorkbookFault, iterate_sheet
 from labscreen.vocabulary import MISSING_MARKERS, RESULT_HEADERS, RESULT_SHEET
 
 Headers = Mapping[str, Sequence[str]]
@@ -30,9 +31,14 @@ _FILE_NAME_ENCODING = "UTF-8"
 _BATCH_ROWS = 10_000
 
 
+def list_workbooks(spark: SparkSession, path: str) -> Listing:
+    """One xlsx file, or all under a folder, by any name."""
+    return list_files(spark, path, _XLSX)
+
+
 def workbook_files(spark: SparkSession, path: str) -> DataFrame:
     """``source_file`` and ``content`` of one xlsx file, or of all under a folder, by any name."""
-    return list_files(spark, path, _XLSX).contents()
+    return list_workbooks(spark, path).contents()
 
 
 def arriving_workbook_files(
@@ -53,7 +59,7 @@ def overlooked_workbooks(spark: SparkSession, folder: str) -> Listing:
     Outside a UTF-8 locale Java also overlooks local files with Cyrillic names. A later start might
     see those and load them again, so they are an error.
     """
-    listing = list_files(spark, folder, _XLSX)
+    listing = list_workbooks(spark, folder)
     encoding = spark._jvm.System.getProperty("sun.jnu.encoding")
     if listing.root.startswith("file:") and encoding != _FILE_NAME_ENCODING:
         if unusual := listing.entries.where(F.col("name").rlike(r"\P{ASCII}")).first():
@@ -64,7 +70,7 @@ def overlooked_workbooks(spark: SparkSession, folder: str) -> Listing:
 
 
 def scan_workbooks(
-    workbooks: DataFrame,
+    workbooks: DataFrame | Listing,
     sheet: str = RESULT_SHEET,
     columns: Headers = RESULT_HEADERS,
     missing: Sequence[str] = MISSING_MARKERS,
@@ -77,12 +83,17 @@ def scan_workbooks(
 
     Every workbook gives one row without a ``sheet_row``, whose ``fault`` and ``detail`` say why it
     cannot be read or are null, and then its sheet rows. All carry the other input columns.
+
+    The files of a listing are parsed by the worker that reads them, which saves copying them.
     """
-    schema = StructType([field for field in workbooks.schema if field.name != "content"])
+    listed = isinstance(workbooks, Listing)
+    given = CONTENTS if listed else workbooks.schema
+    schema = StructType([field for field in given if field.name != "content"])
     schema.add("fault", "string").add("detail", "string").add("sheet_row", "integer")
     for name in columns:
         schema.add(name, "string")
-    scan = workbooks.mapInArrow(partial(_parse, sheet=sheet, columns=dict(columns)), schema)
+    parse = partial(_parse, sheet=sheet, columns=dict(columns))
+    scan = workbooks.map_contents(parse, schema) if listed else workbooks.mapInArrow(parse, schema)
 
     quoted = {name: named(name) for name in columns}
     if missing:
@@ -123,26 +134,32 @@ def read_xlsx(
     A file that cannot be read fails the job with its name. To go on without such files, use
     ``scan_workbooks``, which also explains the parameters.
     """
-    found = workbook_files(spark, path)
+    found = list_workbooks(spark, path)
     return all_sheet_rows(scan_workbooks(found, sheet, columns, missing, keep_blank_rows))
 
 
 def _parse(
     batches: Iterator[pa.RecordBatch], sheet: str, columns: Headers
 ) -> Iterator[pa.RecordBatch]:
-    no_row = [None] * (1 + len(columns))
     for batch in batches:
-        carried, pending = batch.drop_columns("content"), []
-        for place, content in enumerate(batch["content"]):
-            try:
-                rows = [no_row, *read_sheet(content.as_py(), sheet, columns)]
-                pending.extend((place, None, None, *row) for row in rows)
-            except WorkbookFault as fault:
-                pending.append((place, fault.status, str(fault), *no_row))
-            if len(pending) >= _BATCH_ROWS or place == len(batch) - 1:
-                for start in range(0, len(pending), _BATCH_ROWS):
-                    yield _as_batch(carried, pending[start : start + _BATCH_ROWS], columns)
-                pending = []
+        carried = batch.drop_columns("content")
+        rows = chain.from_iterable(
+            _workbook_rows(place, content.as_py(), sheet, columns)
+            for place, content in enumerate(batch["content"])
+        )
+        while pending := list(islice(rows, _BATCH_ROWS)):
+            yield _as_batch(carried, pending, columns)
+
+
+def _workbook_rows(
+    place: int, content: bytes | None, sheet: str, columns: Headers
+) -> Iterable[tuple]:
+    no_row = [None] * (1 + len(columns))
+    try:
+        rows = chain([no_row], iterate_sheet(content, sheet, columns))
+    except WorkbookFault as fault:
+        return [(place, fault.status, str(fault), *no_row)]
+    return ((place, None, None, *row) for row in rows)
 
 
 def _as_batch(carried: pa.RecordBatch, rows: list[tuple], columns: Headers) -> pa.RecordBatch:
