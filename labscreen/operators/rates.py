@@ -7,24 +7,28 @@ from labscreen.functions.times import period_start
 from labscreen.functions.verdicts import has_result, verdict_counts
 from labscreen.operators.columns import constant_rows
 from labscreen.operators.groups import n_rows
+from labscreen.session import small_tasks, temporary_settings
+from labscreen.sources.scratch import materialize
 from labscreen.vocabulary import POSITIVE_FLAG
 
 
 def abnormal_rates(decoded: DataFrame) -> DataFrame:
     """Verdict counts and the abnormal share at the ``grain`` of 'test', 'panel' and 'all'."""
-    grain = F.get(F.lit(["test", "panel", "all"]), F.grouping("panel") + F.grouping("an_code"))
+    spark, level = decoded.sparkSession, F.grouping("panel") + F.grouping("an_code")
+    n_patients = F.array(*map(F.count, ("pat_code", "once_per_panel", "once_overall")))
     rolled = (
-        decoded.where(has_result())
+        _counts_per_patient_and_test(decoded.where(has_result()))
         .rollup("panel", "an_code")
         .agg(
-            grain.alias("grain"),
-            n_rows("n_results"),
-            F.count_distinct("pat_code").alias("n_patients"),
-            *verdict_counts(),
+            F.get(F.lit(["test", "panel", "all"]), level).alias("grain"),
+            F.get(n_patients, level).alias("n_patients"),
+            *(F.sum(name).alias(name) for name in ("n_results", "n_high", "n_low", "n_positive")),
         )
     )
+    with temporary_settings(spark, small_tasks(spark)):
+        rolled = materialize(rolled)
     # A rollup of no rows has no grand total, so one of nothing is added in.
-    nothing = constant_rows(decoded.sparkSession, [("all",)], "grain string")
+    nothing = constant_rows(spark, [("all",)], "grain string")
     counts = ["n_results", "n_patients", "n_high", "n_low", "n_positive"]
     totals = (
         rolled.unionByName(nothing, allowMissingColumns=True)
@@ -35,6 +39,25 @@ def abnormal_rates(decoded: DataFrame) -> DataFrame:
     return totals.withColumn("abnormal_rate", F.try_divide(n_abnormal, "n_results"))
 
 
+def _counts_per_patient_and_test(decoded: DataFrame) -> DataFrame:
+    """Verdict counts, with the patient's code again on one row per panel and on one row of all.
+
+    Counting those codes counts different patients without a table of them for each grain. Even a
+    pooled card brings only one row per test to the window.
+    """
+    pairs = decoded.groupBy("pat_code", "panel", "an_code").agg(
+        n_rows("n_results"), *verdict_counts()
+    )
+    by_panel = Window.partitionBy("pat_code").orderBy("panel")
+    place, patient = F.row_number().over(by_panel), F.col("pat_code")
+    return pairs.withColumns(
+        {
+            "once_per_panel": F.when(place == F.rank().over(by_panel), patient),
+            "once_overall": F.when(place == 1, patient),
+        }
+    )
+
+
 def weekly_positivity(decoded: DataFrame) -> DataFrame:
     """The positive share of each qualitative test per week, and over the last four weeks."""
     tested = decoded.where(F.col("is_qualitative") & F.isnotnull("simpl") & F.isnotnull("taken_at"))

@@ -8,6 +8,14 @@ from pyspark.sql import SparkSession
 # A stream looks up the files of a batch with one task per file, up to this many tasks.
 FEW_LISTING_TASKS = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": "64"}
 
+# A result takes some 8 bytes in Parquet and 150 in a sort or a hash table, so one of Spark's usual
+# tasks of 128 MB would hold gigabytes.
+_SMALL_TASK_BYTES = 8 << 20
+_TASK_SIZES = (
+    "spark.sql.files.maxPartitionBytes",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+)
+
 # These apply unless the cluster or the caller has set them.
 _DEFAULTS = {
     **FEW_LISTING_TASKS,
@@ -35,6 +43,13 @@ def build_session(
     return spark
 
 
+def small_tasks(spark: SparkSession) -> dict[str, str]:
+    """Settings for steps that hold their rows: more input gives more tasks, not larger ones."""
+    to_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    sizes = {name: to_bytes(spark.conf.get(name)) for name in _TASK_SIZES}
+    return {name: str(min(size, _SMALL_TASK_BYTES)) for name, size in sizes.items()}
+
+
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change some of a session's SQL settings, and put them back on leaving."""
