@@ -125,7 +125,7 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
     if len(set(schema.names)) < len(schema):
         raise ValueError(f"The columns of the export at {path} cannot be told apart by header")
     columns = {column: [title] for column, title in _headers(schema.names, folder_by).items()}
-    found = place.workbooks().contents()
+    found = place.workbooks()
     scan = scan_workbooks(found, note["sheet"], columns, missing=(), keep_blank_rows=True)
     name = F.substr("source_file", F.lit(len(place.folder) + 2))
     cells = all_sheet_rows(scan).withColumn("workbook", name)
