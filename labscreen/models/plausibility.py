@@ -8,8 +8,14 @@ Three things are learnt from the results, none of which needs labels:
 
 The model works on *cells*: the mean score of one test in one sample. A sample has at most one cell
 per catalog test, however often its lines were repeated.
+
+Cells, series and samples all lie within one card. So the rows of ordinary cards are shuffled by
+card once per pass, and nothing computed from them moves or is stored. Only cards too large for that
+are regrouped at every step, which spreads them over many tasks.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -17,11 +23,12 @@ from pyspark.sql import functions as F
 
 from labscreen.functions.numbers import clamp
 from labscreen.operators.groups import n_rows
-from labscreen.operators.history import greatest, total, with_history
+from labscreen.operators.history import Running, greatest, total, with_history, with_short_history
 from labscreen.operators.pair_sums import pair_sums
 from labscreen.operators.screening import join_test_catalog, measurements_only
-from labscreen.operators.skew import lookup_join
-from labscreen.sources.scratch import materialize
+from labscreen.operators.sizes import reads_little
+from labscreen.operators.skew import lookup_join, min_slice_rows
+from labscreen.sources.scratch import materialize, materialize_counted
 
 _SERIES = ("pat_code", "an_code")
 _SAMPLE = ("pat_code", "panel", "taken_at")
@@ -37,6 +44,8 @@ _MAX_SWAP_WEIGHT = 6.0
 _PRIOR_RESULTS = 8
 # In a small table every card has a large share, so a pooled one must also be this much larger.
 _POOLED_TIMES_AVERAGE = 30
+# A task groups and sorts its cards several times over, so it gets no more rows than about this.
+_TASK_ROWS = 400_000
 
 
 def score_plausibility(
@@ -58,27 +67,18 @@ def score_plausibility(
     A card with over ``pooled_share`` of all measurements, and far more than the average card, is
     taken to be many people's. It has no history, and so no sample of it looks swapped.
     """
-    measured = materialize(
+    measured, n_measured = materialize_counted(
         measurements_only(decoded).select("row_id", *_SERIES, "panel", "taken_at", "val")
     )
     tests = materialize(_scales(measured))
-    rows = join_test_catalog(measured, tests.drop("panel")).withColumn("z", _standard(F.col("val")))
-    credible = F.abs("z") <= _CREDIBLE_SCORE
-    cells = (
-        rows.where(F.isnotnull("taken_at"))
-        .groupBy(*_SAMPLE, "an_code")
-        .agg(F.avg(F.when(credible, F.col("z"))).alias("z"))
-    )
-    by_history = _expect_from_history(cells, _pooled_cards(measured, pooled_share))
-    expectations = _expect_from_panel(by_history, materialize(_loadings(by_history, tests)))
-    judged = lookup_join(rows, expectations, _CELL, "left", bounded_by=measured)
+    judged = _with_scores(_with_expectations(measured, n_measured, tests, pooled_share), tests)
 
     expected, spread = F.zeroifnull("expected"), F.coalesce("spread", F.lit(1.0))
     score, usual = F.abs(F.col("z") - expected) / spread, _value(expected)
     shift = F.pow(10.0, F.round(F.log10(F.abs(F.try_divide(usual, "val")))))
     mended = F.abs(_standard(F.col("val") * shift) - expected) / spread < threshold
     suspicion = (
-        F.when(~credible & (score >= threshold) & mended, "wrong_unit")
+        F.when(~_is_credible() & (score >= threshold) & mended, "wrong_unit")
         .when(F.col("swap_evidence") >= swap_threshold, "swapped_sample")
         .when(score >= threshold, "outlier")
     )
@@ -93,6 +93,68 @@ def score_plausibility(
     )
 
 
+def _with_expectations(
+    measured: DataFrame, n_measured: int, tests: DataFrame, pooled_share: float
+) -> DataFrame:
+    """The rows with their cell's ``expected``, ``spread`` and ``swap_evidence``, if dated."""
+    sizes = materialize(measured.groupBy("pat_code").agg(n_rows("n")))
+    running = _earlier_scores(_pooled_cards(sizes, pooled_share))
+    ordinary, large = _by_size_of_card(measured.where(F.isnotnull("taken_at")), sizes, n_measured)
+    # The cells of ordinary cards carry their own lines along, and so need no join back to them.
+    lines = F.collect_list(F.struct("row_id", "val")).alias("lines")
+    histories = [
+        with_short_history(_cells(ordinary, tests, lines), _SERIES, ["taken_at"], running),
+        materialize(with_history(_cells(large, tests), _SERIES, ["taken_at"], running)),
+    ]
+    scatters = materialize(_scatters(_together(*histories)))
+    by_history = [_expect_from_history(history, scatters) for history in histories]
+    loadings = materialize(_loadings(_together(*map(_samples, by_history)), tests))
+    of_ordinary, of_large = (_expect_from_panel(cells, loadings) for cells in by_history)
+    outcome = [*_CELL, "expected", "spread", "swap_evidence"]
+    return _together(
+        of_ordinary.select(*outcome, F.inline("lines")),
+        lookup_join(large, of_large.select(*outcome), _CELL, "left", bounded_by=measured),
+        measured.where(F.isnull("taken_at")),
+    )
+
+
+def _by_size_of_card(rows: DataFrame, sizes: DataFrame, n: int) -> tuple[DataFrame, DataFrame]:
+    """Of about ``n`` rows, those of ordinary cards, divided by card, and those of large cards.
+
+    A small table costs next to nothing to regroup and store, so all its cards count as large.
+    """
+    if reads_little(rows):
+        return rows.limit(0), rows
+    spark = rows.sparkSession
+    large = materialize(sizes.where(F.col("n") > min_slice_rows(spark)).select("pat_code"))
+    marked = lookup_join(rows, large.withColumn("listed", F.lit(True)), "pat_code", "left")
+    # Rows without a code are nobody's: there may be any number, and they match no cell.
+    is_large = F.isnotnull("listed") | F.isnull("pat_code")
+    n_tasks = max(spark.sparkContext.defaultParallelism, math.ceil(n / _TASK_ROWS))
+    n_tasks = max(1, min(n_tasks, n // min(min_slice_rows(spark), _TASK_ROWS)))
+    ordinary = marked.where(~is_large).drop("listed").repartition(n_tasks, "pat_code")
+    return ordinary, marked.where(is_large).drop("listed")
+
+
+def _together(first: DataFrame, *others: DataFrame) -> DataFrame:
+    for other in others:
+        first = first.unionByName(other, allowMissingColumns=True)
+    return first
+
+
+def _with_scores(rows: DataFrame, tests: DataFrame) -> DataFrame:
+    return join_test_catalog(rows, tests.drop("panel")).withColumn("z", _standard(F.col("val")))
+
+
+def _is_credible() -> Column:
+    return F.abs("z") <= _CREDIBLE_SCORE
+
+
+def _cells(dated: DataFrame, tests: DataFrame, *further: Column) -> DataFrame:
+    mean = F.avg(F.when(_is_credible(), F.col("z"))).alias("z")
+    return _with_scores(dated, tests).groupBy(*_SAMPLE, "an_code").agg(mean, *further)
+
+
 def _scales(measured: DataFrame) -> DataFrame:
     """Each test's robust ``centre`` and ``unit``, in logarithms if its values are positive."""
     quantiles = F.percentile_approx("val", [0.02, 0.16, 0.5, 0.84], 2000)
@@ -121,35 +183,39 @@ def _limited(score: str, limit: float = _MAX_WEIGHT) -> Column:
     return F.when(F.isnotnull(score), clamp(F.col(score), -limit, limit))
 
 
-def _pooled_cards(measured: DataFrame, share: float) -> list[int]:
+def _pooled_cards(sizes: DataFrame, share: float) -> list[int]:
     """The codes of the pooled cards, of which there can be at most 1 / share."""
-    sizes = materialize(measured.groupBy("pat_code").agg(n_rows("n")))
     [least] = sizes.agg(F.greatest(share * F.sum("n"), _POOLED_TIMES_AVERAGE * F.avg("n"))).first()
     return [row.pat_code for row in sizes.where(F.col("n") > least).collect()]
 
 
-def _expect_from_history(cells: DataFrame, pooled: list[int]) -> DataFrame:
-    """Add the ``expected`` score and its ``spread`` given the patient's earlier cells.
-
-    A patient has a level of their own, around which their results scatter. The correlation of
-    successive results is the share of a test's variance that is due to those levels.
-    """
-    z = F.col("z")
-    personal = F.when(~F.col("pat_code").isin(pooled), z)
-    running = {
+def _earlier_scores(pooled: list[int]) -> dict[str, Running]:
+    """What a cell needs to know of the earlier cells of its series."""
+    personal = F.when(~F.col("pat_code").isin(pooled), F.col("z"))
+    return {
         "n": total(F.isnotnull(personal).cast("int")),
         "sum": total(personal),
         "squares": total(personal * personal),
         "previous": greatest(F.when(F.isnotnull(personal), F.struct("taken_at", "z"))),
     }
-    history = materialize(with_history(cells, _SERIES, ["taken_at"], running))
+
+
+def _scatters(history: DataFrame) -> DataFrame:
+    """The share of each test's variance that is ``scatter`` around the patients' own levels."""
     # For a normal distribution, half the squared difference has 0.455 times the variance as median.
-    scatter = F.percentile_approx((z - F.col("previous.z")) ** 2 / 2, 0.5, 1000) / 0.455
-    tests = history.groupBy("an_code").agg(
+    scatter = F.percentile_approx((F.col("z") - F.col("previous.z")) ** 2 / 2, 0.5, 1000) / 0.455
+    return history.groupBy("an_code").agg(
         clamp(F.coalesce(scatter, F.lit(1.0)), 0.05, 1.0).alias("scatter")
     )
 
-    n, scatter = F.col("n"), F.col("scatter")
+
+def _expect_from_history(history: DataFrame, scatters: DataFrame) -> DataFrame:
+    """Add the ``expected`` score and its ``spread`` given the patient's earlier cells.
+
+    A patient has a level of their own, around which their results scatter. The correlation of
+    successive results is the share of a test's variance that is due to those levels.
+    """
+    z, n, scatter = F.col("z"), F.col("n"), F.col("scatter")
     steadiness = 1 - scatter
     expected = steadiness * F.col("sum") / (scatter + n * steadiness)
     level_variance = steadiness * scatter / (scatter + n * steadiness)
@@ -157,26 +223,29 @@ def _expect_from_history(cells: DataFrame, pooled: list[int]) -> DataFrame:
     freedom = F.greatest(n - 1, F.lit(0))
     own_scatter = (_PRIOR_RESULTS * scatter + own_squares) / (_PRIOR_RESULTS + freedom)
     spread = F.sqrt(level_variance + own_scatter)
-    return join_test_catalog(history, materialize(tests)).select(
-        *_SAMPLE,
-        "an_code",
-        "z",
-        expected.alias("expected"),
-        spread.alias("spread"),
-        ((z - expected) / spread).alias("surprise"),
-        ((n > 0) & F.isnotnull(z)).alias("comparable"),
+    return join_test_catalog(history, scatters).withColumns(
+        {
+            "expected": expected,
+            "spread": spread,
+            "surprise": (z - expected) / spread,
+            "comparable": (n > 0) & F.isnotnull(z),
+        }
     )
 
 
-def _loadings(cells: DataFrame, tests: DataFrame) -> DataFrame:
-    """How strongly, and in which direction, each test's surprises follow those of its panel."""
+def _samples(cells: DataFrame) -> DataFrame:
+    """A row per sample, with its ``tests`` and the ``values`` of their surprises."""
     entry = F.struct("an_code", _limited("surprise").alias("surprise"))
-    samples = (
+    return (
         cells.where(F.isnotnull("surprise"))
         .groupBy(*_SAMPLE)
         .agg(F.collect_list(entry).alias("entries"))
         .selectExpr("entries.an_code AS tests", "entries.surprise AS values")
     )
+
+
+def _loadings(samples: DataFrame, tests: DataFrame) -> DataFrame:
+    """How strongly, and in which direction, each test's surprises follow those of its panel."""
     pairs = pair_sums(samples).withColumnRenamed("an_code_a", "an_code")
     by_panel = join_test_catalog(pairs, tests).groupBy("panel")
     return by_panel.applyInArrow(_common_factor, "an_code string, loading double")
@@ -227,9 +296,10 @@ def _expect_from_panel(cells: DataFrame, loadings: DataFrame) -> DataFrame:
     explained = loading * of_others(loading / uniqueness * _limited("surprise")) / precision
     leeway = F.sqrt(uniqueness + loading * loading / precision)
     swap_evidence = (misfit("surprise") - misfit("z")) / 2 + of_comparable(F.log("spread"))
-    return join_test_catalog(cells, loadings, "left").select(
-        *_CELL,
-        (F.col("expected") + F.col("spread") * explained).alias("expected"),
-        (F.col("spread") * leeway).alias("spread"),
-        swap_evidence.alias("swap_evidence"),
+    return join_test_catalog(cells, loadings, "left").withColumns(
+        {
+            "expected": F.col("expected") + F.col("spread") * explained,
+            "spread": F.col("spread") * leeway,
+            "swap_evidence": swap_evidence,
+        }
     )

@@ -60,13 +60,7 @@ def with_history(
     rows = materialize_if_large(rows)
     cuts = _choose_cuts(rows, series, order)
     if not cuts:
-        earlier = _earlier(series, order, ties)
-        return rows.withColumns(
-            {
-                name: run.combine(F.lit(None), run.fold(run.value).over(earlier))
-                for name, run in running.items()
-            }
-        )
+        return with_short_history(rows, series, order, running, ties=ties)
 
     # The size of the draw bounds the number of cuts, and with it both broadcasts.
     schema = StructType([rows.schema[name] for name in series])
@@ -91,6 +85,24 @@ def with_history(
     return joined.withColumns(combined).select(*rows.columns, *running)
 
 
+def with_short_history(
+    rows: DataFrame,
+    series: Sequence[str],
+    order: Sequence[str],
+    running: Mapping[str, Running],
+    *,
+    ties: bool = False,
+) -> DataFrame:
+    """``with_history`` where no series is hot. Rows already divided by series do not move."""
+    earlier = _earlier(series, order, ties)
+    return rows.withColumns(
+        {
+            name: run.combine(F.lit(None), run.fold(run.value).over(earlier))
+            for name, run in running.items()
+        }
+    )
+
+
 def _earlier(partition: Sequence[str], order: Sequence[str], ties: bool) -> WindowSpec:
     window = Window.partitionBy(*partition).orderBy(*order)
     frame = window.rangeBetween if ties else window.rowsBetween

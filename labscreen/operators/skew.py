@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -91,6 +91,11 @@ def with_salt(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.withColumn("_salt", F.lit(0)) if hot is None else _salted(rows, hot, list(keys))
 
 
+def min_slice_rows(spark: SparkSession) -> int:
+    """The number of rows up to which a key is not worth dividing among tasks."""
+    return int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_MIN_SLICE_ROWS)))
+
+
 def draw(rows: DataFrame, columns: Sequence[str]) -> list[tuple]:
     """A few random rows per shuffle partition, however many rows there are.
 
@@ -100,8 +105,8 @@ def draw(rows: DataFrame, columns: Sequence[str]) -> list[tuple]:
         return []
     settings = rows.sparkSession.conf
     n_slices = int(settings.get("spark.sql.shuffle.partitions")) * _SLICES_PER_PARTITION
-    min_slice_rows = int(settings.get(MIN_SLICE_ROWS_SETTING, str(_MIN_SLICE_ROWS)))
-    wanted, highest_rate = n_slices * HITS_PER_SLICE, min(1.0, HITS_PER_SLICE / min_slice_rows)
+    slice_rows = min_slice_rows(rows.sparkSession)
+    wanted, highest_rate = n_slices * HITS_PER_SLICE, min(1.0, HITS_PER_SLICE / slice_rows)
     with cached(rows.select(*columns).sample(highest_rate, seed=1)) as pool:
         thinned = pool.sample(wanted / max(pool.count(), wanted), seed=2)
         drawn = thinned.limit(2 * wanted).toArrow()
