@@ -8,6 +8,10 @@ from pyspark.sql import SparkSession
 # A stream looks up the files of a batch with one task per file, up to this many tasks.
 FEW_LISTING_TASKS = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": "64"}
 
+# To write into several folders a task first sorts all its rows, unless it may keep a file open in
+# each. It still sorts what is left once it has met this many folders.
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+
 # A result takes some 8 bytes in Parquet and 150 in a sort or a hash table, so one of Spark's usual
 # tasks of 128 MB would hold gigabytes.
 _SMALL_TASK_BYTES = 8 << 20

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from labscreen.functions.times import epoch_micros
-from labscreen.session import FEW_LISTING_TASKS, temporary_settings
+from labscreen.session import FEW_LISTING_TASKS, UNSORTED_WRITES, temporary_settings
 from labscreen.sources import files
 from labscreen.sources.archive import unpack_workbooks
 from labscreen.sources.scratch import scratch_folder
@@ -43,7 +43,8 @@ class Replay:
         n_files = self._n_deliveries(n_rows) * self._spark.sparkContext.defaultParallelism
         file_rows = max(n_rows // n_files, _MIN_FILE_ROWS)
         writer = labelled.write.option("maxRecordsPerFile", file_rows)
-        writer.partitionBy("delivery").parquet(self._pending)
+        with temporary_settings(self._spark, UNSORTED_WRITES):
+            writer.partitionBy("delivery").parquet(self._pending)
         reader = self._spark.readStream.schema(rows.schema).option("recursiveFileLookup", "true")
         return reader.parquet(self.inbox)
 

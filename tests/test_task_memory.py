@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from labscreen import session
 from labscreen.operators.rates import abnormal_rates
+from labscreen.streaming import replay
 from tests.support.compare import assert_rows
+from tests.support.writes import recorded_writes
 
 
 def test_rates_are_counted_in_small_tasks_with_each_patient_once(spark, out, monkeypatch):
@@ -27,3 +29,9 @@ def test_rates_are_counted_in_small_tasks_with_each_patient_once(spark, out, mon
         + [("panel", 20_000, 100), ("panel", 40_000, 100), ("all", 60_000, 100)],
     )
     assert seen.get["last"] > 20
+
+
+def test_rows_are_dealt_into_deliveries_without_a_sort(spark):
+    with recorded_writes() as writes:
+        replay.Replay(spark, min_deliveries=3).of_rows(spark.range(90), F.col("id"))
+    assert [write.open_files > 3 for write in writes] == [True]
