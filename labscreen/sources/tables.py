@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from labscreen.operators.columns import conform, no_rows
+from labscreen.session import UNSORTED_WRITES, temporary_settings
 from labscreen.sources import files
 from labscreen.sources.scratch import RowCounter, materialize_counted
 from labscreen.sources.versions import Versions
@@ -104,7 +105,8 @@ class ParquetTable:
         labelled = StructType(list(schema)).add(_PART, "string")
         with self._versions.new_folder("data") as folder:
             writer = conform(rows.withColumn(_PART, part), labelled).write
-            writer.partitionBy(_PART).parquet(folder.path)
+            with temporary_settings(rows.sparkSession, UNSORTED_WRITES):
+                writer.partitionBy(_PART).parquet(folder.path)
         written = {
             unquote(name.removeprefix(f"{_PART}=")): f"{folder.name}/{name}"
             for name in files.list_names(self._spark, folder.path)

@@ -35,3 +35,13 @@ def test_rows_are_dealt_into_deliveries_without_a_sort(spark):
     with recorded_writes() as writes:
         replay.Replay(spark, min_deliveries=3).of_rows(spark.range(90), F.col("id"))
     assert [write.open_files > 3 for write in writes] == [True]
+
+
+def test_a_few_parts_of_a_table_are_written_without_a_sort(spark, out):
+    rows, settings = spark.range(9), spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    table = out.table("numbers", rows.schema)
+    with recorded_writes() as writes:
+        table.rewrite((), rows, F.expr("string(id % 3)"))
+    assert [write.open_files > 3 for write in writes] == [True]
+    assert_rows(table.read(["1"]), [(1,), (4,), (7,)])
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == settings
