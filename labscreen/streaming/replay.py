@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from labscreen.functions.times import epoch_micros
-from labscreen.session import FEW_LISTING_TASKS, UNSORTED_WRITES, temporary_settings
+from labscreen.session import FEW_LISTING_TASKS, UNSORTED_WRITES, small_tasks, temporary_settings
 from labscreen.sources import files
 from labscreen.sources.archive import unpack_workbooks
 from labscreen.sources.scratch import scratch_folder
 from labscreen.streaming.batches import await_end
 
-_MIN_FILE_ROWS = 50_000
+# A task cannot read less than a row group, and Parquet would fill one with many millions of rows.
+_MIN_FILE_ROWS, _MAX_FILE_ROWS = 50_000, 500_000
 
 
 class Replay:
@@ -27,6 +28,7 @@ class Replay:
         self._spark = spark
         self._min_deliveries = min_deliveries
         self._max_rows = max_rows
+        self._settings = FEW_LISTING_TASKS
         folder = scratch_folder(spark, "replay")
         self._pending = f"{folder}/pending"
         self.inbox = f"{folder}/inbox"
@@ -41,10 +43,11 @@ class Replay:
         labelled = rows.withColumn("delivery", self._delivery(rows, n_rows, arrival))
         # Each delivery gets a file for every core at least, unless that would make them tiny.
         n_files = self._n_deliveries(n_rows) * self._spark.sparkContext.defaultParallelism
-        file_rows = max(n_rows // n_files, _MIN_FILE_ROWS)
+        file_rows = min(max(n_rows // n_files, _MIN_FILE_ROWS), _MAX_FILE_ROWS)
         writer = labelled.write.option("maxRecordsPerFile", file_rows)
         with temporary_settings(self._spark, UNSORTED_WRITES):
             writer.partitionBy("delivery").parquet(self._pending)
+        self._settings = FEW_LISTING_TASKS | small_tasks(self._spark)
         reader = self._spark.readStream.schema(rows.schema).option("recursiveFileLookup", "true")
         return reader.parquet(self.inbox)
 
@@ -59,7 +62,7 @@ class Replay:
             if name.startswith(("_", ".")):
                 continue
             files.move(self._spark, f"{self._pending}/{name}", f"{self.inbox}/{name}")
-            with temporary_settings(self._spark, FEW_LISTING_TASKS):
+            with temporary_settings(self._spark, self._settings):
                 await_end(start())
 
     def _n_deliveries(self, n_rows: int) -> int:

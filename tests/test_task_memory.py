@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from labscreen import session
 from labscreen.operators.rates import abnormal_rates
 from labscreen.streaming import replay
+from labscreen.streaming.batches import StreamSettings, for_each_batch
 from tests.support.compare import assert_rows
 from tests.support.writes import recorded_writes
 
@@ -45,3 +46,17 @@ def test_a_few_parts_of_a_table_are_written_without_a_sort(spark, out):
     assert [write.open_files > 3 for write in writes] == [True]
     assert_rows(table.read(["1"]), [(1,), (4,), (7,)])
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == settings
+
+
+def test_a_large_delivery_is_read_by_many_small_tasks(spark, out, monkeypatch):
+    monkeypatch.setattr(replay, "_MAX_FILE_ROWS", 100, raising=False)
+    monkeypatch.setattr(session, "_SMALL_TASK_BYTES", 10_000, raising=False)
+    feed, sizes = replay.Replay(spark, min_deliveries=2), []
+    stream = feed.of_rows(spark.range(0, 6000, 1, 1), F.col("id"))
+
+    def count(batch):
+        by_task = batch.rows.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+        sizes.extend(n for _, n in by_task.collect())
+
+    feed.run(lambda: for_each_batch(stream, StreamSettings(out.path("checkpoint")), count))
+    assert sum(sizes) == 6000 and max(sizes) == 100
