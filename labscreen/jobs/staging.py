@@ -8,9 +8,10 @@ from labscreen.operators import cleaning
 from labscreen.operators.sizes import fits_broadcast, materialize_if_large
 from labscreen.operators.skew import lookup_join
 from labscreen.operators.workbooks import loadable_rows, refused_workbooks
+from labscreen.sources.folders import Listing
 from labscreen.sources.scratch import materialize, materialize_counted
 from labscreen.sources.tables import LoadResult, ParquetTable, Table, report_load
-from labscreen.sources.xlsx_reader import scan_workbooks, workbook_files
+from labscreen.sources.xlsx_reader import list_workbooks, scan_workbooks
 from labscreen.vocabulary import RESULT_SHEET, USUAL_SPELLING, Spelling
 
 
@@ -38,7 +39,7 @@ def stage_strictly(
     return staging.replace(cleaning.clean_strictly(raw, spelling))
 
 
-def check_workbooks(workbooks: DataFrame, sheet: str, spelling: Spelling) -> DataFrame:
+def check_workbooks(workbooks: DataFrame | Listing, sheet: str, spelling: Spelling) -> DataFrame:
     """Parse and check every cell of the workbooks once, for several readers."""
     scan = scan_workbooks(workbooks, sheet, missing=spelling.missing)
     return materialize(cleaning.check_results(scan, spelling))
@@ -59,7 +60,7 @@ def stage_workbooks(
     reason in ``refusals``. Every cell is checked before the staging table is touched. A ``strict``
     load raises instead of going on if a file is refused, or if there is none at all.
     """
-    checked = check_workbooks(workbook_files(spark, path), sheet, spelling)
+    checked = check_workbooks(list_workbooks(spark, path), sheet, spelling)
     if strict and checked.isEmpty():
         raise FileNotFoundError(f"There is no xlsx file at {path}")
     n_refused = refusals.replace(refused_workbooks(checked)).inserted

@@ -8,9 +8,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from labscreen.session import temporary_settings
 from labscreen.sources import files
 from labscreen.sources.files import arrow_location
 
+# A row is a whole file, and by default a worker is handed ten thousand rows at once.
+_FEW_FILES_AT_ONCE = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
+
 
 def unpack_workbooks(workbooks: DataFrame, folder: str, subfolder: Column | None = None) -> None:
     """Have the executors write each row's ``file_bytes`` as ``<workbook_id>.xlsx``.
@@ -23,7 +27,8 @@ def unpack_workbooks(workbooks: DataFrame, folder: str, subfolder: Column | None
     folders = [F.lit(files.qualified(spark, folder)), *([] if subfolder is None else [subfolder])]
     path = F.concat_ws("/", *folders, F.concat("workbook_id", F.lit(".xlsx")))
     written = workbooks.select(path.alias("path"), "file_bytes").mapInArrow(_write, "path string")
-    written.write.format("noop").mode("append").save()
+    with temporary_settings(spark, _FEW_FILES_AT_ONCE):
+        written.write.format("noop").mode("append").save()
 
 
 def with_workbook_id(rows: DataFrame) -> DataFrame:
