@@ -27,7 +27,7 @@ def xlsx_scan(
 ) -> DataFrame:
     """The result sheet of every workbook as rows of text. Unreadable files are listed aside."""
     data = Inputs(spark, data_dir)
-    found = xlsx_reader.workbook_files(spark, data.unpacked_workbooks())
+    found = xlsx_reader.list_workbooks(spark, data.unpacked_workbooks())
     scan = materialize(xlsx_reader.scan_workbooks(found, missing=missing))
     Workspace(spark, output).refusals().replace(xlsx_reader.faulty_workbooks(scan))
     rows = with_workbook_id(xlsx_reader.sheet_rows(scan))

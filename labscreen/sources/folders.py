@@ -1,13 +1,15 @@
 """Listing, reading and moving many files, with all work per file done by the executors."""
 
 import math
+import os
 import posixpath
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import islice
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileType
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructType
@@ -91,16 +93,26 @@ def move_files(moves: DataFrame, source: str, target: str) -> None:
 def _list(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     system, start = arrow_location(root)
     for name in (name for batch in batches for name in batch["name"].to_pylist()):
-        own = system.get_file_info(start + name)
-        entries = [own] if own.is_file else system.get_file_info(FileSelector(own.path))
-        for first in range(0, len(entries), _ENTRIES_AT_ONCE):
-            some = entries[first : first + _ENTRIES_AT_ONCE]
+        entries = _entries(system, start + name)
+        while some := list(islice(entries, _ENTRIES_AT_ONCE)):
             some = [entry for entry in some if entry.type in (FileType.File, FileType.Directory)]
             names = pa.array([entry.path.removeprefix(start) for entry in some], pa.string())
             sizes = pa.array([entry.size if entry.is_file else None for entry in some], pa.int64())
             yield pa.record_batch({"name": names, "size": sizes})
 
 
+def _entries(system: FileSystem, path: str) -> Iterator[FileInfo]:
+    """The file at a path, or what the folder holds. Arrow lists a remote folder only whole."""
+    own = system.get_file_info(path)
+    if own.is_file:
+        yield own
+    elif isinstance(system, LocalFileSystem):
+        with os.scandir(own.path.encode()) as folder:
+            yield from (system.get_file_info(entry.path.decode()) for entry in folder)
+    else:
+        yield from system.get_file_info(FileSelector(own.path))
+
+
 def _read(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     system, start = arrow_location(root)
     for batch in batches:
