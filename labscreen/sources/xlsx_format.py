xlsx_export_split: read long sheets by columns

Symptom: Reading the exported workbooks back cost about five times as much as writing them.
Evidence: On 6.0 million rows the reading stage took 154 task seconds, only 14 of them JVM CPU; Python built an XML element per cell and then pickled and regrouped every row.
Fix: Long sheets of plain cells are validated and cut into columns by Arrow, 512 KB at a time; files and rows stay in Arrow. Any other sheet still goes through the XML parser, with the same rows and faults.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2269 -> 1133 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 46 -> 42 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 11792 -> 5438 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.34 -> 2.34 GB, longest task 48 -> 44 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 2092 -> 1103 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 49 -> 43 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -5,13 +5,14 @@ Styles are ignored, so a date is read as the number that the file stores.
 
 import io
 import lzma
-import pickle
 import posixpath
 import re
 import zipfile
 import zlib
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import suppress
 from itertools import chain, islice
+from string import ascii_uppercase
 from typing import BinaryIO
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
@@ -49,12 +50,20 @@ _LONGEST_NUMBER = 10**15 - 1
 # No more rows or strings than this are handled as Python objects in one piece.
 _AT_ONCE = 10_000
 
+# A plain cell holds just a number, the place of a shared string or a boolean. Rows of such cells
+# are well-formed XML without escapes, so a whole block of them can be cut at its tags at once.
+_PLAIN_CELL = r'<c r="[A-Z]+[0-9]+"(?:><v>[0-9e.+-]+| t="[sb]"><v>[0-9]+)</v></c>'
+_PLAIN_ROWS = rf'\A(?:<row r="[1-9][0-9]{{0,8}}">(?:{_PLAIN_CELL})*</row>)+\z'
+_BLOCK_BYTES = 1 << 19
+
 # The namespaces and the fixed parts of a workbook with one sheet.
 _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 _OFFICE = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 _PACKAGE = "http://schemas.openxmlformats.org/package/2006"
 _MEDIA = "application/vnd.openxmlformats-officedocument.spreadsheetml"
 _PROLOG = '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
+_SHEET_START = f'{_PROLOG}<worksheet xmlns="{_MAIN}"><sheetData>'.encode()
+_SHEET_END = b"</sheetData></worksheet>"
 _SHEET_PART = "xl/worksheets/sheet1.xml"
 _STRINGS_PART = "xl/sharedStrings.xml"
 _FIXED_PARTS = {
@@ -86,58 +95,156 @@ class WorkbookFault(Exception):
         self.status = status
 
 
+class _NotPlain(Exception):
+    """A sheet has something other than plain rows, so it takes an XML parser to read it."""
+
+
+class _FileInMemory(pa.BufferReader):
+    """Reads a file without copying it. Pointers outside a damaged file act as in ``io.BytesIO``."""
+
+    def seek(self, position: int, whence: int = io.SEEK_SET) -> int:
+        if position < 0 and whence == io.SEEK_SET:
+            raise ValueError(f"negative seek value {position}")
+        start = (0, self.tell(), self.size())[whence]
+        return super().seek(min(max(start + position, 0), self.size()))
+
+    def read(self, n_bytes: int | None = None) -> bytes:
+        return super().read(None if n_bytes is None else min(n_bytes, self.size()))
+
+
 def read_sheet(
     content: bytes | None, sheet: str, headers: Mapping[str, Sequence[str]]
 ) -> list[list]:
     """All rows of ``iterate_sheet`` as a list, which suits a short sheet."""
-    return list(iterate_sheet(content, sheet, headers))
+    batches = iterate_sheet(content, sheet, headers)
+    return [[column[at].as_py() for column in b.columns] for b in batches for at in range(len(b))]
 
 
 def iterate_sheet(
-    content: bytes | None, sheet: str, headers: Mapping[str, Sequence[str]]
-) -> Iterator[list]:
-    """The rows under the header row, each as its row number and one text per entry of ``headers``.
+    content: bytes | pa.Buffer | None, sheet: str, headers: Mapping[str, Sequence[str]]
+) -> Iterator[pa.RecordBatch]:
+    """Batches of the rows under the header row: the row number and a text per entry of ``headers``.
 
     Raises ``WorkbookFault`` and gives no row at all if any part of the file is damaged.
     """
     try:
-        with zipfile.ZipFile(io.BytesIO(content or b"")) as archive:
+        with zipfile.ZipFile(_FileInMemory(content or b"")) as archive:
             if damaged := archive.testzip():
                 raise zipfile.BadZipFile(f"Wrong checksum of {damaged}")
-            return _read_ahead(_under_headers(_sheet_rows(archive, sheet), headers))
+            return _under_headers(archive, sheet, headers)
     except _DAMAGE as error:
         raise WorkbookFault(UNREADABLE, f"{type(error).__name__}: {error}") from error
 
 
-def _read_ahead(rows: Iterator[list]) -> Iterator[list]:
+def rows_as_batch(rows: Sequence[Sequence], names: Iterable[str]) -> pa.RecordBatch:
+    """One or more rows, each its number and a text per name, as ``iterate_sheet`` gives them."""
+    numbers, *texts = zip(*rows, strict=True)
+    columns = [pa.array(numbers, pa.int32()), *(pa.array(cells, pa.string()) for cells in texts)]
+    return pa.record_batch(columns, ["sheet_row", *names])
+
+
+def _read_ahead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows, once all are read. They wait compressed, in about the size of their file."""
-    packed = []
-    while len(piece := list(islice(rows, _AT_ONCE))) == _AT_ONCE:
-        packed.append(zlib.compress(pickle.dumps(piece), 1))
-    return chain(chain.from_iterable(map(pickle.loads, map(zlib.decompress, packed))), piece)
+    first = list(islice(batches, 1))
+    packed = [_compressed(batch) for batch in batches]
+    options = pa.ipc.IpcReadOptions(use_threads=False)
+    return chain(first, (pa.ipc.open_stream(p, options=options).read_next_batch() for p in packed))
+
+
+def _compressed(batch: pa.RecordBatch) -> bytes:
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink := io.BytesIO(), batch.schema, options=options) as stream:
+        stream.write_batch(batch)
+    return sink.getvalue()
 
 
 def _under_headers(
-    rows: Iterator[tuple[int, dict]], headers: Mapping[str, Sequence[str]]
-) -> Iterator[list]:
+    archive: zipfile.ZipFile, sheet: str, headers: Mapping[str, Sequence[str]]
+) -> Iterator[pa.RecordBatch]:
+    sheet_part, strings_part = _find_parts(archive, sheet)
+    items = _children(archive, strings_part, "*") if strings_part else ()
+    strings = [_string(item) for item in items]
+    rows = _sheet_rows(archive, sheet_part, strings)
     number, titles = next(rows, (1, {}))
     places = {
         name: min((at for at, title in titles.items() if title in accepted), default=None)
         for name, accepted in headers.items()
     }
     absent = [name for name, at in places.items() if at is None or number != 1]
+    if not absent and archive.getinfo(sheet_part).file_size > _BLOCK_BYTES:
+        with suppress(_NotPlain), archive.open(sheet_part) as stream:
+            return _read_ahead(_plain_batches(stream, strings, places))
     # The rest is read first even so: a damaged file counts as unreadable whatever its headers.
-    yield from ([number, *map(texts.get, places.values())] for number, texts in rows)
+    batches = _read_ahead(_parsed_batches(rows, places))
     if absent:
         wanted = "; ".join(" or ".join(headers[name]) for name in absent)
         raise WorkbookFault(MISSING_HEADER, f"Row 1 lacks {wanted}")
-
-
-def _sheet_rows(archive: zipfile.ZipFile, sheet: str) -> Iterator[tuple[int, dict]]:
+    return batches
+
+
+def _plain_batches(
+    stream: BinaryIO, strings: list[str], places: Mapping[str, int]
+) -> Iterator[pa.RecordBatch]:
+    """The rows under the header of a sheet that is laid out as ``SheetWriter`` does it."""
+    if stream.read(len(_SHEET_START)) != _SHEET_START:
+        raise _NotPlain
+    rest, header_rows = b"", 1
+    while block := stream.read(_BLOCK_BYTES):
+        rows, last_tag, rest = (rest + block).rpartition(b"</row>")
+        if len(rest) > _BLOCK_BYTES:
+            raise _NotPlain
+        if last_tag:
+            yield _plain_batch(rows + last_tag, strings, places)[header_rows:]
+            header_rows = 0
+    if rest != _SHEET_END:
+        raise _NotPlain
+
+
+def _plain_batch(rows: bytes, strings: list[str], places: Mapping[str, int]) -> pa.RecordBatch:
+    """The numbers and wanted columns of whole rows, without a Python object per row or cell."""
+    xml = pa.array([rows], pa.binary())
+    if pc.match_substring_regex(xml, _PLAIN_ROWS).false_count:
+        raise _NotPlain
+    # Cut before each address, a row gives its number, '2', and then cells like 'B2" t="s"><v>7'.
+    pieces = pc.split_pattern(xml, ' r="').flatten()[1:].cast(pa.string())
+    pieces = pc.ascii_rtrim(pieces, '"></v></c></row>')
+    unlettered = pc.ascii_ltrim(pieces, ascii_uppercase)
+    n_letters = np.asarray(pc.binary_length(pieces)) - np.asarray(pc.binary_length(unlettered))
+    numbers = pieces.filter(n_letters == 0).cast(pa.int32())
+    row_of_piece = np.cumsum(n_letters == 0) - 1
+
+    def column(letters: str) -> pa.Array:
+        is_own = (n_letters == len(letters)) & np.asarray(pc.starts_with(pieces, letters))
+        piece_of_row, own = np.full(len(numbers), -1), np.flatnonzero(is_own)
+        piece_of_row[row_of_piece[own]] = own
+        cells = unlettered.take(pa.array(piece_of_row, mask=piece_of_row < 0))
+        return _plain_texts(pc.ascii_ltrim(cells, '0123456789"'), strings)
+
+    texts = [column(_column_letters(place)) for place in places.values()]
+    return pa.record_batch([numbers, *texts], ["sheet_row", *places])
+
+
+def _plain_texts(cells: pa.Array, strings: list[str]) -> pa.Array:
+    """The texts of cells like '><v>1.5' and ' t="s"><v>7'. Equal strings are looked up once."""
+    no_cell = pa.scalar(None, pa.string())
+    coded = pc.if_else(pc.starts_with(cells, "><v>"), no_cell, cells).dictionary_encode()
+    stored = (cell.removeprefix(' t="').split('"><v>') for cell in coded.dictionary.to_pylist())
+    words = pa.array([_stored_text(kind, value, strings) for kind, value in stored], pa.string())
+    return pc.coalesce(words.take(coded.indices), pc.ascii_ltrim(cells, "><v"))
+
+
+def _parsed_batches(
+    rows: Iterator[tuple[int, dict]], places: Mapping[str, int | None]
+) -> Iterator[pa.RecordBatch]:
+    wanted = ((number, *map(texts.get, places.values())) for number, texts in rows)
+    while piece := list(islice(wanted, _AT_ONCE)):
+        yield rows_as_batch(piece, places)
+
+
+def _sheet_rows(
+    archive: zipfile.ZipFile, sheet_part: str, strings: list[str]
+) -> Iterator[tuple[int, dict]]:
     """Each row's number and its texts by column number. Both numbers are optional in the file."""
-    sheet_part, strings_part = _find_parts(archive, sheet)
-    items = _children(archive, strings_part, "*") if strings_part else ()
-    strings = [_string(item) for item in items]
     number, column_numbers = 0, {}
     for row in _children(archive, sheet_part, "*/{*}sheetData"):
         namespace = row.tag.removesuffix("row")
@@ -252,7 +359,7 @@ class SheetWriter:
         for part, xml in {**_FIXED_PARTS, "xl/workbook.xml": workbook}.items():
             self._archive.writestr(part, _PROLOG + xml)
         self._sheet = self._archive.open(_SHEET_PART, "w")
-        self._sheet.write(f'{_PROLOG}<worksheet xmlns="{_MAIN}"><sheetData>'.encode())
+        self._sheet.write(_SHEET_START)
         self._next_row = 1
         self._strings: dict[str, int] = {}
         self.append([pa.array([title]) for title in header])
@@ -263,7 +370,7 @@ class SheetWriter:
     def __exit__(self, *failure) -> None:
         with self._archive:
             with self._sheet:
-                self._sheet.write(b"</sheetData></worksheet>")
+                self._sheet.write(_SHEET_END)
             with self._archive.open(_STRINGS_PART, "w") as part:
                 part.write(f'{_PROLOG}<sst xmlns="{_MAIN}">'.encode())
                 items = map(_string_item, self._strings)

@@ -7,8 +7,9 @@ split, but a sheet ends at about a million rows, which bounds the work that one
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import replace
 from functools import partial
-from itertools import chain, islice
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from pyspark.sql.types import StructType
 from labscreen.functions.cells import mask_tokens
 from labscreen.operators.columns import named
 from labscreen.sources.folders import CONTENTS, Listing, list_files
-from labscreen.sources.xlsx_format import WorkbookFault, iterate_sheet
+from labscreen.sources.xlsx_format import WorkbookFault, iterate_sheet, rows_as_batch
 from labscreen.vocabulary import MISSING_MARKERS, RESULT_HEADERS, RESULT_SHEET
 
 Headers = Mapping[str, Sequence[str]]
@@ -28,7 +29,8 @@ _BINARY_FILE = "path string, modificationTime timestamp, length long, content bi
 # Spark does not take a name for hidden if it looks like a partition or a folder of metadata.
 _HIDDEN = r"/(\.|_[^/=]*$|_(?!metadata|common_metadata)[^/=]*/)"
 _FILE_NAME_ENCODING = "UTF-8"
-_BATCH_ROWS = 10_000
+# Short sheets are gathered into batches of up to this many rows, from up to this many pieces.
+_BATCH_ROWS, _PIECES = 10_000, 500
 
 
 def list_workbooks(spark: SparkSession, path: str) -> Listing:
@@ -141,31 +143,38 @@ def read_xlsx(
 def _parse(
     batches: Iterator[pa.RecordBatch], sheet: str, columns: Headers
 ) -> Iterator[pa.RecordBatch]:
+    no_row = rows_as_batch([[None] * (1 + len(columns))], columns)
     for batch in batches:
-        carried = batch.drop_columns("content")
-        rows = chain.from_iterable(
-            _workbook_rows(place, content.as_py(), sheet, columns)
-            for place, content in enumerate(batch["content"])
-        )
-        while pending := list(islice(rows, _BATCH_ROWS)):
-            yield _as_batch(carried, pending, columns)
+        carried, pending, n_pending = batch.drop_columns("content"), [], 0
+        for place, content in enumerate(batch["content"]):
+            for fault, detail, rows in _workbook_rows(content.as_buffer(), sheet, columns, no_row):
+                if pending and (n_pending + len(rows) > _BATCH_ROWS or len(pending) == _PIECES):
+                    yield _as_batch(carried, pending)
+                    pending, n_pending = [], 0
+                pending.append((place, fault, detail, rows))
+                n_pending += len(rows)
+        if pending:
+            yield _as_batch(carried, pending)
 
 
 def _workbook_rows(
-    place: int, content: bytes | None, sheet: str, columns: Headers
+    content: pa.Buffer | None, sheet: str, columns: Headers, no_row: pa.RecordBatch
 ) -> Iterable[tuple]:
-    no_row = [None] * (1 + len(columns))
     try:
-        rows = chain([no_row], iterate_sheet(content, sheet, columns))
+        batches = chain([no_row], iterate_sheet(content, sheet, columns))
     except WorkbookFault as fault:
-        return [(place, fault.status, str(fault), *no_row)]
-    return ((place, None, None, *row) for row in rows)
+        return [(fault.status, str(fault), no_row)]
+    return ((None, None, rows) for rows in batches)
 
 
-def _as_batch(carried: pa.RecordBatch, rows: list[tuple], columns: Headers) -> pa.RecordBatch:
-    places, *values = zip(*rows, strict=True)
+def _as_batch(carried: pa.RecordBatch, pieces: list[tuple]) -> pa.RecordBatch:
+    """The pieces as one batch, each row with the columns and the fault of its workbook."""
+    places, faults, details, rows = zip(*pieces, strict=True)
     batch = carried.take(pa.array(places))
-    for name, column in zip(("fault", "detail", "sheet_row", *columns), values, strict=True):
-        data_type = pa.int32() if name == "sheet_row" else pa.string()
-        batch = batch.append_column(name, pa.array(column, data_type))
+    for name, column in (("fault", faults), ("detail", details)):
+        batch = batch.append_column(name, pa.array(column, pa.string()))
+    batch = batch.take(np.repeat(np.arange(len(rows)), list(map(len, rows))))
+    cells = pa.Table.from_batches(rows)
+    for name, column in zip(cells.column_names, cells.columns, strict=True):
+        batch = batch.append_column(name, column.combine_chunks())
     return batch
