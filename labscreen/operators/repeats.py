stream_drop_repeats: stop copying large batches to scratch

Symptom: Each micro-batch was written to scratch up to twice and read back up to four times before it reached the staging table.
Evidence: 6.3 million input rows caused 59.3 million rows read in 22 scanning stages, 19.8 million of them from scratch copies made to list the batch's days, count it and broadcast its hashes.
Fix: The quarantine pass notes the days and the count, and deduplicated rows flow straight into the join and the write. Only a batch that is small beside the stored rows is still copied, once, for the hash filter.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1829 -> 1577 s, shuffle 6.17 -> 6.17 GB, spill 0.00 -> 0.00 GB, read 5.43 -> 2.85 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 7291 -> 6529 s, shuffle 36.76 -> 36.79 GB, spill 0.00 -> 0.00 GB, read 32.80 -> 18.21 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 134 -> 134 MB; with hot keys, at 1 GB of input CPU 2034 -> 1599 s, shuffle 5.97 -> 5.97 GB, spill 0.00 -> 0.00 GB, read 5.35 -> 2.88 GB, longest task 25 -> 23 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labscreen.operators.groups import n_rows
-from labscreen.operators.sizes import fits_broadcast, materialize_if_large
+from labscreen.operators.sizes import fits_broadcast, known_to_read_more, materialize_if_large
 from labscreen.operators.skew import lookup_join
 from labscreen.sources.scratch import materialize, materialize_counted
 
@@ -27,14 +27,20 @@ def drop_repeats(rows: DataFrame, first_by: Sequence[str] = ("row_id",)) -> Data
     return groups.agg(first).select(*SAME_RESULT, "_first.*")
 
 
-def unseen_results(rows: DataFrame, seen: DataFrame) -> DataFrame:
+def unseen_results(rows: DataFrame, seen: DataFrame, n_offered: int | None = None) -> DataFrame:
     """The typed rows that repeat none of the ``seen`` ones. Undated rows all stay.
 
     The seen rows are usually far more. Unless the new ones are too many for that, their hashes are
     broadcast, and only the seen rows with one of those hashes are shuffled and compared in full.
+
+    That takes a stored copy of the new rows. Given ``n_offered``, about how many they are, none is
+    made if they are too many or outweigh the seen ones. Each side is then read once.
     """
     suspects = seen.where(F.isnotnull("taken_at")).select(*SAME_RESULT, "row_id")
-    if not fits_broadcast(suspects):
+    many_new = n_offered is not None and (
+        n_offered > MAX_BROADCAST_HASHES or known_to_read_more(rows, seen)
+    )
+    if not many_new and not fits_broadcast(suspects):
         rows, n_new = materialize_counted(rows)
         if n_new <= MAX_BROADCAST_HASHES:
             own_hash = F.xxhash64(*SAME_RESULT)

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 
 from labscreen.sources.scratch import materialize
 
+_UNKNOWN_BYTES = 2**63 - 1
+
 
 def fits_broadcast(table: DataFrame, max_bytes: int | None = None) -> bool:
     """Whether a table is within a limit, by default ``spark.sql.autoBroadcastJoinThreshold``."""
@@ -12,8 +14,12 @@ def fits_broadcast(table: DataFrame, max_bytes: int | None = None) -> bool:
 
 def reads_little(rows: DataFrame) -> bool:
     """Whether all the tables that the rows come from would together fit a broadcast."""
-    sources = _plan(rows).collectLeaves()
-    return sum(_bytes(sources.apply(place)) for place in range(sources.size())) <= _threshold(rows)
+    return _source_bytes(rows) <= _threshold(rows)
+
+
+def known_to_read_more(rows: DataFrame, others: DataFrame) -> bool:
+    """Whether the tables behind the rows have a known size, and exceed those behind the others."""
+    return _source_bytes(others) < _source_bytes(rows) < _UNKNOWN_BYTES
 
 
 def materialize_if_large(rows: DataFrame) -> DataFrame:
@@ -29,5 +35,10 @@ def _bytes(plan) -> int:
     return int(str(plan.stats().sizeInBytes()))
 
 
+def _source_bytes(rows: DataFrame) -> int:
+    sources = _plan(rows).collectLeaves()
+    return sum(_bytes(sources.apply(place)) for place in range(sources.size()))
+
+
 def _threshold(rows: DataFrame) -> int:
     return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -4,7 +4,7 @@ import time
 from dataclasses import replace
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,7 +12,7 @@ from labscreen import schemas
 from labscreen.functions.times import UNDATED
 from labscreen.jobs.corrections import CorrectableTable
 from labscreen.jobs.staging import check_workbooks
-from labscreen.operators.cleaning import accepted_rows, check_results, rejected_rows
+from labscreen.operators.cleaning import accepted_rows, check_results, is_rejected, rejected_rows
 from labscreen.operators.repeats import SAME_RESULT, drop_repeats, unseen_results
 from labscreen.operators.screening import decode_results
 from labscreen.operators.workbooks import loadable_rows, refused_workbooks
@@ -98,17 +98,21 @@ def stage_without_repeats(
     A file may be resent at any time, so no watermark could ever let go of a result, and a state
     store would grow into a second copy of the table. The table itself is the memory instead. It is
     stored by sample day, and a batch opens only the files of its own days.
+
+    A batch is read twice: for the quarantine, which notes its days on the way, and for the table.
     """
-    day = F.to_date("taken_at").cast("string")
+    day, accepted = F.to_date("taken_at"), ~is_rejected()
+    days = F.collect_set(F.when(accepted, day)).cast("array<string>").alias("days")
+    n_accepted = F.count_if(accepted).alias("n_accepted")
 
     def load(batch: Batch) -> None:
-        checked = check_results(batch.rows, spelling)
-        batch.store(quarantine, rejected_rows(checked))
+        checked, noted = check_results(batch.rows, spelling), Observation()
+        batch.store(quarantine, rejected_rows(checked.observe(noted, days, n_accepted)))
         staged = accepted_rows(checked).select("row_id", *SAME_RESULT, "received_at")
-        firsts = materialize(drop_repeats(staged, first_by=("received_at", "row_id")))
-        days = [name for (name,) in firsts.select(day).distinct().dropna().collect()]
-        unseen = unseen_results(firsts, batch.earlier_rows(staging, days))
-        batch.store(staging, unseen, F.coalesce(day, F.lit(UNDATED)))
+        firsts = drop_repeats(staged, first_by=("received_at", "row_id"))
+        earlier = batch.earlier_rows(staging, noted.get["days"])
+        unseen = unseen_results(firsts, earlier, noted.get["n_accepted"])
+        batch.store(staging, unseen, F.coalesce(day.cast("string"), F.lit(UNDATED)))
 
     return for_each_batch(raw, settings, load)
 

@@ -69,6 +69,15 @@ def test_seen_results_are_dropped_with_or_without_a_broadcast(cluster, monkeypat
     assert_rows(unseen.select("row_id"), [(4,), (5,)])
 
 
+@pytest.mark.parametrize("n_offered, by_hash", [(2, True), (10**9, False)])
+def test_only_a_few_new_results_are_sought_among_many_by_hash(cluster, n_offered, by_hash):
+    seen = clinic.staged(cluster, [line(n, "1", None, str(n)) for n in range(9)])
+    new = clinic.staged(cluster, [line(10, "1", None, "0"), line(11, "1", None, None)])
+    unseen = repeats.unseen_results(new, seen, n_offered)
+    assert ("Broadcast" in physical_plan(unseen)) == by_hash
+    assert_rows(unseen.select("row_id"), [(11,)])
+
+
 def test_a_file_is_resent_only_with_the_same_cells_equally_often(spark):
     one, other = ("1", "HGB", None), ("2", "GLU", "5")
     files = {

@@ -18,6 +18,7 @@ from tests.support.clinic import line
 from tests.support.compare import assert_rows
 from tests.support.failures import stopped_at
 from tests.support.workbooks import deliver, workbook
+from tests.support.writes import recorded_writes
 
 
 def at(hours: float) -> datetime:
@@ -165,6 +166,21 @@ def test_a_repeat_is_known_however_much_later_it_comes(feed, out):
     assert (row_ids(table), row_ids(out.quarantine())) == ([2, 3, 5, 6], [7])
 
 
+def test_a_large_batch_is_written_only_to_its_two_tables_whatever_its_rows(cluster, out):
+    feed, table = Feed(cluster, out), out.table("staged", schemas.STAGED_DATED)
+
+    def start():
+        return loading.stage_without_repeats(feed.raw, table, out.quarantine(), feed.settings)
+
+    undated, unreadable = line(3, "1", None, None, taken=None), line(4, None, "HGB", "1")
+    with recorded_writes() as writes:
+        feed.send(start)
+        feed.send(start, line(1, "1", None, None))
+        feed.send(start, line(2, "1", None, None), undated, undated, unreadable)
+    assert (row_ids(table), row_ids(out.quarantine())) == ([1, 3], [4])
+    assert [write.path for write in writes if out.root not in write.path] == []
+
+
 def test_a_batch_opens_only_its_own_days_and_parts_merge_on_the_way(feed, out, monkeypatch):
     table = out.table("staged", schemas.STAGED_DATED)
     monkeypatch.setattr(batches, "PARTS_PER_MERGE", 2)
