@@ -57,7 +57,12 @@ class IncrementalScreening:
         self.decoded.tidy()
 
     def _new(self, offered: DataFrame, key: str) -> DataFrame:
-        unseen = rows_with_new_ids(offered, self._ledger.read().select(key).dropna(), key)
+        # Unlike dropna, this filter reaches Parquet, which skips the ledger's other kind of id.
+        has_id = F.isnotnull(key)
+        if self._ledger.parts():
+            unseen = rows_with_new_ids(offered, self._ledger.read().select(key).where(has_id), key)
+        else:
+            unseen = offered.where(has_id)
         return materialize(check_results(unseen, self._spelling))
 
     def _report(self, patients: DataFrame) -> None:

@@ -1,8 +1,11 @@
 """Runs that take only what is new."""
 
+from unittest import mock
+
 import pytest
 
 from labscreen import schemas
+from labscreen.jobs import incremental_run
 from labscreen.jobs.incremental_run import IncrementalScreening
 from labscreen.operators.columns import constant_rows
 from labscreen.operators.repeats import rows_with_new_ids
@@ -55,6 +58,17 @@ def test_corrections_move_old_results_in_and_out_although_the_run_is_stopped(spa
     assert_rows(exported, [("report.xlsx", "Glucose"), ("report.xlsx", "Haemoglobin")])
 
 
+def test_ids_are_compared_only_with_a_filled_ledger_and_only_with_their_own_kind(run):
+    lines = [*FIRST_LINES, FIRST_LINES[0], (None, *FIRST_LINES[2][1:])]
+    with mock.patch.object(incremental_run, "rows_with_new_ids", wraps=rows_with_new_ids) as find:
+        assert run(lines, []) == [(1, 1), (1, 1), (2, 1)]
+        find.assert_not_called()
+        assert run(lines, []) == [(1, 1), (1, 1), (2, 1)]
+    assert find.call_count == 2
+    for _, known, key in (call.args for call in find.call_args_list):
+        assert f"PushedFilters: [IsNotNull({key})]" in physical_plan(known)
+
+
 def test_new_ids_are_found_among_old_ones_and_settled_blocks_are_not_compared(cluster):
     def ids(*values):
         return constant_rows(cluster, zip(values), "id long")
