@@ -2,7 +2,7 @@
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -10,7 +10,8 @@ from labscreen import schemas
 from labscreen.operators import corrections as rules
 from labscreen.operators.cleaning import accepted_rows, check_results, rejected_rows
 from labscreen.operators.columns import conform
-from labscreen.sources.tables import LoadResult, ParquetTable, Table
+from labscreen.sources.scratch import RowCounter
+from labscreen.sources.tables import LoadResult, ParquetTable, Table, report_load
 from labscreen.vocabulary import USUAL_SPELLING, Spelling
 
 MAX_SMALL_PARTS = 16
@@ -33,9 +34,20 @@ class VersionedRows:
         """The winning version of each row that is not withdrawn."""
         return self._winners().where(~F.col("withdrawn"))
 
-    def add(self, rows: DataFrame, part: str) -> LoadResult:
-        """Add uncorrected rows, in place of any that were added under this name before."""
-        return self.table.append(rules.uncorrected(rows, self._schema), part)
+    def add(self, rows: DataFrame, part: str, apart: Column | None = None) -> LoadResult:
+        """Add uncorrected rows, in place of any that were added like this under the name before.
+
+        Rows that meet ``apart`` get files of their own, so that their readers can skip the others.
+        """
+        versions = rules.uncorrected(rows, self._schema)
+        if apart is None:
+            return self.table.append(versions, part)
+        second_part, inserted = f"{part}-apart", RowCounter()
+        stale = self.table.parts() & {part, second_part}
+        deleted = self.table.read(stale).count() if stale else 0
+        name = F.when(apart, second_part).otherwise(part)
+        self.table.rewrite(stale, inserted.watch(versions), name)
+        return report_load(self.table.path, deleted, inserted.value)
 
     def correct(self, versions: DataFrame) -> LoadResult:
         """Store the last of the given versions of each row. No stored row is read or rewritten."""

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labscreen import schemas
+from labscreen.functions.verdicts import is_abnormal
 from labscreen.jobs.corrections import VersionedRows
 from labscreen.jobs.publishing import REPORT_ORDER
 from labscreen.operators import screening
@@ -47,7 +48,8 @@ class IncrementalScreening:
             staged, valid = accepted_rows(results), valid_corrections(messages)
             self.staged.add(staged, part)
             self.staged.correct(valid)
-            self.decoded.add(screening.decode_results(staged, catalog), part)
+            # Every later report reads the abnormal rows again, and skips files without a verdict.
+            self.decoded.add(screening.decode_results(staged, catalog), part, apart=is_abnormal())
             self.decoded.correct(_decoded_versions(valid, catalog))
             self._report(patients)
 

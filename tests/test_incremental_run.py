@@ -69,6 +69,19 @@ def test_ids_are_compared_only_with_a_filled_ledger_and_only_with_their_own_kind
         assert f"PushedFilters: [IsNotNull({key})]" in physical_plan(known)
 
 
+def test_abnormal_results_get_files_of_their_own_which_a_restarted_run_replaces(job, run):
+    normal = [line(5, "1", "HGB", "130"), line(6, "1", "HGB", None)]
+    with stopped_at("decoded", published=True):
+        run([*FIRST_LINES, *normal], [])
+    assert run([], []) == [] and job.decoded.read().isEmpty()
+
+    mixed = [line(n, "1", "HGB", ("1", "130", None)[n % 3]) for n in range(24)]
+    assert run(mixed, []) == [(n, 1) for n in range(0, 24, 3)]
+    stored = job.decoded.table.read().selectExpr("input_file_name() AS file", "isnull(verdict)")
+    assert stored.count() == len(mixed)
+    assert stored.distinct().count() == stored.select("file").distinct().count()
+
+
 def test_new_ids_are_found_among_old_ones_and_settled_blocks_are_not_compared(cluster):
     def ids(*values):
         return constant_rows(cluster, zip(values), "id long")
